@@ -1,0 +1,18 @@
+"""A model's few numbers, kept as one line of JSON beside its tables."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def save_parameters(spark: SparkSession, path: str, parameters: dict[str, Any]) -> None:
+    """Replace the parameters stored under ``path``."""
+    line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(parameters)))
+    line.write.mode("overwrite").text(path)
+
+
+def load_parameters(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The parameters stored under ``path``."""
+    return json.loads(spark.read.text(path).first().value)
