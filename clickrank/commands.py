@@ -1,0 +1,328 @@
+"""What each command of the command line does. A command returns its exit status, or nothing."""
+
+import importlib
+import inspect
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from clickrank import plans, schemas
+from clickrank.jobs import history, main_path
+from clickrank.jobs import warehouse as models
+from clickrank.jobs.refresh import refresh_recommendations, reload_orders
+from clickrank.operators.messages import encode_clicks
+from clickrank.operators.ranking import newest_rows
+from clickrank.settings import SettingError, Settings
+from clickrank.sinks.serving import FileStore, RedisStore, ServingStore
+from clickrank.sinks.tables import AppendTable, VersionedTable
+from clickrank.sinks.warehouse import Warehouse
+from clickrank.sources.shop import ShopData
+from clickrank.sources.topics import FileTopic, KafkaTopic, Topic
+from clickrank.storage import Folder
+from clickrank.streaming import counters, ingest, journeys, rankings, totals
+from clickrank.streaming.runner import StreamOptions, follow
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Deployment:
+    """The topics, tables and stores that the settings name."""
+
+    spark: SparkSession
+    settings: Settings
+
+    @property
+    def clicks(self) -> Topic:
+        return self._topic(self.settings.clicks_topic)
+
+    @property
+    def count_log(self) -> Topic:
+        return self._topic(self.settings.counts_topic)
+
+    @property
+    def order_files(self) -> str:
+        return self.settings.required("orders_csv")
+
+    @property
+    def output(self) -> str:
+        return self.settings.required("output")
+
+    @property
+    def warehouse(self) -> Warehouse:
+        given = self.settings
+        root = given.warehouse and Folder(self.spark, given.warehouse).qualified()
+        return Warehouse(self.spark, given.raw_namespace, given.mart_namespace, root)
+
+    @property
+    def store(self) -> ServingStore:
+        place = self.settings.required("serving")
+        if place.startswith(("redis://", "rediss://")):
+            return RedisStore.from_url(place)
+        return FileStore(self.spark, place)
+
+    def stream(self, period_seconds: int | None = None, once: bool = False) -> StreamOptions:
+        given = self.settings
+        period = None if once or given.once else period_seconds or given.poll_seconds
+        return StreamOptions(given.required("checkpoint"), period, given.start, given.strict)
+
+    def _topic(self, name: str) -> Topic:
+        if self.settings.kafka_servers:
+            return KafkaTopic(self.spark, self.settings.kafka_servers, name)
+        return FileTopic(self.spark, name)
+
+
+class Command(NamedTuple):
+    """A command's function and the names of the settings that it reads."""
+
+    run: Callable[[Deployment], int | None]
+    settings: tuple[str, ...]
+
+
+COMMANDS: dict[str, Command] = {}
+
+_CLICKS = ("kafka_servers", "clicks_topic")
+_COUNTS = ("kafka_servers", "counts_topic")
+_STREAM = ("checkpoint", "start", "strict")
+_POLLING = (*_STREAM, "once", "poll_seconds")
+_WAREHOUSE = ("warehouse", "raw_namespace", "mart_namespace")
+_RULE = ("weight_clicks", "weight_orders", "top")
+
+
+def command(*settings: str) -> Callable:
+    """Offer the decorated function as a command of the same name, with dashes."""
+
+    def register(run: Callable) -> Callable:
+        COMMANDS[run.__name__.replace("_", "-")] = Command(run, tuple(dict.fromkeys(settings)))
+        return run
+
+    return register
+
+
+@command(*_CLICKS, *_COUNTS, *_POLLING, "window_seconds", "allowance_seconds")
+def count_clicks(at: Deployment) -> None:
+    """Count clicks per product and window of event time into the count log."""
+    sizes = at.settings.window_ms, at.settings.allowance_ms
+    _follow(counters.count_by_event_time(at.clicks, at.count_log, at.stream(), *sizes))
+
+
+@command(*_CLICKS, *_COUNTS, *_POLLING, "window_seconds", "allowance_seconds")
+def count_arrivals(at: Deployment) -> None:
+    """Count clicks by the time the broker got them into the count log."""
+    sizes = at.settings.window_ms, at.settings.allowance_ms
+    _follow(counters.count_by_arrival_time(at.clicks, at.count_log, at.stream(), *sizes))
+
+
+@command(*_CLICKS, *_COUNTS, *_POLLING, "window_seconds")
+def count_live(at: Deployment) -> None:
+    """Count clicks by this job's own clock into the count log."""
+    size_ms = at.settings.window_ms
+    _follow(counters.count_by_wall_clock(at.clicks, at.count_log, at.stream(), size_ms))
+
+
+@command(*_COUNTS, "orders_csv", *_WAREHOUSE, "serving", *_RULE, "strict")
+def refresh(at: Deployment) -> None:
+    """Rank the count log's latest window, replace the mart and publish the serving keys."""
+    report = refresh_recommendations(
+        at.count_log,
+        at.order_files,
+        at.warehouse,
+        at.store,
+        at.settings.rule,
+        strict=at.settings.strict,
+    )
+    log.info("%s", report)
+
+
+@command(*_COUNTS, *_STREAM, "once", "refresh_seconds", *_WAREHOUSE, "serving", *_RULE)
+def keep_fresh(at: Deployment) -> None:
+    """Follow the count log and refresh the mart and the serving keys every period."""
+    orders, mart = at.warehouse.orders, at.warehouse.top_products
+    options = at.stream(at.settings.refresh_seconds)
+    _follow(
+        rankings.keep_recommendations_fresh(
+            at.count_log, orders.read, mart, at.store, options, at.settings.rule
+        )
+    )
+
+
+@command(
+    *_CLICKS, *_COUNTS, *_STREAM, "window_seconds", "orders_csv", *_WAREHOUSE, "serving", *_RULE
+)
+def recommend(at: Deployment) -> None:
+    """Count the waiting clicks, then refresh the mart and the serving keys."""
+    reports = main_path.clicks_to_recommendations(
+        at.clicks,
+        at.count_log,
+        at.order_files,
+        at.warehouse,
+        at.store,
+        at.stream(once=True),
+        at.settings.rule,
+        at.settings.window_ms,
+    )
+    log.info("%s %s", *reports)
+
+
+@command(*_WAREHOUSE, "top")
+def show_mart(at: Deployment) -> None:
+    """Print the newest rows of the mart."""
+    top = at.settings.top
+    newest_rows(at.warehouse.top_products.read(), top).show(top, truncate=False)
+
+
+@command(*_WAREHOUSE, "data")
+def set_up(at: Deployment) -> None:
+    """Create missing namespaces and tables; with --data, fill the raw tables that are empty."""
+    if at.settings.data:
+        shop = ShopData(at.spark, at.settings.data)
+        models.ensure_tables(at.warehouse, shop.clicks(), shop.orders())
+    else:
+        models.ensure_tables(at.warehouse)
+
+
+@command("orders_csv", *_WAREHOUSE, "strict")
+def load_orders(at: Deployment) -> None:
+    """Replace the raw orders table with the rows of the order files."""
+    reload_orders(at.order_files, at.warehouse.orders, at.settings.strict)
+
+
+@command(*_WAREHOUSE, *_CLICKS)
+def publish_clicks(at: Deployment) -> None:
+    """Publish the raw click table to the click topic."""
+    at.clicks.publish(encode_clicks(at.warehouse.clicks.read()))
+
+
+@command(*_CLICKS, *_POLLING, *_WAREHOUSE, "output")
+def ingest_clicks(at: Deployment) -> None:
+    """Insert the click topic's new events into the raw table; invalid messages go to --output."""
+    at.warehouse.clicks.ensure(schemas.CLICK)
+    quarantine = AppendTable(at.spark, at.output, ingest.QUARANTINE)
+    _follow(ingest.ingest_clicks(at.clicks, at.warehouse.clicks, quarantine, at.stream()))
+
+
+@command(*_WAREHOUSE, "run_time", "window_seconds")
+def build_popular(at: Deployment) -> None:
+    """Rebuild the table of trailing popularity."""
+    models.build_popular_products(at.warehouse, at.settings.run_time, at.settings.window_ms)
+
+
+@command(*_WAREHOUSE, "run_time", "window_seconds", *_RULE)
+def build_top_products(at: Deployment) -> int:
+    """Rebuild trailing popularity and the mart, then test both; exits with 1 if a test fails."""
+    given = at.settings
+    failed = models.build_trailing_top_products(
+        at.warehouse, given.run_time, given.window_ms, given.rule
+    )
+    return 1 if failed else 0
+
+
+@command(*_WAREHOUSE, "window_seconds", *_RULE)
+def build_latest_window(at: Deployment) -> None:
+    """Rebuild the mart from the latest window of the raw click table."""
+    models.build_latest_window_mart(at.warehouse, at.settings.window_ms, at.settings.rule)
+
+
+@command(*_WAREHOUSE)
+def check_models(at: Deployment) -> int:
+    """Test the popularity table and the mart for null product ids; exits with 1 on a failure."""
+    return 1 if models.failed_models(at.warehouse) else 0
+
+
+@command(*_WAREHOUSE, "output")
+def archive_clicks(at: Deployment) -> None:
+    """Copy the raw click table into an archive with one folder per date."""
+    history.archive_clicks(at.warehouse.clicks.read(), history.click_archive(at.spark, at.output))
+
+
+@command(*_COUNTS, "output")
+def compact_counts(at: Deployment) -> None:
+    """Merge the count log into the count table."""
+    history.compact_count_log(at.count_log, history.count_table(at.spark, at.output))
+
+
+@command(*_WAREHOUSE, "output", "day", "window_seconds")
+def repair_counts(at: Deployment) -> None:
+    """Recount one day of the count table from the raw click table."""
+    counts, day = history.count_table(at.spark, at.output), at.settings.required("day")
+    history.repair_counts(at.warehouse.clicks.read(), counts, day, at.settings.window_ms)
+
+
+@command(*_COUNTS, *_WAREHOUSE, "output", *_RULE)
+def backfill_rankings(at: Deployment) -> None:
+    """Rank every window of the count log into the ranking history."""
+    table = history.ranking_history(at.spark, at.output)
+    history.backfill_rankings(at.count_log, at.warehouse.orders.read(), table, at.settings.rule)
+
+
+@command(*_WAREHOUSE, "output")
+def build_daily_facts(at: Deployment) -> None:
+    """Rebuild the table of traffic and sales per product and date."""
+    facts = history.daily_facts(at.spark, at.output)
+    history.build_daily_facts(at.warehouse.clicks.read(), at.warehouse.orders.read(), facts)
+
+
+@command(*_CLICKS, *_POLLING, *_WAREHOUSE, "output", *_RULE)
+def rank_windows(at: Deployment) -> None:
+    """Append each window's ranking to a history table as the window closes."""
+    clicks = counters.usable_clicks(at.clicks, at.stream(), "product_id", "event_ts_ms")
+    table = AppendTable(at.spark, at.output, schemas.WINDOW_RANKING)
+    orders = at.warehouse.orders.read
+    _follow(rankings.rank_closed_windows(clicks, orders, table, at.stream(), at.settings.rule))
+
+
+@command(*_CLICKS, *_POLLING, "output")
+def track_popularity(at: Deployment) -> None:
+    """Keep a table of each product's running click total up to date."""
+    clicks = counters.usable_clicks(at.clicks, at.stream(), "product_id", "event_ts_ms")
+    table = VersionedTable(at.spark, at.output, totals.POPULARITY)
+    _follow(totals.track_popularity(clicks, table, at.stream()))
+
+
+@command("orders_csv", "checkpoint", "strict", "once", "poll_seconds", *_WAREHOUSE, "output")
+def track_orders(at: Deployment) -> None:
+    """Keep order totals up to date: the raw orders table, plus each new order file."""
+    table = VersionedTable(at.spark, at.output, totals.ORDER_TOTALS)
+    earlier = at.warehouse.orders.read()
+    _follow(totals.track_order_totals(at.order_files, earlier, table, at.stream()))
+
+
+@command(*_CLICKS, *_POLLING, "output")
+def track_sessions(at: Deployment) -> None:
+    """Append each user's visit to a table once it has gone quiet."""
+    clicks = counters.usable_clicks(
+        at.clicks, at.stream(), "user_id", "event_ts_ms", optional=["product_id"]
+    )
+    _follow(journeys.record_sessions(clicks, at.output, at.stream()))
+
+
+@command("plan", "data", "output")
+def run_plan(at: Deployment) -> None:
+    """Run a plan over a folder of exported tables; write its result to a new folder, or show it."""
+    known = known_plans()
+    if at.settings.plan not in known:
+        raise SettingError(f"--plan must be one of: {', '.join(sorted(known))}")
+    result = known[at.settings.plan](at.spark, at.settings.required("data"))
+    if at.settings.output:
+        result.write.parquet(at.output)
+    else:
+        result.show(truncate=False)
+
+
+def known_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function of :mod:`clickrank.plans` by its name."""
+    modules = [importlib.import_module(f"{plans.__name__}.{area}") for area in plans.AREAS]
+    return {
+        name: plan
+        for module in modules
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _follow(query: StreamingQuery) -> None:
+    log.info("%s", follow(query))

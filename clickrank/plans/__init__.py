@@ -6,3 +6,15 @@ scratch space and namespaces of their own, and return what they read back, so th
 beside production tables. Next to each module, a ``*_sql`` module states the same results in plain
 DuckDB SQL, which the tests compare them with.
 """
+
+AREAS = (
+    "recommendations",
+    "streams",
+    "topics",
+    "warehouse",
+    "history",
+    "rankings",
+    "audience",
+    "affinity",
+    "learning",
+)

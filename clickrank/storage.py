@@ -30,6 +30,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._files.makeQualified(self._location).toString()
+
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 

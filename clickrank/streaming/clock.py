@@ -10,18 +10,21 @@ ALLOWANCE_MS = 5 * SECOND_MS
 
 CLOCK = "clock"
 
-# Far beyond any real time, and low enough for Spark's microsecond arithmetic.
-_LATEST_MS = 4 * 10**15
+# Far beyond any real time, and small enough for Spark's microsecond arithmetic even when doubled.
+FARTHEST_MS = 4 * 10**15
 
 
-def watermarked(stream: DataFrame, millis: Column | str, allowance_ms: int = ALLOWANCE_MS) -> DataFrame:
+def watermarked(
+    stream: DataFrame, millis: Column | str, allowance_ms: int = ALLOWANCE_MS, lead_ms: int = 0
+) -> DataFrame:
     """Add the ``clock`` timestamp, which drives a watermark ``allowance_ms`` behind it.
 
     A new stream drops everything up to the epoch as late, and fails on times that overflow a
-    timestamp. The clock is held inside those limits; results use the true times.
+    timestamp. The clock is held inside those limits, and results use the true times. Where the
+    distances between times before 1970 matter too, the clock can run ``lead_ms`` ahead.
     """
-    held = F.least(F.greatest(millis, F.lit(1)), F.lit(_LATEST_MS))
-    timed = stream.withColumn(CLOCK, F.timestamp_millis(held))
+    held = F.least(F.greatest(millis, F.lit(1 - lead_ms)), F.lit(FARTHEST_MS))
+    timed = stream.withColumn(CLOCK, F.timestamp_millis(held + lead_ms))
     return timed.withWatermark(CLOCK, duration(allowance_ms))
 
 

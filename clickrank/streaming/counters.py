@@ -1,5 +1,6 @@
 """The aggregators that turn the click topic into the count log. Run one of them per log."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ def count_by_event_time(
     allowance_ms: int = ALLOWANCE_MS,
 ) -> StreamingQuery:
     """Start counting clicks by their devices' clocks; later clicks are what closes a window."""
-    usable = _usable_clicks(clicks, options, "product_id", "event_ts_ms")
+    usable = usable_clicks(clicks, options, "product_id", "event_ts_ms")
     return _append(windows.tumbling_counts(usable, size_ms, allowance_ms), count_log, options)
 
 
@@ -40,7 +41,7 @@ def count_by_arrival_time(
     an archive in parts, pass as ``now`` the time up to which it has been delivered.
     """
     clock = F.lit(now) if now else F.current_timestamp()
-    usable = _usable_clicks(clicks, options, "product_id")
+    usable = usable_clicks(clicks, options, "product_id")
     counts = windows.arrival_counts(usable, F.col("arrival_ts"), clock, size_ms, allowance_ms)
     return _append(counts, count_log, options)
 
@@ -50,7 +51,7 @@ def count_by_wall_clock(
 ) -> StreamingQuery:
     """Start counting clicks by when this job reads them. It trusts no other clock and drops none."""
     now = F.current_timestamp()
-    usable = _usable_clicks(clicks, options, "product_id")
+    usable = usable_clicks(clicks, options, "product_id")
     return _append(windows.arrival_counts(usable, now, now, size_ms, 0), count_log, options)
 
 
@@ -68,9 +69,13 @@ def has_flushed(query: StreamingQuery, size_ms: int = WINDOW_MS) -> bool:
     return all(window_number(batch.eventTime["max"]) < open_from for batch in with_traffic)
 
 
-def _usable_clicks(topic: Topic, options: StreamOptions, *required: str) -> DataFrame:
+def usable_clicks(
+    topic: Topic, options: StreamOptions, *required: str, optional: Sequence[str] = ()
+) -> DataFrame:
+    """The topic's clicks that have the required fields, as a stream; the rest count as skipped."""
     messages = topic.read_stream(options.checkpoint, options.start)
-    return screened(decode_clicks(messages, required, required), options.strict).where(is_ok())
+    decoded = decode_clicks(messages, [*required, *optional], required)
+    return screened(decoded, options.strict).where(is_ok())
 
 
 def _append(counts: DataFrame, count_log: Topic, options: StreamOptions) -> StreamingQuery:

@@ -9,7 +9,7 @@ from clickrank.operators.journeys import SESSION_GAP_MS
 from clickrank.operators.orders import purchases
 from clickrank.operators.rows import present
 from clickrank.session import configured
-from clickrank.streaming.clock import ALLOWANCE_MS, CLOCK, duration, watermarked
+from clickrank.streaming.clock import ALLOWANCE_MS, CLOCK, FARTHEST_MS, duration, watermarked
 from clickrank.streaming.runner import StreamOptions, append_to_parquet
 
 # Merges each task's clicks into partial sessions before the shuffle, which tames crawlers.
@@ -20,8 +20,9 @@ def closed_sessions(
     clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, allowance_ms: int = ALLOWANCE_MS
 ) -> DataFrame:
     """Each visit, once it has been quiet for longer than the gap, with the products it viewed."""
+    by_users = present(clicks, "user_id", "event_ts_ms")
     return (
-        watermarked(present(clicks, "user_id", "event_ts_ms"), "event_ts_ms", allowance_ms)
+        watermarked(by_users, "event_ts_ms", allowance_ms, lead_ms=FARTHEST_MS)
         .groupBy("user_id", F.session_window(CLOCK, duration(gap_ms)))
         .agg(
             F.min("event_ts_ms").alias("start_ms"),

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clickrank import schemas
 from clickrank.jobs.refresh import serve
 from clickrank.operators import count_log as log_ops
 from clickrank.operators.messages import decode_counts, is_object
@@ -20,8 +19,6 @@ from clickrank.streaming.clock import heartbeats
 from clickrank.streaming.runner import StreamOptions, for_each_delivery, screened
 from clickrank.streaming.windows import tumbling_counts
 
-REFRESH_PERIOD_SECONDS = 600
-
 
 def keep_recommendations_fresh(
     count_log: Topic,

@@ -17,7 +17,14 @@ from clickrank.functions.instants import (
 )
 from clickrank.operators.clicks import countable_clicks
 from clickrank.operators.rows import present, stack
-from clickrank.streaming.clock import ALLOWANCE_MS, CLOCK, duration, heartbeats, watermarked
+from clickrank.streaming.clock import (
+    ALLOWANCE_MS,
+    CLOCK,
+    FARTHEST_MS,
+    duration,
+    heartbeats,
+    watermarked,
+)
 
 
 def tumbling_counts(
@@ -58,16 +65,15 @@ def sliding_counts(
     allowance_ms: int = ALLOWANCE_MS,
 ) -> DataFrame:
     """Clicks and the last click time per product, in a window that starts every ``slide_ms``."""
-    if size_ms % slide_ms:
-        raise ValueError("the window's length must be a multiple of its slide")
+    lead_ms = FARTHEST_MS - FARTHEST_MS % slide_ms
     counts = (
-        watermarked(countable_clicks(clicks), "event_ts_ms", allowance_ms)
-        .withColumn("window", F.window(CLOCK, duration(size_ms), duration(slide_ms)))
-        .groupBy("window", _true_start(slide_ms), "product_id")
+        watermarked(countable_clicks(clicks), "event_ts_ms", allowance_ms, lead_ms)
+        .groupBy(F.window(CLOCK, duration(size_ms), duration(slide_ms)), "product_id")
         .agg(
             F.count("*").alias("click_count"),
             millis_to_timestamp(F.max("event_ts_ms")).alias("last_click_ts"),
         )
+        .withColumn("window_start_ms", timestamp_to_millis("window.start") - lead_ms)
     )
     return _with_bounds(counts, size_ms, "last_click_ts")
 
@@ -105,13 +111,6 @@ def _window_keys(millis: Column | str, size_ms: int) -> list[Column]:
     ]
 
 
-def _true_start(slide_ms: int) -> Column:
-    """The sliding window's start, moved by however far the clock is from the click's true time."""
-    behind_clock = window_floor(F.unix_millis(CLOCK), slide_ms) - F.unix_millis("window.start")
-    start = F.try_subtract(window_floor("event_ts_ms", slide_ms), behind_clock)
-    return start.alias("window_start_ms")
-
-
 def _with_bounds(counts: DataFrame, size_ms: int, *measures: str) -> DataFrame:
     end = F.try_add("window_start_ms", F.lit(size_ms))
     return counts.withColumn("window_end_ms", end).select(*schemas.WINDOW_COUNT, *measures)
