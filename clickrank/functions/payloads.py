@@ -1,30 +1,29 @@
-"""JSON message payloads: strict about syntax, lenient about how an integer is written."""
+"""JSON message payloads: strict about syntax, lenient about how an integer is written.
 
-from collections.abc import Iterable
+A payload is parsed once, straight into the expected types. Only a field that this leaves in doubt
+is read again as a variant, which keeps its JSON type but costs several times as much.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickrank.functions.instants import parse_iso
+from clickrank.schemas import Layout
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# How Spark renders an array, object, boolean or number that it finds in place of a string.
+_MAYBE_NOT_A_STRING = r"^(?:[\[{]|(?:true|false|[-+.\deE]++|\"?-?Infinity\"?)\z)"
 
-def _parse_enclosed(payload: Column | str, kind: str) -> Column:
-    # Spark stops reading after the first value. Inside an array, text that trails the value
-    # becomes a syntax error or changes the array's length.
-    enclosed = F.concat(F.lit("["), payload, F.lit(",null]"))
-    return F.from_json(enclosed, f"array<{kind}>", _STANDARD_JSON)
 
-
-def parse_fields(payload: Column | str, fields: Iterable[str]) -> Column:
-    """Parse the named top-level fields and skip the others; :func:`object_of` opens the result."""
-    members = ", ".join(f"{name}: variant" for name in fields)
-    return _parse_enclosed(payload, f"struct<{members}>")
+def parse_fields(payload: Column | str, layout: Layout) -> Column:
+    """Parse the layout's top-level fields and skip others; :func:`object_of` opens the result."""
+    members = (f"{name}: {kind if kind == 'bigint' else 'string'}" for name, kind in layout.items())
+    return _parse_enclosed(payload, f"struct<{', '.join(members)}>")
 
 
 def object_of(parsed: Column) -> Column:
-    """The parsed fields as a struct of variants; null unless the payload was one JSON object."""
+    """The parsed fields as a struct; null unless the payload was one JSON object."""
     return F.when(F.array_size(parsed) == 2, F.get(parsed, 0))
 
 
@@ -33,28 +32,37 @@ def is_json(payload: Column | str) -> Column:
     return F.array_size(_parse_enclosed(payload, "string")).eqNullSafe(2)
 
 
-def as_integer(value: Column) -> Column:
+def integer_field(payload: Column | str, record: Column, name: str) -> Column:
     """A JSON number, truncated toward zero, or a quoted integer; null for anything else."""
-    number = value.try_cast("bigint")
-    is_boolean = number.between(0, 1) & (F.schema_of_variant(value) == "BOOLEAN")
-    return F.when(~is_boolean, number)
+    value = _variant(payload, name)
+    is_readable = record.isNotNull() & (F.schema_of_variant(value) != "BOOLEAN")
+    return F.coalesce(record[name], F.when(is_readable, value.try_cast("bigint")))
 
 
-def as_text(value: Column) -> Column:
+def text_field(payload: Column | str, record: Column, name: str) -> Column:
     """A JSON string, unchanged; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
+    is_string = F.schema_of_variant(_variant(payload, name)) == "STRING"
+    return F.when(~record[name].rlike(_MAYBE_NOT_A_STRING) | is_string, record[name])
 
-def as_instant(value: Column) -> Column:
-    """A JSON string in ISO-8601 form as a timestamp; null for anything else."""
-    return parse_iso(value.try_cast("string"))
 
-
-def coerce(value: Column, kind: str) -> Column:
-    """A parsed JSON field as ``bigint``, ``string`` or ``timestamp``; null if it is not one."""
-    return {"bigint": as_integer, "string": as_text, "timestamp": as_instant}[kind](value)
+def typed_field(payload: Column | str, record: Column, name: str, kind: str) -> Column:
+    """A field of :func:`object_of` as ``bigint``, ``string`` or ``timestamp``, or else null."""
+    if kind == "timestamp":
+        return parse_iso(record[name])
+    return {"bigint": integer_field, "string": text_field}[kind](payload, record, name)
 
 
 def encode_json(record: Column) -> Column:
     """JSON text that keeps the order of fields, their nulls and non-ASCII characters."""
     return F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def _parse_enclosed(payload: Column | str, kind: str) -> Column:
+    # Spark stops reading after the first value. Inside an array, text that trails the value
+    # becomes a syntax error or changes the array's length.
+    enclosed = F.concat(F.lit("["), payload, F.lit(",null]"))
+    return F.from_json(enclosed, f"array<{kind}>", _STANDARD_JSON)
+
+
+def _variant(payload: Column | str, name: str) -> Column:
+    return F.from_json(payload, f"{name} variant")[name]

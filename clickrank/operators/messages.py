@@ -34,14 +34,20 @@ def decode(messages: DataFrame, layout: schemas.Layout, required: Sequence[str])
     required field is null) or ``ok``. A field that is absent or unreadable is null and does not
     spoil the others.
     """
-    parsed = messages.withColumn("_parsed", _once(payloads.parse_fields("payload", layout)))
-    record = payloads.object_of(F.col("_parsed"))
-    fields = [payloads.coerce(record[name], kind).alias(name) for name, kind in layout.items()]
+    record = F.col("_record")
+    fields = {name: payloads.typed_field("payload", record, name, layout[name]) for name in layout}
     unreadable = F.when(payloads.is_json("payload"), NOT_OBJECT).otherwise(INVALID_JSON)
     status = F.when(record.isNull(), unreadable)
     for name in required:
-        status = status.when(F.col(name).isNull(), INCOMPLETE)
-    return parsed.select("*", *fields).withColumn("status", status.otherwise(OK)).drop("_parsed")
+        status = status.when(F.isnull(name), INCOMPLETE)
+    # Filters are not pushed through a generator, so they cannot each parse the payload anew.
+    decoded = F.inline(F.array(F.struct(status.otherwise(OK).alias("status"), *layout)))
+    return (
+        messages.withColumn("_record", payloads.parse_fields("payload", layout))
+        .withColumn("_record", payloads.object_of(record))
+        .withColumns(fields)
+        .select(*messages.columns, decoded)
+    )
 
 
 def decode_clicks(
@@ -75,8 +81,3 @@ def encode_counts(counts: DataFrame) -> DataFrame:
         F.col("product_id").cast("string").alias("key"),
         payloads.encode_json(F.struct(*schemas.WINDOW_COUNT)).alias("payload"),
     )
-
-
-def _once(value: Column) -> Column:
-    """The value as a one-row generator, which keeps filters from each parsing their own copy."""
-    return F.explode_outer(F.array(value))
