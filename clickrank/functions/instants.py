@@ -39,8 +39,8 @@ def lookback_cutoff(as_of: datetime | None, lookback_ms: int = WINDOW_MS) -> int
     return epoch_millis(as_of or datetime.now(UTC)) - lookback_ms
 
 
-def floor_div(value: Column | str, divisor: int) -> Column:
-    """Integer division toward negative infinity, exact over all 64 bits."""
+def floor_div(value: Column | str, divisor: Column | int) -> Column:
+    """Division by a positive integer toward negative infinity, exact over all 64 bits."""
     value = F.col(value) if isinstance(value, str) else value
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")
 

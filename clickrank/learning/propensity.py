@@ -15,6 +15,7 @@ from clickrank.functions.instants import DAY_MS, MINUTE_MS, floor_div, timestamp
 from clickrank.functions.scoring import sum_or_zero
 from clickrank.learning.linear import LinearModel, with_features
 from clickrank.learning.parameters import load_parameters, save_parameters
+from clickrank.operators.hot_keys import look_up, salted_join
 from clickrank.operators.journeys import user_clicks
 from clickrank.operators.orders import purchases
 from clickrank.operators.rows import present, stack
@@ -34,13 +35,18 @@ class Quality(NamedTuple):
     area_under_roc: float | None
 
 
-def click_days(clicks: DataFrame, orders: DataFrame) -> DataFrame:
-    """One example per user, product and UTC ``day`` since the epoch, and whether it was ``bought``."""
-    bought = present(purchases(orders), *_PAIR, "order_ts").select(*_PAIR, "order_ts")
+def click_days(clicks: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """One example per user, product and UTC ``day`` since the epoch.
+
+    It was ``bought`` if ``orders`` has such a purchase; examples that are only scored need none.
+    """
+    events = user_clicks(clicks).withColumn("order_ts", F.lit(None).cast("timestamp"))
+    if orders is not None:
+        bought = present(purchases(orders), *_PAIR, "order_ts").select(*_PAIR, "order_ts")
+        events = stack(events, bought)
     day = floor_div(F.coalesce("event_ts_ms", timestamp_to_millis("order_ts")), DAY_MS)
     return (
-        stack(user_clicks(clicks), bought)
-        .groupBy(*_PAIR, day.alias("day"))
+        events.groupBy(*_PAIR, day.alias("day"))
         .agg(
             F.count("event_ts_ms").alias("click_count"),
             F.min("event_ts_ms").alias("first_ms"),
@@ -70,7 +76,8 @@ class PropensityModel:
         for key in _PAIR:
             _record(examples, key).write.parquet(f"{path}/{key}", mode="overwrite")
             records[key] = _read_record(spark, path, key)
-            known = known.join(_on_other_days(examples, records[key], key), [key, "day"])
+            elsewhere = _on_other_days(examples, records[key], key)
+            known = look_up(known, elsewhere, key, "day", skewed_like=examples)
 
         features = _features(base_rate)
         if 0 < bought < total:
@@ -91,7 +98,7 @@ class PropensityModel:
         """Add ``probability`` to examples of later days. Their ``bought`` is not looked at."""
         known = examples
         for key, record in self.records.items():
-            known = known.join(record, key, "left")
+            known = salted_join(known, record, key, how="left", skewed_like=examples)
         log_odds = self.regression.apply(_features(self.base_rate))
         return known.select(*examples.columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 

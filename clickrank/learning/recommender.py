@@ -5,11 +5,13 @@ follows the users' histories. No user is ever scored against the whole catalogue
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.operators.affinity import nearest_products
+from clickrank.operators.hot_keys import salted_join
 from clickrank.operators.journeys import user_clicks
 from clickrank.operators.ordering import number_rows, top_k_per_group
 from clickrank.operators.personal import first_unseen
@@ -18,6 +20,13 @@ from clickrank.operators.rows import stack
 _PAIR = ["user_id", "product_id"]
 
 
+class Hits(NamedTuple):
+    """How many recommended users and products were clicked later."""
+
+    model: int
+    popularity_list: int
+
+
 def click_history(clicks: DataFrame) -> DataFrame:
     """How many ``clicks`` each user gave each product."""
     return user_clicks(clicks).groupBy(*_PAIR).agg(F.count("*").alias("clicks"))
@@ -57,20 +66,18 @@ class Recommender:
         """The same list for everyone, less what they clicked: the mark that the model must beat."""
         return first_unseen(history, self.popularity, history.select(*_PAIR), k)
 
-    def recommend(self, history: DataFrame, k: int = 10) -> DataFrame:
+    def recommend(self, history: DataFrame, popular: DataFrame, k: int = 10) -> DataFrame:
         """``user_id, rank_no, product_id, affinity``: ``k`` new products for each user.
 
-        Repeated clicks weigh logarithmically. Popular products fill the list with an affinity too
-        small to displace any neighbour.
+        Repeated clicks weigh logarithmically. The ``popular`` lists, from :meth:`most_popular`,
+        fill up with an affinity too small to displace any neighbour.
         """
-        suggested = history.join(self.neighbours, "product_id").select(
+        suggested = salted_join(history, self.neighbours, "product_id").select(
             "user_id",
             F.col("neighbour_id").alias("product_id"),
             (F.log1p("clicks") * F.col("strength")).alias("affinity"),
         )
-        filler = self.most_popular(history, k).select(
-            *_PAIR, (1e-12 / F.col("rank_no")).alias("affinity")
-        )
+        filler = popular.select(*_PAIR, (1e-12 / F.col("rank_no")).alias("affinity"))
         new = (
             stack(suggested, filler, history)
             .groupBy(*_PAIR)
@@ -81,7 +88,11 @@ class Recommender:
         return best.select("user_id", "rank_no", "product_id", "affinity")
 
 
-def count_hits(recommended: DataFrame, later_clicks: DataFrame) -> int:
-    """How many of the recommended users and products were clicked later."""
-    clicked = user_clicks(later_clicks).select(*_PAIR).distinct()
-    return recommended.join(clicked, _PAIR, "left_semi").count()
+def measure(recommended: DataFrame, popular: DataFrame, later_clicks: DataFrame) -> Hits:
+    """Judge the model's lists and the popular ones against the clicks that followed."""
+    offered = stack(
+        recommended.select(*_PAIR, F.lit(True).alias("by_model")),
+        popular.select(*_PAIR, F.lit(False).alias("by_model")),
+    )
+    hits = offered.join(user_clicks(later_clicks).select(*_PAIR).distinct(), _PAIR, "left_semi")
+    return Hits(*hits.agg(F.count_if("by_model"), F.count_if(~F.col("by_model"))).first())

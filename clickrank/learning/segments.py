@@ -34,12 +34,12 @@ class Segments:
             points = users.select(array_to_vector("category_shares").alias("features"))
             fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3).fit(points)
             centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-        save_parameters(users.sparkSession, path, {"centres": centres})
+        save_parameters(users.sparkSession, f"{path}/model", {"centres": centres})
         return cls(centres)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segments":
-        return cls(load_parameters(spark, path)["centres"])
+        return cls(load_parameters(spark, f"{path}/model")["centres"])
 
     def assign(self, users: DataFrame) -> DataFrame:
         """Add the ``segment`` with the nearest centre, for known and new users alike."""

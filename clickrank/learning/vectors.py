@@ -9,6 +9,7 @@ sum; unlike word2vec, no machine ever holds the vectors of the whole catalogue.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.operators.hot_keys import look_up, salted_join
 from clickrank.operators.journeys import steps, user_clicks
 from clickrank.operators.rows import stack
 from clickrank.storage import materialize, materialize_measured
@@ -21,7 +22,7 @@ def product_vectors(
     products = materialize(
         user_clicks(clicks).distinct().groupBy("product_id").agg(F.count("*").alias("clicks"))
     )
-    links = materialize(_links(steps(clicks), products))
+    links = _links(steps(clicks), products)
     start = F.transform(
         F.sequence(F.lit(1), F.lit(dimensions)),
         lambda axis: F.signum(F.xxhash64(F.lit(seed), "product_id", axis) + 0.5) / dimensions**0.5,
@@ -29,7 +30,7 @@ def product_vectors(
     vectors = products.select("product_id", start.alias("embedding"))
     for _ in range(hops):
         blended = (
-            links.join(vectors.withColumnRenamed("product_id", "neighbour_id"), "neighbour_id")
+            look_up(links, vectors.withColumnRenamed("product_id", "neighbour_id"), "neighbour_id")
             .groupBy("product_id")
             .agg(_weighted_mean(dimensions).alias("embedding"), F.sum("steps").alias("weight"))
         )
@@ -48,14 +49,15 @@ def _links(moves: DataFrame, products: DataFrame) -> DataFrame:
     ends = ["from_product_id", "to_product_id"]
     either_way = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in (ends, ends[::-1])]
     loops = products.select(F.col("product_id").alias("a"), F.col("product_id").alias("b"))
-    return (
+    counted = materialize(
         stack(moves.select(F.inline(F.array(*either_way))), loops)
         .groupBy(F.col("a").alias("product_id"), F.col("b").alias("neighbour_id"))
         .agg(F.count("*").alias("steps"))
-        .join(products.withColumnRenamed("product_id", "neighbour_id"), "neighbour_id")
-        .withColumn("weight", F.col("steps") / F.sqrt("clicks"))
-        .drop("clicks")
     )
+    neighbours = products.withColumnRenamed("product_id", "neighbour_id")
+    weight = (F.col("steps") / F.sqrt("clicks")).alias("weight")
+    weighted = salted_join(counted, neighbours, "neighbour_id").select(*counted.columns, weight)
+    return materialize(weighted)
 
 
 def _weighted_mean(dimensions: int) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.scoring import sum_or_zero
-from clickrank.operators.rows import stack
+from clickrank.operators.hot_keys import HotKeys, look_up
+from clickrank.operators.rows import spread, stack
 from clickrank.storage import materialize, materialize_measured
 
 
@@ -15,30 +16,19 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
     A node without outgoing edges spreads its value over all nodes, so the values add up to 1.
     """
-    weights = edges.toDF("source", "target").groupBy("source", "target").count()
-    leaving = weights.groupBy("source").agg(F.sum("count").alias("leaving"))
-    share = (damping * F.col("count") / F.col("leaving")).alias("share")
-    # An empty link from each source to itself keeps those that nobody links to in the result.
-    links = materialize(
-        stack(
-            weights.join(leaving, "source").select("source", "target", share),
-            leaving.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share")),
-        )
-    )
-    received = links.groupBy(F.col("target").alias("source")).agg(F.lit(0.0).alias("received"))
-    for _ in range(iterations + 1):
-        received, totals = materialize_measured(
-            received, nodes=F.count("*"), passed=sum_or_zero("received")
-        )
-        # What did not travel along links, by damping or for lack of a link, goes to all alike.
-        value = F.col("received") + (1 - totals["passed"]) / max(totals["nodes"], 1)
-        ranks = received.select("source", value.alias("pagerank"))
-        received = (
-            links.join(ranks, "source")
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.sum(F.col("share") * F.col("pagerank")).alias("received"))
-        )
-    return ranks.withColumnRenamed("source", "node")
+    links = materialize(_weighted_links(edges))
+    hot = HotKeys.among(links, "source")
+    # Partitioned and sorted once, the links stay where they are and only the ranks are shuffled.
+    placed = spread(hot.scatter(links), *hot.join_keys).sortWithinPartitions(*hot.join_keys).cache()
+    try:
+        ranks = _settle(placed.withColumn("sent", F.lit(0.0)))
+        for _ in range(iterations):
+            sent = F.zeroifnull(damping * F.col("pagerank") / F.col("leaving")).alias("sent")
+            offers = hot.replicate(ranks.select(F.col("node").alias("source"), sent))
+            ranks = _settle(placed.join(offers, hot.join_keys))
+    finally:
+        placed.unpersist()
+    return ranks.drop("leaving")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,7 +62,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     named = roots.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return roots.join(named, "root").drop("root")
+    return look_up(roots, named, "root").drop("root")
+
+
+def _weighted_links(edges: DataFrame) -> DataFrame:
+    """The edges by ``weight``, and for each source a weightless loop that tells what is ``leaving``.
+
+    The loops also keep nodes in the result that nobody links to.
+    """
+    weights = edges.toDF("source", "target").groupBy("source", "target")
+    counted = weights.agg(F.count("*").alias("weight"))
+    loops = counted.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    return stack(counted, loops.withColumn("target", F.col("source")))
+
+
+def _settle(links: DataFrame) -> DataFrame:
+    """Every node's next ``pagerank``, given what is ``sent`` along each unit of weight."""
+    received, totals = materialize_measured(
+        links.groupBy(F.col("target").alias("node")).agg(
+            sum_or_zero(F.col("weight") * F.col("sent")).alias("received"),
+            F.max("leaving").alias("leaving"),
+        ),
+        nodes=F.count("*"),
+        passed=sum_or_zero("received"),
+    )
+    # What did not travel along links, by damping or for lack of a link, goes to all alike.
+    value = F.col("received") + (1 - totals["passed"]) / max(totals["nodes"], 1)
+    return received.select("node", "leaving", value.alias("pagerank"))
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:

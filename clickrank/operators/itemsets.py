@@ -9,6 +9,7 @@ extended.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.operators.hot_keys import salted_join
 from clickrank.operators.orders import basket_lines
 from clickrank.operators.overlap import (
     DEFAULT_LIMITS,
@@ -20,6 +21,8 @@ from clickrank.operators.overlap import (
 from clickrank.operators.rows import stack
 from clickrank.storage import materialize, materialize_measured
 
+_SET = ["prefix", "last"]
+
 
 def frequent_product_sets(
     orders: DataFrame, min_baskets: int = 3, limits: Limits = DEFAULT_LIMITS
@@ -30,30 +33,28 @@ def frequent_product_sets(
     the members' own supports would give by chance.
     """
     lines = basket_lines(orders)
-    found = _frequent_pair_occurrences(memberships(lines, "order_id", min_baskets), min_baskets, limits)
+    members = memberships(lines, "order_id", min_baskets)
+    candidates = materialize(_frequent_pair_occurrences(members, min_baskets, limits))
     levels = []
     while True:
-        level, totals = materialize_measured(found, rows=F.count("*"))
-        levels.append(level)
-        if not totals["rows"]:
+        counted = candidates.groupBy(*_SET).count().where(F.col("count") >= min_baskets)
+        frequent, totals = materialize_measured(counted, sets=F.count("*"))
+        levels.append(frequent)
+        # A longer set needs two frequent ones to grow from.
+        if totals["sets"] < 2:
             break
-        found = _extend(level, min_baskets)
+        candidates = materialize(_extend(salted_join(candidates, frequent, *_SET, how="left_semi")))
 
     baskets = F.lit(lines.select("order_id").distinct().count())
-    members = F.array_append("prefix", F.col("last"))
+    products = F.array_append("prefix", F.col("last"))
     support = F.col("count") / baskets
-    by_chance = F.aggregate(members, F.lit(1.0), lambda so_far, one: so_far * one["size"] / baskets)
-    return (
-        stack(*levels)
-        .groupBy("prefix", "last")
-        .count()
-        .select(
-            F.sort_array(members["item"]).alias("product_ids"),
-            F.size(members).alias("set_size"),
-            F.col("count").alias("basket_count"),
-            support.alias("support"),
-            (support / by_chance).alias("lift"),
-        )
+    chance = F.aggregate(products, F.lit(1.0), lambda so_far, one: so_far * one["size"] / baskets)
+    return stack(*levels).select(
+        F.sort_array(products["item"]).alias("product_ids"),
+        F.size(products).alias("set_size"),
+        F.col("count").alias("basket_count"),
+        support.alias("support"),
+        (support / chance).alias("lift"),
     )
 
 
@@ -88,13 +89,11 @@ def _frequent_pair_occurrences(members: DataFrame, min_baskets: int, limits: Lim
     return stack(in_narrow, in_wide).select(F.array("first").alias("prefix"), "last", "basket")
 
 
-def _extend(occurrences: DataFrame, min_baskets: int) -> DataFrame:
-    """Join frequent sets that differ in their last member only, and keep the frequent unions."""
-    longer = (
+def _extend(occurrences: DataFrame) -> DataFrame:
+    """Join, within each basket, the frequent sets that differ in their last member only."""
+    return (
         occurrences.withColumnRenamed("last", "next_to_last")
         .join(occurrences, ["prefix", "basket"])
         .where("next_to_last < last")
         .select(F.array_append("prefix", F.col("next_to_last")).alias("prefix"), "last", "basket")
     )
-    frequent = longer.groupBy("prefix", "last").count().where(F.col("count") >= min_baskets)
-    return longer.join(frequent, ["prefix", "last"], "left_semi")

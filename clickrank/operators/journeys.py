@@ -6,9 +6,16 @@ A crawler can make a third of all clicks, so nothing here sorts all of one user'
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.functions.instants import DAY_MS, MINUTE_MS, floor_div, timestamp_to_millis
+from clickrank.functions.instants import (
+    DAY_MS,
+    MINUTE_MS,
+    SECOND_MS,
+    floor_div,
+    timestamp_to_millis,
+)
 from clickrank.functions.scoring import sum_or_zero
-from clickrank.operators.ordering import busiest_keys, running
+from clickrank.operators.hot_keys import HotKeys, look_up, salted_join
+from clickrank.operators.ordering import running
 from clickrank.operators.orders import purchases
 from clickrank.operators.rows import present, stack
 from clickrank.storage import materialize
@@ -53,37 +60,38 @@ def sessions(clicks: DataFrame, orders: DataFrame, gap_ms: int = SESSION_GAP_MS)
         .where("start_ms IS NOT NULL")
         .withColumn("session_no", F.count_if("opens").over(in_order).cast("int"))
     )
-    viewed = clicked.groupBy(*_PAIR, floor_div("event_ts_ms", gap_ms).alias("slot")).count()
+    slotted = clicked.withColumn("slot", floor_div("event_ts_ms", gap_ms))
+    visit_slots = numbered.select("user_id", "slot", "session_no", "buys")
     return (
-        viewed.join(numbered, ["user_id", "slot"])
+        look_up(slotted, visit_slots, "user_id", "slot")
         .groupBy("user_id", "session_no")
         .agg(
-            F.min("start_ms").alias("start_ms"),
-            F.max("end_ms").alias("end_ms"),
-            F.sum("count").alias("click_count"),
+            F.min("event_ts_ms").alias("start_ms"),
+            F.max("event_ts_ms").alias("end_ms"),
+            F.count("*").alias("click_count"),
             F.count_distinct("product_id").alias("product_count"),
             F.bool_or("buys").alias("has_order"),
         )
     )
 
 
-def steps(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, busy_above: int = 50_000) -> DataFrame:
+def steps(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """``user_id, from_product_id, to_product_id`` for each move to another product within a visit.
 
-    Simultaneous clicks are ordered by product, and repeated rows change nothing. Users with more
-    than ``busy_above`` clicks are spread over many tasks, minute by minute.
+    Simultaneous clicks are ordered by product, and repeated rows change nothing. Users with very
+    many clicks are spread over many tasks, second by second.
     """
     rows = user_clicks(clicks)
     order = ["event_ts_ms", "product_id"]
     click = F.struct(*order)
-    busy_users = busiest_keys(rows, "user_id", busy_above)
-    is_busy = F.col("user_id").isin(busy_users)
+    busy_users = HotKeys.among(rows, "user_id")
+    is_busy = busy_users.is_hot()
     in_order = Window.partitionBy("user_id").orderBy(*order)
     paired = rows.where(~is_busy).withColumn("previous", F.lag(click).over(in_order))
-    if busy_users:
+    if busy_users.hashes:
         busy = rows.where(is_busy).distinct()
         paired = paired.unionByName(
-            running(busy, "previous", F.max, click, keys=["user_id"], order=order, span=MINUTE_MS)
+            running(busy, "previous", F.max, click, keys=["user_id"], order=order, span=SECOND_MS)
         )
     soon = F.try_subtract("event_ts_ms", "previous.event_ts_ms") <= gap_ms
     return paired.where(soon & (F.col("previous.product_id") != F.col("product_id"))).select(
@@ -102,7 +110,7 @@ def transitions(moves: DataFrame) -> DataFrame:
     )
     leaving = pairs.groupBy("from_product_id").agg(F.sum("step_count").alias("leaving"))
     probability = F.col("step_count") / F.col("leaving")
-    return pairs.join(leaving, "from_product_id").select(
+    return look_up(pairs, leaving, "from_product_id").select(
         *pairs.columns, probability.alias("probability")
     )
 
@@ -119,11 +127,10 @@ def last_click_attribution(
     asked = present(lines, *_PAIR, "order_ts").select(*_PAIR, F.col("order_ms").alias("at_ms"))
     # Of simultaneous clicks the least struct wins: the smallest event id, and null last.
     click = F.struct("event_ts_ms", F.col("event_id").isNull().alias("no_id"), "event_id")
-    relevant = (
-        present(clicks, *_PAIR, "event_ts_ms")
-        .join(asked.select(*_PAIR).distinct(), _PAIR, "left_semi")
-        .select(*_PAIR, F.col("event_ts_ms").alias("at_ms"), click.alias("click"))
+    timed = present(clicks, *_PAIR, "event_ts_ms").select(
+        *_PAIR, F.col("event_ts_ms").alias("at_ms"), click.alias("click")
     )
+    relevant = look_up(timed, asked.select(*_PAIR).distinct(), *_PAIR, how="left_semi")
     moments = materialize(
         stack(relevant, asked)
         .groupBy(*_PAIR, "at_ms")
@@ -143,23 +150,23 @@ def last_click_attribution(
         )
         .where(F.col("lag_ms") <= lookback_ms)
     )
-    return lines.join(credits, [*_PAIR, "order_ms"], "left").select(
+    return look_up(lines, credits, *_PAIR, "order_ms", how="left").select(
         *orders.columns, "click_event_id", "click_ts_ms", "lag_ms"
     )
 
 
 def product_conversion(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     """Per product: how many of its clickers went on to buy it, and their exact median wait."""
-    first_clicks = user_clicks(clicks).groupBy(*_PAIR).agg(F.min("event_ts_ms").alias("click_ms"))
+    first_clicks = materialize(
+        user_clicks(clicks).groupBy(*_PAIR).agg(F.min("event_ts_ms").alias("click_ms"))
+    )
     bought = _timed(present(purchases(orders), *_PAIR, "order_ts")).select(*_PAIR, "order_ms")
     waits = materialize(
-        bought.distinct()
-        .join(first_clicks, _PAIR)
+        salted_join(bought, first_clicks, *_PAIR)
         .where("order_ms >= click_ms")
-        # Grouping by the join's own keys would keep Spark from splitting a skewed join.
-        .groupBy(F.struct(*_PAIR).alias("pair"))
+        .groupBy(*_PAIR)
         .agg(F.min(F.try_subtract("order_ms", "click_ms")).alias("wait_ms"))
-        .groupBy(F.col("pair.product_id").alias("product_id"), "wait_ms")
+        .groupBy("product_id", "wait_ms")
         .agg(F.count("*").alias("users"))
     )
     clickers = first_clicks.groupBy("product_id").agg(F.count("click_ms").alias("clickers"))
@@ -191,7 +198,7 @@ def _median_waits(waits: DataFrame) -> DataFrame:
     )
     in_the_middle = F.expr("buyers BETWEEN 2 * (through - users) AND 2 * through")
     return (
-        placed.join(buyers, "product_id")
+        look_up(placed, buyers, "product_id", skewed_like=waits)
         .where(in_the_middle)
         .groupBy("product_id", "buyers")
         .agg(F.avg("wait_ms").alias("median_wait_ms"))

@@ -28,6 +28,35 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
     return rows.withColumn("rank_no", rank_no).where(F.col("rank_no") <= k)
 
 
+def top_k_over_spans(
+    rows: DataFrame, position: str, first: str, last: str, order: Order, k: int
+) -> DataFrame:
+    """The first ``k`` rows at every ``position``, with ``rank_no`` from 1.
+
+    A row competes at all positions from its ``first`` to its ``last``, which are not negative.
+    It is not copied to each of them: its span is covered by aligned blocks whose lengths are powers
+    of two, at most two of each length, and only the best rows of a block go on to its positions.
+    """
+    length = F.col("_length")
+    longest = F.length(F.bin(F.col(last) - F.col(first) + 1)) - 1
+    low, high = floor_div(F.col(first) + length - 1, length), floor_div(F.col(last) + 1, length)
+    edges = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
+    blocks = (
+        rows.withColumn("_level", F.explode(F.sequence(F.lit(0), longest)))
+        .withColumn("_length", F.expr("shiftleft(1L, _level)"))
+        .where(low < high)
+        .withColumn("_block", F.explode(edges))
+        .where(F.col("_block").isNotNull())
+    )
+    start = F.col("_block") * length
+    contenders = (
+        top_k_per_group(blocks, ["_length", "_block"], order, k)
+        .withColumn(position, F.explode(F.sequence(start, start + length - 1)))
+        .drop("_level", "_length", "_block", "rank_no")
+    )
+    return top_k_per_group(contenders, [position], order, k)
+
+
 def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     """All rows with ``rank_no`` from 1 in a total order, without sorting them in one task.
 
@@ -93,14 +122,5 @@ def timeline(position: str) -> WindowSpec:
     return Window.orderBy(position)
 
 
-def busiest_keys(rows: DataFrame, key: str, more_than: int, most: int = 10_000) -> list:
-    """The keys with more than the given number of rows, or else the ``most`` busiest of them.
-
-    Any key left out is small, or holds under ``1 / most`` of the rows.
-    """
-    sizes = rows.groupBy(key).count().where(F.col("count") > more_than)
-    return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(most).collect()]
-
-
 def _up_to(window: WindowSpec, inclusive: bool) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)

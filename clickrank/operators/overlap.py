@@ -21,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.operators.hot_keys import look_up
 from clickrank.operators.ordering import top_k_per_group
 from clickrank.operators.rows import present, spread, stack
 from clickrank.storage import materialize
@@ -28,6 +29,7 @@ from clickrank.storage import materialize
 Condition = Callable[[Column, Column, Column], Column]
 
 _PAIR = ["left", "left_size", "right", "right_size"]
+_FINGERPRINT = ["first_half", "second_half"]
 
 
 class Limits(NamedTuple):
@@ -50,13 +52,13 @@ def memberships(rows: DataFrame, basket: str, min_size: int = 1) -> DataFrame:
 
     An item's size is its number of baskets; items under ``min_size`` are left out.
     """
-    members = (
+    members = materialize(
         present(rows, "product_id", basket)
         .select(F.col("product_id").alias("item"), F.col(basket).alias("basket"))
         .distinct()
     )
     sizes = members.groupBy("item").agg(F.count("*").alias("size"))
-    return _with_widths(members.join(sizes.where(F.col("size") >= min_size), "item"))
+    return _with_widths(look_up(members, sizes.where(F.col("size") >= min_size), "item"), members)
 
 
 def overlapping_pairs(
@@ -93,9 +95,9 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
 
 
-def _with_widths(members: DataFrame) -> DataFrame:
-    widths = members.groupBy("basket").agg(F.count("size").alias("width"))
-    return materialize(members.join(widths, "basket"))
+def _with_widths(members: DataFrame, chosen_from: DataFrame) -> DataFrame:
+    widths = members.groupBy("basket").agg(F.count("*").alias("width"))
+    return materialize(look_up(members, widths, "basket", skewed_like=chosen_from))
 
 
 def _count_in_tiers(
@@ -112,7 +114,7 @@ def _count_in_tiers(
     while rest is not None:
         classes = _classes(rest)
         leaders = classes.where("item = leader").select("item")
-        merged = _with_widths(rest.drop("width").join(leaders, "item", "left_semi"))
+        merged = _with_widths(rest.drop("width").join(leaders, "item", "left_semi"), rest)
         taken, rest = _split(merged, _width_bands(merged), budget)
         tiers.append(_Tier(classes, materialize(_count_pairs(taken, limits, F.lit(True)))))
     return direct, tiers
@@ -184,10 +186,10 @@ def _classes(members: DataFrame) -> DataFrame:
 
     Sets are compared by a 128-bit fingerprint, so that none has to be gathered in one place.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
-    items = members.groupBy("item", "size").agg(F.struct(*halves).alias("baskets"))
-    leaders = items.groupBy("baskets").agg(F.min("item").alias("leader"))
-    return materialize(items.join(leaders, "baskets").drop("baskets"))
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in _FINGERPRINT]
+    items = members.groupBy("item", "size").agg(*halves)
+    leaders = items.groupBy(*_FINGERPRINT).agg(F.min("item").alias("leader"))
+    return materialize(look_up(items, leaders, *_FINGERPRINT).drop(*_FINGERPRINT))
 
 
 def _add_tiers(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:

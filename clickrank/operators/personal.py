@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.instants import floor_div
+from clickrank.operators.hot_keys import salted_join
 from clickrank.operators.ordering import top_k_per_group
 from clickrank.operators.orders import purchases
 from clickrank.operators.rows import present, stack
@@ -19,7 +20,7 @@ def first_unseen(
     products needs only the first ``n + k`` places, which are examined a page at a time.
     """
     placed = ranking.withColumnRenamed("rank_no", "place")
-    taken = seen.join(placed, "product_id").select(
+    taken = salted_join(seen, placed.select("product_id", "place"), "product_id").select(
         "user_id", floor_div(F.col("place") - 1, page_size).alias("page"), "place"
     )
     last_page = floor_div(F.col("seen_count") + (k - 1), page_size)

@@ -19,9 +19,9 @@ from clickrank.functions.scoring import DEFAULT_WEIGHTS, Weights, weighted_score
 from clickrank.operators.clicks import countable_clicks
 from clickrank.operators.count_log import reported_end
 from clickrank.operators.messages import LOG_POSITION, is_object, is_ok
-from clickrank.operators.ordering import timeline, top_k_per_group
+from clickrank.operators.ordering import timeline, top_k_over_spans, top_k_per_group
 from clickrank.operators.orders import purchases
-from clickrank.operators.ranking import TOP_TEN, Rule, best_first, top_products_by, with_sales
+from clickrank.operators.ranking import TOP_TEN, Rule, best_first, score_products, with_sales
 from clickrank.operators.rows import present, stack
 from clickrank.storage import materialize
 
@@ -183,7 +183,7 @@ def replay_refreshes(
             F.max(F.struct(*LOG_POSITION, "click_count")).alias("last"),
         )
     )
-    editions = _editions(deliveries)
+    editions = materialize(_editions(deliveries))
     history = Window.partitionBy("window_end_ms", "product_id").orderBy("edition")
     unchanged_until = F.coalesce(F.lead("edition").over(history) - 1, "window_last_edition")
     counts = (
@@ -193,12 +193,13 @@ def replay_refreshes(
             "product_id",
             F.min("first").over(history).alias("first"),
             F.max("last").over(history)["click_count"].alias("click_count"),
-            F.sequence("edition", unchanged_until).alias("editions"),
+            F.col("edition").alias("since"),
+            unchanged_until.alias("until"),
         )
-        .withColumn("edition", F.explode("editions"))
     )
+    scored = score_products(counts, orders, rule.weights)
     return (
-        top_products_by(counts, orders, ["edition"], rule, ties=["first"])
+        top_k_over_spans(scored, "edition", "since", "until", best_first(["first"]), rule.k)
         .join(editions, "edition")
         .withColumn("run", F.explode(F.sequence("run", "last_run")))
         .withColumn("run_ts", millis_to_timestamp(F.col("run") * period_ms))

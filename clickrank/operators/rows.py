@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,4 +22,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark would otherwise merge the partitions, judging by their small size before that step.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

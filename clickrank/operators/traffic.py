@@ -7,8 +7,8 @@ from clickrank.functions.categories import clean_category
 from clickrank.functions.instants import WINDOW_MS, timestamp_to_millis, utc_date, window_floor
 from clickrank.functions.scoring import line_revenue, sum_or_zero
 from clickrank.operators.clicks import countable_clicks
+from clickrank.operators.hot_keys import look_up
 from clickrank.operators.rows import present, stack
-from clickrank.storage import materialize
 
 
 def daily_category_counts(clicks: DataFrame) -> DataFrame:
@@ -88,18 +88,18 @@ def flood_filtered_counts(
     clicks: DataFrame, flood_clicks: int = 20, size_ms: int = WINDOW_MS
 ) -> DataFrame:
     """Window counts split into the clicks of flooders, at any time, and those of everyone else."""
-    suspects = materialize(flooders(clicks, flood_clicks, size_ms))
+    suspects = flooders(clicks, flood_clicks, size_ms).withColumn("floods", F.lit(True))
     start = window_floor("event_ts_ms", size_ms).alias("window_start_ms")
-    per_user = countable_clicks(clicks).groupBy("product_id", start, "user_id").count()
+    placed = countable_clicks(clicks).select("product_id", start, "user_id")
     clean = F.col("floods").isNull()
     return (
-        per_user.join(suspects.withColumn("floods", F.lit(True)), "user_id", "left")
+        look_up(placed, suspects, "user_id", how="left")
         .groupBy("product_id", "window_start_ms")
         .agg(
-            F.sum("count").alias("click_count"),
-            sum_or_zero(F.when(~clean, F.col("count"))).alias("flood_clicks"),
-            sum_or_zero(F.when(clean, F.col("count"))).alias("clean_clicks"),
-            F.count(F.when(clean, F.col("user_id"))).alias("clean_users"),
+            F.count("*").alias("click_count"),
+            F.count("floods").alias("flood_clicks"),
+            F.count_if(clean).alias("clean_clicks"),
+            F.count_distinct(F.when(clean, F.col("user_id"))).alias("clean_users"),
         )
     )
 

@@ -1,17 +1,14 @@
 """Training each model on the days before a cut-off and trying it on what follows."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickrank.functions.instants import DAY_MS, epoch_millis
-from clickrank.learning import forecast, propensity, recommender, segments, vectors, weights
+from clickrank.jobs import learning
+from clickrank.learning import weights
 from clickrank.sources.shop import ShopData
-from clickrank.storage import materialize, scratch_path
-
-log = logging.getLogger(__name__)
+from clickrank.storage import scratch_path
 
 HELD_OUT_FROM = datetime(2025, 3, 6, tzinfo=UTC)
 
@@ -32,31 +29,16 @@ def learn_user_recommendations(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
     """Ten new products for every user; logs their held-out hits and those of one popular list."""
-    training, held_out = _split(ShopData(spark, data_dir).clicks(), held_out_from)
-    history = materialize(recommender.click_history(training))
-    model = recommender.Recommender.train(history, scratch_path(spark, "recommender"))
-    recommended = materialize(model.recommend(history))
-    log.info(
-        "held-out hits: %d by the model, %d by the popularity list",
-        recommender.count_hits(recommended, held_out),
-        recommender.count_hits(model.most_popular(history), held_out),
-    )
-    return recommended
+    clicks = ShopData(spark, data_dir).clicks()
+    return learning.train_recommender(clicks, scratch_path(spark, "recommender"), held_out_from)
 
 
 def learn_purchase_propensity(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
     """The chance of a purchase for each user and product clicked on the first held-out day."""
-    shop = ShopData(spark, data_dir)
-    examples = materialize(propensity.click_days(shop.clicks(), shop.orders()))
-    day = epoch_millis(held_out_from) // DAY_MS
-    model = propensity.PropensityModel.train(
-        examples.where(F.col("day") < day), scratch_path(spark, "propensity")
-    )
-    scored = model.score(examples.where(F.col("day") == day))
-    log.info("held-out quality: %s", propensity.measure(scored))
-    return scored.select("user_id", "product_id", "click_count", "bought", "probability")
+    shop, path = ShopData(spark, data_dir), scratch_path(spark, "propensity")
+    return learning.train_propensity(shop.clicks(), shop.orders(), path, held_out_from)
 
 
 def learn_click_forecast(
@@ -64,25 +46,18 @@ def learn_click_forecast(
 ) -> DataFrame:
     """Each known product's actual and predicted clicks in the first 24 held-out hours."""
     clicks = ShopData(spark, data_dir).clicks()
-    predicted = forecast.forecast_clicks(clicks, epoch_millis(held_out_from))
-    log.info("held-out errors: %s", forecast.measure(predicted))
-    return predicted.drop("last_hour")
+    return learning.forecast_clicks(clicks, scratch_path(spark, "forecast"), held_out_from)
 
 
 def learn_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's mix of categories and the one of eight segments that it falls into."""
-    users = materialize(segments.category_shares(ShopData(spark, data_dir).clicks()))
-    return segments.Segments.train(users, scratch_path(spark, "segments")).assign(users)
+    clicks = ShopData(spark, data_dir).clicks()
+    return learning.train_segments(clicks, scratch_path(spark, "segments"))
 
 
 def learn_product_vectors(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
     """Write and return a vector per product, learned from the browsing before the cut-off."""
-    training, _ = _split(ShopData(spark, data_dir).clicks(), held_out_from)
-    return materialize(vectors.product_vectors(training))
-
-
-def _split(clicks: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    earlier = F.col("event_ts_ms") < epoch_millis(cutoff)
-    return clicks.where(earlier), clicks.where(~earlier)
+    clicks = ShopData(spark, data_dir).clicks()
+    return learning.train_product_vectors(clicks, scratch_path(spark, "vectors"), held_out_from)

@@ -101,7 +101,10 @@ class RedisStore:
 
 @dataclass(frozen=True)
 class FileStore:
-    """The serving keys as a Parquet folder, for shops that load them into a cache of their own."""
+    """The serving keys as Parquet, for shops that load them into a cache of their own.
+
+    They lie in the subfolder ``keys``; nothing else under ``path`` is touched.
+    """
 
     spark: SparkSession
     path: str
@@ -109,11 +112,11 @@ class FileStore:
     def replace(self, entries: DataFrame) -> None:
         expiry = F.current_timestamp() + F.make_dt_interval(secs=F.col("ttl_seconds"))
         stamped = entries.select(*_ENTRY, expiry.alias("expires_at"))
-        stamped.coalesce(1).write.parquet(self.path, mode="overwrite")
+        stamped.coalesce(1).write.parquet(f"{self.path}/keys", mode="overwrite")
 
     def entries(self, now: datetime | None = None) -> DataFrame:
         """The entries that have not expired by ``now``."""
         layout = {**_ENTRY, "expires_at": "timestamp"}
-        stored = self.spark.read.schema(schemas.ddl(layout)).parquet(self.path)
+        stored = self.spark.read.schema(schemas.ddl(layout)).parquet(f"{self.path}/keys")
         expiry = F.col("expires_at")
         return stored.where(expiry.isNull() | (expiry > (now or datetime.now(UTC)))).select(*_ENTRY)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickrank import schemas
+from clickrank.operators.hot_keys import fits_broadcast, size_in_memory
 from clickrank.operators.messages import LOG_POSITION, decode_clicks, is_ok
 from clickrank.sinks.tables import AppendTable
 from clickrank.sinks.warehouse import Table
@@ -43,17 +44,17 @@ def ingest_clicks(
 def new_events(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The first-arriving message of each event that is not among the stored clicks.
 
-    The stored ids are narrowed to those of the delivery first. Spark broadcasts a delivery that is
-    small enough, and the click history is then scanned for one column and never shuffled.
+    A small delivery's ids are broadcast, and the click history is then scanned for one column and
+    never shuffled. For a large one, both sides are reduced to a row per event before they meet.
     """
-    delivered_ids = messages.select("event_id").distinct()
-    known = stored.select("event_id").join(delivered_ids, "event_id", "left_semi")
-    arrival_order = F.struct("arrival_ts", *LOG_POSITION, F.struct(*schemas.CLICK).alias("click"))
+    delivered_ids, known = messages.select("event_id"), stored.select("event_id")
+    (size,) = delivered_ids.agg(size_in_memory(delivered_ids)).first()
+    if fits_broadcast(messages.sparkSession, size):
+        known = known.join(F.broadcast(delivered_ids), "event_id", "left_semi")
+    others = [name for name in schemas.CLICK if name != "event_id"]
     return (
-        messages.select("event_id", arrival_order.alias("message"))
-        .unionByName(known, allowMissingColumns=True)
-        .groupBy("event_id")
-        .agg(F.min("message").alias("first"), F.bool_or(F.isnull("message")).alias("is_stored"))
-        .where("NOT is_stored")
-        .select("first.click.*")
+        messages.groupBy("event_id")
+        .agg(F.min(F.struct("arrival_ts", *LOG_POSITION, *others)).alias("first"))
+        .join(known.distinct(), "event_id", "left_anti")
+        .select("event_id", *[F.col("first")[name].alias(name) for name in others])
     )
