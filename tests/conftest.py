@@ -32,8 +32,9 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def shops(data_root, tmp_path_factory) -> dict[str, str]:
-    """Folders of shop data by name: a realistic one, one full of oddities, and one without rows."""
+    """Folders of shop data by name: two realistic ones, one of oddities and one without rows."""
     return {
+        "large": str(data_root / "sf0.1"),
         "sample": str(data_root / "sf0.01"),
         "odd": write_shop(tmp_path_factory.mktemp("odd"), **odd_shop.tables()),
         "empty": write_shop(tmp_path_factory.mktemp("empty")),

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -90,14 +91,23 @@ def write_shop(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
+    """Run SQL in DuckDB over a shop's tables, and over results under the names given."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for name, table in results.items():
+            database.register(name, table)
         return database.sql(sql).to_arrow_table()
 
 
+def findings(sql: str, data_dir: str, result: DataFrame) -> SimpleNamespace:
+    """The single row that SQL gives about a ``result``, with its columns as attributes."""
+    (row,) = run_sql(sql, data_dir, result=result.toArrow()).to_pylist()
+    return SimpleNamespace(**row)
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as sorted tuples, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
