@@ -6,23 +6,31 @@ import os
 from collections.abc import Sequence
 from dataclasses import Field, fields
 
-from clickrank.commands import COMMANDS, Deployment
+from clickrank.commands import COMMANDS
+from clickrank.commands.deployment import Deployment
+from clickrank.errors import BadInputError
 from clickrank.session import build_session
 from clickrank.settings import SettingError, Settings, flag
 
+log = logging.getLogger("clickrank")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    parser = build_parser()
-    given = vars(parser.parse_args(arguments))
+    """Run one command. The exit status is 1 for bad data and 2 for bad settings."""
+    given = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("clickrank").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
+    job = given.pop("command")
     try:
         settings = Settings.read(given, os.environ)
-        spark = build_session(f"clickrank {given['command']}")
-        return COMMANDS[given["command"]].run(Deployment(spark, settings)) or 0
+        spark = build_session(f"clickrank {job}")
+        return COMMANDS[job].run(Deployment(spark, settings, job)) or 0
+    except BadInputError as error:
+        log.error("%s", error)
+        return 1
     except SettingError as error:
-        parser.exit(2, f"{parser.prog}: {error}\n")
+        log.error("%s", error)
+        return 2
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -30,9 +38,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickrank", description="Rank products by popularity.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     settings = {setting.name: setting for setting in fields(Settings)}
-    for name, command in COMMANDS.items():
-        options = commands.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
-        for setting in command.settings:
+    for name, (run, wanted) in COMMANDS.items():
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for setting in wanted:
             _add_flag(options, settings[setting])
     return parser
 

@@ -4,7 +4,7 @@ Nothing here depends on the session's time zone, and a time too large for the ta
 null: device clocks can say anything, and one such click must not stop a job.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def epoch_millis(instant: datetime) -> int:
     return -((_EPOCH - aware) // timedelta(milliseconds=1))
 
 
+def day_start(day: date) -> int:
+    """The epoch millisecond at which a UTC day begins."""
+    return epoch_millis(datetime.combine(day, time(), UTC))
+
+
 def lookback_cutoff(as_of: datetime | None, lookback_ms: int = WINDOW_MS) -> int:
     """The earliest epoch millisecond within the lookback from ``as_of``, by default from now."""
     return epoch_millis(as_of or datetime.now(UTC)) - lookback_ms

@@ -1,15 +1,15 @@
 """Tables that keep history by date: clicks, window counts, rankings and daily facts."""
 
 import logging
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank import schemas
-from clickrank.functions.instants import DAY_MS, WINDOW_MS, epoch_millis, utc_date, window_date
+from clickrank.functions.instants import WINDOW_MS, utc_date, window_date
 from clickrank.functions.scoring import sum_or_zero
-from clickrank.operators.clicks import tumbling_counts
+from clickrank.operators.clicks import clicks_of_day, tumbling_counts
 from clickrank.operators.count_log import FIRST_SEEN, current_counts, is_placed, last_write_wins
 from clickrank.operators.messages import decode_counts
 from clickrank.operators.ranking import TOP_TEN, Rule, top_products_by
@@ -71,9 +71,18 @@ def archive_clicks(clicks: DataFrame, archive: DatedTable) -> None:
     archive.replace_dates(clicks.withColumn("click_date", utc_date("event_ts_ms")))
 
 
-def build_daily_facts(clicks: DataFrame, orders: DataFrame, facts: DatedTable) -> None:
-    """Replace the facts of every date with clicks or orders."""
-    facts.replace_dates(product_daily_facts(clicks, orders))
+def build_daily_facts(
+    clicks: DataFrame, orders: DataFrame, facts: DatedTable, day: date | None = None
+) -> None:
+    """Replace the facts of every date with clicks or orders, or those of one ``day``.
+
+    One day takes only its own clicks, but all earlier orders for its units to date.
+    """
+    built = product_daily_facts(clicks_of_day(clicks, day), orders)
+    if day is None:
+        facts.replace_dates(built)
+    else:
+        facts.replace_date(day, built.where(facts.is_on(day)))
 
 
 def store_reach_sketches(clicks: DataFrame, sketches: DatedTable) -> None:
@@ -105,17 +114,17 @@ def compact_count_log(count_log: Topic, counts: DatedTable) -> int:
     return skipped
 
 
-def repair_counts(clicks: DataFrame, counts: DatedTable, day: date, size_ms: int = WINDOW_MS) -> None:
+def repair_counts(
+    clicks: DataFrame, counts: DatedTable, day: date, size_ms: int = WINDOW_MS
+) -> None:
     """Recount one UTC day from stored clicks and merge it into the count table.
 
     Rows come out ``inserted``, ``updated`` or ``confirmed``; stored rows of that day without any
     click are deleted. No other day is read or written.
     """
-    start_ms = epoch_millis(datetime.combine(day, time(), UTC))
-    of_the_day = clicks.where(F.col("event_ts_ms").between(start_ms, start_ms + DAY_MS - 1))
     stored = (
         counts.read()
-        .where(F.col("window_date") == F.lit(day.isoformat()).cast("date"))
+        .where(counts.is_on(day))
         .withColumnRenamed("click_count", "stored_count")
         .drop("window_start_ms", "outcome")
     )
@@ -124,7 +133,7 @@ def repair_counts(clicks: DataFrame, counts: DatedTable, day: date, size_ms: int
         .when(F.col("stored_count") != F.col("click_count"), "updated")
         .otherwise("confirmed")
     )
-    recounted = tumbling_counts(of_the_day, size_ms)
+    recounted = tumbling_counts(clicks_of_day(clicks, day), size_ms)
     merged = recounted.join(stored, ["product_id", "window_end_ms"], "left")
     never_logged = {"versions": 0, "conflicting": False}
     counts.replace_date(day, merged.fillna(never_logged).withColumn("outcome", outcome))

@@ -1,10 +1,10 @@
 """Training each model on the days before a cut-off, storing it, and judging it on what follows.
 
-A model's folder holds all that is needed to apply it later, and its held-out ``quality``.
+A stored version holds all that is needed to apply the model later, and its held-out ``quality``.
 """
 
 import logging
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,85 +12,91 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.instants import DAY_MS, epoch_millis
 from clickrank.learning import forecast, propensity, recommender, segments, vectors
-from clickrank.learning.parameters import load_parameters, save_parameters
-from clickrank.storage import materialize
+from clickrank.learning.store import ModelStore
+from clickrank.operators.clicks import clicks_of_day
+from clickrank.storage import load_json, materialize, save_json
 
 log = logging.getLogger(__name__)
 
 
-def train_recommender(clicks: DataFrame, path: str, held_out_from: datetime) -> DataFrame:
+def train_recommender(clicks: DataFrame, store: ModelStore, held_out_from: datetime) -> DataFrame:
     """Store a recommender and return its lists for the users it was trained on."""
     training, held_out = _split(clicks, held_out_from)
     history = materialize(recommender.click_history(training))
-    model = recommender.Recommender.train(history, path)
-    popular = materialize(model.most_popular(history))
-    recommended = materialize(model.recommend(history, popular))
-    _report(clicks.sparkSession, path, recommender.measure(recommended, popular, held_out))
+    with store.new_version() as path:
+        model = recommender.Recommender.train(history, path)
+        popular = materialize(model.most_popular(history))
+        recommended = materialize(model.recommend(history, popular))
+        _report(store.spark, path, recommender.measure(recommended, popular, held_out))
     return recommended
 
 
-def recommend_to_users(clicks: DataFrame, path: str, k: int = 10) -> DataFrame:
-    """Lists from a stored recommender for everyone in the clicks, also those it has never seen."""
-    model = recommender.Recommender.load(clicks.sparkSession, path)
+def recommend_to_users(clicks: DataFrame, store: ModelStore, k: int = 10) -> DataFrame:
+    """Lists from the stored recommender for everyone in the clicks, also those it never saw."""
+    model = recommender.Recommender.load(store.spark, store.current())
     history = materialize(recommender.click_history(clicks))
     return model.recommend(history, model.most_popular(history, k), k)
 
 
 def train_propensity(
-    clicks: DataFrame, orders: DataFrame, path: str, held_out_from: datetime
+    clicks: DataFrame, orders: DataFrame, store: ModelStore, held_out_from: datetime
 ) -> DataFrame:
     """Store a purchase model and return its probabilities for the first held-out UTC day."""
     day = epoch_millis(held_out_from) // DAY_MS
     examples = materialize(propensity.click_days(clicks, orders))
-    model = propensity.PropensityModel.train(examples.where(F.col("day") < day), path)
-    scored = model.score(examples.where(F.col("day") == day))
-    _report(clicks.sparkSession, path, propensity.measure(scored))
+    with store.new_version() as path:
+        model = propensity.PropensityModel.train(examples.where(F.col("day") < day), path)
+        scored = materialize(model.score(examples.where(F.col("day") == day)))
+        _report(store.spark, path, propensity.measure(scored))
     return scored.select("user_id", "product_id", "click_count", "bought", "probability")
 
 
-def score_propensity(clicks: DataFrame, path: str, as_of: datetime) -> DataFrame:
-    """Probabilities from a stored purchase model for what was clicked on the day of ``as_of``."""
-    start_ms = epoch_millis(as_of) // DAY_MS * DAY_MS
-    of_the_day = clicks.where(F.col("event_ts_ms").between(start_ms, start_ms + DAY_MS - 1))
-    model = propensity.PropensityModel.load(clicks.sparkSession, path)
-    scored = model.score(materialize(propensity.click_days(of_the_day)))
+def score_propensity(clicks: DataFrame, store: ModelStore, day: date) -> DataFrame:
+    """Probabilities from the stored purchase model for what was clicked on one UTC day."""
+    model = propensity.PropensityModel.load(store.spark, store.current())
+    scored = model.score(materialize(propensity.click_days(clicks_of_day(clicks, day))))
     return scored.select("user_id", "product_id", "click_count", "probability")
 
 
-def forecast_clicks(clicks: DataFrame, path: str, held_out_from: datetime) -> DataFrame:
+def forecast_clicks(clicks: DataFrame, store: ModelStore, held_out_from: datetime) -> DataFrame:
     """Forecast the 24 hours after the cut-off, each from the clicks before it; store the errors."""
     predicted = forecast.forecast_clicks(clicks, epoch_millis(held_out_from))
-    _report(clicks.sparkSession, path, forecast.measure(predicted))
+    with store.new_version() as path:
+        _report(store.spark, path, forecast.measure(predicted))
     return predicted.drop("last_hour")
 
 
-def train_segments(clicks: DataFrame, path: str) -> DataFrame:
+def train_segments(clicks: DataFrame, store: ModelStore) -> DataFrame:
     """Store the centres of the user segments and return every user's segment."""
     users = materialize(segments.category_shares(clicks))
-    return segments.Segments.train(users, path).assign(users)
+    with store.new_version() as path:
+        model = segments.Segments.train(users, path)
+    return model.assign(users)
 
 
-def assign_segments(clicks: DataFrame, path: str) -> DataFrame:
+def assign_segments(clicks: DataFrame, store: ModelStore) -> DataFrame:
     """The nearest of the stored segments for everyone in the clicks."""
-    return segments.Segments.load(clicks.sparkSession, path).assign(segments.category_shares(clicks))
+    model = segments.Segments.load(store.spark, store.current())
+    return model.assign(segments.category_shares(clicks))
 
 
-def train_product_vectors(clicks: DataFrame, path: str, held_out_from: datetime) -> DataFrame:
-    """Replace and return the ``vectors`` table, learned from the browsing before the cut-off."""
+def train_vectors(clicks: DataFrame, store: ModelStore, held_out_from: datetime) -> DataFrame:
+    """Store and return the ``vectors`` table, learned from the browsing before the cut-off."""
     training, _ = _split(clicks, held_out_from)
     learned = vectors.product_vectors(training)
-    learned.write.parquet(f"{path}/vectors", mode="overwrite")
-    return clicks.sparkSession.read.schema(learned.schema).parquet(f"{path}/vectors")
+    with store.new_version() as path:
+        learned.write.parquet(f"{path}/vectors")
+    return store.spark.read.schema(learned.schema).parquet(f"{path}/vectors")
 
 
-def stored_quality(spark: SparkSession, path: str) -> dict:
-    """What the model under ``path`` achieved on its held-out days."""
-    return load_parameters(spark, f"{path}/quality")
+def stored_quality(store: ModelStore) -> dict:
+    """What the current recommender, purchase model or forecast achieved on its held-out days."""
+    return load_json(store.spark, f"{store.current()}/quality")
 
 
 def _report(spark: SparkSession, path: str, quality: NamedTuple) -> None:
     log.info("held-out quality: %s", quality)
-    save_parameters(spark, f"{path}/quality", quality._asdict())
+    save_json(spark, f"{path}/quality", quality._asdict())
 
 
 def _split(clicks: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

@@ -63,6 +63,14 @@ def reload_orders(order_files: str, orders: Table, strict: bool = False) -> int:
     return rejected
 
 
+def republish_keys(
+    count_log: Topic, orders: DataFrame, store: ServingStore, rule: Rule = TOP_TEN
+) -> None:
+    """Publish the latest window's ranking without touching a table, as after a cache was lost."""
+    counts = latest_window_snapshot(decode_counts(count_log.read()))
+    publish_serving(with_text_bounds(top_products(counts, orders, rule, FIRST_SEEN)), store)
+
+
 def serve(ranking: DataFrame, mart: Table, store: ServingStore) -> None:
     """Replace the mart and only then the serving keys.
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from clickrank.functions.instants import DAY_MS, MINUTE_MS, floor_div, timestamp_to_millis
 from clickrank.functions.scoring import sum_or_zero
 from clickrank.learning.linear import LinearModel, with_features
-from clickrank.learning.parameters import load_parameters, save_parameters
 from clickrank.operators.hot_keys import look_up, salted_join
 from clickrank.operators.journeys import user_clicks
 from clickrank.operators.orders import purchases
 from clickrank.operators.rows import present, stack
+from clickrank.storage import load_json, save_json
 
 _PAIR = ["user_id", "product_id"]
 
@@ -74,7 +74,7 @@ class PropensityModel:
         records = {}
         known = examples
         for key in _PAIR:
-            _record(examples, key).write.parquet(f"{path}/{key}", mode="overwrite")
+            _record(examples, key).write.parquet(f"{path}/{key}")
             records[key] = _read_record(spark, path, key)
             elsewhere = _on_other_days(examples, records[key], key)
             known = look_up(known, elsewhere, key, "day", skewed_like=examples)
@@ -85,12 +85,12 @@ class PropensityModel:
             regression = LinearModel.of(LogisticRegression(regParam=1e-4, tol=1e-4).fit(labelled))
         else:
             regression = LinearModel([1.0] + [0.0] * (len(features) - 1), 0.0)
-        save_parameters(spark, f"{path}/model", {"base_rate": base_rate, "regression": regression})
+        save_json(spark, f"{path}/model", {"base_rate": base_rate, "regression": regression})
         return cls(records, base_rate, regression)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PropensityModel":
-        stored = load_parameters(spark, f"{path}/model")
+        stored = load_json(spark, f"{path}/model")
         records = {key: _read_record(spark, path, key) for key in _PAIR}
         return cls(records, stored["base_rate"], LinearModel(*stored["regression"]))
 

@@ -52,10 +52,10 @@ class Recommender:
             F.col("left").alias("product_id"),
             F.col("right").alias("neighbour_id"),
             (F.col("shared") / (F.col("left_size") + shrinkage)).alias("strength"),
-        ).write.parquet(f"{path}/neighbours", mode="overwrite")
+        ).write.parquet(f"{path}/neighbours")
         audiences = history.groupBy("product_id").agg(F.count("*").alias("users"))
         popularity = number_rows(audiences, [F.desc("users"), "product_id"]).drop("users")
-        popularity.write.parquet(f"{path}/popularity", mode="overwrite")
+        popularity.write.parquet(f"{path}/popularity")
         return cls.load(history.sparkSession, path)
 
     @classmethod

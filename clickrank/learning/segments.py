@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.categories import CATEGORY_COUNT, category_number
-from clickrank.learning.parameters import load_parameters, save_parameters
 from clickrank.operators.rows import present
+from clickrank.storage import load_json, save_json
 
 
 def category_shares(clicks: DataFrame, categories: int = CATEGORY_COUNT) -> DataFrame:
@@ -29,17 +29,19 @@ class Segments:
     @classmethod
     def train(cls, users: DataFrame, path: str, segments: int = 8, seed: int = 1) -> "Segments":
         """Run k-means on :func:`category_shares` and store the centres under ``path``."""
-        centres = []
-        if not users.isEmpty():
-            points = users.select(array_to_vector("category_shares").alias("features"))
+        mixes = users.select("category_shares")
+        # MLlib fails on fewer different points than clusters; each is then a centre of its own.
+        centres = sorted(mix for (mix,) in mixes.distinct().take(segments + 1))
+        if len(centres) > segments:
+            points = mixes.select(array_to_vector("category_shares").alias("features"))
             fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=2e-3).fit(points)
             centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-        save_parameters(users.sparkSession, f"{path}/model", {"centres": centres})
+        save_json(users.sparkSession, f"{path}/model", {"centres": centres})
         return cls(centres)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segments":
-        return cls(load_parameters(spark, f"{path}/model")["centres"])
+        return cls(load_json(spark, f"{path}/model")["centres"])
 
     def assign(self, users: DataFrame) -> DataFrame:
         """Add the ``segment`` with the nearest centre, for known and new users alike."""

@@ -18,7 +18,7 @@ from clickrank.storage import materialize, materialize_measured
 def product_vectors(
     clicks: DataFrame, dimensions: int = 32, hops: int = 3, seed: int = 1
 ) -> DataFrame:
-    """``product_id, training_clicks, embedding`` for every clicked product; embeddings have length 1."""
+    """``product_id, training_clicks, embedding`` per clicked product; embeddings have length 1."""
     products = materialize(
         user_clicks(clicks).distinct().groupBy("product_id").agg(F.count("*").alias("clicks"))
     )

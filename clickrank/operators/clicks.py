@@ -1,6 +1,6 @@
 """Cleaning and counting stored clicks."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from clickrank import schemas
 from clickrank.functions.categories import CATEGORY_COUNT, category_name
 from clickrank.functions.instants import (
+    DAY_MS,
     WINDOW_MS,
+    day_start,
     iso_utc,
     lookback_cutoff,
     millis_to_timestamp,
@@ -23,6 +25,13 @@ def countable_clicks(clicks: DataFrame) -> DataFrame:
     return present(clicks, "product_id", "event_ts_ms")
 
 
+def clicks_of_day(clicks: DataFrame, day: date | None) -> DataFrame:
+    """The clicks of one UTC day, by a filter that reaches the scan; without a day, all of them."""
+    if day is None:
+        return clicks
+    return clicks.where(F.col("event_ts_ms").between(day_start(day), day_start(day) + DAY_MS - 1))
+
+
 def enrich_clicks(clicks: DataFrame, categories: int = CATEGORY_COUNT) -> DataFrame:
     """Derive the category from the product, fill missing epoch times and write them as text."""
     millis = F.coalesce("event_ts_ms", timestamp_to_millis("event_ts"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickrank import schemas
 from clickrank.functions.instants import WINDOW_MS, floor_div, timestamp_to_millis
 from clickrank.operators.messages import LOG_POSITION, is_object, is_ok
-from clickrank.operators.ordering import timeline
+from clickrank.operators.ordering import with_previous
 from clickrank.operators.rows import present
 
 # Where a product first appeared in its window; equal scores are ranked in this order.
@@ -122,7 +122,7 @@ def current_counts(log: DataFrame) -> DataFrame:
 
 
 def window_health(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Per window: repeats, contradictions, how late it arrived and how many before it are missing."""
+    """Per window: repeats, contradictions, its delay and how many before it are missing."""
     arrival = timestamp_to_millis("arrival_ts")
     per_product = (
         present(log, "product_id", "window_end_ms", "click_count")
@@ -141,7 +141,8 @@ def window_health(log: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
         F.try_subtract(F.min("first_ms"), "window_end_ms").alias("first_delay_ms"),
         F.try_subtract(F.max("last_ms"), "window_end_ms").alias("last_delay_ms"),
     )
-    bounds_so_far = floor_div("window_end_ms", size_ms)
-    on_a_bound = (F.col("window_end_ms") % size_ms == 0).cast("bigint")
-    skipped = bounds_so_far - on_a_bound - F.lag(bounds_so_far).over(timeline("window_end_ms"))
-    return windows.withColumn("missing_before", F.zeroifnull(skipped))
+    last_bound_before = floor_div(F.try_subtract("window_end_ms", F.lit(1)), size_ms)
+    skipped = last_bound_before - floor_div("previous.window_end_ms", size_ms)
+    return with_previous(windows, "window_end_ms").select(
+        *windows.columns, F.zeroifnull(skipped).alias("missing_before")
+    )

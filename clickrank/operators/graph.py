@@ -66,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _weighted_links(edges: DataFrame) -> DataFrame:
-    """The edges by ``weight``, and for each source a weightless loop that tells what is ``leaving``.
+    """The edges by ``weight``, and per source a weightless loop that tells what is ``leaving``.
 
     The loops also keep nodes in the result that nobody links to.
     """

@@ -9,11 +9,11 @@ which is the usual shape here. Two session settings steer what is done instead:
     the number of rows below which a key is never worth splitting
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, StringType
 
 from clickrank.functions.scoring import sum_or_zero
 from clickrank.operators.rows import shuffle_partitions
@@ -26,6 +26,7 @@ _SALT = "_salt"
 _DEFAULTS = {BROADCAST_BYTES: 16 * 2**20, HOT_KEY_ROWS: 50_000}
 _MOST_SALTS = 1_024
 _MOST_HOT_KEYS = 10_000
+_SIGHTINGS = 100
 
 
 def look_up(
@@ -78,37 +79,38 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= _setting(spark, BROADCAST_BYTES)
 
 
-@dataclass(frozen=True)
-class HotKeys:
+class HotKeys(NamedTuple):
     """The keys that would each fill half a shuffle partition or more, by their hashes.
 
     They are estimated, which can only affect the balance of a join and never its result.
     """
 
-    fields: list[StructField]
+    columns: dict[str, str]
     hashes: list[int]
     salts: int
 
     @classmethod
     def among(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        """Find the hot keys in one pass with a frequent-items sketch, without a shuffle."""
+        """Find the hot keys from a draw of the rows that sees each of them some hundred times."""
         spark = rows.sparkSession
-        partitions = shuffle_partitions(spark)
+        partitions, least_rows = shuffle_partitions(spark), _setting(spark, HOT_KEY_ROWS)
         most = min(2 * partitions, _MOST_HOT_KEYS)
-        sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(most), F.lit(16 * most))
-        total, leaders = rows.agg(F.count("*"), sketch).first()
-        least_rows = max(total / most, _setting(spark, HOT_KEY_ROWS))
-        hashes = [key_hash for key_hash, key_rows in leaders if key_rows >= least_rows]
-        return cls([rows.schema[key] for key in keys], hashes, min(4 * partitions, _MOST_SALTS))
+        share = min(1.0, _SIGHTINGS / least_rows)
+        drawn = rows.select(*keys).sample(share, seed=0).select(F.xxhash64(*keys).alias("hash"))
+        counted = drawn.rollup("hash").count().where(F.col("count") >= share * least_rows)
+        seen = dict(counted.orderBy(F.desc("count"), "hash").limit(most + 1).collect())
+        total = seen.pop(None, 0)
+        hashes = [key_hash for key_hash, sightings in seen.items() if sightings >= total / most]
+        return cls(dict(rows.select(*keys).dtypes), hashes, min(4 * partitions, _MOST_SALTS))
 
     @property
     def join_keys(self) -> list[str]:
         """The columns on which scattered rows meet a replicated table."""
-        return [field.name for field in self.fields] + ([_SALT] if self.hashes else [])
+        return [*self.columns, _SALT] if self.hashes else [*self.columns]
 
     def is_hot(self) -> Column:
         """Whether a row has one of the keys."""
-        typed = [F.col(field.name).try_cast(field.dataType) for field in self.fields]
+        typed = [F.col(name).try_cast(kind) for name, kind in self.columns.items()]
         return F.xxhash64(*typed).isin(self.hashes)
 
     def scatter(self, rows: DataFrame) -> DataFrame:

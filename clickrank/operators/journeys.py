@@ -1,6 +1,6 @@
 """What users do over time: visits, steps between products, and clicks that lead to orders.
 
-A crawler can make a third of all clicks, so nothing here sorts all of one user's clicks in one task.
+A crawler can make a third of all clicks, so no task here sorts all the clicks of such a user.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -102,7 +102,7 @@ def steps(clicks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
 
 
 def transitions(moves: DataFrame) -> DataFrame:
-    """Per ordered pair of products: its steps, their users, and its share of the steps that leave."""
+    """Per ordered pair of products: its steps, their users and its share of all that leave."""
     pairs = materialize(
         moves.groupBy("from_product_id", "to_product_id").agg(
             F.count("*").alias("step_count"), F.count_distinct("user_id").alias("user_count")

@@ -56,6 +56,13 @@ def late_click_audit(
     )
 
 
+def distrust_fast_clocks(clicks: DataFrame, max_lead_ms: int) -> DataFrame:
+    """Give decoded clicks that are dated over ``max_lead_ms`` after their arrival that time."""
+    arrival_ms, claimed_ms = timestamp_to_millis("arrival_ts"), F.col("event_ts_ms")
+    believed_ms = F.when(claimed_ms > arrival_ms + max_lead_ms, arrival_ms).otherwise(claimed_ms)
+    return clicks.withColumn("event_ts_ms", believed_ms)
+
+
 def compare_clocks(messages: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """The products and windows whose count by event time differs from that by arrival time."""
     starts = F.create_map(

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickrank.functions.instants import floor_div
+from clickrank.functions.instants import DAY_MS, floor_div
 from clickrank.storage import materialize
 
 Order = Sequence[Column | str]
@@ -114,12 +114,10 @@ def running(
     )
 
 
-def timeline(position: str) -> WindowSpec:
-    """All rows in time order. Only for tables with one row per window or run.
-
-    Their length follows the calendar, not the traffic: 105,120 five-minute windows a year.
-    """
-    return Window.orderBy(position)
+def with_previous(rows: DataFrame, millis: str, *columns: str) -> DataFrame:
+    """Add ``previous``: the time and the columns of the row before, for one row per time."""
+    row = F.struct(millis, *columns)
+    return running(materialize(rows), "previous", F.max, row, keys=[], order=[millis], span=DAY_MS)
 
 
 def _up_to(window: WindowSpec, inclusive: bool) -> WindowSpec:

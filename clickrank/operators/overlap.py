@@ -115,7 +115,11 @@ def _count_in_tiers(
         classes = _classes(rest)
         leaders = classes.where("item = leader").select("item")
         merged = _with_widths(rest.drop("width").join(leaders, "item", "left_semi"), rest)
-        taken, rest = _split(merged, _width_bands(merged), budget)
+        bands = _width_bands(merged)
+        # Classes merge no further until some baskets are done, so the narrowest are always taken.
+        taken, rest = _split(merged, bands, max(budget, bands[0].pairs))
+        if tiers:
+            classes = _through(tiers[-1].classes, classes)
         tiers.append(_Tier(classes, materialize(_count_pairs(taken, limits, F.lit(True)))))
     return direct, tiers
 
@@ -130,14 +134,15 @@ def _width_bands(members: DataFrame) -> list:
     return sorted(bands.collect(), key=lambda band: band.width)
 
 
-def _split(members: DataFrame, bands: list, budget: int) -> tuple[DataFrame, DataFrame | None]:
-    """The narrowest bands whose pairs fit the budget, at least one, and the rest, if any."""
-    spent = 0
-    for index, band in enumerate(bands):
+def _split(members: DataFrame, bands: list, budget: float) -> tuple[DataFrame, DataFrame | None]:
+    """The narrowest bands whose pairs fit the budget, and the rest, if any."""
+    spent = widest = 0
+    for band in bands:
         spent += band.pairs
-        if index and spent > budget:
-            narrow = F.col("width") <= bands[index - 1].width
+        if spent > budget:
+            narrow = F.col("width") <= widest
             return members.where(narrow), members.where(~narrow)
+        widest = band.width
     return members, None
 
 
@@ -192,6 +197,12 @@ def _classes(members: DataFrame) -> DataFrame:
     return materialize(look_up(items, leaders, *_FINGERPRINT).drop(*_FINGERPRINT))
 
 
+def _through(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The items' classes in a tier whose own items are the leaders of the earlier classes."""
+    merges = later.select("item", "leader").toDF("via", "leader")
+    return look_up(earlier.withColumnRenamed("leader", "via"), merges, "via").drop("via")
+
+
 def _add_tiers(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
     """Add to ``shared`` what the two sides' classes share in each of the tiers."""
     for tier in tiers:

@@ -1,12 +1,14 @@
-"""One shared ranking, adjusted per user."""
+"""Rankings adjusted to who is looking: a single user, or a segment of users."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.functions.instants import floor_div
-from clickrank.operators.hot_keys import salted_join
+from clickrank.functions.scoring import sum_or_zero, weighted_score
+from clickrank.operators.hot_keys import look_up, salted_join
 from clickrank.operators.ordering import top_k_per_group
 from clickrank.operators.orders import purchases
+from clickrank.operators.ranking import TOP_TEN, Rule, best_first
 from clickrank.operators.rows import present, stack
 
 
@@ -19,6 +21,7 @@ def first_unseen(
     and seen pairs may repeat. Users are never paired with the catalogue: someone who has seen ``n``
     products needs only the first ``n + k`` places, which are examined a page at a time.
     """
+    page_size = max(page_size, k)
     placed = ranking.withColumnRenamed("rank_no", "place")
     taken = salted_join(seen, placed.select("product_id", "place"), "product_id").select(
         "user_id", floor_div(F.col("place") - 1, page_size).alias("page"), "place"
@@ -56,3 +59,24 @@ def unbought_products(
     """For everyone who ever clicked, the first ``k`` ranked products that they have not bought."""
     bought = present(purchases(orders), "user_id").select("user_id", "product_id")
     return first_unseen(present(clicks, "user_id"), ranking, bought, k)
+
+
+def top_products_by_segment(
+    clicks: DataFrame, orders: DataFrame, members: DataFrame, rule: Rule = TOP_TEN
+) -> DataFrame:
+    """Each segment's best clicked products, scored by the clicks and orders of its own users.
+
+    ``members`` has one row per ``user_id``, with their ``segment``.
+    """
+    pair = ["user_id", "product_id"]
+    clicked = clicks.select(*pair, F.lit(True).alias("click"))
+    events = stack(clicked, orders.select(*pair, "quantity"))
+    scored = (
+        look_up(present(events, *pair), members.select("user_id", "segment"), "user_id")
+        .groupBy("segment", "product_id")
+        .agg(F.count("click").alias("click_count"), sum_or_zero("quantity").alias("total_orders"))
+        .where("click_count > 0")
+        .withColumn("score", weighted_score(rule.weights))
+    )
+    best = top_k_per_group(scored, ["segment"], best_first(), rule.k)
+    return best.select("segment", "rank_no", "product_id", "click_count", "total_orders", "score")

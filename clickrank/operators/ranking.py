@@ -67,6 +67,22 @@ def top_products_by(
     return top_k_per_group(scored, keys, best_first(ties), rule.k)
 
 
+def varied_top_products(
+    counts: DataFrame, orders: DataFrame, groups: DataFrame, rule: Rule = TOP_TEN
+) -> DataFrame:
+    """:func:`top_products` with only the best product of each ``group_id``.
+
+    Groups are named after one of their products; a product in none is a group of its own.
+    """
+    grouped = (
+        score_products(counts, orders, rule.weights)
+        .join(groups.select("product_id", "group_id"), "product_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "product_id"))
+    )
+    leaders = top_k_per_group(grouped, ["group_id"], best_first(), 1).drop("rank_no")
+    return top_k(leaders, best_first(), rule.k)
+
+
 def rank_all(
     counts: DataFrame,
     orders: DataFrame,

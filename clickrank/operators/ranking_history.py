@@ -19,7 +19,7 @@ from clickrank.functions.scoring import DEFAULT_WEIGHTS, Weights, weighted_score
 from clickrank.operators.clicks import countable_clicks
 from clickrank.operators.count_log import reported_end
 from clickrank.operators.messages import LOG_POSITION, is_object, is_ok
-from clickrank.operators.ordering import timeline, top_k_over_spans, top_k_per_group
+from clickrank.operators.ordering import top_k_over_spans, top_k_per_group, with_previous
 from clickrank.operators.orders import purchases
 from clickrank.operators.ranking import TOP_TEN, Rule, best_first, score_products, with_sales
 from clickrank.operators.rows import present, stack
@@ -62,10 +62,9 @@ def point_in_time_rankings(clicks: DataFrame, orders: DataFrame, rule: Rule = TO
 
 def ranking_changes(rankings: DataFrame) -> DataFrame:
     """How each product moved from the nearest earlier ranked window to this one."""
-    lists = (
-        rankings.groupBy("window_end_ms")
-        .agg(_in_rank_order().alias("now"))
-        .withColumn("before", F.coalesce(F.lag("now").over(timeline("window_end_ms")), F.array()))
+    lists = rankings.groupBy("window_end_ms").agg(_in_rank_order().alias("now"))
+    lists = with_previous(lists, "window_end_ms", "now").withColumn(
+        "before", F.coalesce("previous.now", F.array())
     )
     places = lists.withColumn("product_id", F.explode(F.array_union("now", "before"))).select(
         "window_end_ms",
@@ -114,9 +113,10 @@ def weight_sweep(
         .withColumn("score", weighted_score(Weights(tenths / 10, (10 - tenths) / 10)))
     )
     ranked = top_k_per_group(scored, ["window_end_ms", "click_tenths"], best_first(), k)
-    usual_rank = F.max(F.when(tenths == usual_tenths, F.col("rank_no")))
+    across_weights = Window.partitionBy("window_end_ms", "product_id")
+    usual_rank = F.max(F.when(tenths == usual_tenths, F.col("rank_no"))).over(across_weights)
     return (
-        ranked.withColumn("usual", usual_rank.over(Window.partitionBy("window_end_ms", "product_id")))
+        ranked.withColumn("usual", usual_rank)
         .groupBy("click_tenths")
         .agg(
             F.count("*").alias("slots"),
@@ -207,8 +207,12 @@ def replay_refreshes(
 
 
 def _editions(deliveries: DataFrame) -> DataFrame:
-    """The runs that received news of their latest window, numbered, with the last run they serve."""
-    by_run = timeline("run")
+    """The runs that got news of their latest window, numbered, with the last run they serve.
+
+    The schedule alone decides how many runs there are to put in order: 144 a day by default.
+    """
+    by_run = Window.orderBy("run")
+    same_window = Window.partitionBy("window_end_ms")
     all_runs = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         deliveries.groupBy("run")
@@ -222,7 +226,7 @@ def _editions(deliveries: DataFrame) -> DataFrame:
             F.row_number().over(by_run).alias("edition"),
             F.coalesce(F.lead("run").over(by_run) - 1, "final_run").alias("last_run"),
         )
-        .withColumn("window_last_edition", F.max("edition").over(Window.partitionBy("window_end_ms")))
+        .withColumn("window_last_edition", F.max("edition").over(same_window))
     )
 
 

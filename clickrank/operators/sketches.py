@@ -9,16 +9,19 @@ from clickrank.functions.instants import utc_date
 from clickrank.operators.clicks import countable_clicks
 from clickrank.operators.rows import present, stack
 
+_MERGE_BRANCHES = 256
+
 
 def daily_reach_sketches(clicks: DataFrame, precision: int = 13) -> DataFrame:
     """Per product and date: the exact ``click_count`` and a HyperLogLog sketch of its ``users``.
 
     A sketch has at most ``2 ** precision`` registers; the default errs by about 1%.
     """
+    users = F.hll_sketch_agg("user_id", precision)
     return (
         present(countable_clicks(clicks), "user_id")
         .groupBy("product_id", utc_date("event_ts_ms").alias("click_date"))
-        .agg(F.count("*").alias("click_count"), F.hll_sketch_agg("user_id", precision).alias("users"))
+        .agg(F.count("*").alias("click_count"), users.alias("users"))
     )
 
 
@@ -39,16 +42,22 @@ def heavy_products(
     """The products with about ``min_share`` or more of a day's clicks.
 
     Each day has one frequent-items sketch, whose size depends on ``tolerance`` alone. Estimates
-    are within that share of the day's clicks, in whatever order the clicks are read.
+    are within that share of the day's clicks, in whatever order the clicks are read. The tasks'
+    sketches are merged in two steps, so that no task has to read all those of a busy day.
     """
     # A frequent-items sketch with m counters errs by at most 3.5 / m of all it has seen.
-    counters = math.ceil(3.5 / tolerance)
-    most_reported = math.ceil(1 / (min_share - tolerance))
-    leaders = F.call_function("approx_top_k", "product_id", F.lit(most_reported), F.lit(counters))
+    counters = F.lit(math.ceil(3.5 / tolerance))
+    most_reported = F.lit(math.ceil(1 / (min_share - tolerance)))
+    sketch = F.call_function("approx_top_k_accumulate", "product_id", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    leaders = F.inline(F.call_function("approx_top_k_estimate", "sketch", most_reported))
     return (
         countable_clicks(clicks)
-        .groupBy(utc_date("event_ts_ms").alias("click_date"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("day_clicks"))
-        .select("click_date", F.inline("leaders").alias("product_id", "click_estimate"), "day_clicks")
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy(utc_date("event_ts_ms").alias("click_date"), "branch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("clicks"))
+        .groupBy("click_date")
+        .agg(merged.alias("sketch"), F.sum("clicks").alias("day_clicks"))
+        .select("click_date", leaders.alias("product_id", "click_estimate"), "day_clicks")
         .where(F.col("click_estimate") >= min_share * F.col("day_clicks"))
     )

@@ -1,8 +1,13 @@
 """Reports on how products relate to each other."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickrank.operators import affinity, graph, itemsets, journeys
+from clickrank import schemas
+from clickrank.operators import affinity, graph, itemsets, journeys, ranking
+from clickrank.operators.clicks import countable_clicks, popular_products
+from clickrank.plans.sandbox import RUN_TIME
 from clickrank.sources.shop import ShopData
 
 
@@ -33,6 +38,16 @@ def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.product_groups(ShopData(spark, data_dir).orders())
 
 
+def varied_top_products(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
+) -> DataFrame:
+    """The current top ten with at most one product from each group that is bought together."""
+    shop = ShopData(spark, data_dir)
+    counts = popular_products(countable_clicks(shop.clicks()), as_of)
+    varied = ranking.varied_top_products(counts, shop.orders(), product_groups(spark, data_dir))
+    return varied.select("rank_no", "group_id", *schemas.SCORED_PRODUCT)
+
+
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """All sets of products that are often ordered together."""
     return itemsets.frequent_product_sets(ShopData(spark, data_dir).orders(), min_baskets)

@@ -1,5 +1,8 @@
 """What the plans of :mod:`clickrank.plans.affinity` return, stated in DuckDB SQL."""
 
+from clickrank.plans.shared_sql import ranked
+from clickrank.plans.warehouse_sql import POPULAR_PRODUCTS
+
 _STEPS = """
 steps AS (
     SELECT user_id, lag(product_id) OVER in_order AS from_product_id, product_id AS to_product_id
@@ -89,6 +92,16 @@ reachable AS (
 SELECT product_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reachable GROUP BY product_id"""
 
+VARIED_TOP_PRODUCTS = f"""
+WITH grouped AS (
+    SELECT product_id, click_count, coalesce(group_id, product_id) AS group_id
+    FROM ({POPULAR_PRODUCTS}) LEFT JOIN ({PRODUCT_GROUPS}) USING (product_id)
+    WHERE product_id IS NOT NULL
+),{ranked("grouped", by="group_id")}
+SELECT row_number() OVER (ORDER BY score DESC, product_id)::INT AS rank_no, group_id, product_id,
+    click_count, total_orders, revenue, score
+FROM (SELECT * EXCLUDE (rank_no) FROM ranked WHERE rank_no = 1) QUALIFY rank_no <= 10"""
+
 FREQUENT_PRODUCT_SETS = f"""
 WITH RECURSIVE {_BASKETS},
 total AS MATERIALIZED (SELECT count(DISTINCT basket) AS all_baskets FROM members),

@@ -56,7 +56,8 @@ CATEGORY_TOTALS = f"""
 SELECT click_date, category, count(*) AS click_count, count(DISTINCT user_id) AS user_count,
     count(DISTINCT product_id) AS product_count
 FROM (
-    SELECT {utc_date("event_ts_ms")} AS click_date, {CLEAN_CATEGORY} AS category, user_id, product_id
+    SELECT {utc_date("event_ts_ms")} AS click_date, {CLEAN_CATEGORY} AS category,
+        user_id, product_id
     FROM raw_clicks WHERE event_ts_ms IS NOT NULL
 )
 GROUP BY CUBE (click_date, category) HAVING count(*) > 0"""

@@ -46,5 +46,6 @@ sales AS (
 SELECT product_id, fact_date, coalesce(clicked, 0) AS click_count,
     coalesce(visitors, 0) AS visitor_count, coalesce(ordered, 0) AS order_count,
     coalesce(sold, 0)::BIGINT AS units, coalesce(earned, 0) AS revenue,
-    sum(coalesce(sold, 0)) OVER (PARTITION BY product_id ORDER BY fact_date)::BIGINT AS units_to_date
+    sum(coalesce(sold, 0)) OVER (PARTITION BY product_id ORDER BY fact_date)::BIGINT
+        AS units_to_date
 FROM visits FULL JOIN sales USING (product_id, fact_date)"""

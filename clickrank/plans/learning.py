@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clickrank.jobs import learning
 from clickrank.learning import weights
+from clickrank.operators.personal import top_products_by_segment
+from clickrank.plans.sandbox import new_model_store
 from clickrank.sources.shop import ShopData
-from clickrank.storage import scratch_path
 
 HELD_OUT_FROM = datetime(2025, 3, 6, tzinfo=UTC)
 
@@ -30,15 +31,15 @@ def learn_user_recommendations(
 ) -> DataFrame:
     """Ten new products for every user; logs their held-out hits and those of one popular list."""
     clicks = ShopData(spark, data_dir).clicks()
-    return learning.train_recommender(clicks, scratch_path(spark, "recommender"), held_out_from)
+    return learning.train_recommender(clicks, new_model_store(spark), held_out_from)
 
 
 def learn_purchase_propensity(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
     """The chance of a purchase for each user and product clicked on the first held-out day."""
-    shop, path = ShopData(spark, data_dir), scratch_path(spark, "propensity")
-    return learning.train_propensity(shop.clicks(), shop.orders(), path, held_out_from)
+    shop, store = ShopData(spark, data_dir), new_model_store(spark)
+    return learning.train_propensity(shop.clicks(), shop.orders(), store, held_out_from)
 
 
 def learn_click_forecast(
@@ -46,13 +47,19 @@ def learn_click_forecast(
 ) -> DataFrame:
     """Each known product's actual and predicted clicks in the first 24 held-out hours."""
     clicks = ShopData(spark, data_dir).clicks()
-    return learning.forecast_clicks(clicks, scratch_path(spark, "forecast"), held_out_from)
+    return learning.forecast_clicks(clicks, new_model_store(spark), held_out_from)
 
 
 def learn_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's mix of categories and the one of eight segments that it falls into."""
-    clicks = ShopData(spark, data_dir).clicks()
-    return learning.train_segments(clicks, scratch_path(spark, "segments"))
+    return learning.train_segments(ShopData(spark, data_dir).clicks(), new_model_store(spark))
+
+
+def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A top ten for each learned segment, from its own users' clicks and orders."""
+    shop = ShopData(spark, data_dir)
+    members = learn_user_segments(spark, data_dir)
+    return top_products_by_segment(shop.clicks(), shop.orders(), members)
 
 
 def learn_product_vectors(
@@ -60,4 +67,4 @@ def learn_product_vectors(
 ) -> DataFrame:
     """Write and return a vector per product, learned from the browsing before the cut-off."""
     clicks = ShopData(spark, data_dir).clicks()
-    return learning.train_product_vectors(clicks, scratch_path(spark, "vectors"), held_out_from)
+    return learning.train_vectors(clicks, new_model_store(spark), held_out_from)

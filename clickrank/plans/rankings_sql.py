@@ -153,7 +153,8 @@ clicked AS (
     FROM clicks, run GROUP BY product_id
 ),
 sold AS (
-    SELECT product_id, sum(quantity * pow(0.5, greatest(run_ms - order_ms, 0) / 1209600000)) AS units
+    SELECT product_id,
+        sum(quantity * pow(0.5, greatest(run_ms - order_ms, 0) / 1209600000)) AS units
     FROM lines, run WHERE quantity > 0 AND order_ms IS NOT NULL GROUP BY product_id
 )
 SELECT product_id, decayed_clicks, coalesce(units, 0) AS decayed_units,

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank import schemas
 from clickrank.jobs import main_path, refresh
 from clickrank.operators.count_log import FIRST_SEEN
-from clickrank.operators.ranking import newest_rows, rank_all, top_products, with_text_bounds
+from clickrank.operators.ranking import newest_rows, rank_all
 from clickrank.plans.sandbox import new_store, new_stream, new_topic, new_warehouse
 from clickrank.plans.topics import latest_window_snapshot
-from clickrank.sinks.serving import parse_entries, publish_serving
+from clickrank.sinks.serving import parse_entries
+from clickrank.sources.order_files import line_outcomes
 from clickrank.sources.shop import ShopData
 from clickrank.streaming.rankings import keep_recommendations_fresh
 from clickrank.streaming.runner import follow
@@ -32,7 +33,7 @@ def clicks_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         shop.order_files(),
         warehouse,
         new_store(spark),
-        new_stream(spark),
+        new_stream(shop, "click_messages"),
     )
     return newest_rows(warehouse.top_products.read())
 
@@ -40,11 +41,8 @@ def clicks_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the count log as a stream, refreshing as it goes, and return the final mart."""
     shop, mart = ShopData(spark, data_dir), new_warehouse(spark).top_products
-    follow(
-        keep_recommendations_fresh(
-            shop.count_topic(), shop.orders, mart, new_store(spark), new_stream(spark)
-        )
-    )
+    store, options = new_store(spark), new_stream(shop, "count_messages")
+    follow(keep_recommendations_fresh(shop.count_topic(), shop.orders, mart, store, options))
     return newest_rows(mart.read())
 
 
@@ -55,12 +53,15 @@ def reload_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.read()
 
 
+def order_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each order file a reload accepts, and why it rejects the others."""
+    return line_outcomes(ShopData(spark, data_dir).order_lines())
+
+
 def publish_serving_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current top ten under both serving keys and return what the shop would read."""
-    counts = latest_window_snapshot(spark, data_dir)
-    ranking = top_products(counts, ShopData(spark, data_dir).orders(), ties=FIRST_SEEN)
-    store = new_store(spark)
-    publish_serving(with_text_bounds(ranking), store)
+    shop, store = ShopData(spark, data_dir), new_store(spark)
+    refresh.republish_keys(shop.count_topic(), shop.orders(), store)
     return parse_entries(store.entries())
 
 

@@ -37,6 +37,18 @@ RELOADED_ORDERS = f"""
 WITH {EXPORTED_ORDERS}
 SELECT * FROM exported_orders"""
 
+ORDER_LINE_OUTCOMES = f"""
+WITH {EXPORTED_ORDERS}
+SELECT file_name, CASE
+        WHEN has_header IS NOT TRUE THEN 'no_header'
+        WHEN line_text = first_line THEN 'header'
+        WHEN NOT fits_header THEN 'wrong_field_count'
+        WHEN NOT is_readable THEN 'unreadable_number'
+        ELSE 'accepted'
+    END AS outcome,
+    count(*) AS line_count, min(line_text) AS example_line
+FROM typed_lines WHERE trim(line_text, ' ') <> '' GROUP BY ALL"""
+
 SERVING_KEYS = f"""
 WITH {SNAPSHOT},{ranked("snapshot", ties="first_place")}
 SELECT 'top_products' AS store_key, product_id, product_id::VARCHAR AS hash_field,

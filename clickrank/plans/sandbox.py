@@ -6,16 +6,20 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from clickrank import schemas
+from clickrank.learning.store import ModelStore
 from clickrank.sinks.serving import FileStore
 from clickrank.sinks.warehouse import Warehouse
 from clickrank.sources.shop import ShopData
 from clickrank.sources.topics import FileTopic
-from clickrank.storage import scratch_path
+from clickrank.storage import Folder, scratch_path
 from clickrank.streaming.runner import StreamOptions
 
 # The "now" of plans that look back from one, unless they are given another.
 RUN_TIME = datetime(2025, 3, 6, 23, 58, tzinfo=UTC)
 
+# About two million clicks in Parquet, whose state takes a gigabyte of memory at the most.
+_SMALL_INPUT_BYTES = 64 * 2**20
+
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse under namespaces that nothing else uses."""
@@ -43,6 +47,13 @@ def new_store(spark: SparkSession) -> FileStore:
     return FileStore(spark, scratch_path(spark, "serving"))
 
 
-def new_stream(spark: SparkSession, period_seconds: float | None = None) -> StreamOptions:
-    """Options for a stream that starts afresh and, without a period, ends when it has caught up."""
-    return StreamOptions(scratch_path(spark, "checkpoint"), period_seconds)
+def new_model_store(spark: SparkSession) -> ModelStore:
+    """A model store without versions."""
+    return ModelStore(spark, scratch_path(spark, "model"))
+
+
+def new_stream(shop: ShopData, *tables: str, period_seconds: float | None = None) -> StreamOptions:
+    """Options to stream the shop's tables afresh and, without a period, to end when caught up."""
+    size = sum(Folder(shop.spark, shop.path(table)).size() for table in tables)
+    checkpoint = scratch_path(shop.spark, "checkpoint")
+    return StreamOptions(checkpoint, period_seconds, small_input=size <= _SMALL_INPUT_BYTES)

@@ -170,26 +170,32 @@ known_sales AS (
 
 EXPORTED_ORDERS = r"""
 split_lines AS (
-    SELECT file_name, line_no, [
+    SELECT *, [
         trim(regexp_replace(trim(field, ' '), '^"(.*)"$', '\1'), ' ')
         FOR field IN regexp_extract_all(line_text || ',', '((?:"[^"]*"|[^,])*),', 1)
     ] AS fields
     FROM order_csv_lines
 ),
 bound_lines AS (
-    SELECT l.fields[list_position(h.fields, 'product_id')] AS product,
+    SELECT l.file_name, l.line_text, h.line_text AS first_line,
+        list_has_all(h.fields, ['product_id', 'quantity', 'price']) AS has_header,
+        len(l.fields) = len(h.fields) AS fits_header,
+        l.fields[list_position(h.fields, 'product_id')] AS product,
         l.fields[list_position(h.fields, 'quantity')] AS units,
         l.fields[list_position(h.fields, 'price')] AS cost
-    FROM split_lines l JOIN split_lines h ON h.file_name = l.file_name AND h.line_no = 1
-    WHERE l.line_no <> 1 AND len(l.fields) = len(h.fields)
+    FROM split_lines l LEFT JOIN split_lines h ON h.file_name = l.file_name AND h.line_no = 1
 ),
-exported_orders AS (
-    SELECT TRY_CAST(product AS BIGINT) AS product_id, TRY_CAST(units AS BIGINT) AS quantity,
-        TRY_CAST(cost AS DOUBLE) AS price
+typed_lines AS (
+    SELECT *, TRY_CAST(product AS BIGINT) AS product_id, TRY_CAST(units AS BIGINT) AS quantity,
+        TRY_CAST(cost AS DOUBLE) AS price,
+        (product = '' OR regexp_full_match(product, '[+-]?\d+') AND product_id IS NOT NULL)
+            AND (units = '' OR regexp_full_match(units, '[+-]?\d+') AND quantity IS NOT NULL)
+            AND (cost = '' OR regexp_full_match(cost, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+            AS is_readable
     FROM bound_lines
-    WHERE (product = '' OR regexp_full_match(product, '[+-]?\d+') AND product_id IS NOT NULL)
-        AND (units = '' OR regexp_full_match(units, '[+-]?\d+') AND quantity IS NOT NULL)
-        AND (cost = '' OR regexp_full_match(cost, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+),
+exported_orders AS (
+    SELECT product_id, quantity, price FROM typed_lines WHERE fits_header AND is_readable
 )"""
 
 SESSION_CLICKS = """

@@ -1,9 +1,11 @@
 """The streaming jobs, run over stored tables until they have caught up."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickrank import schemas
 from clickrank.functions.instants import SECOND_MS
@@ -14,6 +16,7 @@ from clickrank.sources.shop import ShopData
 from clickrank.sources.topics import Topic
 from clickrank.storage import scratch_path
 from clickrank.streaming import counters, ingest, journeys, rankings, totals, windows
+from clickrank.streaming.clock import ALLOWANCE_MS, FARTHEST_MS
 from clickrank.streaming.runner import append_to_parquet, follow
 
 RESTART_TIME = datetime(2025, 3, 5, 18, 2, tzinfo=UTC)
@@ -21,16 +24,24 @@ RESTART_TIME = datetime(2025, 3, 5, 18, 2, tzinfo=UTC)
 
 def stream_click_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the click topic in five-minute windows of event time and return the written log."""
-    clicks, log = ShopData(spark, data_dir).click_topic(), new_topic(spark)
-    follow(counters.count_by_event_time(clicks, log, new_stream(spark)))
-    return _logged_counts(log)
+    return _count_into_log(ShopData(spark, data_dir), counters.count_by_event_time)
+
+
+def stream_guarded_window_counts(
+    spark: SparkSession, data_dir: str, max_lead_ms: int = ALLOWANCE_MS
+) -> DataFrame:
+    """The event-time count, guarded against fast device clocks that would close windows early."""
+    shop = ShopData(spark, data_dir)
+    return _count_into_log(shop, counters.count_by_event_time, max_lead_ms=max_lead_ms)
 
 
 def stream_arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the click topic in five-minute windows of arrival time and return the written log."""
-    clicks, log = ShopData(spark, data_dir).click_topic(), new_topic(spark)
-    follow(counters.count_by_arrival_time(clicks, log, new_stream(spark)))
-    return _logged_counts(log)
+    """Count the click topic in five-minute windows of arrival time and return the written log.
+
+    Nothing more arrives in an export, so the time is up for all of its windows.
+    """
+    shop = ShopData(spark, data_dir)
+    return _count_into_log(shop, counters.count_by_arrival_time, now_ms=FARTHEST_MS)
 
 
 def stream_late_click_drop(
@@ -40,11 +51,11 @@ def stream_late_click_drop(
 
     Open windows carry their counts across the stop; clicks for windows it had closed are dropped.
     """
-    messages = ShopData(spark, data_dir).click_topic().read()
-    clicks, log, options = new_topic(spark), new_topic(spark), new_stream(spark)
+    shop = ShopData(spark, data_dir)
+    clicks, log, options = new_topic(spark), new_topic(spark), new_stream(shop, "click_messages")
     before_the_stop = F.col("arrival_ts") < restart_at
     for delivered in (before_the_stop, ~before_the_stop):
-        clicks.replay(messages.where(delivered))
+        clicks.replay(shop.click_topic().read().where(delivered))
         follow(counters.count_by_event_time(clicks, log, options))
     return _logged_counts(log)
 
@@ -56,9 +67,9 @@ def stream_idle_window_flush(
 
     The windows are short, since the plan has to wait for them to end.
     """
-    clicks, log = ShopData(spark, data_dir).click_topic(), new_topic(spark)
-    options = new_stream(spark, period_seconds=size_ms / SECOND_MS / 4)
-    query = counters.count_by_wall_clock(clicks, log, options, size_ms)
+    shop, log = ShopData(spark, data_dir), new_topic(spark)
+    options = new_stream(shop, "click_messages", period_seconds=size_ms / SECOND_MS / 4)
+    query = counters.count_by_wall_clock(shop.click_topic(), log, options, size_ms)
     follow(query, until=lambda: counters.has_flushed(query, size_ms), poll_seconds=0.1)
     return _logged_counts(log)
 
@@ -68,7 +79,8 @@ def stream_ingest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, clicks = ShopData(spark, data_dir), new_warehouse(spark).clicks
     clicks.replace(shop.clicks().withColumn("origin", F.lit("stored")))
     quarantine = AppendTable(spark, scratch_path(spark, "quarantine"), ingest.QUARANTINE)
-    follow(ingest.ingest_clicks(shop.click_topic(), clicks, quarantine, new_stream(spark)))
+    options = new_stream(shop, "click_messages")
+    follow(ingest.ingest_clicks(shop.click_topic(), clicks, quarantine, options))
     return clicks.read()
 
 
@@ -76,15 +88,16 @@ def stream_order_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start order totals from the raw orders, add each order file once, and return the totals."""
     shop = ShopData(spark, data_dir)
     table = VersionedTable(spark, scratch_path(spark, "order-totals"), totals.ORDER_TOTALS)
-    follow(totals.track_order_totals(shop.order_files(), shop.orders(), table, new_stream(spark)))
+    options = new_stream(shop, "order_csv_lines")
+    follow(totals.track_order_totals(shop.order_files(), shop.orders(), table, options))
     return table.read()
 
 
 def stream_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each product's running clicks and first and last click time, and return the table."""
-    clicks = ShopData(spark, data_dir).click_stream()
+    shop = ShopData(spark, data_dir)
     table = VersionedTable(spark, scratch_path(spark, "popularity"), totals.POPULARITY)
-    follow(totals.track_popularity(clicks, table, new_stream(spark)))
+    follow(totals.track_popularity(shop.click_stream(), table, new_stream(shop, "raw_clicks")))
     return table.read()
 
 
@@ -92,40 +105,48 @@ def stream_window_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every window as it closes and return the history."""
     shop = ShopData(spark, data_dir)
     history = AppendTable(spark, scratch_path(spark, "rankings"), schemas.WINDOW_RANKING)
-    options = new_stream(spark)
+    options = new_stream(shop, "raw_clicks")
     follow(rankings.rank_closed_windows(shop.click_stream(), shop.orders, history, options))
     return history.read()
 
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed windows' counts in which an event that was delivered again counts once."""
-    return _recorded(windows.deduplicated_counts(ShopData(spark, data_dir).click_stream()))
+    return _count_into_table(ShopData(spark, data_dir), windows.deduplicated_counts)
 
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed five-minute windows that start every minute, with each product's last click."""
-    return _recorded(windows.sliding_counts(ShopData(spark, data_dir).click_stream()))
+    return _count_into_table(ShopData(spark, data_dir), windows.sliding_counts)
 
 
 def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that have gone quiet for 30 minutes."""
-    clicks, path = ShopData(spark, data_dir).click_stream(), scratch_path(spark, "sessions")
-    follow(journeys.record_sessions(clicks, path, new_stream(spark)))
-    return spark.read.schema(journeys.closed_sessions(clicks).schema).parquet(path)
+    shop, path = ShopData(spark, data_dir), scratch_path(spark, "sessions")
+    follow(journeys.record_sessions(shop.click_stream(), path, new_stream(shop, "raw_clicks")))
+    return spark.read.schema(schemas.ddl(journeys.SESSION)).parquet(path)
 
 
 def stream_click_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click with the purchases that followed it within 30 minutes, from two streams."""
-    shop = ShopData(spark, data_dir)
-    return _recorded(journeys.click_order_matches(shop.click_stream(), shop.order_stream()))
+    shop, path = ShopData(spark, data_dir), scratch_path(spark, "matches")
+    clicks, orders = shop.click_stream(), shop.order_stream()
+    options = new_stream(shop, "raw_clicks", "raw_orders")
+    follow(journeys.record_matches(clicks, orders, shop.clicks(), path, options))
+    return spark.read.schema(schemas.ddl(journeys.MATCH)).parquet(path)
+
+
+def _count_into_log(shop: ShopData, counter: Callable[..., StreamingQuery], **given) -> DataFrame:
+    log = new_topic(shop.spark)
+    follow(counter(shop.click_topic(), log, new_stream(shop, "click_messages"), **given))
+    return _logged_counts(log)
 
 
 def _logged_counts(log: Topic) -> DataFrame:
     return decode_counts(log.read()).select(*schemas.WINDOW_COUNT)
 
 
-def _recorded(stream: DataFrame) -> DataFrame:
-    spark = stream.sparkSession
-    path = scratch_path(spark, "output")
-    follow(append_to_parquet(stream, path, new_stream(spark)))
-    return spark.read.schema(stream.schema).parquet(path)
+def _count_into_table(shop: ShopData, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    counts, path = count(shop.click_stream()), scratch_path(shop.spark, "counts")
+    follow(append_to_parquet(counts, path, new_stream(shop, "raw_clicks")))
+    return shop.spark.read.schema(counts.schema).parquet(path)

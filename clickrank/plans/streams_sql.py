@@ -17,6 +17,14 @@ CLOSED_WINDOW_COUNTS = f"""
 WITH {CLICK_LOG},{window_counts("click_log")}
 SELECT * FROM window_counts WHERE {IS_CLOSED}"""
 
+GUARDED_WINDOW_COUNTS = f"""
+WITH {CLICK_LOG},
+believed AS (
+    SELECT product_id, if(event_ts_ms > arrival_ms + 5000, arrival_ms, event_ts_ms) AS event_ts_ms
+    FROM (SELECT *, {millis("arrival_ts")} AS arrival_ms FROM click_log)
+),{window_counts("believed")}
+SELECT * FROM window_counts WHERE {IS_CLOSED}"""
+
 ARRIVAL_WINDOW_COUNTS = f"""
 WITH {CLICK_LOG}
 SELECT product_id, window_start_ms, window_start_ms + 300000 AS window_end_ms,
@@ -88,7 +96,8 @@ FROM slid WHERE {IS_CLOSED} GROUP BY ALL"""
 CLOSED_SESSIONS = f"""
 WITH {SESSION_CLICKS}
 SELECT user_id, min(event_ts_ms) AS start_ms, max(event_ts_ms) AS end_ms, count(*) AS click_count,
-    coalesce(list_sort(list(DISTINCT product_id) FILTER (product_id IS NOT NULL)), []) AS product_ids
+    coalesce(list_sort(list(DISTINCT product_id) FILTER (product_id IS NOT NULL)), [])
+        AS product_ids
 FROM session_clicks GROUP BY user_id, session_no
 HAVING end_ms + 1805000 <= (SELECT max(event_ts_ms) FROM session_clicks)"""
 

@@ -12,13 +12,14 @@ from clickrank.operators.messages import (
     encode_clicks,
 )
 from clickrank.plans.sandbox import new_topic
+from clickrank.sources.files import fan_out
 from clickrank.sources.shop import ShopData
 
 
 def publish_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored clicks as JSON messages; return each message and its fields."""
     topic = new_topic(spark)
-    topic.publish(encode_clicks(ShopData(spark, data_dir).clicks()))
+    topic.publish(encode_clicks(fan_out(ShopData(spark, data_dir).clicks())))
     as_written = {**schemas.CLICK, "event_ts": "string"}
     return decode(topic.read(), as_written, required=()).select(*as_written, "payload")
 

@@ -43,7 +43,7 @@ def build_popular_products(
 def build_trailing_top_products(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """Rebuild trailing popularity, rank it against all-time orders and return the stored top ten."""
+    """Rebuild trailing popularity, rank it against all-time orders and return the top ten."""
     warehouse = warehouse_over(ShopData(spark, data_dir))
     jobs.build_trailing_top_products(warehouse, as_of)
     return warehouse.top_products.read()

@@ -5,7 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where spark-submit or spark-defaults.conf leaves the setting open.
 _PREFERRED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,23 +15,23 @@ _PREFERRED = {
 def build_session(app_name: str = "clickrank") -> SparkSession:
     """The active session, or a new one; the master and its resources come from spark-submit."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in _PREFERRED.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, _PREFERRED)
     return spark
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the SQL settings that the session leaves open."""
+    filled = _fill_in(spark, settings)
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

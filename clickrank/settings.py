@@ -11,6 +11,7 @@ from typing import Any
 from clickrank.functions.instants import SECOND_MS, WINDOW_MS
 from clickrank.functions.scoring import DEFAULT_WEIGHTS, Weights
 from clickrank.operators.ranking import TOP_TEN, Rule
+from clickrank.sources.topics import EARLIEST, LATEST
 from clickrank.streaming.clock import ALLOWANCE_MS
 
 
@@ -34,6 +35,16 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _not_negative(text: str) -> int:
+    if int(text) < 0:
+        raise ValueError("it must be 0 or more")
+    return int(text)
+
+
+def _start_position(text: str) -> str:
+    return text if text in (EARLIEST, LATEST) else _instant(text).isoformat()
+
+
 def _switch(text: str) -> bool:
     if text.lower() not in ("true", "false", "1", "0"):
         raise ValueError("it must be true or false")
@@ -52,10 +63,10 @@ class Settings:
         "KAFKA_TOPIC_AGG", str, "aggregated_clicks", "topic of window counts"
     )
     checkpoint: str | None = _setting(
-        "CLICKRANK_CHECKPOINT", str, None, "shared folder for this stream's progress"
+        "CLICKRANK_CHECKPOINT", str, None, "shared folder for progress, a subfolder per command"
     )
     start: str | None = _setting(
-        "CLICKRANK_START", str, None, "where a first run begins: earliest, latest or an ISO time"
+        "CLICKRANK_START", _start_position, None, "a first run begins: earliest, latest or ISO time"
     )
     once: bool = _setting("CLICKRANK_ONCE", _switch, False, "take what is waiting, then end")
     poll_seconds: int = _setting("CLICKRANK_POLL_SECONDS", _positive, 5, "time between polls")
@@ -65,12 +76,27 @@ class Settings:
     window_seconds: int = _setting(
         "CLICKRANK_WINDOW_SECONDS", _positive, WINDOW_MS // SECOND_MS, "window length or lookback"
     )
+    slide_seconds: int = _setting(
+        "CLICKRANK_SLIDE_SECONDS", _positive, 60, "time between the starts of sliding windows"
+    )
     allowance_seconds: int = _setting(
-        "CLICKRANK_ALLOWANCE_SECONDS", int, ALLOWANCE_MS // SECOND_MS, "how long a window waits"
+        "CLICKRANK_ALLOWANCE_SECONDS",
+        _not_negative,
+        ALLOWANCE_MS // SECOND_MS,
+        "how long a window waits for stragglers",
+    )
+    max_lead_seconds: int | None = _setting(
+        "CLICKRANK_MAX_LEAD_SECONDS",
+        _not_negative,
+        None,
+        "clicks dated further beyond their arrival count on arrival",
     )
     strict: bool = _setting("CLICKRANK_STRICT", _switch, False, "fail on bad messages and lines")
 
     orders_csv: str | None = _setting("ORDERS_CSV_PATH", str, None, "order CSV file or folder")
+    order_feed: str | None = _setting(
+        "CLICKRANK_ORDER_FEED", str, None, "folder where order lines arrive as Parquet files"
+    )
     warehouse: str | None = _setting(
         "CLICKRANK_WAREHOUSE", str, None, "folder for table files; by default the catalog's"
     )
@@ -90,10 +116,11 @@ class Settings:
     run_time: datetime | None = _setting(
         "CLICKRANK_RUN_TIME", _instant, None, "ISO time to look back from; by default now"
     )
-    day: date | None = _setting("CLICKRANK_DAY", date.fromisoformat, None, "UTC day to repair")
+    day: date | None = _setting("CLICKRANK_DAY", date.fromisoformat, None, "a day in UTC")
 
     data: str | None = _setting("CLICKRANK_DATA", str, None, "folder of exported shop tables")
     output: str | None = _setting("CLICKRANK_OUTPUT", str, None, "folder that the job writes to")
+    model: str | None = _setting("CLICKRANK_MODEL", str, None, "folder of one model's versions")
     plan: str | None = _setting("CLICKRANK_PLAN", str, None, "name of the plan to run")
 
     @classmethod
@@ -126,6 +153,14 @@ class Settings:
     def allowance_ms(self) -> int:
         return self.allowance_seconds * SECOND_MS
 
+    @property
+    def slide_ms(self) -> int:
+        return self.slide_seconds * SECOND_MS
+
+    @property
+    def max_lead_ms(self) -> int | None:
+        return None if self.max_lead_seconds is None else self.max_lead_seconds * SECOND_MS
+
 
 def flag(name: str) -> str:
     """The command-line flag of a setting."""

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank import schemas
@@ -36,25 +36,26 @@ class ServingStore(Protocol):
 
 def publish_serving(ranking: DataFrame, store: ServingStore, ttl: int = LIST_TTL_SECONDS) -> None:
     """Replace both keys with a top-k ranking. An empty ranking leaves neither."""
-    entries = serving_hash(ranking).unionByName(serving_list(ranking, ttl), allowMissingColumns=True)
-    store.replace(entries)
+    store.replace(serving_entries(ranking, ttl))
 
 
-def serving_hash(ranking: DataFrame) -> DataFrame:
-    """One hash entry per ranked product."""
-    return ranking.select(
-        F.lit(HASH_KEY).alias("store_key"),
-        F.col("product_id").cast("string").alias("hash_field"),
-        encode_json(F.struct(*schemas.RANKED_ITEM)).alias("value"),
-    )
+def serving_entries(ranking: DataFrame, ttl: int = LIST_TTL_SECONDS) -> DataFrame:
+    """A hash entry per product of a top-k ranking, and one list entry in ``rank_no`` order.
+
+    All come from one evaluation of the ranking, so the two keys cannot disagree.
+    """
 
+    def entry(key: str, field: Column, value: Column, expiry: int | None) -> Column:
+        parts = F.struct(F.lit(key), field, encode_json(value), F.lit(expiry))
+        return parts.cast(f"struct<{schemas.ddl(_ENTRY)}>")
 
-def serving_list(ranking: DataFrame, ttl: int = LIST_TTL_SECONDS) -> DataFrame:
-    """A top-k ranking as one entry, in the order of ``rank_no``; no entry if it is empty."""
     placed = F.struct("rank_no", F.struct(*schemas.RANKED_ITEM).alias("item"))
-    return ranking.groupBy(F.lit(LIST_KEY).alias("store_key")).agg(
-        encode_json(F.sort_array(F.collect_list(placed))["item"]).alias("value"),
-        F.lit(ttl).alias("ttl_seconds"),
+    hashed = F.transform("items", lambda item: entry(HASH_KEY, item["product_id"], item, None))
+    listed = entry(LIST_KEY, F.lit(None), F.col("items"), ttl)
+    return (
+        ranking.agg(F.sort_array(F.collect_list(placed))["item"].alias("items"))
+        .where(F.size("items") > 0)
+        .select(F.inline(F.array_append(hashed, listed)))
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank import schemas
@@ -14,7 +14,7 @@ from clickrank.storage import Deliveries, Folder, materialized
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with one folder per date, so that readers and writers touch only the dates they need.
+    """A table with one folder per date, so that jobs touch only the dates they need.
 
     Files are sorted by ``sort_column``, which lets filters on it skip row groups.
     """
@@ -26,9 +26,15 @@ class DatedTable:
     sort_column: str
 
     def read(self) -> DataFrame:
+        """All dates; no rows before the first write."""
+        Folder(self.spark, self.path).create()
         stored = self.spark.read.schema(schemas.ddl(self.layout)).parquet(self.path)
         return stored.select(*self.layout)
 
+    def is_on(self, day: date) -> Column:
+        """Whether a row belongs to the day. As a filter, it leaves other dates' files unread."""
+        return F.col(self.date_column) == F.lit(day.isoformat()).cast("date")
+
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in the rows and leave the others alone."""
         # Rebalancing splits a busy date over many tasks and keeps a quiet one in a single file.

@@ -1,4 +1,4 @@
-"""Files as a stream."""
+"""Reading files: as a stream, and in enough tasks."""
 
 import re
 
@@ -23,3 +23,14 @@ def file_stream(
         # By default a file copied in with a modification time over a week old would be ignored.
         maxFileAge="36500d",
     )
+
+
+def fan_out(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan of a few small files out to all cores, ahead of costly work on every row.
+
+    A scan that has enough tasks of its own is not shuffled. A stream cannot tell its size, so it is
+    judged by ``sized_like``, the same files read as a table.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
+    return rows.repartition(cores) if 0 < 2 * tasks <= cores else rows

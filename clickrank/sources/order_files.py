@@ -14,7 +14,7 @@ from clickrank import schemas
 from clickrank.errors import BadInputError
 from clickrank.functions.instants import floor_div
 from clickrank.sources.files import file_stream
-from clickrank.storage import materialized
+from clickrank.storage import materialize, materialized
 
 # One field and the comma after it; commas between quotes belong to the field.
 _FIELD = r'\G((?:"[^"]*+"|[^,"]++|")*+),'
@@ -39,9 +39,10 @@ def load_orders(lines: DataFrame, write: Callable[[DataFrame], None], strict: bo
 
     In strict mode a rejected line raises before anything is written.
     """
-    with materialized(file_headers(lines)) as headers:
-        parsed = parse_lines(lines, headers)
-        first_lines = headers.where("is_header").count()
+    found = Observation()
+    counted = file_headers(lines).observe(found, F.count_if("is_header").alias("headers"))
+    with materialized(counted) as headers:
+        parsed, first_lines = parse_lines(lines, headers), found.get["headers"]
         if strict and (rejected := parsed.where("problem IS NOT NULL").count() - first_lines):
             raise BadInputError(f"{rejected} order lines were rejected")
         seen = Observation()
@@ -51,22 +52,22 @@ def load_orders(lines: DataFrame, write: Callable[[DataFrame], None], strict: bo
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``first_line``, its ``field_count`` and where it names each order column.
-
-    ``lines`` must come straight from the files, since their order tells which line is first.
-    """
+    """:func:`describe_headers` for lines that come straight from the files, still in order."""
     numbered = lines.where("starts_file").withColumn("row", F.monotonically_increasing_id())
     # Lines that cannot be a header share one key, so a file shrinks to a few rows per task.
     candidate = F.when(F.col("line").contains("product_id"), F.col("line")).otherwise("")
-    first_lines = (
+    return describe_headers(
         numbered.groupBy("file", candidate.alias("line"))
         .agg(F.min("row").alias("row"))
         .groupBy("file")
         .agg(F.min_by("line", "row").alias("first_line"))
-        .withColumn("names", _values(F.col("first_line")))
     )
+
+
+def describe_headers(first_lines: DataFrame) -> DataFrame:
+    """For each ``file, first_line``: its ``field_count`` and where it names each order column."""
     wanted = list(schemas.EXPORTED_ORDER)
-    return first_lines.select(
+    return first_lines.withColumn("names", _values(F.col("first_line"))).select(
         "file",
         "first_line",
         (F.size(F.array_intersect("names", F.lit(wanted))) == len(wanted)).alias("is_header"),
@@ -100,6 +101,21 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return typed.select("file", "line", *columns, problem.alias("problem"))
 
 
+def line_outcomes(archived: DataFrame) -> DataFrame:
+    """Per export, archived as ``file_name, line_no, line_text``: what a load does with its lines.
+
+    An ``outcome`` is ``accepted`` or a problem of :func:`parse_lines`, and comes with an example.
+    """
+    lines = archived.select(F.col("file_name").alias("file"), F.col("line_text").alias("line"))
+    first_lines = archived.where("line_no = 1").select("file_name", "line_text")
+    outcome = F.coalesce("problem", F.lit("accepted")).alias("outcome")
+    return (
+        parse_lines(lines, materialize(describe_headers(first_lines.toDF("file", "first_line"))))
+        .groupBy(F.col("file").alias("file_name"), outcome)
+        .agg(F.count("*").alias("line_count"), F.min("line").alias("example_line"))
+    )
+
+
 def unpack_files(archived: DataFrame, path: str, lines_per_part: int = 1_000_000) -> None:
     """Write exports archived as ``file_name, line_no, line_text`` to a new folder as CSV files.
 

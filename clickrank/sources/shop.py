@@ -43,10 +43,13 @@ class ShopData:
     def count_topic(self) -> FileTopic:
         return FileTopic(self.spark, self.path("count_messages"))
 
+    def order_lines(self) -> DataFrame:
+        return self._read("order_csv_lines", schemas.FILE_LINE)
+
     def order_files(self) -> str:
         """Unpack the order exports into scratch space and return the folder of CSV files."""
         folder = scratch_path(self.spark, "order-files")
-        unpack_files(self._read("order_csv_lines", schemas.FILE_LINE), folder)
+        unpack_files(self.order_lines(), folder)
         return folder
 
     def _read(self, table: str, layout: schemas.Layout) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from clickrank import schemas
 from clickrank.functions.instants import epoch_millis
-from clickrank.sources.files import file_stream
-from clickrank.storage import Deliveries, Folder
+from clickrank.sources.files import fan_out, file_stream
+from clickrank.storage import Deliveries, Folder, pinned
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -56,15 +56,15 @@ class FileTopic:
     path: str
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ddl(schemas.MESSAGE))
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return fan_out(self._scan())
 
     def read_stream(self, checkpoint: str, start: str | None = None) -> DataFrame:
         messages = file_stream(self.spark, self.path, "parquet", schemas.MESSAGE)
-        if start in (None, EARLIEST):
-            return messages
-        since_ms = self._first_start_ms(checkpoint) if start == LATEST else _start_ms(start)
-        return messages.where(F.col("arrival_ts") >= F.timestamp_millis(F.lit(since_ms)))
+        if start not in (None, EARLIEST):
+            # A restart must not skip what arrived while the job was down.
+            since_ms = pinned(self.spark, f"{checkpoint}/start", lambda: _start_ms(start))
+            messages = messages.where(F.col("arrival_ts") >= F.timestamp_millis(F.lit(since_ms)))
+        return fan_out(messages, sized_like=self._scan())
 
     def prepare(self) -> None:
         Folder(self.spark, self.path).create()
@@ -83,13 +83,9 @@ class FileTopic:
         """Append another topic's messages, keeping their log positions and arrival times."""
         Deliveries(self.spark, self.path).add(messages.select(*schemas.MESSAGE), uuid.uuid4().hex)
 
-    def _first_start_ms(self, checkpoint: str) -> int:
-        """When the job first started; a restart must not skip what arrived while it was down."""
-        marker = Folder(self.spark, checkpoint).last_child("started-*")
-        if marker is None:
-            marker = f"started-{epoch_millis(datetime.now(UTC))}"
-            Folder(self.spark, f"{checkpoint}/{marker}").create()
-        return int(marker.removeprefix("started-"))
+    def _scan(self) -> DataFrame:
+        reader = self.spark.read.schema(schemas.ddl(schemas.MESSAGE))
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -154,4 +150,4 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def _start_ms(start: str) -> int:
-    return epoch_millis(datetime.fromisoformat(start))
+    return epoch_millis(datetime.now(UTC) if start == LATEST else datetime.fromisoformat(start))

@@ -3,9 +3,10 @@
 Paths go through Hadoop's file system API, so they may name any store that Spark can read.
 """
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
@@ -37,6 +38,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def last_child(self, pattern: str) -> str | None:
         """The alphabetically last name in the folder that matches a glob pattern."""
         found = self._files.globStatus(self._child(pattern))
@@ -128,6 +133,26 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small value, such as a model's coefficients, in a folder that holds none yet."""
+    line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(value)))
+    line.write.mode("append").text(path)
+
+
+def load_json(spark: SparkSession, path: str) -> Any:
+    """The value that :func:`save_json` stored."""
+    return json.loads(spark.read.text(path).first().value)
+
+
+def pinned(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """A small value that is decided on a job's first run, and is the same after every restart."""
+    if Folder(spark, path).last_child("part-*"):
+        return load_json(spark, path)
+    value = decide()
+    save_json(spark, path, value)
+    return value
+
+
 class Deliveries:
     """Numbered Parquet subfolders that appear whole or not at all, added by one writer at a time.
 

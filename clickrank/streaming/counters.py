@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickrank.functions.instants import WINDOW_MS, epoch_millis
+from clickrank.operators.lateness import distrust_fast_clocks
 from clickrank.operators.messages import decode_clicks, encode_counts, is_ok
 from clickrank.sources.topics import Topic
 from clickrank.streaming import windows
@@ -21,9 +22,16 @@ def count_by_event_time(
     options: StreamOptions,
     size_ms: int = WINDOW_MS,
     allowance_ms: int = ALLOWANCE_MS,
+    max_lead_ms: int | None = None,
 ) -> StreamingQuery:
-    """Start counting clicks by their devices' clocks; later clicks are what closes a window."""
+    """Start counting clicks by their devices' clocks; later clicks are what closes a window.
+
+    One device whose clock is a day fast would so close a day of windows ahead of their clicks.
+    With ``max_lead_ms``, a click dated further than that beyond its arrival counts on arrival.
+    """
     usable = usable_clicks(clicks, options, "product_id", "event_ts_ms")
+    if max_lead_ms is not None:
+        usable = distrust_fast_clocks(usable, max_lead_ms)
     return _append(windows.tumbling_counts(usable, size_ms, allowance_ms), count_log, options)
 
 
@@ -33,14 +41,14 @@ def count_by_arrival_time(
     options: StreamOptions,
     size_ms: int = WINDOW_MS,
     allowance_ms: int = ALLOWANCE_MS,
-    now: datetime | None = None,
+    now_ms: int | None = None,
 ) -> StreamingQuery:
     """Start counting clicks by when the broker got them; the clock is what closes a window.
 
     ``allowance_ms`` covers the time between a message's stamp and its becoming readable. To replay
-    an archive in parts, pass as ``now`` the time up to which it has been delivered.
+    an archive, pass as ``now_ms`` the time up to which it has been delivered.
     """
-    clock = F.lit(now) if now else F.current_timestamp()
+    clock = F.current_timestamp() if now_ms is None else F.timestamp_millis(F.lit(now_ms))
     usable = usable_clicks(clicks, options, "product_id")
     counts = windows.arrival_counts(usable, F.col("arrival_ts"), clock, size_ms, allowance_ms)
     return _append(counts, count_log, options)
@@ -49,7 +57,7 @@ def count_by_arrival_time(
 def count_by_wall_clock(
     clicks: Topic, count_log: Topic, options: StreamOptions, size_ms: int = WINDOW_MS
 ) -> StreamingQuery:
-    """Start counting clicks by when this job reads them. It trusts no other clock and drops none."""
+    """Start counting clicks by when this job reads them, so that none is ever late."""
     now = F.current_timestamp()
     usable = usable_clicks(clicks, options, "product_id")
     return _append(windows.arrival_counts(usable, now, now, size_ms, 0), count_log, options)

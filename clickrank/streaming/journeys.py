@@ -4,16 +4,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickrank import schemas
 from clickrank.functions.instants import floor_div, timestamp_to_millis
+from clickrank.operators.hot_keys import HotKeys
 from clickrank.operators.journeys import SESSION_GAP_MS
 from clickrank.operators.orders import purchases
 from clickrank.operators.rows import present
-from clickrank.session import configured
+from clickrank.storage import pinned
 from clickrank.streaming.clock import ALLOWANCE_MS, CLOCK, FARTHEST_MS, duration, watermarked
 from clickrank.streaming.runner import StreamOptions, append_to_parquet
 
-# Merges each task's clicks into partial sessions before the shuffle, which tames crawlers.
-_MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+SESSION: schemas.Layout = {
+    "user_id": "bigint",
+    "start_ms": "bigint",
+    "end_ms": "bigint",
+    "click_count": "bigint",
+    "product_ids": "array<bigint>",
+}
+
+MATCH: schemas.Layout = {
+    "user_id": "bigint",
+    "product_id": "bigint",
+    "event_id": "string",
+    "event_ts_ms": "bigint",
+    "order_id": "bigint",
+    "order_ts": "timestamp",
+    "quantity": "bigint",
+}
+
+_PAIR = ["user_id", "product_id"]
 
 
 def closed_sessions(
@@ -30,7 +49,7 @@ def closed_sessions(
             F.count("*").alias("click_count"),
             F.sort_array(F.collect_set("product_id")).alias("product_ids"),
         )
-        .drop("session_window")
+        .select(*SESSION)
     )
 
 
@@ -38,47 +57,58 @@ def record_sessions(
     clicks: DataFrame, path: str, options: StreamOptions, gap_ms: int = SESSION_GAP_MS
 ) -> StreamingQuery:
     """Start appending :func:`closed_sessions` to a Parquet folder."""
-    with configured(clicks.sparkSession, _MERGE_LOCALLY):
-        return append_to_parquet(closed_sessions(clicks, gap_ms), path, options)
+    return append_to_parquet(closed_sessions(clicks, gap_ms), path, options)
 
 
 def click_order_matches(
     clicks: DataFrame,
     orders: DataFrame,
+    hot_pairs: HotKeys,
     within_ms: int = SESSION_GAP_MS,
     allowance_ms: int = ALLOWANCE_MS,
-    salts: int = 2,
 ) -> DataFrame:
     """Each click with each purchase of that product by that user within the time that follows.
 
     Either side may arrive first, and rows are forgotten once they can no longer match. The join
-    key includes the click's time slot and one of ``salts`` salts, so a user who hammers one
-    product is spread over many tasks; the far smaller order side is repeated to meet them.
+    key includes the click's time slot, so a row is compared only with those near it. The clicks of
+    ``hot_pairs`` of user and product are dealt over many tasks, each with a copy of their orders.
     """
-    pair = ["user_id", "product_id"]
-    clicked = watermarked(present(clicks, *pair, "event_ts_ms"), "event_ts_ms", allowance_ms).select(
-        *pair,
-        "event_id",
-        "event_ts_ms",
-        F.col(CLOCK).alias("click_clock"),
-        floor_div("event_ts_ms", within_ms).alias("slot"),
-        F.pmod(F.hash("event_id", "event_ts_ms"), F.lit(salts)).alias("salt"),
+    clicked = present(clicks, *_PAIR, "event_ts_ms").select(*_PAIR, "event_id", "event_ts_ms")
+    clicked = (
+        watermarked(hot_pairs.scatter(clicked), "event_ts_ms", allowance_ms)
+        .withColumnRenamed(CLOCK, "click_clock")
+        .withColumn("slot", floor_div("event_ts_ms", within_ms))
     )
     order_ms = timestamp_to_millis("order_ts")
     order_slot = floor_div(order_ms, within_ms)
+    bought = hot_pairs.replicate(present(purchases(orders), *_PAIR, "order_ts"))
     bought = (
-        watermarked(present(purchases(orders), *pair, "order_ts"), order_ms, allowance_ms)
+        watermarked(bought, order_ms, allowance_ms)
         .withColumnRenamed(CLOCK, "order_clock")
         .withColumn("slot", F.explode(F.array(order_slot - 1, order_slot)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     # The clocks, in whole milliseconds, tell Spark when to forget; the true times decide a match.
-    in_reach = F.expr(
-        f"order_clock >= click_clock AND order_clock <= click_clock + INTERVAL {duration(within_ms)}"
-    )
+    last_chance = F.expr(f"click_clock + INTERVAL {duration(within_ms)}")
+    in_reach = F.col("order_clock").between(F.col("click_clock"), last_chance)
     lag_us = F.try_subtract(F.unix_micros("order_ts"), F.try_multiply("event_ts_ms", F.lit(1000)))
     return (
-        clicked.join(bought, [*pair, "slot", "salt"])
+        clicked.join(bought, [*hot_pairs.join_keys, "slot"])
         .where(in_reach & lag_us.between(0, within_ms * 1000))
-        .select(*pair, "event_id", "event_ts_ms", "order_id", "order_ts", "quantity")
+        .select(*MATCH)
+    )
+
+
+def record_matches(
+    clicks: DataFrame, orders: DataFrame, past_clicks: DataFrame, path: str, options: StreamOptions
+) -> StreamingQuery:
+    """Start appending :func:`click_order_matches` to a Parquet folder.
+
+    The hot pairs are those of the table ``past_clicks`` at the first start. They are kept with the
+    checkpoint, since the saved state is laid out by them.
+    """
+    found = pinned(
+        clicks.sparkSession,
+        f"{options.checkpoint}/hot_pairs",
+        lambda: HotKeys.among(present(past_clicks, *_PAIR), *_PAIR),
     )
+    return append_to_parquet(click_order_matches(clicks, orders, HotKeys(*found)), path, options)

@@ -4,16 +4,28 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickrank.operators.messages import is_ok
+from clickrank.session import preferring
 
 log = logging.getLogger(__name__)
 
 _INTAKE = "intake"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Each task merges its clicks into partial sessions before the shuffle, which tames crawlers.
+_MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -22,12 +34,16 @@ class StreamOptions:
     ``checkpoint`` is the shared folder that holds its progress. With ``period_seconds`` it polls
     until stopped; without, it takes what is waiting and ends. ``start`` is where a first run begins
     in a topic, and ``strict`` turns a skipped message or line into a failure.
+
+    A backlog enters the state whole before its windows close, so state is kept in RocksDB unless
+    the session names a store. ``small_input`` keeps it in memory instead, which is twice as fast.
     """
 
     checkpoint: str
     period_seconds: float | None = None
     start: str | None = None
     strict: bool = False
+    small_input: bool = False
 
 
 @dataclass
@@ -63,12 +79,13 @@ def for_each_delivery(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, f"{query_id}-{batch_id}")
 
-    return _scheduled(stream.writeStream.foreachBatch(deliver), options).start()
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(deliver), options)
 
 
 def append_to_parquet(stream: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
     """Start appending a stream's rows, each exactly once, to a Parquet folder."""
-    return _scheduled(stream.writeStream.format("parquet"), options).start(path)
+    writer = stream.writeStream.format("parquet").option("path", path)
+    return _start(stream.sparkSession, writer, options)
 
 
 def follow(
@@ -87,6 +104,7 @@ def follow(
                     _record(progress, report)
     finally:
         query.stop()
+    log.info("%s", report)
     return report
 
 
@@ -102,11 +120,13 @@ def _record(progress, report: StreamReport) -> None:
         log.warning("batch %d dropped late data in %d groups", progress.batchId, late)
 
 
-def _scheduled(writer: DataStreamWriter, options: StreamOptions) -> DataStreamWriter:
-    writer = writer.outputMode("append").option("checkpointLocation", options.checkpoint)
+def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     if options.period_seconds is None:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{int(options.period_seconds * 1000)} milliseconds")
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{int(options.period_seconds * 1000)} milliseconds")
+    with preferring(spark, _MERGE_LOCALLY | ({} if options.small_input else _STATE_ON_DISK)):
+        return writer.start(outputMode="append", checkpointLocation=options.checkpoint)
 
 
 def _complaint() -> Column:

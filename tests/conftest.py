@@ -4,6 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from clickrank.plans import sandbox
+from clickrank.sinks.serving import FileStore
+from clickrank.sinks.warehouse import Warehouse
+from clickrank.sources.topics import FileTopic
+from clickrank.streaming.runner import StreamOptions
 from tests import odd_shop
 from tests.support import write_shop
 
@@ -39,3 +44,31 @@ def shops(data_root, tmp_path_factory) -> dict[str, str]:
         "odd": write_shop(tmp_path_factory.mktemp("odd"), **odd_shop.tables()),
         "empty": write_shop(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture
+def warehouse(spark) -> Warehouse:
+    return sandbox.new_warehouse(spark)
+
+
+@pytest.fixture
+def store(spark) -> FileStore:
+    return sandbox.new_store(spark)
+
+
+@pytest.fixture
+def click_topic(spark, tmp_path) -> FileTopic:
+    (tmp_path / "clicks").mkdir()
+    return FileTopic(spark, str(tmp_path / "clicks"))
+
+
+@pytest.fixture
+def count_log(spark, tmp_path) -> FileTopic:
+    (tmp_path / "counts").mkdir()
+    return FileTopic(spark, str(tmp_path / "counts"))
+
+
+@pytest.fixture
+def options(tmp_path) -> StreamOptions:
+    """Each start with these options takes what is waiting, ends, and is resumed by the next."""
+    return StreamOptions(str(tmp_path / "checkpoint"))

@@ -17,7 +17,8 @@ _USERS = [1, 1, 1, 1, 1, None, 0, -3, 2**62, *range(2, 9)]
 _CATEGORIES = ["cat_0", "CAT_0", " cat_1 ", "", "  ", None, "Раздел_2", "unknown", 'a"b\\c', "\tx"]
 _ANCHORS = [-DAY, 0, MIDNIGHT - 2 * DAY, MIDNIGHT - DAY, MIDNIGHT - 6 * 60 * MINUTE, MIDNIGHT]
 _ANCHORS += [NOW - 33 * MINUTE, NOW - 8 * MINUTE, NOW - 5 * MINUTE, NOW - 3 * MINUTE]
-_SHIFTS = [0, 0, 1, -1, 250, 4_999, 5_000, -5 * MINUTE, -30 * MINUTE, -30 * MINUTE - 1, -60 * MINUTE]
+_SHIFTS = [0, 0, 1, -1, 250, 4_999, 5_000]
+_SHIFTS += [-5 * MINUTE, -30 * MINUTE, -30 * MINUTE - 1, -60 * MINUTE]
 _BROKEN = [None, "", " ", "null", "12", '"text"', "[1, 2]", "[]", "{}", '{"product_id": 3', "oops"]
 _BROKEN += ['{"product_id": 1, "click_count": 1, "event_ts_ms": 5} trailing', "{'product_id': 1}"]
 
@@ -110,7 +111,8 @@ def _log(chance: random.Random, sent: list[tuple[int, str]]) -> list[dict]:
         partition = chance.choice([0, 0, 1, 7])
         offsets[partition] += chance.choice([1, 1, 1, 2, 150_000])
         position = {"log_partition": partition, "log_offset": offsets[partition]}
-        log.append({**position, "arrival_ts": at(arrival_ms, chance.choice([0, -1])), "payload": payload})
+        arrival_ts = at(arrival_ms, chance.choice([0, -1]))
+        log.append({**position, "arrival_ts": arrival_ts, "payload": payload})
     chance.shuffle(log)
     return log
 
@@ -142,6 +144,8 @@ def _csv_lines(chance: random.Random) -> list[dict]:
 def _csv_field(chance: random.Random, name: str) -> str:
     if name == "note":
         return chance.choice(["", "fragile", '"gift, wrapped"', '"says ""hi"", twice"'])
-    usual = {"product_id": _PRODUCTS, "price": [3, 19.99, ".5", "4.", -2.25, 0]}.get(name, [1, 7, -2])
-    value = chance.choice(usual if chance.random() < 0.9 else ["n/a", 1.5, 2**64, "NaN", "1d", "+4"])
-    return chance.choice(["{}", "{}", " {} ", '"{}"', '" {} "']).format("" if value is None else value)
+    usual = {"product_id": _PRODUCTS, "price": [3, 19.99, ".5", "4.", -2.25, 0]}
+    odd = ["n/a", 1.5, 2**64, "NaN", "1d", "+4"]
+    value = chance.choice(usual.get(name, [1, 7, -2]) if chance.random() < 0.9 else odd)
+    padding = chance.choice(["{}", "{}", " {} ", '"{}"', '" {} "'])
+    return padding.format("" if value is None else value)

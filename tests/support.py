@@ -1,9 +1,11 @@
 """Builders for small inputs, and comparisons of results."""
 
+import io
 import json
 import math
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank import schemas
+from clickrank.sources.topics import FileTopic
 
 # 2024-03-09T16:00:00Z, which starts a window, and the starts of the windows after it.
 W0, W1, W2, W3 = (1_710_000_000_000 + 300_000 * index for index in range(4))
@@ -83,6 +86,18 @@ def deliver(folder: Path | str, layout: schemas.Layout, records: Iterable[dict])
     Path(folder, f".{name}").rename(Path(folder, name))
 
 
+def send(topic: FileTopic, *payloads, **position) -> None:
+    """Add :func:`messages` to a topic."""
+    deliver(topic.path, schemas.MESSAGE, messages(payloads, **position))
+
+
+def write_csv(folder: Path, name: str, *lines: str) -> str:
+    """Add a file to a folder of order exports and return that folder."""
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(folder)
+
+
 def write_shop(folder: Path, **tables: Iterable[dict]) -> str:
     """Write the five tables of a shop; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -108,6 +123,12 @@ def findings(sql: str, data_dir: str, result: DataFrame) -> SimpleNamespace:
     return SimpleNamespace(**row)
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as sorted tuples, with timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -125,7 +125,9 @@ LEFT JOIN nearest USING (user_id)"""
 VECTOR_QUALITY = f"""
 WITH {USER_CLICKS},
 once AS (SELECT DISTINCT * FROM user_clicks),
-trained AS (SELECT product_id, count(*) AS clicks FROM once WHERE event_ts_ms < {CUTOFF} GROUP BY 1),
+trained AS (
+    SELECT product_id, count(*) AS clicks FROM once WHERE event_ts_ms < {CUTOFF} GROUP BY product_id
+),
 steps AS (
     SELECT lag(product_id) OVER in_order AS source, product_id AS target
     FROM once WHERE event_ts_ms >= {CUTOFF}

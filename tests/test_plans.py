@@ -2,6 +2,7 @@
 
 import pytest
 
+from clickrank.operators.hot_keys import BROADCAST_BYTES, HOT_KEY_ROWS
 from clickrank.plans import (
     affinity,
     affinity_sql,
@@ -22,6 +23,7 @@ from clickrank.plans import (
     warehouse,
     warehouse_sql,
 )
+from clickrank.session import preferring
 from tests.support import assert_same_rows, rows, run_sql
 
 STATED = {
@@ -29,9 +31,11 @@ STATED = {
     recommendations.clicks_to_recommendations: recommendations_sql.MART_FROM_CLICK_TOPIC,
     recommendations.stream_refresh_recommendations: recommendations_sql.MART_FROM_COUNT_STREAM,
     recommendations.reload_raw_orders: recommendations_sql.RELOADED_ORDERS,
+    recommendations.order_file_report: recommendations_sql.ORDER_LINE_OUTCOMES,
     recommendations.publish_serving_keys: recommendations_sql.SERVING_KEYS,
     recommendations.rank_all_products: recommendations_sql.ALL_PRODUCT_RANKS,
     streams.stream_click_window_counts: streams_sql.CLOSED_WINDOW_COUNTS,
+    streams.stream_guarded_window_counts: streams_sql.GUARDED_WINDOW_COUNTS,
     streams.stream_arrival_window_counts: streams_sql.ARRIVAL_WINDOW_COUNTS,
     streams.stream_late_click_drop: streams_sql.COUNTS_ACROSS_A_RESTART,
     streams.stream_ingest_clicks: streams_sql.INGESTED_CLICKS,
@@ -85,20 +89,48 @@ STATED = {
     affinity.next_product_transitions: affinity_sql.TRANSITIONS,
     affinity.product_pagerank: affinity_sql.PAGERANK,
     affinity.product_groups: affinity_sql.PRODUCT_GROUPS,
+    affinity.varied_top_products: affinity_sql.VARIED_TOP_PRODUCTS,
     affinity.frequent_product_sets: affinity_sql.FREQUENT_PRODUCT_SETS,
     learning.learn_score_weights: learning_sql.SCORE_WEIGHTS,
 }
 
 
-@pytest.mark.parametrize("shop", ["sample", "odd", "empty"])
-@pytest.mark.parametrize("plan", STATED)
-def test_plan_matches_its_sql(spark, shops, plan, shop):
-    expected = run_sql(STATED[plan], shops[shop])
-    actual = plan(spark, shops[shop]).toArrow()
+def assert_matches_sql(spark, plan, data_dir: str) -> int:
+    """Compare a plan with its SQL and return their number of rows."""
+    expected = run_sql(STATED[plan], data_dir)
+    actual = plan(spark, data_dir).toArrow()
     if "updated_at" in actual.column_names:
         assert actual["updated_at"].null_count == 0
         assert len(actual["updated_at"].unique()) <= 1
         actual = actual.drop_columns("updated_at")
     assert actual.column_names == expected.column_names
     assert_same_rows(rows(actual), rows(expected))
-    assert len(expected) > 0 or shop == "empty"
+    return len(expected)
+
+
+@pytest.mark.parametrize("shop", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("plan", STATED)
+def test_plan_matches_its_sql(spark, shops, plan, shop):
+    assert assert_matches_sql(spark, plan, shops[shop]) > 0 or shop == "empty"
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        audience.click_sessions,
+        audience.last_click_attribution,
+        audience.product_conversion,
+        audience.flood_filtered_counts,
+        audience.unbought_top_products_per_user,
+        affinity.co_clicked_products,
+        affinity.next_product_transitions,
+        affinity.product_pagerank,
+        affinity.product_groups,
+        affinity.frequent_product_sets,
+        streams.stream_click_order_matches,
+    ],
+)
+def test_plan_gives_the_same_with_salted_keys_and_no_broadcast(spark, shops, plan):
+    at_scale = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "2"}
+    with preferring(spark, at_scale | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert assert_matches_sql(spark, plan, shops["odd"]) > 0
