@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from clickrank.learning.store import ModelStore
 from clickrank.settings import Settings
 from clickrank.sinks.serving import FileStore, RedisStore, ServingStore
+from clickrank.sinks.tables import VersionedTable
 from clickrank.sinks.warehouse import Warehouse
 from clickrank.sources.topics import FileTopic, KafkaTopic, Topic
 from clickrank.storage import Folder
 from clickrank.streaming.runner import StreamOptions
+from clickrank.streaming.totals import ORDER_TOTALS
 
 CLICKS = ("kafka_servers", "clicks_topic")
 COUNTS = ("kafka_servers", "counts_topic")
@@ -20,6 +22,7 @@ STREAM = ("checkpoint", "start", "strict")
 POLLING = (*STREAM, "once", "poll_seconds")
 WINDOWS = ("window_seconds", "allowance_seconds")
 WAREHOUSE = ("warehouse", "raw_namespace", "mart_namespace")
+SALES = (*WAREHOUSE, "order_totals")
 RULE = ("weight_clicks", "weight_orders", "top")
 
 
@@ -64,6 +67,12 @@ class Deployment:
     def model(self) -> ModelStore:
         return ModelStore(self.spark, self.settings.required("model"))
 
+    def sales(self) -> DataFrame:
+        """What to rank against now: the tracked order totals if named, else the raw orders."""
+        if self.settings.order_totals:
+            return VersionedTable(self.spark, self.settings.order_totals, ORDER_TOTALS).read()
+        return self.warehouse.orders.read()
+
     def stream(self, period_seconds: int | None = None, once: bool = False) -> StreamOptions:
         given = self.settings
         period = None if once or given.once else period_seconds or given.poll_seconds

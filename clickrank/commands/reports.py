@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickrank import plans
 from clickrank.commands.deployment import Deployment, command
+from clickrank.plans.sandbox import drop_warehouses
 from clickrank.settings import SettingError
 
 
@@ -17,7 +18,10 @@ def run_plan(at: Deployment) -> None:
     known = known_plans()
     if at.settings.plan not in known:
         raise SettingError(f"--plan must be one of: {', '.join(sorted(known))}")
-    at.emit(known[at.settings.plan](at.spark, at.settings.required("data")))
+    try:
+        at.emit(known[at.settings.plan](at.spark, at.settings.required("data")))
+    finally:
+        drop_warehouses(at.spark)
 
 
 def known_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -6,6 +6,7 @@ from clickrank.commands.deployment import (
     CLICKS,
     COUNTS,
     RULE,
+    SALES,
     STREAM,
     WAREHOUSE,
     Deployment,
@@ -31,7 +32,7 @@ def recommend(at: Deployment) -> None:
         at.store,
         at.stream(once=True),
         at.settings.rule,
-        at.settings.window_ms,
+        at.settings.millis("window"),
     )
     log.info("%s %s", *reports)
 
@@ -50,14 +51,13 @@ def refresh(at: Deployment) -> None:
     log.info("%s", report)
 
 
-@command(*COUNTS, *STREAM, "once", "refresh_seconds", *WAREHOUSE, "serving", *RULE)
+@command(*COUNTS, *STREAM, "once", "refresh_seconds", *SALES, "serving", *RULE)
 def keep_fresh(at: Deployment) -> None:
     """Follow the count log and refresh the mart and the serving keys every period."""
-    orders, mart = at.warehouse.orders, at.warehouse.top_products
-    options = at.stream(at.settings.refresh_seconds)
+    mart, options = at.warehouse.top_products, at.stream(at.settings.refresh_seconds)
     follow(
         rankings.keep_recommendations_fresh(
-            at.count_log, orders.read, mart, at.store, options, at.settings.rule
+            at.count_log, at.sales, mart, at.store, options, at.settings.rule
         )
     )
 
@@ -68,10 +68,10 @@ def load_orders(at: Deployment) -> None:
     reload_orders(at.order_files, at.warehouse.orders, at.settings.strict)
 
 
-@command(*COUNTS, *WAREHOUSE, "serving", *RULE)
+@command(*COUNTS, *SALES, "serving", *RULE)
 def publish_keys(at: Deployment) -> None:
     """Publish the serving keys from the count log and the raw orders, changing no table."""
-    republish_keys(at.count_log, at.warehouse.orders.read(), at.store, at.settings.rule)
+    republish_keys(at.count_log, at.sales(), at.store, at.settings.rule)
 
 
 @command(*WAREHOUSE, "top")

@@ -6,6 +6,7 @@ from clickrank.commands.deployment import (
     COUNTS,
     POLLING,
     RULE,
+    SALES,
     WAREHOUSE,
     WINDOWS,
     Deployment,
@@ -22,21 +23,21 @@ _COUNTABLE = ("product_id", "event_ts_ms")
 @command(*CLICKS, *COUNTS, *POLLING, *WINDOWS, "max_lead_seconds")
 def count_clicks(at: Deployment) -> None:
     """Count clicks per product and window of event time into the count log."""
-    sizes = at.settings.window_ms, at.settings.allowance_ms, at.settings.max_lead_ms
+    sizes = map(at.settings.millis, ("window", "allowance", "max_lead"))
     follow(counters.count_by_event_time(at.clicks, at.count_log, at.stream(), *sizes))
 
 
 @command(*CLICKS, *COUNTS, *POLLING, *WINDOWS)
 def count_arrivals(at: Deployment) -> None:
     """Count clicks by the time the broker got them into the count log."""
-    sizes = at.settings.window_ms, at.settings.allowance_ms
+    sizes = map(at.settings.millis, ("window", "allowance"))
     follow(counters.count_by_arrival_time(at.clicks, at.count_log, at.stream(), *sizes))
 
 
 @command(*CLICKS, *COUNTS, *POLLING, "window_seconds")
 def count_live(at: Deployment) -> None:
     """Count clicks by this job's own clock into the count log."""
-    size_ms = at.settings.window_ms
+    size_ms = at.settings.millis("window")
     follow(counters.count_by_wall_clock(at.clicks, at.count_log, at.stream(), size_ms))
 
 
@@ -44,33 +45,33 @@ def count_live(at: Deployment) -> None:
 def count_unique(at: Deployment) -> None:
     """Append window counts to a table, counting an event once however often it is delivered."""
     clicks = counters.usable_clicks(at.clicks, at.stream(), *_COUNTABLE, optional=["event_id"])
-    counts = windows.deduplicated_counts(clicks, at.settings.window_ms, at.settings.allowance_ms)
-    follow(append_to_parquet(counts, at.output, at.stream()))
+    sizes = map(at.settings.millis, ("window", "allowance"))
+    follow(append_to_parquet(windows.deduplicated_counts(clicks, *sizes), at.output, at.stream()))
 
 
 @command(*CLICKS, *POLLING, *WINDOWS, "slide_seconds", "output")
 def count_sliding(at: Deployment) -> None:
     """Append the counts of overlapping windows to a table."""
     clicks = counters.usable_clicks(at.clicks, at.stream(), *_COUNTABLE)
-    sizes = at.settings.window_ms, at.settings.slide_ms, at.settings.allowance_ms
+    sizes = map(at.settings.millis, ("window", "slide", "allowance"))
     follow(append_to_parquet(windows.sliding_counts(clicks, *sizes), at.output, at.stream()))
 
 
-@command(*CLICKS, *POLLING, *WAREHOUSE, "output")
+@command(*CLICKS, *POLLING, *WAREHOUSE, "output", "retry_seconds")
 def ingest_clicks(at: Deployment) -> None:
     """Insert the click topic's new events into the raw table; invalid messages go to --output."""
-    at.warehouse.clicks.ensure(schemas.CLICK)
+    table, retry_ms = at.warehouse.clicks, at.settings.millis("retry")
+    table.ensure(schemas.CLICK)
     quarantine = AppendTable(at.spark, at.output, ingest.QUARANTINE)
-    follow(ingest.ingest_clicks(at.clicks, at.warehouse.clicks, quarantine, at.stream()))
+    follow(ingest.ingest_clicks(at.clicks, table, quarantine, at.stream(), retry_ms))
 
 
-@command(*CLICKS, *POLLING, *WAREHOUSE, "output", *RULE)
+@command(*CLICKS, *POLLING, *SALES, "output", *RULE)
 def rank_windows(at: Deployment) -> None:
     """Append each window's ranking to a history table as the window closes."""
     clicks = counters.usable_clicks(at.clicks, at.stream(), *_COUNTABLE)
     table = AppendTable(at.spark, at.output, schemas.WINDOW_RANKING)
-    orders = at.warehouse.orders.read
-    follow(rankings.rank_closed_windows(clicks, orders, table, at.stream(), at.settings.rule))
+    follow(rankings.rank_closed_windows(clicks, at.sales, table, at.stream(), at.settings.rule))
 
 
 @command(*CLICKS, *POLLING, "output")

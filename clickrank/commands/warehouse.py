@@ -27,7 +27,7 @@ def publish_clicks(at: Deployment) -> None:
 @command(*WAREHOUSE, "run_time", "window_seconds")
 def build_popular(at: Deployment) -> None:
     """Rebuild the table of trailing popularity."""
-    models.build_popular_products(at.warehouse, at.settings.run_time, at.settings.window_ms)
+    models.build_popular_products(at.warehouse, at.settings.run_time, at.settings.millis("window"))
 
 
 @command(*WAREHOUSE, "run_time", "window_seconds", *RULE)
@@ -35,7 +35,7 @@ def build_top_products(at: Deployment) -> int:
     """Rebuild trailing popularity and the mart, then test both; exits with 1 if a test fails."""
     given = at.settings
     failed = models.build_trailing_top_products(
-        at.warehouse, given.run_time, given.window_ms, given.rule
+        at.warehouse, given.run_time, given.millis("window"), given.rule
     )
     return 1 if failed else 0
 
@@ -43,7 +43,7 @@ def build_top_products(at: Deployment) -> int:
 @command(*WAREHOUSE, "window_seconds", *RULE)
 def build_latest_window(at: Deployment) -> None:
     """Rebuild the mart from the latest window of the raw click table."""
-    models.build_latest_window_mart(at.warehouse, at.settings.window_ms, at.settings.rule)
+    models.build_latest_window_mart(at.warehouse, at.settings.millis("window"), at.settings.rule)
 
 
 @command(*WAREHOUSE)
@@ -69,7 +69,7 @@ def compact_counts(at: Deployment) -> None:
 def repair_counts(at: Deployment) -> None:
     """Recount one day of the count table from the raw click table."""
     counts, day = history.count_table(at.spark, at.output), at.settings.required("day")
-    history.repair_counts(at.warehouse.clicks.read(), counts, day, at.settings.window_ms)
+    history.repair_counts(at.warehouse.clicks.read(), counts, day, at.settings.millis("window"))
 
 
 @command(*COUNTS, *WAREHOUSE, "output", *RULE)

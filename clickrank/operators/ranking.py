@@ -36,9 +36,12 @@ def with_sales(counts: DataFrame, orders: DataFrame) -> DataFrame:
     """Add each product's all-time ``total_orders`` and ``revenue``, 0 if it never sold.
 
     Both sides are aggregated before they meet, so a best seller is no larger than other products.
+    In place of order lines, ``orders`` may be a table that keeps those two totals per product.
     """
-    joined = counts.join(order_totals(orders), "product_id", "left")
-    return joined.withColumns({name: F.zeroifnull(name) for name in ("total_orders", "revenue")})
+    sales = ["total_orders", "revenue"]
+    totals = orders if set(sales) <= set(orders.columns) else order_totals(orders)
+    joined = counts.join(totals.select("product_id", *sales), "product_id", "left")
+    return joined.withColumns({name: F.zeroifnull(name) for name in sales})
 
 
 def score_products(

@@ -1,5 +1,6 @@
 """Private places for a plan to write to. They last until the Spark application ends."""
 
+import re
 import uuid
 from datetime import UTC, datetime
 
@@ -23,8 +24,17 @@ _SMALL_INPUT_BYTES = 64 * 2**20
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse under namespaces that nothing else uses."""
-    suffix = uuid.uuid4().hex[:12]
-    return Warehouse(spark, f"raw_{suffix}", f"dwh_{suffix}", scratch_path(spark, "warehouse"))
+    name = f"{_namespace_prefix(spark)}{uuid.uuid4().hex[:12]}"
+    return Warehouse(spark, f"{name}_raw", f"{name}_dwh", scratch_path(spark, "warehouse"))
+
+
+def drop_warehouses(spark: SparkSession) -> None:
+    """Take this application's :func:`new_warehouse` namespaces out of a catalog that outlives it.
+
+    Their tables are external, so the files of exported ones stay where they are.
+    """
+    for namespace in spark.catalog.listDatabases(f"{_namespace_prefix(spark)}*"):
+        spark.sql(f"DROP NAMESPACE {namespace.name} CASCADE")
 
 
 def warehouse_over(shop: ShopData) -> Warehouse:
@@ -57,3 +67,7 @@ def new_stream(shop: ShopData, *tables: str, period_seconds: float | None = None
     size = sum(Folder(shop.spark, shop.path(table)).size() for table in tables)
     checkpoint = scratch_path(shop.spark, "checkpoint")
     return StreamOptions(checkpoint, period_seconds, small_input=size <= _SMALL_INPUT_BYTES)
+
+
+def _namespace_prefix(spark: SparkSession) -> str:
+    return re.sub(r"\W", "_", f"plan_{spark.sparkContext.applicationId}_").lower()

@@ -91,12 +91,21 @@ class Settings:
         None,
         "clicks dated further beyond their arrival count on arrival",
     )
+    retry_seconds: int | None = _setting(
+        "CLICKRANK_RETRY_SECONDS",
+        _not_negative,
+        None,
+        "how far back to look for an event's earlier copy; by default all the way",
+    )
     strict: bool = _setting("CLICKRANK_STRICT", _switch, False, "fail on bad messages and lines")
 
     orders_csv: str | None = _setting("ORDERS_CSV_PATH", str, None, "order CSV file or folder")
     order_feed: str | None = _setting(
         "CLICKRANK_ORDER_FEED", str, None, "folder where order lines arrive as Parquet files"
     )
+    order_totals: str | None = _setting(
+        "CLICKRANK_ORDER_TOTALS", str, None, "table of track-orders, to spare summing raw orders"
+    )
     warehouse: str | None = _setting(
         "CLICKRANK_WAREHOUSE", str, None, "folder for table files; by default the catalog's"
     )
@@ -145,21 +154,10 @@ class Settings:
     def rule(self) -> Rule:
         return Rule(Weights(self.weight_clicks, self.weight_orders), self.top)
 
-    @property
-    def window_ms(self) -> int:
-        return self.window_seconds * SECOND_MS
-
-    @property
-    def allowance_ms(self) -> int:
-        return self.allowance_seconds * SECOND_MS
-
-    @property
-    def slide_ms(self) -> int:
-        return self.slide_seconds * SECOND_MS
-
-    @property
-    def max_lead_ms(self) -> int | None:
-        return None if self.max_lead_seconds is None else self.max_lead_seconds * SECOND_MS
+    def millis(self, name: str) -> int | None:
+        """The setting ``<name>_seconds`` in milliseconds, which is what the jobs take."""
+        seconds = getattr(self, f"{name}_seconds")
+        return None if seconds is None else seconds * SECOND_MS
 
 
 def flag(name: str) -> str:

@@ -8,7 +8,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -87,15 +86,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _scratch_folder(spark: SparkSession, shared: str) -> Folder:
-    parent = Folder(spark, shared)
-    return Folder(spark, f"{parent.path}/{parent.new_temporary_child('clickrank')}")
+# By application rather than by session, since every micro-batch comes with a session of its own.
+_scratch_folders: dict[tuple[str, str], Folder] = {}
+
+
+def _scratch_folder(spark: SparkSession) -> Folder:
+    shared = shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _scratch_folders:
+        parent = Folder(spark, shared)
+        name = parent.new_temporary_child("clickrank")
+        _scratch_folders[key] = Folder(spark, f"{parent.path}/{name}")
+    return _scratch_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in shared storage, cleaned up when the Spark application ends."""
-    scratch = _scratch_folder(spark, shared_folder(spark))
+    scratch = _scratch_folder(spark)
     return f"{scratch.path}/{scratch.new_child(label)}"
 
 
@@ -120,7 +127,7 @@ def materialize_measured(
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that endless jobs leave nothing behind."""
-    scratch = _scratch_folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    scratch = _scratch_folder(rows.sparkSession)
     name = scratch.new_child("rows")
     try:
         yield _write_and_read(rows, f"{scratch.path}/{name}")

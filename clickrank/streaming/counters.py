@@ -80,7 +80,10 @@ def has_flushed(query: StreamingQuery, size_ms: int = WINDOW_MS) -> bool:
 def usable_clicks(
     topic: Topic, options: StreamOptions, *required: str, optional: Sequence[str] = ()
 ) -> DataFrame:
-    """The topic's clicks that have the required fields, as a stream; the rest count as skipped."""
+    """The topic's clicks that have the required fields, as a stream; the rest count as skipped.
+
+    Messages are read by the six-field click schema, pruned to the fields that are named here.
+    """
     messages = topic.read_stream(options.checkpoint, options.start)
     decoded = decode_clicks(messages, [*required, *optional], required)
     return screened(decoded, options.strict).where(is_ok())

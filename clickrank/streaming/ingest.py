@@ -19,20 +19,29 @@ QUARANTINE: schemas.Layout = {**schemas.MESSAGE, "reason": "string"}
 
 
 def ingest_clicks(
-    topic: Topic, clicks: Table, quarantine: AppendTable, options: StreamOptions
+    topic: Topic,
+    clicks: Table,
+    quarantine: AppendTable,
+    options: StreamOptions,
+    retry_ms: int | None = None,
 ) -> StreamingQuery:
     """Start inserting the events that the table lacks, and setting invalid messages aside.
 
     Stored rows never change, so a message or a whole delivery that comes again adds nothing. If
     the table has an ``origin`` column, inserted rows say ``topic`` there.
+
+    Ids are looked up in the whole table. A shop that knows that the times of an event's copies
+    differ by ``retry_ms`` at the most can pass that, and the older history is then not read.
     """
 
     def merge(delivered: DataFrame, token: str) -> None:
         with materialized(delivered) as messages:
             invalid = messages.where(~is_ok()).withColumnRenamed("status", "reason")
             quarantine.append(invalid, token)
-            missing = new_events(messages.where(is_ok()), clicks.read())
-            clicks.append(missing.withColumn("origin", F.lit("topic")))
+            valid, stored = messages.where(is_ok()), clicks.read()
+            if retry_ms is not None:
+                stored = _within_reach(stored, valid, retry_ms)
+            clicks.append(new_events(valid, stored).withColumn("origin", F.lit("topic")))
 
     decoded = decode_clicks(topic.read_stream(options.checkpoint, options.start))
     unnamed = is_ok() & (F.coalesce("event_id", F.lit("")) == "")
@@ -58,3 +67,8 @@ def new_events(messages: DataFrame, stored: DataFrame) -> DataFrame:
         .join(known.distinct(), "event_id", "left_anti")
         .select("event_id", *[F.col("first")[name].alias(name) for name in others])
     )
+
+
+def _within_reach(stored: DataFrame, messages: DataFrame, retry_ms: int) -> DataFrame:
+    (since_ms,) = messages.agg(F.try_subtract(F.min("event_ts_ms"), F.lit(retry_ms))).first()
+    return stored if since_ms is None else stored.where(F.col("event_ts_ms") >= since_ms)

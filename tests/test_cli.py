@@ -70,6 +70,9 @@ def test_clicks_become_recommendations(spark, run, tmp_path, capsys):
     assert (run("refresh --weight-orders 0"), listed()) == (0, [(1, 1), (2, 2)])
     assert (run("publish-keys --top 1"), listed()) == (0, [(1, 2)])
     assert (run("keep-fresh --once"), listed()) == (0, [(1, 2), (2, 1)])
+    assert run("track-orders --once") == 0
+    tracked = f"--order-totals {tmp_path / 'output'} --weight-orders 0.05"
+    assert (run(f"publish-keys {tracked} --top 1"), listed()) == (0, [(1, 2)])
     assert run("show-mart") == 0 and at(W1).isoformat() in capsys.readouterr().out
 
 
@@ -115,6 +118,14 @@ def test_counts_by_the_clock_save_their_progress(run, tmp_path, job):
     assert run(f"{job} --once") == 0 and (tmp_path / f"checkpoint/{job}/commits/0").exists()
 
 
+def test_a_plan_leaves_the_exports_in_place_and_no_namespace_behind(spark, tmp_path, capsys):
+    exports = write_shop(tmp_path, raw_clicks=CLICKS, raw_orders=ORDERS)
+    assert cli.main(["run-plan", "--plan", "top_products_latest_window", "--data", exports]) == 0
+    assert "updated_at" in capsys.readouterr().out
+    assert len(list(tmp_path.glob("*.parquet"))) == 5
+    assert spark.catalog.listDatabases("plan_*") == []
+
+
 def test_the_readme_names_every_command_and_plan():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in [*COMMANDS, *known_plans()] if f"`{name}`" not in readme] == []

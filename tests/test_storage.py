@@ -63,3 +63,8 @@ def test_a_versioned_table_applies_an_update_once_and_prunes_only_its_own(spark,
         table.update(lambda stored: stored.withColumn("id", F.col("id") + 1), token)
     assert rows(table.read()) == [(3,)]
     assert sorted(folder.name.split("-")[1] for folder in tmp_path.iterdir()) == ["c", "earlier"]
+
+
+def test_the_sessions_of_one_application_share_a_scratch_folder(spark):
+    paths = [Path(storage.scratch_path(session, "rows")) for session in (spark, spark.newSession())]
+    assert paths[0] != paths[1] and paths[0].parent == paths[1].parent

@@ -48,6 +48,11 @@ def forget_last_commit(options) -> None:
         file.unlink(missing_ok=True)
 
 
+def forgotten_rows(query) -> list[int]:
+    """How many rows each stateful step, the last one first, removed in the final micro-batch."""
+    return [step.numRowsRemoved for step in query.lastProgress.stateOperators]
+
+
 def test_ingest_inserts_each_event_once_and_quarantines_the_rest(
     spark, click_topic, warehouse, options, output
 ):
@@ -66,6 +71,15 @@ def test_ingest_inserts_each_event_once_and_quarantines_the_rest(
     assert rows(quarantine.read(), "log_offset", "reason") == set_aside
 
 
+def test_ingest_looks_back_as_far_as_retries_reach(spark, click_topic, warehouse, options, output):
+    stored = [click(1, W0, event_id="near"), click(1, W0 - 1, event_id="far")]
+    warehouse.clicks.replace(frame(spark, schemas.CLICK, stored))
+    send(click_topic, click(2, W1, event_id="near"), click(2, W1, event_id="far"))
+    quarantine = AppendTable(spark, output, ingest.QUARANTINE)
+    follow(ingest.ingest_clicks(click_topic, warehouse.clicks, quarantine, options, W1 - W0))
+    assert rows(warehouse.clicks.read().where("product_id = 2"), "event_id") == [("far",)]
+
+
 def test_an_older_or_empty_delivery_never_rolls_the_ranking_back(
     spark, count_log, warehouse, store, options
 ):
@@ -126,8 +140,10 @@ def test_an_event_that_comes_again_after_a_restart_counts_once(spark, clicks, op
     retried, nameless = click(1, W0, event_id="a"), click(1, W0)
     for delivery in ([retried, nameless], [retried, nameless, click(1, W2, event_id="a")]):
         clicks.deliver(*delivery)
-        follow(append_to_parquet(windows.deduplicated_counts(clicks.stream), output, options))
+        query = append_to_parquet(windows.deduplicated_counts(clicks.stream), output, options)
+        follow(query)
     assert rows(spark.read.parquet(output)) == [(1, W0, W1, 3)]
+    assert forgotten_rows(query) == [1, 2]
 
 
 def test_a_straggler_counts_in_the_sliding_windows_still_open(spark, clicks, options, output):
@@ -154,10 +170,12 @@ def test_an_open_visit_goes_on_after_a_restart(spark, clicks, options, output):
 def test_clicks_and_orders_match_whichever_comes_first(spark, clicks, tmp_path, options, output):
     orders = Feed(spark, tmp_path / "order-feed", schemas.ORDER)
 
-    def run(past_clicks: list[dict]) -> None:
+    def run(past_clicks: list[dict]) -> list[int]:
         past = frame(spark, schemas.CLICK, past_clicks)
         with preferring(spark, {HOT_KEY_ROWS: "2"}):
-            follow(journeys.record_matches(clicks.stream, orders.stream, past, output, options))
+            query = journeys.record_matches(clicks.stream, orders.stream, past, output, options)
+        follow(query)
+        return forgotten_rows(query)
 
     hammering = [click(1, W0 + millis, user_id=1) for millis in range(20)]
     clicks.deliver(*hammering)
@@ -168,3 +186,8 @@ def test_clicks_and_orders_match_whichever_comes_first(spark, clicks, tmp_path,
     run(past_clicks=[])
     matched = [(1, W0 + millis) for millis in range(1, 20)] + [(2, W1)]
     assert rows(spark.read.parquet(output), "user_id", "event_ts_ms") == matched
+
+    clicks.deliver(click(9, W3 + HALF_HOUR, user_id=9))
+    orders.deliver(order(8, user_id=8, order_ms=W3 + HALF_HOUR))
+    (forgotten,) = run(past_clicks=[])
+    assert forgotten > len(hammering) + 4
