@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.functions.instants import HOUR_MS
+from clickrank.functions.instants import HOUR_MS, WINDOW_MS, floor_div
 from clickrank.functions.scoring import sum_or_zero
 from clickrank.operators.ranking_history import window_activity
 
@@ -23,7 +23,8 @@ class FittedWeights(NamedTuple):
 
 def sales_examples(clicks: DataFrame, orders: DataFrame, horizon_ms: int = HOUR_MS) -> DataFrame:
     """Per product and window with clicks: its clicks, its units so far and its ``next_units``."""
-    ahead = Window.partitionBy("product_id").orderBy("window_end_ms").rangeBetween(1, horizon_ms)
+    in_order = Window.partitionBy("product_id").orderBy(floor_div("window_end_ms", WINDOW_MS))
+    ahead = in_order.rangeBetween(1, horizon_ms // WINDOW_MS)
     return (
         window_activity(clicks, orders)
         .withColumn("next_units", F.zeroifnull(F.sum("units").over(ahead)))

@@ -10,6 +10,7 @@ from clickrank.functions.instants import (
     HOUR_MS,
     WINDOW_MS,
     epoch_millis,
+    floor_div,
     millis_to_timestamp,
     timestamp_to_millis,
     window_floor,
@@ -47,11 +48,11 @@ def trending_products(
     counts: DataFrame, min_clicks: int = 5, min_lift: int = 3, size_ms: int = WINDOW_MS
 ) -> DataFrame:
     """Windows in which a product drew at least ``min_lift`` times its mean of the hour before."""
-    hour_before = (
-        Window.partitionBy("product_id").orderBy("window_start_ms").rangeBetween(-HOUR_MS, -1)
-    )
+    per_hour = HOUR_MS // size_ms
+    in_order = Window.partitionBy("product_id").orderBy(floor_div("window_start_ms", size_ms))
+    hour_before = in_order.rangeBetween(-per_hour, -1)
     before = F.col("previous_hour_clicks")
-    hourly_pace = F.col("click_count") * (HOUR_MS // size_ms)
+    hourly_pace = F.col("click_count") * per_hour
     return (
         counts.select(
             "product_id",

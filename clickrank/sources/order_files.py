@@ -120,23 +120,29 @@ def unpack_files(archived: DataFrame, path: str, lines_per_part: int = 1_000_000
     """Write exports archived as ``file_name, line_no, line_text`` to a new folder as CSV files.
 
     A long export is cut into parts that each start with its header, so no task writes all of it.
+    Folders are named by a digest, since a file system may not accept the export's own name.
     """
+    lines = archived.select(
+        F.md5("file_name").alias("export"),
+        floor_div("line_no", lines_per_part).alias("part"),
+        "line_no",
+        # A stray line break must not turn one faulty line into two that might be accepted.
+        F.regexp_replace("line_text", "[\r\n]", "\N{REPLACEMENT CHARACTER}").alias("line_text"),
+    )
     is_first = F.col("line_no") == 1
-    parts = archived.withColumn("part", floor_div("line_no", lines_per_part))
-    first_lines = archived.where(is_first).select("file_name", "line_text")
     headers = (
-        parts.select("file_name", "part")
+        lines.select("export", "part")
         .distinct()
-        .join(first_lines, "file_name", "left")
+        .join(lines.where(is_first).select("export", "line_text"), "export", "left")
         .fillna({"line_text": ""})
     )
     (
-        parts.where(~is_first)
+        lines.where(~is_first)
         .unionByName(headers, allowMissingColumns=True)
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
+        .repartition("export", "part")
+        .sortWithinPartitions("export", "part", F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.partitionBy("file_name", "part")
+        .write.partitionBy("export", "part")
         .option("maxRecordsPerFile", 0)
         .text(path)
     )

@@ -123,6 +123,7 @@ def _csv_lines(chance: random.Random) -> list[dict]:
         "2025/03 ü=1%.csv": '"price", product_id ," quantity "',
         "_with a note.csv": "quantity,note,price,product_id",
         "": "price,quantity,product_id",
+        "long" * 100: "price,product_id,quantity",
         "headless.csv": "1,2,3",
         "priceless.csv": "product_id,quantity,cost",
     }
@@ -137,6 +138,7 @@ def _csv_lines(chance: random.Random) -> list[dict]:
     lines.append({"file_name": "late.csv", "line_no": 2, "line_text": "product_id,quantity,price"})
     lines.append({"file_name": "late.csv", "line_no": 3, "line_text": "1,1,1"})
     lines.append({"file_name": "plain.csv", "line_no": 5_000_000, "line_text": "3,2,1.5"})
+    lines.append({"file_name": "plain.csv", "line_no": 900, "line_text": "3,2,1\n4,5,6"})
     chance.shuffle(lines)
     return lines
 

@@ -24,7 +24,7 @@ from clickrank.plans import (
     warehouse_sql,
 )
 from clickrank.session import preferring
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import W0, assert_same_rows, click, rows, run_sql, write_shop
 
 STATED = {
     recommendations.refresh_recommendations: recommendations_sql.MART_FROM_COUNT_LOG,
@@ -134,3 +134,21 @@ def test_plan_gives_the_same_with_salted_keys_and_no_broadcast(spark, shops, pla
     at_scale = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "2"}
     with preferring(spark, at_scale | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert assert_matches_sql(spark, plan, shops["odd"]) > 0
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        streams.stream_sliding_counts,
+        warehouse.top_products_latest_window,
+        warehouse.enrich_clicks,
+        history.archive_clicks_by_date,
+        rankings.trending_products,
+        audience.click_sessions,
+        learning.learn_score_weights,
+    ],
+)
+def test_a_device_clock_at_the_limits_of_64_bits_stops_no_job(spark, tmp_path, plan):
+    times = [-(2**63), -(2**63) + 600_000, W0, 2**63 - 600_000, 2**63 - 1]
+    folder = write_shop(tmp_path, raw_clicks=[click(1, millis, user_id=1) for millis in times] * 5)
+    assert len(plan(spark, folder).toArrow()) > 0
