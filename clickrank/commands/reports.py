@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+import textwrap
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,13 @@ def run_plan(at: Deployment) -> None:
         drop_warehouses(at.spark)
 
 
+@command()
+def list_plans(at: Deployment) -> None:
+    """Print what each plan returns and what it is for."""
+    for name, plan in known_plans().items():
+        print(name, textwrap.indent(inspect.getdoc(plan), "    "), sep="\n", end="\n\n")
+
+
 def known_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every function of :mod:`clickrank.plans` by its name."""
     modules = [importlib.import_module(f"{plans.__name__}.{area}") for area in plans.AREAS]

@@ -25,6 +25,8 @@ from clickrank.operators.ranking import TOP_TEN, Rule, best_first, score_product
 from clickrank.operators.rows import present, stack
 from clickrank.storage import materialize
 
+REFRESH_MS = 10 * MINUTE_MS
+
 STRATEGIES = {"blend": DEFAULT_WEIGHTS, "clicks": Weights(1.0, 0.0), "orders": Weights(0.0, 1.0)}
 
 
@@ -166,7 +168,7 @@ def backtest(
 
 
 def replay_refreshes(
-    log: DataFrame, orders: DataFrame, period_ms: int = 10 * MINUTE_MS, rule: Rule = TOP_TEN
+    log: DataFrame, orders: DataFrame, period_ms: int = REFRESH_MS, rule: Rule = TOP_TEN
 ) -> DataFrame:
     """What each scheduled refresh would have served from the counts that had arrived by then.
 
@@ -175,9 +177,7 @@ def replay_refreshes(
     """
     deliveries = materialize(
         log.groupBy(
-            (floor_div(timestamp_to_millis("arrival_ts"), period_ms) + 1).alias("run"),
-            F.when(is_object(), reported_end()).alias("window_end_ms"),
-            F.when(is_ok(), F.col("product_id")).alias("product_id"),
+            *_delivery(period_ms), F.when(is_ok(), F.col("product_id")).alias("product_id")
         ).agg(
             F.min(F.struct(*LOG_POSITION)).alias("first"),
             F.max(F.struct(*LOG_POSITION, "click_count")).alias("last"),
@@ -206,6 +206,36 @@ def replay_refreshes(
     )
 
 
+def refresh_staleness(
+    log: DataFrame, period_ms: int = REFRESH_MS, size_ms: int = WINDOW_MS
+) -> DataFrame:
+    """Per scheduled refresh: the age of the window that it served, and the windows it passed over.
+
+    ``skipped_windows`` lie between this run's window and the last run's, so were never ranked.
+    """
+    advance = floor_div("window_end_ms", size_ms) - floor_div(F.nullifzero("previous_end"), size_ms)
+    skipped = F.greatest(advance - 1, F.lit(0))
+    run_ms = F.col("serving_run") * period_ms
+    return (
+        _editions(log.select(*_delivery(period_ms)))
+        .withColumn("serving_run", F.explode(F.sequence("run", "last_run")))
+        .select(
+            millis_to_timestamp(run_ms).alias("run_ts"),
+            "window_end_ms",
+            F.try_subtract(run_ms, "window_end_ms").alias("age_ms"),
+            F.when(F.expr("serving_run = run"), skipped).otherwise(0).alias("skipped_windows"),
+        )
+    )
+
+
+def _delivery(period_ms: int) -> list[Column]:
+    """The first run that sees a message, and the window that the message reports on, if any."""
+    return [
+        (floor_div(timestamp_to_millis("arrival_ts"), period_ms) + 1).alias("run"),
+        F.when(is_object(), reported_end()).alias("window_end_ms"),
+    ]
+
+
 def _editions(deliveries: DataFrame) -> DataFrame:
     """The runs that got news of their latest window, numbered, with the last run they serve.
 
@@ -223,6 +253,7 @@ def _editions(deliveries: DataFrame) -> DataFrame:
         .select(
             "run",
             "window_end_ms",
+            F.lag("window_end_ms").over(by_run).alias("previous_end"),
             F.row_number().over(by_run).alias("edition"),
             F.coalesce(F.lead("run").over(by_run) - 1, "final_run").alias("last_run"),
         )

@@ -12,36 +12,57 @@ from clickrank.sources.shop import ShopData
 
 
 def co_clicked_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the ten most often clicked by the same users."""
+    """For each product, the ten most often clicked by the same users.
+
+    They fill the "also viewed" list. Nearness is the cosine of two audiences, so best sellers do
+    not top every list.
+    """
     return affinity.co_clicked_products(ShopData(spark, data_dir).clicks())
 
 
 def approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of products that are clicked by largely the same users."""
+    """The pairs of products that are clicked by largely the same users.
+
+    Such pairs tend to be variants or substitutes. All that share two users and 30% of their joint
+    audience are found, none by chance.
+    """
     return affinity.similar_audiences(ShopData(spark, data_dir).clicks())
 
 
 def next_product_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which product users click next after each product, and how likely that is."""
+    """Which product users click next after each product, and how likely that is.
+
+    A row per ordered pair of products that were clicked within 30 minutes, for suggesting the next
+    one.
+    """
     return journeys.transitions(journeys.steps(ShopData(spark, data_dir).clicks()))
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in users' browsing paths."""
+    """How central each product is in users' browsing paths.
+
+    Unlike a click count, it favours the products that browsing leads to. The values add up to 1.
+    """
     moves = journeys.steps(ShopData(spark, data_dir).clicks())
     ranks = graph.pagerank(moves.select("from_product_id", "to_product_id"))
     return ranks.withColumnRenamed("node", "product_id")
 
 
 def product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of products that are bought together, directly or through others."""
+    """Groups of products that are bought together, directly or through others.
+
+    A row per bought product with its group, as a start for bundles.
+    """
     return affinity.product_groups(ShopData(spark, data_dir).orders())
 
 
 def varied_top_products(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """The current top ten with at most one product from each group that is bought together."""
+    """The current top ten with at most one product from each group that is bought together.
+
+    A product and its accessories would otherwise take several of the ten places.
+    """
     shop = ShopData(spark, data_dir)
     counts = popular_products(countable_clicks(shop.clicks()), as_of)
     varied = ranking.varied_top_products(counts, shop.orders(), product_groups(spark, data_dir))
@@ -49,5 +70,9 @@ def varied_top_products(
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
-    """All sets of products that are often ordered together."""
+    """All sets of products that are often ordered together.
+
+    They suggest "bought together" offers; a ``lift`` well above 1 shows that a set is more than its
+    members' popularity.
+    """
     return itemsets.frequent_product_sets(ShopData(spark, data_dir).orders(), min_baskets)

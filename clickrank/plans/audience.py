@@ -12,37 +12,59 @@ from clickrank.sources.shop import ShopData
 
 
 def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits, marked where they led to an order."""
+    """Each user's visits, marked where they led to an order.
+
+    A pause of over 30 minutes ends a visit, and a purchase up to 30 minutes after it still belongs
+    to it.
+    """
     shop = ShopData(spark, data_dir)
     return journeys.sessions(shop.clicks(), shop.orders())
 
 
 def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order line, credited to its buyer's last click on the product in the day before."""
+    """Every order line, credited to its buyer's last click on the product in the day before.
+
+    Lines without such a click are kept with nulls, so the share of sales that clicks explain can be
+    read off.
+    """
     shop = ShopData(spark, data_dir)
     return journeys.last_click_attribution(shop.orders(), shop.clicks())
 
 
 def product_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each product's clickers go on to buy it, and how fast."""
+    """How many of each product's clickers go on to buy it, and how fast.
+
+    It finds products that draw clicks but no sales. The wait runs from a user's first click to
+    their next purchase.
+    """
     shop = ShopData(spark, data_dir)
     return journeys.product_conversion(shop.clicks(), shop.orders())
 
 
 def category_traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks, users and products by day and category, with subtotals and a grand total."""
+    """Clicks, users and products by day and category, with subtotals and a grand total.
+
+    A null date or category marks a total. Users and products are counted exactly at each level.
+    """
     return traffic.category_totals(ShopData(spark, data_dir).clicks())
 
 
 def flood_filtered_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window counts with and without the users who flood the shop with clicks."""
+    """Window counts with and without the users who flood the shop with clicks.
+
+    Twenty clicks in one window make all of a user's clicks suspect, since a crawler could push any
+    product into the top ten.
+    """
     return traffic.flood_filtered_counts(ShopData(spark, data_dir).clicks())
 
 
 def unbought_top_products_per_user(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """Every user's current top ten, without the products that they have already bought."""
+    """Every user's current top ten, without the products that they have already bought.
+
+    The gaps are filled from further down the ranking of the trailing five minutes.
+    """
     shop = ShopData(spark, data_dir)
     ranking = rank_all(popular_products(countable_clicks(shop.clicks()), as_of), shop.orders())
     offered = personal.unbought_products(shop.clicks(), shop.orders(), ranking)

@@ -15,21 +15,32 @@ REPAIR_DAY = date(2025, 3, 5)
 
 
 def archive_clicks_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the stored clicks in one folder per event date and return what each date holds."""
+    """Archive the stored clicks in one folder per event date and return what each date holds.
+
+    Daily jobs can then read one folder. Clicks without a time are kept under a null date.
+    """
     archive = history.click_archive(spark, scratch_path(spark, "archive"))
     history.archive_clicks(ShopData(spark, data_dir).clicks(), archive)
     return daily_coverage(archive.read())
 
 
 def compact_count_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the count log into a table with one current count per product and window."""
+    """Compact the count log into a table with one current count per product and window.
+
+    The table outlives the topic's retention, and marks the counts whose messages contradicted each
+    other.
+    """
     counts = history.count_table(spark, scratch_path(spark, "counts"))
     history.compact_count_log(ShopData(spark, data_dir).count_topic(), counts)
     return counts.read().select(*schemas.WINDOW_COUNT, "versions", "conflicting")
 
 
 def repair_window_counts(spark: SparkSession, data_dir: str, day: date = REPAIR_DAY) -> DataFrame:
-    """Store the count table, merge one day's recount of stored clicks into it, and return it."""
+    """Store the count table, merge one day's recount of stored clicks into it, and return it.
+
+    It restores what an outage or late clicks cost the stream; ``outcome`` says what happened to
+    each row.
+    """
     shop = ShopData(spark, data_dir)
     counts = history.count_table(spark, scratch_path(spark, "counts"))
     history.compact_count_log(shop.count_topic(), counts)
@@ -38,7 +49,10 @@ def repair_window_counts(spark: SparkSession, data_dir: str, day: date = REPAIR_
 
 
 def backfill_window_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the top ten of every window in the count log."""
+    """Write and return the top ten of every window in the count log.
+
+    The mart holds only the present; this rebuilds its past, scored with today's order totals.
+    """
     shop = ShopData(spark, data_dir)
     rankings = history.ranking_history(spark, scratch_path(spark, "rankings"))
     history.backfill_rankings(shop.count_topic(), shop.orders(), rankings)
@@ -46,7 +60,11 @@ def backfill_window_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return the daily table of clicks, visitors, orders, units and revenue."""
+    """Write and return the daily table of clicks, visitors, orders, units and revenue.
+
+    A row per product and UTC date with either clicks or orders, for dashboards to read in place of
+    the raw tables.
+    """
     shop = ShopData(spark, data_dir)
     facts = history.daily_facts(spark, scratch_path(spark, "facts"))
     history.build_daily_facts(shop.clicks(), shop.orders(), facts)
@@ -54,7 +72,11 @@ def product_daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches of each product's users, and estimate daily and overall reach."""
+    """Store daily sketches of each product's users, and estimate daily and overall reach.
+
+    Distinct users cannot be added up over days, but sketches can be merged. Overall rows have a
+    null date.
+    """
     sketches = history.reach_sketches(spark, scratch_path(spark, "reach"))
     history.store_reach_sketches(ShopData(spark, data_dir).clicks(), sketches)
     return estimate_reach(sketches.read())

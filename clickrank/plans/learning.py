@@ -15,7 +15,11 @@ HELD_OUT_FROM = datetime(2025, 3, 6, tzinfo=UTC)
 
 
 def learn_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The click and order weights that best predict the next hour's sales."""
+    """The click and order weights that best predict the next hour's sales.
+
+    One row, to compare with the fixed 0.7 and 0.3. The weights are null if the data cannot tell
+    them apart.
+    """
     shop = ShopData(spark, data_dir)
     fitted = weights.fit_weights(weights.sales_examples(shop.clicks(), shop.orders()))
     return spark.range(1, numPartitions=1).select(
@@ -29,7 +33,10 @@ def learn_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_user_recommendations(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Ten new products for every user; logs their held-out hits and those of one popular list."""
+    """Ten new products for every user; logs their held-out hits and those of one popular list.
+
+    They come from what users with the same clicks went on to click.
+    """
     clicks = ShopData(spark, data_dir).clicks()
     return learning.train_recommender(clicks, new_model_store(spark), held_out_from)
 
@@ -37,7 +44,11 @@ def learn_user_recommendations(
 def learn_purchase_propensity(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """The chance of a purchase for each user and product clicked on the first held-out day."""
+    """The chance of a purchase for each user and product clicked on the first held-out day.
+
+    It shows where a reminder might pay. ``bought`` is what really happened, which the model never
+    saw.
+    """
     shop, store = ShopData(spark, data_dir), new_model_store(spark)
     return learning.train_propensity(shop.clicks(), shop.orders(), store, held_out_from)
 
@@ -45,18 +56,27 @@ def learn_purchase_propensity(
 def learn_click_forecast(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Each known product's actual and predicted clicks in the first 24 held-out hours."""
+    """Each known product's actual and predicted clicks in the first 24 held-out hours.
+
+    Each hour is predicted from the clicks before it, so a ranking could anticipate it.
+    """
     clicks = ShopData(spark, data_dir).clicks()
     return learning.forecast_clicks(clicks, new_model_store(spark), held_out_from)
 
 
 def learn_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's mix of categories and the one of eight segments that it falls into."""
+    """Every user's mix of categories and the one of eight segments that it falls into.
+
+    Segments sit between one list for all and a list per user, and need only a few clicks to assign.
+    """
     return learning.train_segments(ShopData(spark, data_dir).clicks(), new_model_store(spark))
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A top ten for each learned segment, from its own users' clicks and orders."""
+    """A top ten for each learned segment, from its own users' clicks and orders.
+
+    A row per segment and rank, over all time. Guests belong to no segment.
+    """
     shop = ShopData(spark, data_dir)
     members = learn_user_segments(spark, data_dir)
     return top_products_by_segment(shop.clicks(), shop.orders(), members)
@@ -65,6 +85,10 @@ def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_product_vectors(
     spark: SparkSession, data_dir: str, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
-    """Write and return a vector per product, learned from the browsing before the cut-off."""
+    """Write and return a vector per product, learned from the browsing before the cut-off.
+
+    Products on the same browsing paths get a high dot product, which other models can use as a
+    feature.
+    """
     clicks = ShopData(spark, data_dir).clicks()
     return learning.train_vectors(clicks, new_model_store(spark), held_out_from)

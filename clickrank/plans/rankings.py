@@ -15,22 +15,43 @@ _SCORED = ("product_id", "click_count", "total_orders", "score")
 
 
 def replay_scheduled_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten that each ten-minute refresh would have served."""
+    """The top ten that each ten-minute refresh would have served.
+
+    A run sees only the counts that had arrived before it, so this answers what the shop showed at a
+    given time.
+    """
     shop = ShopData(spark, data_dir)
     log = decode_counts(shop.count_topic().read())
     served = ranking_history.replay_refreshes(log, shop.orders())
     return served.select("run_ts", "rank_no", "window_end_ms", *_SCORED)
 
 
+def served_ranking_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the window was that each ten-minute refresh served.
+
+    A row per run, with the windows that it passed over, to judge whether the schedule is tight
+    enough.
+    """
+    log = decode_counts(ShopData(spark, data_dir).count_topic().read())
+    return ranking_history.refresh_staleness(log)
+
+
 def point_in_time_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every window's top ten by only the orders known when it ended."""
+    """Every window's top ten by only the orders known when it ended.
+
+    Use these to evaluate the score: rankings by today's totals already know what was going to sell.
+    """
     shop = ShopData(spark, data_dir)
     ranked = ranking_history.point_in_time_rankings(shop.clicks(), shop.orders())
     return ranked.select("window_end_ms", "rank_no", *_SCORED)
 
 
 def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten of each category on each day."""
+    """The top ten of each category on each day.
+
+    They fill the category pages. Categories are as the clicks report them, without case and
+    padding.
+    """
     shop = ShopData(spark, data_dir)
     page = ("click_date", "category")
     ranked = top_products_by(traffic.daily_category_counts(shop.clicks()), shop.orders(), page)
@@ -38,40 +59,66 @@ def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the windows' top tens would change under other click and order weights."""
+    """How far the windows' top tens would change under other click and order weights.
+
+    A row per click weight from 0 to 1 in tenths, compared with 0.7, to see whether tuning would
+    matter.
+    """
     shop = ShopData(spark, data_dir)
     return ranking_history.weight_sweep(tumbling_counts(shop.clicks()), shop.orders())
 
 
 def ranking_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that enter, leave, rise or fall in the top ten from window to window."""
+    """The products that enter, leave, rise or fall in the top ten from window to window.
+
+    A row per window and product in its list or the one before. Much movement makes a restless page.
+    """
     return ranking_history.ranking_changes(_window_rankings(ShopData(spark, data_dir)))
 
 
 def top_ten_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each product stays in the top ten without a break."""
+    """How long each product stays in the top ten without a break.
+
+    A row per run of adjoining windows, which tells steady sellers from short bursts.
+    """
     return ranking_history.ranking_streaks(_window_rankings(ShopData(spark, data_dir)))
 
 
 def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the top ten foretold the next orders, next to clicks alone and orders alone."""
+    """How well the top ten foretold the next orders, next to clicks alone and orders alone.
+
+    A row per strategy and day: the share of purchases that were in the list of the window before,
+    and how high.
+    """
     shop = ShopData(spark, data_dir)
     return ranking_history.backtest(shop.clicks(), shop.orders())
 
 
 def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products and windows whose clicks jump well above their own last hour."""
+    """The products and windows whose clicks jump well above their own last hour.
+
+    Best sellers dominate the score and hide these. A rise counts from five clicks and three times
+    the usual.
+    """
     return trends.trending_products(tumbling_counts(ShopData(spark, data_dir).clicks()))
 
 
 def decayed_popularity(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """Every clicked product's score from clicks and orders that fade with age."""
+    """Every clicked product's score from clicks and orders that fade with age.
+
+    A click's worth halves in six hours and a sold unit's in two weeks, which is steadier than one
+    window and fresher than all-time sales.
+    """
     shop = ShopData(spark, data_dir)
     return trends.decayed_popularity(shop.clicks(), shop.orders(), as_of)
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that draw a large share of each day's clicks, found in bounded memory."""
+    """The products that draw a large share of each day's clicks, found in bounded memory.
+
+    A row per day and product with about 0.4% of its clicks or more: the ones worth caching and
+    watching.
+    """
     return sketches.heavy_products(ShopData(spark, data_dir).clicks())
 
 

@@ -18,8 +18,7 @@ from clickrank.plans.shared_sql import (
 _TOP_TENS = f"""{window_counts()},{ranked("window_counts", by="window_end_ms")},
 top_tens AS (SELECT * FROM ranked WHERE rank_no <= 10)"""
 
-REPLAYED_REFRESHES = f"""
-WITH {COUNT_LOG},
+_LATEST_PER_RUN = f"""{COUNT_LOG},
 arrivals AS (
     SELECT *, {floor_to(millis("arrival_ts"), 600_000)} + 600000 AS first_run_ms FROM count_log
 ),
@@ -31,7 +30,17 @@ latest AS (
     SELECT run_ms, max(coalesce(window_end_ms, 0)) AS latest_end
     FROM runs JOIN arrivals ON first_run_ms <= run_ms AND status IN ('ok', 'incomplete')
     GROUP BY run_ms
-),
+)"""
+
+REFRESH_STALENESS = f"""
+WITH {_LATEST_PER_RUN}
+SELECT {instant("run_ms")} AS run_ts, latest_end AS window_end_ms, run_ms - latest_end AS age_ms,
+    greatest(window_no - lag(if(latest_end = 0, NULL, window_no)) OVER (ORDER BY run_ms) - 1, 0)
+        AS skipped_windows
+FROM (SELECT *, {window_start("latest_end")} // 300000 AS window_no FROM latest)"""
+
+REPLAYED_REFRESHES = f"""
+WITH {_LATEST_PER_RUN},
 seen AS (
     SELECT run_ms, latest_end, product_id, arg_max(click_count, place) AS click_count,
         min(place) AS first_place

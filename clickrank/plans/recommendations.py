@@ -16,7 +16,11 @@ from clickrank.streaming.runner import follow
 
 
 def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the count log's latest window against the order files, serve it and return the mart."""
+    """Rank the count log's latest window against the order files, serve it and return the mart.
+
+    This is what the scheduler runs every ten minutes. The mart has the ten best products with their
+    clicks, units, revenue and score; the serving keys get the same rows.
+    """
     shop, warehouse = ShopData(spark, data_dir), new_warehouse(spark)
     refresh.refresh_recommendations(
         shop.count_topic(), shop.order_files(), warehouse, new_store(spark)
@@ -25,7 +29,11 @@ def refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the click topic into a new log, refresh from that log and return the mart."""
+    """Count the click topic into a new log, refresh from that log and return the mart.
+
+    It takes raw messages all the way to what the shop shows. The last window that the clicks have
+    closed is the one that is ranked.
+    """
     shop, warehouse = ShopData(spark, data_dir), new_warehouse(spark)
     main_path.clicks_to_recommendations(
         shop.click_topic(),
@@ -39,7 +47,11 @@ def clicks_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the count log as a stream, refreshing as it goes, and return the final mart."""
+    """Follow the count log as a stream, refreshing as it goes, and return the final mart.
+
+    It serves the same as the scheduled refresh, but against the raw orders table, and its cost does
+    not grow with the length of the log.
+    """
     shop, mart = ShopData(spark, data_dir), new_warehouse(spark).top_products
     store, options = new_store(spark), new_stream(shop, "count_messages")
     follow(keep_recommendations_fresh(shop.count_topic(), shop.orders, mart, store, options))
@@ -47,26 +59,40 @@ def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def reload_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the raw orders table with the accepted lines of the order files, and return it."""
+    """Replace the raw orders table with the accepted lines of the order files, and return it.
+
+    Exports differ in column order and hold stray lines. Each file is read by its own header, and
+    lines that do not fit it are counted and left out.
+    """
     orders = new_warehouse(spark).orders
     refresh.reload_orders(ShopData(spark, data_dir).order_files(), orders)
     return orders.read()
 
 
 def order_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines of each order file a reload accepts, and why it rejects the others."""
+    """How many lines of each order file a reload accepts, and why it rejects the others.
+
+    A row per file and outcome, with an example line to take to whoever makes the export.
+    """
     return line_outcomes(ShopData(spark, data_dir).order_lines())
 
 
 def publish_serving_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the current top ten under both serving keys and return what the shop would read."""
+    """Publish the current top ten under both serving keys and return what the shop would read.
+
+    Every product appears twice: in the hash, for looking one up, and in the list, which gives the
+    order and expires if refreshes stop.
+    """
     shop, store = ShopData(spark, data_dir), new_store(spark)
     refresh.republish_keys(shop.count_topic(), shop.orders(), store)
     return parse_entries(store.entries())
 
 
 def rank_all_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product of the count log's latest window with its rank, not only the first ten."""
+    """Every product of the count log's latest window with its rank, not only the first ten.
+
+    Listings that are sorted by popularity page through these ranks, which have no gaps.
+    """
     counts = latest_window_snapshot(spark, data_dir)
     ranked = rank_all(counts, ShopData(spark, data_dir).orders(), ties=FIRST_SEEN)
     return ranked.select("product_id", "rank_no", *schemas.MEASURES)

@@ -23,14 +23,21 @@ RESTART_TIME = datetime(2025, 3, 5, 18, 2, tzinfo=UTC)
 
 
 def stream_click_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the click topic in five-minute windows of event time and return the written log."""
+    """Count the click topic in five-minute windows of event time and return the written log.
+
+    This stream feeds the refresh. The log gets a row per product and closed window; the newest
+    window is still open and so is missing.
+    """
     return _count_into_log(ShopData(spark, data_dir), counters.count_by_event_time)
 
 
 def stream_guarded_window_counts(
     spark: SparkSession, data_dir: str, max_lead_ms: int = ALLOWANCE_MS
 ) -> DataFrame:
-    """The event-time count, guarded against fast device clocks that would close windows early."""
+    """The event-time count, guarded against fast device clocks that would close windows early.
+
+    A click that claims a time over ``max_lead_ms`` after its arrival is counted when it arrived.
+    """
     shop = ShopData(spark, data_dir)
     return _count_into_log(shop, counters.count_by_event_time, max_lead_ms=max_lead_ms)
 
@@ -75,7 +82,11 @@ def stream_idle_window_flush(
 
 
 def stream_ingest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the click topic's new events into a copy of the click table, and return that table."""
+    """Merge the click topic's new events into a copy of the click table, and return that table.
+
+    An event is new if no stored click has its id; of several messages the first to arrive is kept.
+    ``origin`` tells inserted rows from stored ones.
+    """
     shop, clicks = ShopData(spark, data_dir), new_warehouse(spark).clicks
     clicks.replace(shop.clicks().withColumn("origin", F.lit("stored")))
     quarantine = AppendTable(spark, scratch_path(spark, "quarantine"), ingest.QUARANTINE)
@@ -85,7 +96,11 @@ def stream_ingest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start order totals from the raw orders, add each order file once, and return the totals."""
+    """Start order totals from the raw orders, add each order file once, and return the totals.
+
+    A row per product. Unlike a reload, a new file costs no more than reading that file and the
+    totals.
+    """
     shop = ShopData(spark, data_dir)
     table = VersionedTable(spark, scratch_path(spark, "order-totals"), totals.ORDER_TOTALS)
     options = new_stream(shop, "order_csv_lines")
@@ -94,7 +109,10 @@ def stream_order_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each product's running clicks and first and last click time, and return the table."""
+    """Keep each product's running clicks and first and last click time, and return the table.
+
+    There are no windows here, so a click counts however late it comes.
+    """
     shop = ShopData(spark, data_dir)
     table = VersionedTable(spark, scratch_path(spark, "popularity"), totals.POPULARITY)
     follow(totals.track_popularity(shop.click_stream(), table, new_stream(shop, "raw_clicks")))
@@ -102,7 +120,10 @@ def stream_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_window_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every window as it closes and return the history."""
+    """Rank every window as it closes and return the history.
+
+    A refresh every ten minutes sees only every second window; this keeps a top ten for each.
+    """
     shop = ShopData(spark, data_dir)
     history = AppendTable(spark, scratch_path(spark, "rankings"), schemas.WINDOW_RANKING)
     options = new_stream(shop, "raw_clicks")
@@ -111,24 +132,38 @@ def stream_window_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deduplicated_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed windows' counts in which an event that was delivered again counts once."""
+    """Closed windows' counts in which an event that was delivered again counts once.
+
+    Producers retry, which would inflate popularity. Ids are remembered per product and window, and
+    only until that window closes.
+    """
     return _count_into_table(ShopData(spark, data_dir), windows.deduplicated_counts)
 
 
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed five-minute windows that start every minute, with each product's last click."""
+    """Closed five-minute windows that start every minute, with each product's last click.
+
+    They give trailing popularity that is never over a minute old; a click lies in five of them.
+    """
     return _count_into_table(ShopData(spark, data_dir), windows.sliding_counts)
 
 
 def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits that have gone quiet for 30 minutes."""
+    """The visits that have gone quiet for 30 minutes.
+
+    A row per visit with its span, its clicks and the products seen, ready for follow-ups soon after
+    it ends.
+    """
     shop, path = ShopData(spark, data_dir), scratch_path(spark, "sessions")
     follow(journeys.record_sessions(shop.click_stream(), path, new_stream(shop, "raw_clicks")))
     return spark.read.schema(schemas.ddl(journeys.SESSION)).parquet(path)
 
 
 def stream_click_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each click with the purchases that followed it within 30 minutes, from two streams."""
+    """Each click with the purchases that followed it within 30 minutes, from two streams.
+
+    A row per click and order line of one user and product, to watch conversion as it happens.
+    """
     shop, path = ShopData(spark, data_dir), scratch_path(spark, "matches")
     clicks, orders = shop.click_stream(), shop.order_stream()
     options = new_stream(shop, "raw_clicks", "raw_orders")

@@ -17,7 +17,11 @@ from clickrank.sources.shop import ShopData
 
 
 def publish_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored clicks as JSON messages; return each message and its fields."""
+    """Publish the stored clicks as JSON messages; return each message and its fields.
+
+    Replaying stored clicks this way feeds the streams after an outage or in a trial. Every row is
+    sent, also repeated and incomplete ones.
+    """
     topic = new_topic(spark)
     topic.publish(encode_clicks(fan_out(ShopData(spark, data_dir).clicks())))
     as_written = {**schemas.CLICK, "event_ts": "string"}
@@ -25,43 +29,69 @@ def publish_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every click message as a typed row, with a status that says why it is unusable, if it is."""
+    """Every click message as a typed row, with a status that says why it is unusable, if it is.
+
+    The status is ``ok``, ``incomplete`` without a product or time, ``not_object`` or
+    ``invalid_json``.
+    """
     decoded = decode_clicks(ShopData(spark, data_dir).click_topic().read())
     return decoded.select(*LOG_POSITION, "status", *schemas.CLICK)
 
 
 def decode_count_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message of the count log as a typed row, with its log position and status."""
+    """Every message of the count log as a typed row, with its log position and status.
+
+    A message needs a product and a count to be ``ok``. Numbers may be quoted or have a fraction.
+    """
     return _count_log(spark, data_dir).select(*LOG_POSITION, "status", *schemas.WINDOW_COUNT)
 
 
 def latest_window_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's current click count in the latest window of the count log."""
+    """Each product's current click count in the latest window of the count log.
+
+    These are the counts that a refresh ranks, with the log position that breaks their ties.
+    """
     return count_log.latest_window_snapshot(_count_log(spark, data_dir))
 
 
 def count_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, delayed and repeated windows of the count log."""
+    """Missing, delayed and repeated windows of the count log.
+
+    A row per logged window. A gap or a delay means that a stale ranking was served, and conflicting
+    counts that two aggregators may be running.
+    """
     return count_log.window_health(_count_log(spark, data_dir))
 
 
 def rollup_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count log's current counts, merged into hourly and daily totals per product."""
+    """The count log's current counts, merged into hourly and daily totals per product.
+
+    Replaced counts are left out first, so a replayed message does not add to a total.
+    """
     return trends.rollup_counts(count_log.current_counts(_count_log(spark, data_dir)))
 
 
 def late_click_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clicks that each partition would lose as late, under several disorder allowances."""
+    """The clicks that each partition would lose as late, under several disorder allowances.
+
+    A longer allowance loses fewer clicks but delays every ranking; this shows the trade.
+    """
     return lateness.late_click_audit(ShopData(spark, data_dir).click_topic().read())
 
 
 def compare_event_and_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products and windows on which the event-time and arrival-time counts disagree."""
+    """The products and windows on which the event-time and arrival-time counts disagree.
+
+    It tells what would change if the shop switched from one aggregator to the other.
+    """
     return lateness.compare_clocks(ShopData(spark, data_dir).click_topic().read())
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated hourly percentiles of the delay between a click and its arrival."""
+    """Estimated hourly percentiles of the delay between a click and its arrival.
+
+    The median shows how fresh the topic is, and the tail how long a window has to wait.
+    """
     return lateness.delay_quantiles(ShopData(spark, data_dir).click_topic().read())
 
 

@@ -14,7 +14,11 @@ from clickrank.sources.shop import ShopData
 
 
 def ensure_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the warehouse up and load it, do so again to no effect, and describe its columns."""
+    """Set the warehouse up and load it, do so again to no effect, and describe its columns.
+
+    Deployments run the set-up every time. A row per column gives its type and how often it is
+    filled.
+    """
     shop, warehouse = ShopData(spark, data_dir), new_warehouse(spark)
     for _ in range(2):
         jobs.ensure_tables(warehouse, shop.clicks(), shop.orders())
@@ -34,7 +38,11 @@ def ensure_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_popular_products(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """Rebuild and return the table of clicks per product over the trailing five minutes."""
+    """Rebuild and return the table of clicks per product over the trailing five minutes.
+
+    It ranks without any stream. Clicks that lack a product form a row too, for the data test to
+    find.
+    """
     warehouse = warehouse_over(ShopData(spark, data_dir))
     jobs.build_popular_products(warehouse, as_of)
     return warehouse.popular_products.read()
@@ -43,7 +51,10 @@ def build_popular_products(
 def build_trailing_top_products(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """Rebuild trailing popularity, rank it against all-time orders and return the top ten."""
+    """Rebuild trailing popularity, rank it against all-time orders and return the top ten.
+
+    This is the mart for a shop that has only the warehouse tables; it names no window.
+    """
     warehouse = warehouse_over(ShopData(spark, data_dir))
     jobs.build_trailing_top_products(warehouse, as_of)
     return warehouse.top_products.read()
@@ -52,40 +63,63 @@ def build_trailing_top_products(
 def check_model_product_ids(
     spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """Build both derived tables and report the null product ids in each."""
+    """Build both derived tables and report the null product ids in each.
+
+    A row per table. A failure means that clicks without a product have reached it.
+    """
     warehouse = warehouse_over(ShopData(spark, data_dir))
     jobs.build_trailing_top_products(warehouse, as_of)
     return jobs.check_models(warehouse)
 
 
 def top_products_latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the latest window of the stored clicks and return the mart, with timestamp bounds."""
+    """Rank the latest window of the stored clicks and return the mart, with timestamp bounds.
+
+    The window need not have closed, so this is as fresh as the click table is.
+    """
     warehouse = warehouse_over(ShopData(spark, data_dir))
     jobs.build_latest_window_mart(warehouse)
     return newest_rows(warehouse.top_products.read())
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time units and revenue per product."""
+    """All-time units and revenue per product.
+
+    They are the sales half of the score. Returns subtract, and lines without a product form a row
+    too.
+    """
     return orders.order_totals(ShopData(spark, data_dir).orders())
 
 
 def batch_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored clicks per product and five-minute window, over the whole history."""
+    """Stored clicks per product and five-minute window, over the whole history.
+
+    Nothing is late in a table, so these are the counts to hold a stream's against.
+    """
     return clicks.tumbling_counts(ShopData(spark, data_dir).clicks())
 
 
 def enrich_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored click with its derived category, a filled epoch time and that time as text."""
+    """Every stored click with its derived category, a filled epoch time and that time as text.
+
+    The reported category and time text are unreliable, so both are derived anew.
+    """
     return clicks.enrich_clicks(ShopData(spark, data_dir).clicks())
 
 
 def deduplicate_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per click event, without double loads and device retries."""
+    """One row per click event, without double loads and device retries.
+
+    The earliest copy is kept, with the number of ``copies``. Rows without an event id all stay.
+    """
     return clicks.deduplicate_clicks(ShopData(spark, data_dir).clicks())
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, repeats and contradictions in the raw click and order tables."""
+    """Nulls, repeats and contradictions in the raw click and order tables.
+
+    A row per table and check, also where nothing fails, so that the figures can be charted over
+    time.
+    """
     shop = ShopData(spark, data_dir)
     return quality.source_report(shop.clicks(), shop.orders())

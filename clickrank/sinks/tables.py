@@ -33,7 +33,7 @@ class DatedTable:
 
     def is_on(self, day: date) -> Column:
         """Whether a row belongs to the day. As a filter, it leaves other dates' files unread."""
-        return F.col(self.date_column) == F.lit(day.isoformat()).cast("date")
+        return F.col(self.date_column) == _literal(day)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in the rows and leave the others alone."""
@@ -49,8 +49,11 @@ class DatedTable:
     def replace_date(self, day: date, rows: DataFrame) -> None:
         """Replace one date, even with nothing. The rows may be derived from that date."""
         content = rows.select(*[name for name in self.layout if name != self.date_column])
-        with materialized(content.sortWithinPartitions(self.sort_column)) as settled:
-            settled.write.parquet(f"{self.path}/{self.date_column}={day}", mode="overwrite")
+        with materialized(content) as settled:
+            if settled.isEmpty():
+                settled.write.parquet(f"{self.path}/{self.date_column}={day}", mode="overwrite")
+            else:
+                self.replace_dates(settled.withColumn(self.date_column, _literal(day)))
 
     def replace_groups(self, rows: DataFrame, key: list[str]) -> None:
         """Replace the groups, by ``key``, that occur in the rows; keep the rest of their dates."""
@@ -125,3 +128,7 @@ class VersionedTable:
         self._written.append(self._versions.add(changed, token, keep_empty=True))
         if len(self._written) > self._kept_versions:
             self._versions.folder.discard(self._written.popleft())
+
+
+def _literal(day: date) -> Column:
+    return F.lit(day.isoformat()).cast("date")

@@ -85,13 +85,13 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     columns = schemas.EXPORTED_ORDER
     typed = (
         lines.where(F.trim("line") != "")
-        .join(headers, "file")
+        .join(headers, "file", "left")
         .withColumn("fields", _fields(F.col("line")))
         .withColumns({f"{name}_text": _unquote(F.get("fields", f"{name}_at")) for name in columns})
         .withColumns({name: _number(F.col(f"{name}_text"), kind) for name, kind in columns.items()})
     )
     problem = (
-        F.when(~F.col("is_header"), "no_header")
+        F.when(F.expr("is_header IS NOT TRUE"), "no_header")
         .when(F.col("line") == F.col("first_line"), "header")
         .when(F.size("fields") != F.col("field_count"), "wrong_field_count")
     )

@@ -125,7 +125,9 @@ def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(options.period_seconds * 1000)} milliseconds")
-    with preferring(spark, _MERGE_LOCALLY | ({} if options.small_input else _STATE_ON_DISK)):
+    store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    state = store_per_core if options.small_input else _STATE_ON_DISK
+    with preferring(spark, state | _MERGE_LOCALLY):
         return writer.start(outputMode="append", checkpointLocation=options.checkpoint)
 
 

@@ -1,5 +1,8 @@
 """Every plan with a fixed result gives what its SQL says, on realistic, odd and empty data."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from clickrank.operators.hot_keys import BROADCAST_BYTES, HOT_KEY_ROWS
@@ -70,6 +73,7 @@ STATED = {
     history.backfill_window_rankings: history_sql.LOGGED_WINDOW_RANKINGS,
     history.product_daily_facts: history_sql.DAILY_FACTS,
     rankings.replay_scheduled_refreshes: rankings_sql.REPLAYED_REFRESHES,
+    rankings.served_ranking_staleness: rankings_sql.REFRESH_STALENESS,
     rankings.point_in_time_rankings: rankings_sql.POINT_IN_TIME_RANKINGS,
     rankings.category_top_products: rankings_sql.CATEGORY_RANKINGS,
     rankings.score_weight_sweep: rankings_sql.WEIGHT_SWEEP,
@@ -95,23 +99,35 @@ STATED = {
 }
 
 
-def assert_matches_sql(spark, plan, data_dir: str) -> int:
-    """Compare a plan with its SQL and return their number of rows."""
+def run(spark, plan, data_dir: str) -> pa.Table:
+    return plan(spark, data_dir).toArrow()
+
+
+def assert_matches_sql(actual: pa.Table, plan, data_dir: str) -> None:
     expected = run_sql(STATED[plan], data_dir)
-    actual = plan(spark, data_dir).toArrow()
     if "updated_at" in actual.column_names:
         assert actual["updated_at"].null_count == 0
         assert len(actual["updated_at"].unique()) <= 1
         actual = actual.drop_columns("updated_at")
     assert actual.column_names == expected.column_names
     assert_same_rows(rows(actual), rows(expected))
-    return len(expected)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, shops) -> dict[tuple, Future]:
+    """The selected cases, run side by side, since on so little data each leaves most cores idle."""
+    users = [test for test in request.session.items if "results" in test.fixturenames]
+    cases = [(test.callspec.params["plan"], test.callspec.params["shop"]) for test in users]
+    with ThreadPoolExecutor(4) as pool:
+        return {(plan, shop): pool.submit(run, spark, plan, shops[shop]) for plan, shop in cases}
 
 
 @pytest.mark.parametrize("shop", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("plan", STATED)
-def test_plan_matches_its_sql(spark, shops, plan, shop):
-    assert assert_matches_sql(spark, plan, shops[shop]) > 0 or shop == "empty"
+def test_plan_matches_its_sql(results, shops, plan, shop):
+    actual = results[plan, shop].result()
+    assert_matches_sql(actual, plan, shops[shop])
+    assert len(actual) > 0 or shop == "empty"
 
 
 @pytest.mark.parametrize(
@@ -133,7 +149,7 @@ def test_plan_matches_its_sql(spark, shops, plan, shop):
 def test_plan_gives_the_same_with_salted_keys_and_no_broadcast(spark, shops, plan):
     at_scale = {BROADCAST_BYTES: "-1", HOT_KEY_ROWS: "2"}
     with preferring(spark, at_scale | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert assert_matches_sql(spark, plan, shops["odd"]) > 0
+        assert_matches_sql(run(spark, plan, shops["odd"]), plan, shops["odd"])
 
 
 @pytest.mark.parametrize(
@@ -151,4 +167,4 @@ def test_plan_gives_the_same_with_salted_keys_and_no_broadcast(spark, shops, pla
 def test_a_device_clock_at_the_limits_of_64_bits_stops_no_job(spark, tmp_path, plan):
     times = [-(2**63), -(2**63) + 600_000, W0, 2**63 - 600_000, 2**63 - 1]
     folder = write_shop(tmp_path, raw_clicks=[click(1, millis, user_id=1) for millis in times] * 5)
-    assert len(plan(spark, folder).toArrow()) > 0
+    assert len(run(spark, plan, folder)) > 0
