@@ -9,7 +9,6 @@ from dataclasses import Field, fields
 from clickrank.commands import COMMANDS
 from clickrank.commands.deployment import Deployment
 from clickrank.errors import BadInputError
-from clickrank.session import build_session
 from clickrank.settings import SettingError, Settings, flag
 
 log = logging.getLogger("clickrank")
@@ -22,9 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     job = given.pop("command")
     try:
-        settings = Settings.read(given, os.environ)
-        spark = build_session(f"clickrank {job}")
-        return COMMANDS[job].run(Deployment(spark, settings, job)) or 0
+        return COMMANDS[job].run(Deployment(Settings.read(given, os.environ), job)) or 0
     except BadInputError as error:
         log.error("%s", error)
         return 1

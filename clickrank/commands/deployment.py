@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank.learning.store import ModelStore
+from clickrank.session import build_session
 from clickrank.settings import Settings
 from clickrank.sinks.serving import FileStore, RedisStore, ServingStore
 from clickrank.sinks.tables import VersionedTable
@@ -30,10 +32,13 @@ RULE = ("weight_clicks", "weight_orders", "top")
 class Deployment:
     """The topics, tables and stores that the settings name for one ``job``."""
 
-    spark: SparkSession
     settings: Settings
     job: str
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        return build_session(f"clickrank {self.job}")
+
     @property
     def clicks(self) -> Topic:
         return self._topic(self.settings.clicks_topic)

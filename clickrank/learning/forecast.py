@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.instants import HOUR_MS, floor_div, millis_to_timestamp
 from clickrank.functions.scoring import sum_or_zero
-from clickrank.learning.linear import LinearModel, with_features
+from clickrank.learning.linear import LinearModel, training_set
 from clickrank.operators.clicks import countable_clicks
 from clickrank.operators.rows import stack
 from clickrank.storage import materialize, materialize_measured
@@ -59,8 +59,10 @@ def forecast_clicks(
     features = _features(dict(recent.groupBy("hour").sum("actual_clicks").collect()), targets)
     model = LinearModel([1.0] + [0.0] * (len(features) - 1), 0.0)
     if totals["training_clicks"]:
-        training = with_features(examples.where(hour < first), features, F.log1p("actual_clicks"))
-        model = LinearModel.of(LinearRegression(solver="normal", regParam=1e-4).fit(training))
+        label = F.log1p("actual_clicks")
+        training = training_set(examples.where(hour < first), features, label, steps_per_unit=100)
+        estimator = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
+        model = LinearModel.of(estimator.fit(training))
     return examples.where(hour >= first).select(
         "product_id",
         millis_to_timestamp(hour * HOUR_MS).alias("hour_start"),

@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.storage import materialize
+
 
 class LinearModel(NamedTuple):
     """One coefficient per feature, and an intercept."""
@@ -24,7 +26,21 @@ class LinearModel(NamedTuple):
         return sum((feature * weight for feature, weight in terms), F.lit(self.intercept))
 
 
-def with_features(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    """The ``features`` and ``label`` columns that MLlib estimators take."""
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    return rows.select(vector.alias("features"), label.cast("double").alias("label"))
+def training_set(
+    rows: DataFrame, features: Sequence[Column], label: Column, steps_per_unit: int
+) -> DataFrame:
+    """``features, label, weight`` as MLlib estimators take them, with features rounded to a grid.
+
+    Examples that are then equal become one weighted row, so a fit passes over few rows, however
+    many examples there are.
+    """
+    axes = {
+        f"feature_{number}": F.rint(feature * steps_per_unit) / steps_per_unit
+        for number, feature in enumerate(features)
+    }
+    cells = materialize(
+        rows.withColumns(axes)
+        .groupBy(*axes, label.cast("double").alias("label"))
+        .agg(F.count("*").alias("weight"))
+    )
+    return cells.select(array_to_vector(F.array(*axes)).alias("features"), "label", "weight")

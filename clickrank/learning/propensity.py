@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.instants import DAY_MS, MINUTE_MS, floor_div, timestamp_to_millis
 from clickrank.functions.scoring import sum_or_zero
-from clickrank.learning.linear import LinearModel, with_features
+from clickrank.learning.linear import LinearModel, training_set
 from clickrank.operators.hot_keys import look_up, salted_join
 from clickrank.operators.journeys import user_clicks
 from clickrank.operators.orders import purchases
@@ -81,8 +81,9 @@ class PropensityModel:
 
         features = _features(base_rate)
         if 0 < bought < total:
-            labelled = with_features(known, features, F.col("bought"))
-            regression = LinearModel.of(LogisticRegression(regParam=1e-4, tol=1e-4).fit(labelled))
+            labelled = training_set(known, features, F.col("bought"), steps_per_unit=10)
+            estimator = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
+            regression = LinearModel.of(estimator.fit(labelled))
         else:
             regression = LinearModel([1.0] + [0.0] * (len(features) - 1), 0.0)
         save_json(spark, f"{path}/model", {"base_rate": base_rate, "regression": regression})

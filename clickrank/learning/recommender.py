@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.operators.affinity import nearest_products
-from clickrank.operators.hot_keys import salted_join
+from clickrank.operators.hot_keys import HotKeys, salted_join
 from clickrank.operators.journeys import user_clicks
 from clickrank.operators.ordering import number_rows, top_k_per_group
 from clickrank.operators.personal import first_unseen
@@ -78,13 +78,18 @@ class Recommender:
             (F.log1p("clicks") * F.col("strength")).alias("affinity"),
         )
         filler = popular.select(*_PAIR, (1e-12 / F.col("rank_no")).alias("affinity"))
+        # One shuffle serves both the sum and the cut; only a crawler's candidates are split up.
+        busy = HotKeys.among(history, "user_id")
         new = (
-            stack(suggested, filler, history)
-            .groupBy(*_PAIR)
+            busy.scatter(stack(suggested, filler, history), "product_id")
+            .repartition(*busy.join_keys)
+            .groupBy(*busy.join_keys, "product_id")
             .agg(F.sum("affinity").alias("affinity"), F.max("clicks").alias("clicks"))
             .where("clicks IS NULL")
         )
-        best = top_k_per_group(new, ["user_id"], [F.desc("affinity"), "product_id"], k)
+        order = [F.desc("affinity"), "product_id"]
+        contenders = top_k_per_group(new, busy.join_keys, order, k).drop("rank_no")
+        best = top_k_per_group(contenders, ["user_id"], order, k)
         return best.select("user_id", "rank_no", "product_id", "affinity")
 
 

@@ -14,6 +14,9 @@ from clickrank.operators.journeys import steps, user_clicks
 from clickrank.operators.rows import stack
 from clickrank.storage import materialize, materialize_measured
 
+# No user has more say than this many clicks, or a crawler's aimless steps would drown the rest.
+_FULL_SAY_CLICKS = 100
+
 
 def product_vectors(
     clicks: DataFrame, dimensions: int = 32, hops: int = 3, seed: int = 1
@@ -22,7 +25,7 @@ def product_vectors(
     products = materialize(
         user_clicks(clicks).distinct().groupBy("product_id").agg(F.count("*").alias("clicks"))
     )
-    links = _links(steps(clicks), products)
+    links = _links(_weighted_steps(clicks), products)
     start = F.transform(
         F.sequence(F.lit(1), F.lit(dimensions)),
         lambda axis: F.signum(F.xxhash64(F.lit(seed), "product_id", axis) + 0.5) / dimensions**0.5,
@@ -44,15 +47,21 @@ def product_vectors(
     return products.withColumnRenamed("clicks", "training_clicks").join(vectors, "product_id")
 
 
+def _weighted_steps(clicks: DataFrame) -> DataFrame:
+    known = user_clicks(clicks)
+    say = F.least(_FULL_SAY_CLICKS / F.count("*"), F.lit(1.0)).alias("say")
+    return look_up(steps(clicks), known.groupBy("user_id").agg(say), "user_id", skewed_like=known)
+
+
 def _links(moves: DataFrame, products: DataFrame) -> DataFrame:
     """Steps in both directions and one from each product to itself; busy neighbours weigh less."""
     ends = ["from_product_id", "to_product_id"]
     either_way = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in (ends, ends[::-1])]
-    loops = products.select(F.col("product_id").alias("a"), F.col("product_id").alias("b"))
+    loops = products.select("product_id", "product_id", F.lit(1.0)).toDF("a", "b", "say")
     counted = materialize(
-        stack(moves.select(F.inline(F.array(*either_way))), loops)
+        stack(moves.select(F.inline(F.array(*either_way)), "say"), loops)
         .groupBy(F.col("a").alias("product_id"), F.col("b").alias("neighbour_id"))
-        .agg(F.count("*").alias("steps"))
+        .agg(F.sum("say").alias("steps"))
     )
     neighbours = products.withColumnRenamed("product_id", "neighbour_id")
     weight = (F.col("steps") / F.sqrt("clicks")).alias("weight")

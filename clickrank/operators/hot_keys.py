@@ -113,12 +113,16 @@ class HotKeys(NamedTuple):
         typed = [F.col(name).try_cast(kind) for name, kind in self.columns.items()]
         return F.xxhash64(*typed).isin(self.hashes)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add a salt that deals out the rows of hot keys; all other rows get 0."""
+    def scatter(self, rows: DataFrame, *together: str) -> DataFrame:
+        """Add a salt that deals out the rows of hot keys; all other rows get 0.
+
+        If columns are named, rows that agree in them stay ``together``.
+        """
         if not self.hashes:
             return rows
         # The partition id separates equal rows and, unlike a random number, is the same on a retry.
-        dealt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.salts))
+        parts = together or (F.spark_partition_id(), *rows.columns)
+        dealt = F.pmod(F.xxhash64(*parts), F.lit(self.salts)).cast("int")
         return rows.withColumn(_SALT, F.when(self.is_hot(), dealt).otherwise(0))
 
     def replicate(self, table: DataFrame) -> DataFrame:
