@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickrank.operators.graph import connected_components
-from clickrank.operators.ordering import top_k_per_group
 from clickrank.operators.orders import basket_lines
 from clickrank.operators.overlap import (
     DEFAULT_LIMITS,
     Limits,
-    both_ways,
+    closest_partners,
     memberships,
     overlapping_pairs,
 )
@@ -22,11 +21,9 @@ def nearest_products(
 ) -> DataFrame:
     """For each ``left`` product, exactly its ``k`` nearest by the cosine of their audiences."""
     audiences = memberships(clicks, "user_id", min_shared)
-    # One more stand-in than neighbours, since a product may be among those of its own class.
-    pairs = overlapping_pairs(audiences, lambda shared, *_: shared >= min_shared, k + 1, limits)
     # The same order as the cosine's, but without a square root to blur exact ties.
     closeness = F.col("shared").cast("double") * F.col("shared") / F.col("right_size")
-    return top_k_per_group(both_ways(pairs), ["left"], [closeness.desc(), "right"], k)
+    return closest_partners(audiences, lambda n, *_: n >= min_shared, closeness, k, limits)
 
 
 def co_clicked_products(

@@ -137,7 +137,15 @@ def last_click_attribution(
         .agg(F.min("click").alias("click"), F.bool_or(F.col("click").isNull()).alias("ordered"))
     )
     carried = running(
-        moments, "last", F.max, "click", keys=_PAIR, order=["at_ms"], span=MINUTE_MS, inclusive=True
+        moments,
+        "last",
+        F.max,
+        "click",
+        keys=_PAIR,
+        order=["at_ms"],
+        span=MINUTE_MS,
+        inclusive=True,
+        hot=HotKeys.among(moments, *_PAIR),
     )
     credits = (
         carried.where("ordered")
@@ -195,6 +203,7 @@ def _median_waits(waits: DataFrame) -> DataFrame:
         order=["wait_ms"],
         span=MINUTE_MS,
         inclusive=True,
+        hot=HotKeys.among(waits, "product_id"),
     )
     in_the_middle = F.expr("buyers BETWEEN 2 * (through - users) AND 2 * through")
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickrank.functions.instants import DAY_MS, floor_div
+from clickrank.operators.hot_keys import HotKeys
 from clickrank.storage import materialize
 
 Order = Sequence[Column | str]
@@ -85,22 +86,26 @@ def running(
     order: Sequence[str],
     span: int,
     inclusive: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum, min or max of ``value`` over the earlier rows with the same keys.
 
     A plain window would sort all rows of a key in one task. Here the first ``order`` column, an
     integer, is cut into slices of ``span``. Each slice is scanned apart, behind one extra row that
-    carries the aggregate of the slices before it. ``rows`` is read twice.
+    carries the aggregate of the slices before it. If ``hot`` keys are given, only they are cut up.
+    ``rows`` is read twice.
     """
+    is_cut = F.lit(True) if hot is None else hot.is_hot()
     sliced = rows.withColumns(
         {
-            "_slice": floor_div(order[0], span),
+            "_slice": F.when(is_cut, floor_div(order[0], span)),
             "_value": F.col(value) if isinstance(value, str) else value,
         }
     )
     earlier_slices = _up_to(Window.partitionBy(*keys).orderBy("_slice"), inclusive=False)
     carried = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.where(is_cut)
+        .groupBy(*keys, "_slice")
         .agg(aggregate("_value").alias("_value"))
         .withColumn("_value", aggregate("_value").over(earlier_slices))
         .where(F.col("_value").isNotNull())

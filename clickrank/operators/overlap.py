@@ -76,23 +76,49 @@ def overlapping_pairs(
     passes ``stand_ins``. Partners met only in huge baskets are then limited to that many smallest
     items of each class; every partner left out is beaten by all of those.
     """
+    return _complete(_found_by_tier(members, keep, stand_ins, limits))
+
+
+def closest_partners(
+    members: DataFrame, keep: Condition, closeness: Column, k: int, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """For each ``left`` item, exactly its ``k`` closest wanted partners, with ``rank_no``.
+
+    ``closeness`` must rise with ``shared`` and fall with ``right_size``.
+    """
+
+    def best(pairs: DataFrame) -> DataFrame:
+        return top_k_per_group(pairs, ["left"], [closeness.desc(), "right"], k)
+
+    # One more stand-in than partners, since an item may be among those of its own class.
+    shortlists = [best(both_ways(pairs)) for pairs in _found_by_tier(members, keep, k + 1, limits)]
+    return shortlists[0] if len(shortlists) == 1 else best(_complete(shortlists))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair as it is and mirrored."""
+    mirrored = [F.col(other).alias(name) for name, other in zip(_PAIR, _PAIR[2:] + _PAIR[:2])]
+    return pairs.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
+
+
+def _found_by_tier(
+    members: DataFrame, keep: Condition, stand_ins: int | None, limits: Limits
+) -> list[DataFrame]:
+    """Per tier, the wanted pairs that meet in it, with what they share there and in later tiers."""
     direct, tiers = _count_in_tiers(members, keep, limits)
     wanted = keep(F.col("shared"), F.col("left_size"), F.col("right_size"))
-    pairs = _add_tiers(direct, tiers).where(wanted)
-    if not tiers:
-        return pairs.select(*_PAIR, "shared")
     through_classes = [
         _to_items(_add_tiers(tier.counts, tiers[index + 1 :]), tier.classes, wanted, stand_ins)
         for index, tier in enumerate(tiers)
     ]
-    # A pair may be found from several tiers on; the sum from the earliest of them is complete.
-    return stack(pairs, *through_classes).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+    return [_add_tiers(direct, tiers).where(wanted), *through_classes]
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair as it is and mirrored."""
-    mirrored = [F.col(other).alias(name) for name, other in zip(_PAIR, _PAIR[2:] + _PAIR[:2])]
-    return pairs.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
+def _complete(found: list[DataFrame]) -> DataFrame:
+    """A pair may meet in several tiers; its sum from the earliest of them is the complete one."""
+    if len(found) == 1:
+        return found[0]
+    return stack(*found).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
 
 def _with_widths(members: DataFrame, chosen_from: DataFrame) -> DataFrame:
@@ -239,4 +265,4 @@ def _to_items(
         .join(rights, ["right", "right_size"])
         .withColumns({"left": F.col("a"), "right": F.col("b")})
     )
-    return both_ways(items).where(F.col("left") < F.col("right"))
+    return both_ways(items).where(F.col("left") < F.col("right")).distinct()
