@@ -12,15 +12,31 @@ from clickrank.commands.deployment import Deployment, command
 from clickrank.plans.sandbox import drop_warehouses
 from clickrank.settings import SettingError
 
+# The setting that fills each of the optional parameters that plans have.
+_PLAN_SETTINGS = {
+    "as_of": "run_time",
+    "held_out_from": "run_time",
+    "restart_at": "run_time",
+    "day": "day",
+    "min_baskets": "min_baskets",
+}
 
-@command("plan", "data", "output")
+
+@command("plan", "data", "output", *_PLAN_SETTINGS.values())
 def run_plan(at: Deployment) -> None:
     """Run a plan over a folder of exported tables; write its result to a new folder, or show it."""
-    known = known_plans()
-    if at.settings.plan not in known:
-        raise SettingError(f"--plan must be one of: {', '.join(sorted(known))}")
+    plan = known_plans().get(at.settings.required("plan"))
+    if plan is None:
+        raise SettingError(f"there is no plan {at.settings.plan}; list-plans names them all")
+    given = {
+        parameter: value
+        for parameter, setting in _PLAN_SETTINGS.items()
+        if parameter in inspect.signature(plan).parameters
+        and (value := getattr(at.settings, setting)) is not None
+    }
+    data_dir = at.settings.required("data")
     try:
-        at.emit(known[at.settings.plan](at.spark, at.settings.required("data")))
+        at.emit(plan(at.spark, data_dir, **given))
     finally:
         drop_warehouses(at.spark)
 

@@ -15,8 +15,9 @@ Order = Sequence[Column | str]
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows, with ``rank_no`` from 1. Each task passes on only its own best."""
-    best = rows.orderBy(*order).limit(k)
-    return best.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+    best = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    # A window would number them too, but with a warning about its one partition on every refresh.
+    return best.withColumn("rank_no", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:

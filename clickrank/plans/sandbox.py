@@ -40,8 +40,10 @@ def drop_warehouses(spark: SparkSession) -> None:
 def warehouse_over(shop: ShopData) -> Warehouse:
     """A new warehouse whose raw tables are the shop's exported ones, read where they lie."""
     warehouse = new_warehouse(shop.spark)
-    warehouse.clicks.ensure(schemas.CLICK, shop.path("raw_clicks"))
-    warehouse.orders.ensure(schemas.ORDER, shop.path("raw_orders"))
+    # The catalog would take a relative path as one within its own folder.
+    exports = ShopData(shop.spark, Folder(shop.spark, shop.folder).qualified())
+    warehouse.clicks.ensure(schemas.CLICK, exports.path("raw_clicks"))
+    warehouse.orders.ensure(schemas.ORDER, exports.path("raw_orders"))
     return warehouse
 
 

@@ -16,9 +16,16 @@ def build_session(app_name: str = "clickrank") -> SparkSession:
     """The active session, or a new one; the master and its resources come from spark-submit."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
     _fill_in(spark, _PREFERRED)
+    if spark.sparkContext.master.startswith("local"):
+        _fill_in(spark, partition_per_core(spark))
     return spark
 
 
+def partition_per_core(spark: SparkSession) -> dict[str, str]:
+    """The setting for little data, on which Spark's 200 shuffle partitions are all overhead."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of the SQL settings that the session leaves open."""

@@ -123,13 +123,16 @@ class Settings:
     )
     top: int = _setting("CLICKRANK_TOP", _positive, TOP_TEN.k, "length of the ranking")
     run_time: datetime | None = _setting(
-        "CLICKRANK_RUN_TIME", _instant, None, "ISO time to look back from; by default now"
+        "CLICKRANK_RUN_TIME", _instant, None, "ISO time that counts as now"
     )
     day: date | None = _setting("CLICKRANK_DAY", date.fromisoformat, None, "a day in UTC")
 
     data: str | None = _setting("CLICKRANK_DATA", str, None, "folder of exported shop tables")
     output: str | None = _setting("CLICKRANK_OUTPUT", str, None, "folder that the job writes to")
     model: str | None = _setting("CLICKRANK_MODEL", str, None, "folder of one model's versions")
+    min_baskets: int | None = _setting(
+        "CLICKRANK_MIN_BASKETS", _positive, None, "orders in which a frequent set must occur"
+    )
     plan: str | None = _setting("CLICKRANK_PLAN", str, None, "name of the plan to run")
 
     @classmethod

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickrank.operators.messages import is_ok
-from clickrank.session import preferring
+from clickrank.session import partition_per_core, preferring
 
 log = logging.getLogger(__name__)
 
@@ -125,8 +125,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(options.period_seconds * 1000)} milliseconds")
-    store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    state = store_per_core if options.small_input else _STATE_ON_DISK
+    state = partition_per_core(spark) if options.small_input else _STATE_ON_DISK
     with preferring(spark, state | _MERGE_LOCALLY):
         return writer.start(outputMode="append", checkpointLocation=options.checkpoint)
 

@@ -1,5 +1,6 @@
 """The command line, driven the way an operator would drive it."""
 
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -118,14 +119,24 @@ def test_counts_by_the_clock_save_their_progress(run, tmp_path, job):
     assert run(f"{job} --once") == 0 and (tmp_path / f"checkpoint/{job}/commits/0").exists()
 
 
-def test_a_plan_leaves_the_exports_in_place_and_no_namespace_behind(spark, tmp_path, capsys):
-    exports = write_shop(tmp_path, raw_clicks=CLICKS, raw_orders=ORDERS)
-    assert cli.main(["run-plan", "--plan", "top_products_latest_window", "--data", exports]) == 0
-    assert "updated_at" in capsys.readouterr().out
+def test_a_plan_takes_its_time_from_the_settings_and_leaves_nothing_behind(
+    spark, tmp_path, tmp_path_factory
+):
+    exports = os.path.relpath(write_shop(tmp_path, raw_clicks=CLICKS, raw_orders=ORDERS))
+    output = tmp_path_factory.mktemp("plan") / "output"
+    line = f"run-plan --plan build_popular_products --data {exports} --output {output}"
+    assert cli.main([*line.split(), "--run-time", at(W2).isoformat()]) == 0
+    assert rows(spark.read.parquet(str(output))) == [(3, 1, at(W2))]
     assert len(list(tmp_path.glob("*.parquet"))) == 5
     assert spark.catalog.listDatabases("plan_*") == []
 
 
+def test_every_plan_is_listed_with_its_purpose(capsys):
+    assert cli.main(["list-plans"]) == 0
+    listing = capsys.readouterr().out
+    assert all(f"{name}\n    " in listing for name in known_plans())
+
+
 def test_the_readme_names_every_command_and_plan():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in [*COMMANDS, *known_plans()] if f"`{name}`" not in readme] == []
