@@ -16,7 +16,7 @@ def fit_weights(at: Deployment) -> None:
 
 @command(*WAREHOUSE, "model", "day")
 def train_recommender(at: Deployment) -> None:
-    """Train the recommender on the clicks before --day, and judge it on the rest."""
+    """Train the recommender on the clicks before --day, and evaluate it on the rest."""
     learning.train_recommender(at.warehouse.clicks.read(), at.model, _cutoff(at))
 
 
@@ -28,7 +28,7 @@ def recommend_to_users(at: Deployment) -> None:
 
 @command(*WAREHOUSE, "model", "day")
 def train_propensity(at: Deployment) -> None:
-    """Train the purchase model on the days before --day, and judge it on that day."""
+    """Train the purchase model on the days before --day, and evaluate it on that day."""
     sources = at.warehouse.clicks.read(), at.warehouse.orders.read()
     learning.train_propensity(*sources, at.model, _cutoff(at))
 

@@ -1,4 +1,4 @@
-"""Training each model on the days before a cut-off, storing it, and judging it on what follows.
+"""Training each model on the days before a cut-off, storing it, and testing it on what follows.
 
 A stored version holds all that is needed to apply the model later, and its held-out ``quality``.
 """

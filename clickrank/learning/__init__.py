@@ -1 +1 @@
-"""Models learned from clicks and orders, with the measures to judge them on held-out days."""
+"""Models learned from clicks and orders, with measures of their quality on held-out days."""

@@ -73,7 +73,7 @@ def forecast_clicks(
 
 
 def measure(forecast: DataFrame) -> Errors:
-    """Judge a :func:`forecast_clicks` result against what happened."""
+    """Compare a :func:`forecast_clicks` result with what happened."""
     guesses = F.col("predicted_clicks"), F.lit(0), F.col("last_hour")
     errors = [F.avg((F.log1p(guess) - F.log1p("actual_clicks")) ** 2) for guess in guesses]
     return Errors(*forecast.agg(*errors).first())

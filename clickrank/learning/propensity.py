@@ -105,7 +105,7 @@ class PropensityModel:
 
 
 def measure(scored: DataFrame, bins: int = 1_000) -> Quality:
-    """Judge scored examples. The ROC curve is drawn through ``bins`` steps of probability."""
+    """Evaluate scored examples. The ROC curve is drawn through ``bins`` steps of probability."""
     steps = (
         scored.groupBy(F.floor(F.col("probability") * bins).alias("step"))
         .agg(F.count_if("bought"), F.count_if(~F.col("bought")), sum_or_zero("probability"))

@@ -94,7 +94,7 @@ class Recommender:
 
 
 def measure(recommended: DataFrame, popular: DataFrame, later_clicks: DataFrame) -> Hits:
-    """Judge the model's lists and the popular ones against the clicks that followed."""
+    """Compare the model's lists and the popular ones with the clicks that followed."""
     offered = stack(
         recommended.select(*_PAIR, F.lit(True).alias("by_model")),
         popular.select(*_PAIR, F.lit(False).alias("by_model")),

@@ -29,7 +29,7 @@ def replay_scheduled_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_ranking_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the window was that each ten-minute refresh served.
 
-    A row per run, with the windows that it passed over, to judge whether the schedule is tight
+    A row per run, with the windows that it passed over, to tell whether the schedule is tight
     enough.
     """
     log = decode_counts(ShopData(spark, data_dir).count_topic().read())
