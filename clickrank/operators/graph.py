@@ -1,4 +1,4 @@
-"""Graph measures as repeated joins. Every iteration is written out, so none is ever recomputed."""
+"""Graph measures as repeated joins. Progress is written out, so that little is ever redone."""
 
 from itertools import count
 
@@ -20,12 +20,19 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     hot = HotKeys.among(links, "source")
     # Partitioned and sorted once, the links stay where they are and only the ranks are shuffled.
     placed = spread(hot.scatter(links), *hot.join_keys).sortWithinPartitions(*hot.join_keys).cache()
+
+    def pass_on(ranks: DataFrame) -> DataFrame:
+        sent = F.zeroifnull(damping * F.col("pagerank") / F.col("leaving")).alias("sent")
+        offers = hot.replicate(ranks.select(F.col("node").alias("source"), sent))
+        return _received(placed.join(offers, hot.join_keys))
+
     try:
-        ranks = _settle(placed.withColumn("sent", F.lit(0.0)))
-        for _ in range(iterations):
-            sent = F.zeroifnull(damping * F.col("pagerank") / F.col("leaving")).alias("sent")
-            offers = hot.replicate(ranks.select(F.col("node").alias("source"), sent))
-            ranks = _settle(placed.join(offers, hot.join_keys))
+        ranks, next_share = _settle(_received(placed.withColumn("sent", F.lit(0.0))), damping)
+        for remaining in reversed(range(iterations)):
+            if remaining % 2:
+                ranks = _with_share(pass_on(ranks), next_share)
+            else:
+                ranks, next_share = _settle(pass_on(ranks), damping)
     finally:
         placed.unpersist()
     return ranks.drop("leaving")
@@ -76,19 +83,35 @@ def _weighted_links(edges: DataFrame) -> DataFrame:
     return stack(counted, loops.withColumn("target", F.col("source")))
 
 
-def _settle(links: DataFrame) -> DataFrame:
-    """Every node's next ``pagerank``, given what is ``sent`` along each unit of weight."""
-    received, totals = materialize_measured(
-        links.groupBy(F.col("target").alias("node")).agg(
-            sum_or_zero(F.col("weight") * F.col("sent")).alias("received"),
-            F.max("leaving").alias("leaving"),
-        ),
+def _received(links: DataFrame) -> DataFrame:
+    """What every node gets, given what is ``sent`` along each unit of weight."""
+    return links.groupBy(F.col("target").alias("node")).agg(
+        sum_or_zero(F.col("weight") * F.col("sent")).alias("received"),
+        F.max("leaving").alias("leaving"),
+    )
+
+
+def _settle(received: DataFrame, damping: float) -> tuple[DataFrame, float]:
+    """Store an iteration; return its ranks and the even share of the iteration after it.
+
+    What does not travel along links, by damping or for lack of a link, goes to all nodes alike.
+    One pass tells that share for two iterations, so only every second one needs storing.
+    """
+    stored, totals = materialize_measured(
+        received,
         nodes=F.count("*"),
         passed=sum_or_zero("received"),
+        senders=F.count("leaving"),
+        passed_to_senders=sum_or_zero(F.when(F.isnotnull("leaving"), F.col("received"))),
     )
-    # What did not travel along links, by damping or for lack of a link, goes to all alike.
-    value = F.col("received") + (1 - totals["passed"]) / max(totals["nodes"], 1)
-    return received.select("node", "leaving", value.alias("pagerank"))
+    nodes = max(totals["nodes"], 1)
+    share = (1 - totals["passed"]) / nodes
+    passed_next = damping * (totals["passed_to_senders"] + share * totals["senders"])
+    return _with_share(stored, share), (1 - passed_next) / nodes
+
+
+def _with_share(received: DataFrame, share: float) -> DataFrame:
+    return received.select("node", "leaving", (F.col("received") + share).alias("pagerank"))
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:

@@ -131,6 +131,17 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark):
     assert found == {(-5, 300): 300, (500, 201): 201}
 
 
+def test_pagerank_follows_its_definition_for_an_odd_number_of_iterations(spark):
+    edges = [(1, 2), (1, 2), (1, 3), (2, 3), (4, 1), (4, -5)]
+    leaving = Counter(source for source, _ in edges)
+    ranks = dict.fromkeys([1, 2, 3, 4, -5], 1 / 5)
+    for _ in range(3):
+        stranded = sum(value for node, value in ranks.items() if node not in leaving) / 5
+        inflow = {n: sum(ranks[a] / leaving[a] for a, b in edges if b == n) for n in ranks}
+        ranks = {node: 0.15 / 5 + 0.85 * (stranded + inflow[node]) for node in ranks}
+    assert_same_rows(rows(graph.pagerank(numbers(spark, "a b", edges), 3)), ranks.items())
+
+
 def test_neighbours_are_exact_despite_crawlers(crawled):
     nearest = affinity.co_clicked_products(crawled.clicks(), limits=TIGHT)
     assert_same_rows(rows(nearest), rows(run_sql(affinity_sql.CO_CLICKED_PRODUCTS, crawled.folder)))
