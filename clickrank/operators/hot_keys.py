@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from clickrank.functions.scoring import sum_or_zero
 from clickrank.operators.rows import shuffle_partitions
@@ -64,14 +64,22 @@ def salted_join(
 
 
 def size_in_memory(rows: DataFrame) -> Column:
-    """An aggregate for the bytes that rows of numbers, text and arrays of numbers take unpacked."""
-    total = F.lit(8 * (len(rows.columns) + 1)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            total += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
-            total += 8 * F.zeroifnull(F.array_size(field.name))
-    return sum_or_zero(total)
+    """An aggregate for the bytes that the rows take unpacked."""
+    return sum_or_zero(_unpacked_bytes(F.struct(*rows.columns), rows.schema))
+
+
+def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_unpacked_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return slot + slot * F.zeroifnull(F.array_size(value))
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _unpacked_bytes(element, kind.elementType))
+        return F.coalesce(F.aggregate(sizes, slot, lambda total, size: total + size), slot)
+    return slot
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
