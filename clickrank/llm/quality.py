@@ -92,7 +92,9 @@ def _broken(rules: Sequence[Rule], counts: Column) -> Column:
 
 
 def _counts(text: Column, language: Column) -> Column:
-    stop_words = sorted({word for listed in STOP_WORDS.values() for word in listed.split()})
+    # Listing each word in three cases is far cheaper than lowering the text.
+    listed = " ".join(STOP_WORDS.values())
+    stop_words = sorted(set(f"{listed} {listed.title()} {listed.upper()}".split()))
     has_stop_words = language.isNull() | language.isin(list(STOP_WORDS))
 
     def counted(parts: Column) -> Column:
@@ -117,7 +119,7 @@ def _counts(text: Column, language: Column) -> Column:
     parts = F.struct(
         words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0).alias("letter_runs"),
+        F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0).alias("letter_runs"),
     )
     return let(parts, counted)
 
@@ -129,8 +131,13 @@ def _is_cut_off(line: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more, by sorting the windows' hashes."""
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _REPEAT_WINDOW)))
+
+    def window_hashes(hashes: Column) -> Column:
+        # Inside a lambda, slice would copy the whole array for every window.
+        return F.transform(
+            F.sequence(F.lit(0), F.size(hashes) - _REPEAT_WINDOW),
+            lambda at: F.xxhash64(*(F.get(hashes, at + step) for step in range(_REPEAT_WINDOW))),
+        )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -150,4 +157,5 @@ def _repeated_words(words: Column) -> Column:
         any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered))
 
+    windows = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
     return F.coalesce(F.when(F.size(words) > _REPEAT_WINDOW, let(windows, counted)), F.lit(0))
