@@ -17,7 +17,7 @@ _ROW_BYTES = 64
 
 
 def per_slice(function: Callable[..., Any], result: str) -> Callable[..., Column]:
-    """A column function that calls ``function`` on arrays of about half a megabyte of text.
+    """A column function that calls ``function`` on the arrays of each of the :func:`text_slices`.
 
     The last argument is the text. ``result`` is the type of the values, one for each row.
     """
@@ -27,7 +27,7 @@ def per_slice(function: Callable[..., Any], result: str) -> Callable[..., Column
     def on_batch(*columns: pa.Array) -> pa.Array:
         parts = [
             pa.array(function(*(column[start:end] for column in columns)), arrow_type)
-            for start, end in cuts(byte_lengths(columns[-1]) + _ROW_BYTES, _SLICE_BYTES)
+            for start, end in text_slices(columns[-1])
         ]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
@@ -43,6 +43,11 @@ def per_row(function: Callable[..., Any], result: str) -> Callable[..., Column]:
     return per_slice(on_slice, result)
 
 
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with about half a megabyte of text each."""
+    return cuts(byte_lengths(texts) + _ROW_BYTES, _SLICE_BYTES)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, payload: str, size: int
 ) -> Iterator[pa.Table]:
