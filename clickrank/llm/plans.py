@@ -4,9 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm.articles import extract_articles
+from clickrank.llm.chat import format_conversations, read_back
+from clickrank.llm.decontamination import flag_contaminated
 from clickrank.llm.licences import scan_licences
+from clickrank.llm.line_templates import drop_template_lines
+from clickrank.llm.mixing import cycling_weights, mix_shares
+from clickrank.llm.near_duplicates import near_duplicate_classes
 from clickrank.llm.personal_data import find_personal_data
 from clickrank.llm.quality import judge_quality
+from clickrank.llm.repeats import remove_repeats
 from clickrank.sources.files import fan_out
 
 _CORE_KINDS = ("email", "ip", "card", "phone")
@@ -32,6 +38,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs across the corpus, and their number."""
+    cleaned = drop_template_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_dropped_lines")
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text, and its length in code points."""
     articles = extract_articles(read_table(spark, data_dir, "pages"))
@@ -39,6 +51,49 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.select("page_id", "url", "text", n_chars.alias("n_chars"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the greatest similarity."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_max("leaks.similarity").alias("similarity"),
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and read from the result the digests that show that nothing changed.
+
+    A digest needs its conversation in one task, so sections would only add a second shuffle.
+    """
+    return read_back(format_conversations(turns, section_turns=None))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes from each document."""
+    docs = read_table(spark, data_dir, "documents")
+    shares = mix_shares(docs, cycling_weights(docs))
+    return shares.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the four core kinds."""
 
