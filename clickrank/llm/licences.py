@@ -44,8 +44,8 @@ def known_licences(spark: SparkSession) -> DataFrame:
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Add the ``licences`` found, their strictest ``terms``, and ``is_licence_text``.
 
-    The entire text is looked up, which sets ``is_licence_text``, and so is each entire paragraph
-    and line, which finds notices inside other text. A mere mention in a sentence is no match.
+    A match of the entire text sets ``is_licence_text``. Failing that, matches of entire paragraphs
+    and lines count, which finds notices inside other text. A mention in a sentence is no match.
     ``catalogue`` replaces :func:`known_licences`. Without a match, as for a null text, the list is
     empty and the terms are null. Equal texts get equal results, whatever their ids.
     """
@@ -60,12 +60,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     units = docs.select(digest_of(text_of()).alias(key), text_of().alias("text")).select(
         key, F.posexplode(let(canonical_lines(F.col("text")), _unit_digests)).alias("at", "unit")
     )
-    strictness = F.array_position(F.lit(list(TERMS)), F.col("terms"))
-    summary = F.struct(
-        F.sort_array(F.collect_set("licence")).alias("licences"),
-        F.max(F.struct(strictness, "terms"))["terms"].alias("terms"),
-        F.bool_or(F.col("at") == 0).alias("is_licence_text"),
-    )
+    is_entire = F.col("at") == 0
+    summary = F.when(F.bool_or(is_entire), _summary(is_entire)).otherwise(_summary(~is_entire))
     found = look_up(units, known, "unit").groupBy(key).agg(summary.alias(finding))
     nothing = F.struct(
         F.array().cast("array<string>").alias("licences"),
@@ -87,6 +83,16 @@ def canonical_lines(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), "\n")
 
 
+def _summary(counts: Column) -> Column:
+    """An aggregate over those matches of a text that count."""
+    terms = F.struct(F.array_position(F.lit(list(TERMS)), F.col("terms")), "terms")
+    return F.struct(
+        F.sort_array(F.collect_set(F.when(counts, F.col("licence")))).alias("licences"),
+        F.max(F.when(counts, terms))["terms"].alias("terms"),
+        F.bool_or(F.col("at") == 0).alias("is_licence_text"),
+    )
+
+
 def _unwrapped(lines: Column) -> Column:
     return F.array_join(F.array_remove(F.split(lines, "\n"), ""), " ")
 
