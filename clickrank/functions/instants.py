@@ -19,13 +19,11 @@ WINDOW_MS = 5 * MINUTE_MS
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-# The parts of an ISO-8601 instant in extended notation.
-_DATE = r"(\d{4}-\d\d-\d\d)"
-_MINUTE = r"(\d\d:\d\d)"
-_SECOND = r"(:\d\d(?:\.\d+)?)"
+# ISO-8601 instants: the form that Spark reads as it is, and the basic and shortened ones too.
 _ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
-_FULL_INSTANT = rf"^{_DATE}T{_MINUTE}{_SECOND}{_ZONE}\z"
-_SHORT_INSTANT = rf"^{_DATE}(?:[T ]{_MINUTE}{_SECOND}?{_ZONE}?)?\z"
+_USUAL_INSTANT = rf"^[+-]?\d{{4,6}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z"
+_TIME = r"(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+_ANY_INSTANT = rf"^(\d{{4}})-?(\d\d)-?(\d\d)(?:[T ]{_TIME}{_ZONE}?)?\z"
 
 
 def epoch_millis(instant: datetime) -> int:
@@ -57,7 +55,7 @@ def window_floor(millis: Column | str, size_ms: int = WINDOW_MS) -> Column:
 
 def window_end(millis: Column | str, size_ms: int = WINDOW_MS) -> Column:
     """End, excluded, of the epoch-aligned window that holds the time."""
-    return F.try_add(window_floor(millis, size_ms), F.lit(size_ms))
+    return F.try_add(millis, size_ms - F.pmod(millis, F.lit(size_ms)))
 
 
 def millis_to_timestamp(millis: Column | str) -> Column:
@@ -102,14 +100,11 @@ def iso_bound(millis: Column | str) -> Column:
 
 def parse_iso(text: Column) -> Column:
     """The instant of ISO-8601 text, taken as UTC if it names no zone; null if unreadable."""
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _SHORT_INSTANT, group)
-        return F.when(found == "", default).otherwise(found)
-
-    completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    defaults = ("", "", "", "00", "00", "00", "0", "Z")
+    found = (F.regexp_extract(text, _ANY_INSTANT, group + 1) for group in range(len(defaults)))
+    parts = (F.when(part == "", default).otherwise(part) for part, default in zip(found, defaults))
     return (
-        F.when(text.rlike(_FULL_INSTANT), text)
-        .when(text.rlike(_SHORT_INSTANT), completed)
+        F.when(text.rlike(_USUAL_INSTANT), text)
+        .when(text.rlike(_ANY_INSTANT), F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts))
         .try_cast("timestamp")
     )

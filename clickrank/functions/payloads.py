@@ -4,12 +4,19 @@ A payload is parsed once, straight into the expected types. Only a field that th
 is read again as a variant, which keeps its JSON type but costs several times as much.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickrank.functions.instants import parse_iso
 from clickrank.schemas import Layout
 
+INTEGER_TEXT = r"^[+-]?\d+\z"
+
+# Follows every payload into the parser. No payload can know it, and so none can forge its own end.
+_END = f"end_{secrets.token_hex(8)}"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # How Spark renders an array, object, boolean or number that it finds in place of a string.
@@ -19,24 +26,35 @@ _MAYBE_NOT_A_STRING = r"^(?:[\[{]|(?:true|false|[-+.\deE]++|\"?-?Infinity\"?)\z)
 def parse_fields(payload: Column | str, layout: Layout) -> Column:
     """Parse the layout's top-level fields and skip others; :func:`object_of` opens the result."""
     members = (f"{name}: {kind if kind == 'bigint' else 'string'}" for name, kind in layout.items())
-    return _parse_enclosed(payload, f"struct<{', '.join(members)}>")
+    return _parse_enclosed(payload, f"struct<{', '.join(members)}, {_END}: int>", f'{{"{_END}":1}}')
 
 
 def object_of(parsed: Column) -> Column:
     """The parsed fields as a struct; null unless the payload was one JSON object."""
-    return F.when(F.array_size(parsed) == 2, F.get(parsed, 0))
+    return F.when(F.get(parsed, 1)[_END] == 1, F.get(parsed, 0))
 
 
 def is_json(payload: Column | str) -> Column:
     """Whether the payload is one well-formed JSON value of any kind."""
-    return F.array_size(_parse_enclosed(payload, "string")).eqNullSafe(2)
+    return F.get(_parse_enclosed(payload, "string", f'"{_END}"'), 1).eqNullSafe(_END)
 
 
 def integer_field(payload: Column | str, record: Column, name: str) -> Column:
     """A JSON number, truncated toward zero, or a quoted integer; null for anything else."""
-    value = _variant(payload, name)
-    is_readable = record.isNotNull() & (F.schema_of_variant(value) != "BOOLEAN")
-    return F.coalesce(record[name], F.when(is_readable, value.try_cast("bigint")))
+
+    def converted(value: Column) -> Column:
+        kind, text = F.schema_of_variant(value), value.try_cast("string")
+        size = F.abs(value.try_cast("double"))
+        # A variant holds a number with an exponent as a double, which lacks the last digits.
+        digits = F.from_json(payload, f"{name} decimal(38, 19)")[name].try_cast("bigint")
+        return (
+            F.when(kind == "STRING", F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint")))
+            .when(kind == "DOUBLE", F.when(size < 1, 0).when(size < 1e19, digits))
+            .when(kind != "BOOLEAN", value.try_cast("bigint"))
+        )
+
+    reread = F.transform(F.array(_variant(payload, name)), converted)[0]
+    return F.coalesce(record[name], F.when(record.isNotNull(), reread))
 
 
 def text_field(payload: Column | str, record: Column, name: str) -> Column:
@@ -57,10 +75,10 @@ def encode_json(record: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def _parse_enclosed(payload: Column | str, kind: str) -> Column:
+def _parse_enclosed(payload: Column | str, kind: str, end: str) -> Column:
     # Spark stops reading after the first value. Inside an array, text that trails the value
-    # becomes a syntax error or changes the array's length.
-    enclosed = F.concat(F.lit("["), payload, F.lit(",null]"))
+    # becomes a syntax error or keeps the end marker from being the second element.
+    enclosed = F.concat(F.lit("["), payload, F.lit(f",{end}]"))
     return F.from_json(enclosed, f"array<{kind}>", _STANDARD_JSON)
 
 

@@ -15,6 +15,7 @@ from clickrank.functions.instants import (
     lookback_cutoff,
     millis_to_timestamp,
     timestamp_to_millis,
+    window_end,
     window_floor,
 )
 from clickrank.operators.rows import present
@@ -66,14 +67,14 @@ def deduplicate_clicks(clicks: DataFrame) -> DataFrame:
 
 
 def tumbling_counts(clicks: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
-    """Clicks per product and epoch-aligned window of event time. Repeats count each time."""
-    return (
-        countable_clicks(clicks)
-        .groupBy("product_id", window_floor("event_ts_ms", size_ms).alias("window_start_ms"))
-        .agg(F.count("*").alias("click_count"))
-        .withColumn("window_end_ms", F.try_add("window_start_ms", F.lit(size_ms)))
-        .select(*schemas.WINDOW_COUNT)
-    )
+    """Clicks per product and epoch-aligned window of event time. Repeats count each time.
+
+    A bound that does not fit 64 bits is null.
+    """
+    start = window_floor("event_ts_ms", size_ms).alias("window_start_ms")
+    end = window_end("event_ts_ms", size_ms).alias("window_end_ms")
+    windows = countable_clicks(clicks).groupBy("product_id", start, end)
+    return windows.agg(F.count("*").alias("click_count"))
 
 
 def latest_window_counts(clicks: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

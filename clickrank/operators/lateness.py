@@ -87,9 +87,13 @@ def compare_clocks(messages: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
 
 
 def delay_quantiles(messages: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """Hourly percentiles of the delay from click to arrival, within ``1 / accuracy`` in rank."""
+    """Hourly percentiles of the delay from click to arrival, within ``1 / accuracy`` in rank.
+
+    A delay beyond 64 bits counts as the nearest that fits.
+    """
     arrival_ms = timestamp_to_millis("arrival_ts")
-    delay = F.try_subtract(arrival_ms, "event_ts_ms")
+    nearest = F.when(F.col("event_ts_ms") < 0, 2**63 - 1).otherwise(-(2**63))
+    delay = F.coalesce(F.try_subtract(arrival_ms, "event_ts_ms"), nearest)
     quantiles = F.percentile_approx(delay, [p / 100 for p in _PERCENTILES], accuracy)
     return (
         valid_clicks(messages, "event_ts_ms")

@@ -23,6 +23,9 @@ def test_status_says_why_a_message_is_unusable(spark):
         complete[:-1]: "invalid_json",
         complete + " and more": "invalid_json",
         complete + "," + complete: "invalid_json",
+        complete + ",{}] junk": "invalid_json",
+        complete + ",null]": "invalid_json",
+        '7,"x"]': "invalid_json",
         complete.replace('"', "'"): "invalid_json",
         "null": "not_object",
         "7": "not_object",
@@ -40,6 +43,9 @@ def test_integers_may_be_written_loosely(spark):
     expected = {"7": 7, '"7"': 7, '"-7"': -7, "7.0": 7, "7.9": 7, "-7.9": -7, "1e3": 1000}
     expected |= {str(2**63 - 1): 2**63 - 1, f'"{-(2**63)}"': -(2**63), f"{2**60 + 1}.5": 2**60 + 1}
     expected |= dict.fromkeys(['"ref-7"', '"7.5"', '""', "true", "[7]", str(2**63), "1e30"])
+    expected |= {"9007199254740993e0": 2**53 + 1, "-9.223372036854775808e18": -(2**63)}
+    expected |= {"-79e-1": -7, "1e-999999999": 0}
+    expected |= dict.fromkeys(["9.223372036854775808e18", "1e999999999", '" 7 "', '"7\\n"'])
     payloads = [f'{{"product_id": {text}, "click_count": 3}}' for text in expected]
     fields = decoded(spark, decode_counts, payloads, "product_id", "click_count")
     assert dict(zip(expected, fields)) == {text: (value, 3) for text, value in expected.items()}
@@ -60,6 +66,9 @@ def test_event_time_text_is_read_as_an_instant(spark):
         "2024-03-09T19:00:00+03:00": at(W0),
         "2024-03-09T16:00:00": at(W0),
         "2024-03-09 16:00": at(W0),
+        "20240309T160000Z": at(W0),
+        "20240309T1730+0130": at(W0),
+        "2024-03-09T16:00:00,25+00:00": at(W0 + 250),
         "2024-13-09T16:00:00Z": None,
         "2024": None,
         "now": None,
