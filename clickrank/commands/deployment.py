@@ -7,19 +7,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickrank.errors import BadInputError
 from clickrank.learning.store import ModelStore
+from clickrank.operators.rows import present
 from clickrank.session import build_session
 from clickrank.settings import Settings
 from clickrank.sinks.serving import FileStore, RedisStore, ServingStore
-from clickrank.sinks.tables import VersionedTable
 from clickrank.sinks.warehouse import Warehouse
 from clickrank.sources.topics import FileTopic, KafkaTopic, Topic
 from clickrank.storage import Folder
 from clickrank.streaming.runner import StreamOptions
-from clickrank.streaming.totals import ORDER_TOTALS
+from clickrank.streaming.totals import order_totals_table
 
-CLICKS = ("kafka_servers", "clicks_topic")
-COUNTS = ("kafka_servers", "counts_topic")
+CLICKS = ("kafka_servers", "kafka_options", "clicks_topic")
+COUNTS = ("kafka_servers", "kafka_options", "counts_topic")
 STREAM = ("checkpoint", "start", "strict")
 POLLING = (*STREAM, "once", "poll_seconds")
 WINDOWS = ("window_seconds", "allowance_seconds")
@@ -75,9 +76,18 @@ class Deployment:
     def sales(self) -> DataFrame:
         """What to rank against now: the tracked order totals if named, else the raw orders."""
         if self.settings.order_totals:
-            return VersionedTable(self.spark, self.settings.order_totals, ORDER_TOTALS).read()
+            return order_totals_table(self.spark, self.settings.order_totals).read()
         return self.warehouse.orders.read()
 
+    def orders_with(self, *columns: str) -> DataFrame:
+        """The raw orders, for a job that is pointless without columns that order files may lack."""
+        orders = self.warehouse.orders.read()
+        is_named = set(columns) <= set(orders.columns)
+        if not is_named or (present(orders, *columns).isEmpty() and not orders.isEmpty()):
+            needed = " and ".join(columns)
+            raise BadInputError(f"{self.job} needs orders with {needed}; load files that have them")
+        return orders
+
     def stream(self, period_seconds: int | None = None, once: bool = False) -> StreamOptions:
         given = self.settings
         period = None if once or given.once else period_seconds or given.poll_seconds
@@ -92,8 +102,9 @@ class Deployment:
             result.show(truncate=False)
 
     def _topic(self, name: str) -> Topic:
-        if self.settings.kafka_servers:
-            return KafkaTopic(self.spark, self.settings.kafka_servers, name)
+        given = self.settings
+        if given.kafka_servers:
+            return KafkaTopic(self.spark, given.kafka_servers, name, given.kafka_options or {})
         return FileTopic(self.spark, name)
 
 

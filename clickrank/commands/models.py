@@ -10,7 +10,7 @@ from clickrank.learning import weights
 @command(*WAREHOUSE)
 def fit_weights(at: Deployment) -> None:
     """Print the click and order weights that best predict the next hour's sales."""
-    examples = weights.sales_examples(at.warehouse.clicks.read(), at.warehouse.orders.read())
+    examples = weights.sales_examples(at.warehouse.clicks.read(), at.orders_with("order_ts"))
     print(weights.fit_weights(examples))
 
 
@@ -29,7 +29,7 @@ def recommend_to_users(at: Deployment) -> None:
 @command(*WAREHOUSE, "model", "day")
 def train_propensity(at: Deployment) -> None:
     """Train the purchase model on the days before --day, and evaluate it on that day."""
-    sources = at.warehouse.clicks.read(), at.warehouse.orders.read()
+    sources = at.warehouse.clicks.read(), at.orders_with("user_id", "order_ts")
     learning.train_propensity(*sources, at.model, _cutoff(at))
 
 

@@ -12,8 +12,10 @@ from clickrank.commands.deployment import (
     Deployment,
     command,
 )
-from clickrank.sinks.tables import AppendTable, VersionedTable
+from clickrank.settings import SettingError
+from clickrank.sinks.tables import AppendTable
 from clickrank.sources.files import file_stream
+from clickrank.storage import Folder
 from clickrank.streaming import counters, ingest, journeys, rankings, totals, windows
 from clickrank.streaming.runner import append_to_parquet, follow
 
@@ -57,13 +59,11 @@ def count_sliding(at: Deployment) -> None:
     follow(append_to_parquet(windows.sliding_counts(clicks, *sizes), at.output, at.stream()))
 
 
-@command(*CLICKS, *POLLING, *WAREHOUSE, "output", "retry_seconds")
+@command(*CLICKS, *POLLING, *WAREHOUSE, "output")
 def ingest_clicks(at: Deployment) -> None:
     """Insert the click topic's new events into the raw table; invalid messages go to --output."""
-    table, retry_ms = at.warehouse.clicks, at.settings.millis("retry")
-    table.ensure(schemas.CLICK)
     quarantine = AppendTable(at.spark, at.output, ingest.QUARANTINE)
-    follow(ingest.ingest_clicks(at.clicks, table, quarantine, at.stream(), retry_ms))
+    follow(ingest.ingest_clicks(at.clicks, at.warehouse.clicks, quarantine, at.stream()))
 
 
 @command(*CLICKS, *POLLING, *SALES, "output", *RULE)
@@ -78,16 +78,27 @@ def rank_windows(at: Deployment) -> None:
 def track_popularity(at: Deployment) -> None:
     """Keep a table of each product's running click total up to date."""
     clicks = counters.usable_clicks(at.clicks, at.stream(), *_COUNTABLE)
-    table = VersionedTable(at.spark, at.output, totals.POPULARITY)
+    table = totals.popularity_table(at.spark, at.output)
     follow(totals.track_popularity(clicks, table, at.stream()))
 
 
-@command("orders_csv", "checkpoint", "strict", "once", "poll_seconds", *WAREHOUSE, "output")
+@command(
+    "new_orders_csv",
+    "orders_csv",
+    "checkpoint",
+    "strict",
+    "once",
+    "poll_seconds",
+    *WAREHOUSE,
+    "output",
+)
 def track_orders(at: Deployment) -> None:
-    """Keep order totals up to date: the raw orders table, plus each new order file."""
-    table = VersionedTable(at.spark, at.output, totals.ORDER_TOTALS)
-    earlier = at.warehouse.orders.read()
-    follow(totals.track_order_totals(at.order_files, earlier, table, at.stream()))
+    """Keep order totals up to date: the raw orders table, plus each file in --new-orders-csv."""
+    new_files, loaded_files = at.settings.required("new_orders_csv"), at.settings.orders_csv
+    if loaded_files and _overlap(at, new_files, loaded_files):
+        raise SettingError("--new-orders-csv overlaps --orders-csv, whose orders would count twice")
+    table = totals.order_totals_table(at.spark, at.output)
+    follow(totals.track_order_totals(new_files, at.warehouse.orders.read(), table, at.stream()))
 
 
 @command(*CLICKS, *POLLING, "output")
@@ -99,13 +110,17 @@ def track_sessions(at: Deployment) -> None:
     follow(journeys.record_sessions(clicks, at.output, at.stream()))
 
 
-@command(*CLICKS, "order_feed", *POLLING, *WAREHOUSE, "output")
+@command(*CLICKS, "order_feed", *POLLING, "click_salts", "order_salts", "output")
 def match_orders(at: Deployment) -> None:
     """Append to a table each click that turns into a purchase."""
     clicks = counters.usable_clicks(
         at.clicks, at.stream(), "user_id", *_COUNTABLE, optional=["event_id"]
     )
     orders = file_stream(at.spark, at.settings.required("order_feed"), "parquet", schemas.ORDER)
-    past = at.warehouse.clicks
-    past.ensure(schemas.CLICK)
-    follow(journeys.record_matches(clicks, orders, past.read(), at.output, at.stream()))
+    salts = journeys.Salts(at.settings.click_salts, at.settings.order_salts)
+    follow(journeys.record_matches(clicks, orders, at.output, at.stream(), salts))
+
+
+def _overlap(at: Deployment, *paths: str) -> bool:
+    outer, inner = sorted((f"{Folder(at.spark, path).qualified()}/" for path in paths), key=len)
+    return inner.startswith(outer)

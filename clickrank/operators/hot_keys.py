@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 
 from clickrank.functions.scoring import sum_or_zero
 from clickrank.operators.rows import shuffle_partitions
-from clickrank.storage import materialize_measured
+from clickrank.storage import is_materialized, materialize_measured
 
 BROADCAST_BYTES = "spark.clickrank.broadcastBytes"
 HOT_KEY_ROWS = "spark.clickrank.hotKeyRows"
@@ -41,7 +41,10 @@ def look_up(
     The table is computed once and measured. It is broadcast if it is small, and otherwise meets the
     rows in a :func:`salted_join`.
     """
-    stored, measured = materialize_measured(table, size=size_in_memory(table))
+    if is_materialized(table):
+        stored, measured = table, table.agg(size_in_memory(table).alias("size")).first()
+    else:
+        stored, measured = materialize_measured(table, size=size_in_memory(table))
     if fits_broadcast(rows.sparkSession, measured["size"]):
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, *keys, how=how, skewed_like=skewed_like)

@@ -41,7 +41,7 @@ def clicks_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         shop.order_files(),
         warehouse,
         new_store(spark),
-        new_stream(shop, "click_messages"),
+        new_stream(spark),
     )
     return newest_rows(warehouse.top_products.read())
 
@@ -53,7 +53,7 @@ def stream_refresh_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     not grow with the length of the log.
     """
     shop, mart = ShopData(spark, data_dir), new_warehouse(spark).top_products
-    store, options = new_store(spark), new_stream(shop, "count_messages")
+    store, options = new_store(spark), new_stream(spark)
     follow(keep_recommendations_fresh(shop.count_topic(), shop.orders, mart, store, options))
     return newest_rows(mart.read())
 
@@ -62,11 +62,11 @@ def reload_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the raw orders table with the accepted lines of the order files, and return it.
 
     Exports differ in column order and hold stray lines. Each file is read by its own header, and
-    lines that do not fit it are counted and left out.
+    lines that do not fit it are counted and left out. Only the three required columns are shown.
     """
     orders = new_warehouse(spark).orders
     refresh.reload_orders(ShopData(spark, data_dir).order_files(), orders)
-    return orders.read()
+    return orders.read().select(*schemas.EXPORTED_ORDER)
 
 
 def order_file_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,13 +41,14 @@ ORDER_LINE_OUTCOMES = f"""
 WITH {EXPORTED_ORDERS}
 SELECT file_name, CASE
         WHEN has_header IS NOT TRUE THEN 'no_header'
-        WHEN line_text = first_line THEN 'header'
+        WHEN line_text = first_line THEN 'repeated_header'
         WHEN NOT fits_header THEN 'wrong_field_count'
         WHEN NOT is_readable THEN 'unreadable_number'
         ELSE 'accepted'
     END AS outcome,
     count(*) AS line_count, min(line_text) AS example_line
-FROM typed_lines WHERE trim(line_text, ' ') <> '' GROUP BY ALL"""
+FROM typed_lines WHERE trim(line_text, ' ') <> '' AND NOT (line_no = 1 AND has_header)
+GROUP BY ALL"""
 
 SERVING_KEYS = f"""
 WITH {SNAPSHOT},{ranked("snapshot", ties="first_place")}

@@ -18,9 +18,6 @@ from clickrank.streaming.runner import StreamOptions
 # The "now" of plans that look back from one, unless they are given another.
 RUN_TIME = datetime(2025, 3, 6, 23, 58, tzinfo=UTC)
 
-# About two million clicks in Parquet, whose state takes a gigabyte of memory at the most.
-_SMALL_INPUT_BYTES = 64 * 2**20
-
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse under namespaces that nothing else uses."""
@@ -64,11 +61,9 @@ def new_model_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, scratch_path(spark, "model"))
 
 
-def new_stream(shop: ShopData, *tables: str, period_seconds: float | None = None) -> StreamOptions:
-    """Options to stream the shop's tables afresh and, without a period, to end when caught up."""
-    size = sum(Folder(shop.spark, shop.path(table)).size() for table in tables)
-    checkpoint = scratch_path(shop.spark, "checkpoint")
-    return StreamOptions(checkpoint, period_seconds, small_input=size <= _SMALL_INPUT_BYTES)
+def new_stream(spark: SparkSession, period_seconds: float | None = None) -> StreamOptions:
+    """Options to stream afresh and, without a period, to end when caught up."""
+    return StreamOptions(scratch_path(spark, "checkpoint"), period_seconds)
 
 
 def _namespace_prefix(spark: SparkSession) -> str:

@@ -177,13 +177,14 @@ split_lines AS (
     FROM order_csv_lines
 ),
 bound_lines AS (
-    SELECT l.file_name, l.line_text, h.line_text AS first_line,
+    SELECT l.file_name, l.line_no, l.line_text, h.line_text AS first_line,
         list_has_all(h.fields, ['product_id', 'quantity', 'price']) AS has_header,
         len(l.fields) = len(h.fields) AS fits_header,
         l.fields[list_position(h.fields, 'product_id')] AS product,
         l.fields[list_position(h.fields, 'quantity')] AS units,
         l.fields[list_position(h.fields, 'price')] AS cost
-    FROM split_lines l LEFT JOIN split_lines h ON h.file_name = l.file_name AND h.line_no = 1
+    FROM split_lines l
+    LEFT JOIN (SELECT DISTINCT * FROM split_lines WHERE line_no = 1) h USING (file_name)
 ),
 typed_lines AS (
     SELECT *, TRY_CAST(product AS BIGINT) AS product_id, TRY_CAST(units AS BIGINT) AS quantity,
@@ -191,7 +192,7 @@ typed_lines AS (
         (product = '' OR regexp_full_match(product, '[+-]?\d+') AND product_id IS NOT NULL)
             AND (units = '' OR regexp_full_match(units, '[+-]?\d+') AND quantity IS NOT NULL)
             AND (cost = '' OR regexp_full_match(cost, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
-            AS is_readable
+            AND isinf(price) IS NOT TRUE AS is_readable
     FROM bound_lines
 ),
 exported_orders AS (

@@ -11,7 +11,7 @@ from clickrank import schemas
 from clickrank.functions.instants import SECOND_MS
 from clickrank.operators.messages import decode_counts
 from clickrank.plans.sandbox import new_stream, new_topic, new_warehouse
-from clickrank.sinks.tables import AppendTable, VersionedTable
+from clickrank.sinks.tables import AppendTable
 from clickrank.sources.shop import ShopData
 from clickrank.sources.topics import Topic
 from clickrank.storage import scratch_path
@@ -32,14 +32,18 @@ def stream_click_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_guarded_window_counts(
-    spark: SparkSession, data_dir: str, max_lead_ms: int = ALLOWANCE_MS
+    spark: SparkSession,
+    data_dir: str,
+    max_lead_ms: int = ALLOWANCE_MS,
+    restart_at: datetime = RESTART_TIME,
 ) -> DataFrame:
     """The event-time count, guarded against fast device clocks that would close windows early.
 
     A click that claims a time over ``max_lead_ms`` after its arrival is counted when it arrived.
+    The topic comes in the same two deliveries as for ``stream_late_click_drop``, so comparing the
+    two shows the clicks that the guard saves.
     """
-    shop = ShopData(spark, data_dir)
-    return _count_into_log(shop, counters.count_by_event_time, max_lead_ms=max_lead_ms)
+    return _count_across_a_restart(ShopData(spark, data_dir), restart_at, max_lead_ms)
 
 
 def stream_arrival_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +62,7 @@ def stream_late_click_drop(
 
     Open windows carry their counts across the stop; clicks for windows it had closed are dropped.
     """
-    shop = ShopData(spark, data_dir)
-    clicks, log, options = new_topic(spark), new_topic(spark), new_stream(shop, "click_messages")
-    before_the_stop = F.col("arrival_ts") < restart_at
-    for delivered in (before_the_stop, ~before_the_stop):
-        clicks.replay(shop.click_topic().read().where(delivered))
-        follow(counters.count_by_event_time(clicks, log, options))
-    return _logged_counts(log)
+    return _count_across_a_restart(ShopData(spark, data_dir), restart_at)
 
 
 def stream_idle_window_flush(
@@ -75,7 +73,7 @@ def stream_idle_window_flush(
     The windows are short, since the plan has to wait for them to end.
     """
     shop, log = ShopData(spark, data_dir), new_topic(spark)
-    options = new_stream(shop, "click_messages", period_seconds=size_ms / SECOND_MS / 4)
+    options = new_stream(spark, period_seconds=size_ms / SECOND_MS / 4)
     query = counters.count_by_wall_clock(shop.click_topic(), log, options, size_ms)
     follow(query, until=lambda: counters.has_flushed(query, size_ms), poll_seconds=0.1)
     return _logged_counts(log)
@@ -90,21 +88,18 @@ def stream_ingest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, clicks = ShopData(spark, data_dir), new_warehouse(spark).clicks
     clicks.replace(shop.clicks().withColumn("origin", F.lit("stored")))
     quarantine = AppendTable(spark, scratch_path(spark, "quarantine"), ingest.QUARANTINE)
-    options = new_stream(shop, "click_messages")
-    follow(ingest.ingest_clicks(shop.click_topic(), clicks, quarantine, options))
+    follow(ingest.ingest_clicks(shop.click_topic(), clicks, quarantine, new_stream(spark)))
     return clicks.read()
 
 
 def stream_order_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start order totals from the raw orders, add each order file once, and return the totals.
 
-    A row per product. Unlike a reload, a new file costs no more than reading that file and the
-    totals.
+    A row per product. Unlike a reload, a new file costs no more than reading that file.
     """
     shop = ShopData(spark, data_dir)
-    table = VersionedTable(spark, scratch_path(spark, "order-totals"), totals.ORDER_TOTALS)
-    options = new_stream(shop, "order_csv_lines")
-    follow(totals.track_order_totals(shop.order_files(), shop.orders(), table, options))
+    table = totals.order_totals_table(spark, scratch_path(spark, "order-totals"))
+    follow(totals.track_order_totals(shop.order_files(), shop.orders(), table, new_stream(spark)))
     return table.read()
 
 
@@ -114,8 +109,8 @@ def stream_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     There are no windows here, so a click counts however late it comes.
     """
     shop = ShopData(spark, data_dir)
-    table = VersionedTable(spark, scratch_path(spark, "popularity"), totals.POPULARITY)
-    follow(totals.track_popularity(shop.click_stream(), table, new_stream(shop, "raw_clicks")))
+    table = totals.popularity_table(spark, scratch_path(spark, "popularity"))
+    follow(totals.track_popularity(shop.click_stream(), table, new_stream(spark)))
     return table.read()
 
 
@@ -126,7 +121,7 @@ def stream_window_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = ShopData(spark, data_dir)
     history = AppendTable(spark, scratch_path(spark, "rankings"), schemas.WINDOW_RANKING)
-    options = new_stream(shop, "raw_clicks")
+    options = new_stream(spark)
     follow(rankings.rank_closed_windows(shop.click_stream(), shop.orders, history, options))
     return history.read()
 
@@ -155,7 +150,7 @@ def stream_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     it ends.
     """
     shop, path = ShopData(spark, data_dir), scratch_path(spark, "sessions")
-    follow(journeys.record_sessions(shop.click_stream(), path, new_stream(shop, "raw_clicks")))
+    follow(journeys.record_sessions(shop.click_stream(), path, new_stream(spark)))
     return spark.read.schema(schemas.ddl(journeys.SESSION)).parquet(path)
 
 
@@ -166,14 +161,24 @@ def stream_click_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop, path = ShopData(spark, data_dir), scratch_path(spark, "matches")
     clicks, orders = shop.click_stream(), shop.order_stream()
-    options = new_stream(shop, "raw_clicks", "raw_orders")
-    follow(journeys.record_matches(clicks, orders, shop.clicks(), path, options))
+    follow(journeys.record_matches(clicks, orders, path, new_stream(spark)))
     return spark.read.schema(schemas.ddl(journeys.MATCH)).parquet(path)
 
 
 def _count_into_log(shop: ShopData, counter: Callable[..., StreamingQuery], **given) -> DataFrame:
     log = new_topic(shop.spark)
-    follow(counter(shop.click_topic(), log, new_stream(shop, "click_messages"), **given))
+    follow(counter(shop.click_topic(), log, new_stream(shop.spark), **given))
+    return _logged_counts(log)
+
+
+def _count_across_a_restart(
+    shop: ShopData, restart_at: datetime, max_lead_ms: int | None = None
+) -> DataFrame:
+    clicks, log, options = new_topic(shop.spark), new_topic(shop.spark), new_stream(shop.spark)
+    before_the_stop = F.col("arrival_ts") < restart_at
+    for delivered in (before_the_stop, ~before_the_stop):
+        clicks.replay(shop.click_topic().read().where(delivered))
+        follow(counters.count_by_event_time(clicks, log, options, max_lead_ms=max_lead_ms))
     return _logged_counts(log)
 
 
@@ -183,5 +188,5 @@ def _logged_counts(log: Topic) -> DataFrame:
 
 def _count_into_table(shop: ShopData, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
     counts, path = count(shop.click_stream()), scratch_path(shop.spark, "counts")
-    follow(append_to_parquet(counts, path, new_stream(shop, "raw_clicks")))
+    follow(append_to_parquet(counts, path, new_stream(shop.spark)))
     return shop.spark.read.schema(counts.schema).parquet(path)

@@ -17,13 +17,24 @@ CLOSED_WINDOW_COUNTS = f"""
 WITH {CLICK_LOG},{window_counts("click_log")}
 SELECT * FROM window_counts WHERE {IS_CLOSED}"""
 
+_ACROSS_A_RESTART = f"""
+delivered AS (
+    SELECT *, epoch_us(arrival_ts) < epoch_us(TIMESTAMP '2025-03-05 18:02:00') AS came_first
+    FROM clicks
+),
+at_the_stop AS (SELECT max(event_ts_ms) AS newest FROM delivered WHERE came_first)
+SELECT product_id, window_start_ms, window_end_ms, count(*) AS click_count
+FROM delivered, at_the_stop
+WHERE {IS_CLOSED} AND (came_first OR newest IS NULL OR window_end_ms + 5000 > newest)
+GROUP BY ALL"""
+
 GUARDED_WINDOW_COUNTS = f"""
 WITH {CLICK_LOG},
 believed AS (
-    SELECT product_id, if(event_ts_ms > arrival_ms + 5000, arrival_ms, event_ts_ms) AS event_ts_ms
+    SELECT product_id, arrival_ts,
+        if(event_ts_ms > arrival_ms + 5000, arrival_ms, event_ts_ms) AS event_ts_ms
     FROM (SELECT *, {millis("arrival_ts")} AS arrival_ms FROM click_log)
-),{window_counts("believed")}
-SELECT * FROM window_counts WHERE {IS_CLOSED}"""
+),{window_counts("believed")},{_ACROSS_A_RESTART}"""
 
 ARRIVAL_WINDOW_COUNTS = f"""
 WITH {CLICK_LOG}
@@ -33,16 +44,7 @@ FROM (SELECT product_id, {window_start(millis("arrival_ts"))} AS window_start_ms
 WHERE product_id IS NOT NULL GROUP BY product_id, window_start_ms"""
 
 COUNTS_ACROSS_A_RESTART = f"""
-WITH {CLICK_LOG},{window_counts("click_log")},
-delivered AS (
-    SELECT *, epoch_us(arrival_ts) < epoch_us(TIMESTAMP '2025-03-05 18:02:00') AS came_first
-    FROM clicks
-),
-at_the_stop AS (SELECT max(event_ts_ms) AS newest FROM delivered WHERE came_first)
-SELECT product_id, window_start_ms, window_end_ms, count(*) AS click_count
-FROM delivered, at_the_stop
-WHERE {IS_CLOSED} AND (came_first OR newest IS NULL OR window_end_ms + 5000 > newest)
-GROUP BY ALL"""
+WITH {CLICK_LOG},{window_counts("click_log")},{_ACROSS_A_RESTART}"""
 
 INGESTED_CLICKS = f"""
 WITH {CLICK_LOG}

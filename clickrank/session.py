@@ -15,15 +15,15 @@ _PREFERRED = {
 def build_session(app_name: str = "clickrank") -> SparkSession:
     """The active session, or a new one; the master and its resources come from spark-submit."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    _fill_in(spark, _PREFERRED)
-    if spark.sparkContext.master.startswith("local"):
-        _fill_in(spark, partition_per_core(spark))
+    _fill_in(spark, _PREFERRED | local_partitions(spark))
     return spark
 
 
-def partition_per_core(spark: SparkSession) -> dict[str, str]:
-    """The setting for little data, on which Spark's 200 shuffle partitions are all overhead."""
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def local_partitions(spark: SparkSession) -> dict[str, str]:
+    """A shuffle partition per core on a single machine, where Spark's 200 are all overhead."""
+    context = spark.sparkContext
+    per_core = {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    return per_core if context.master.startswith("local") else {}
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 An empty value counts as not given, so templates may pass on variables that are unset.
 """
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, fields
 from datetime import UTC, date, datetime
@@ -13,6 +14,7 @@ from clickrank.functions.scoring import DEFAULT_WEIGHTS, Weights
 from clickrank.operators.ranking import TOP_TEN, Rule
 from clickrank.sources.topics import EARLIEST, LATEST
 from clickrank.streaming.clock import ALLOWANCE_MS
+from clickrank.streaming.journeys import Salts
 
 
 class SettingError(ValueError):
@@ -45,6 +47,12 @@ def _start_position(text: str) -> str:
     return text if text in (EARLIEST, LATEST) else _instant(text).isoformat()
 
 
+def _options(text: str) -> dict[str, str]:
+    if not isinstance(options := json.loads(text), dict):
+        raise ValueError("it must be a JSON object")
+    return {name: str(value) for name, value in options.items()}
+
+
 def _switch(text: str) -> bool:
     if text.lower() not in ("true", "false", "1", "0"):
         raise ValueError("it must be true or false")
@@ -58,6 +66,9 @@ class Settings:
     kafka_servers: str | None = _setting(
         "KAFKA_BOOTSTRAP_SERVERS", str, None, "Kafka brokers; without them, topics are folders"
     )
+    kafka_options: dict[str, str] | None = _setting(
+        "KAFKA_OPTIONS", _options, None, 'connector options, as in {"kafka.group.id": "counter"}'
+    )
     clicks_topic: str = _setting("KAFKA_TOPIC_CLICKS", str, "clicks", "topic of click messages")
     counts_topic: str = _setting(
         "KAFKA_TOPIC_AGG", str, "aggregated_clicks", "topic of window counts"
@@ -91,15 +102,18 @@ class Settings:
         None,
         "clicks dated further beyond their arrival count on arrival",
     )
-    retry_seconds: int | None = _setting(
-        "CLICKRANK_RETRY_SECONDS",
-        _not_negative,
-        None,
-        "how far back to look for an event's earlier copy; by default all the way",
+    click_salts: int = _setting(
+        "CLICKRANK_CLICK_SALTS", _positive, Salts().clicks, "shares of a user's clicks on a product"
+    )
+    order_salts: int = _setting(
+        "CLICKRANK_ORDER_SALTS", _positive, Salts().orders, "shares of a user's orders of a product"
     )
     strict: bool = _setting("CLICKRANK_STRICT", _switch, False, "fail on bad messages and lines")
 
     orders_csv: str | None = _setting("ORDERS_CSV_PATH", str, None, "order CSV file or folder")
+    new_orders_csv: str | None = _setting(
+        "CLICKRANK_NEW_ORDERS_CSV", str, None, "folder of order files that the raw table lacks"
+    )
     order_feed: str | None = _setting(
         "CLICKRANK_ORDER_FEED", str, None, "folder where order lines arrive as Parquet files"
     )

@@ -1,6 +1,7 @@
 """Parquet tables addressed by path, each with a way of writing that is safe to repeat."""
 
-from collections import deque
+import re
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank import schemas
-from clickrank.storage import Deliveries, Folder, materialized
+from clickrank.storage import Deliveries, Folder, Versions, materialized
 
 
 @dataclass(frozen=True)
@@ -92,42 +93,106 @@ class VersionedTable:
     """A table that is updated by writing its next version beside the current one.
 
     Readers never see half an update, and an update that is repeated after a crash is applied once.
-    A writer clears away its own superseded versions, except for the last few, which readers may
-    still be using.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, layout: schemas.Layout, kept_versions: int = 3
+    ):
+        self.spark = spark
+        self.layout = layout
+        self._versions = Versions(spark, path, kept_versions)
+
+    def read(self) -> DataFrame:
+        """The current version; no rows before the first update."""
+        current = self._versions.current_path()
+        return _read_folders(self.spark, self.layout, [current] if current else [])
+
+    def update(self, change: Callable[[DataFrame], DataFrame], token: str) -> None:
+        """Store ``change(current rows)``, unless the update with this token was stored already."""
+        if not self._versions.holds(token):
+            self._versions.supersede(change(self.read()).select(*self.layout), token)
+
+
+class TotalsTable:
+    """Totals by key, upserted at the cost of the keys that change.
+
+    ``merge`` reduces rows to one per key, in any order and any number of steps. An upsert stores
+    only its own merged rows, as a new part, and readers merge the parts. Beyond ``most_parts``, the
+    newest are compacted, and an older one joins them only once they have grown as large as it is.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: schemas.Layout,
+        merge: Callable[[DataFrame], DataFrame],
+        most_parts: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.layout = layout
-        self._kept_versions = kept_versions
-        self._versions = Deliveries(spark, path)
-        self._written: deque[str] = deque()
+        self._merge = merge
+        self._most_parts = most_parts
+        self._parts = Deliveries(spark, path)
+        self._written: set[str] = set()
 
     def exists(self) -> bool:
-        return self._versions.latest() is not None
+        return self._parts.latest() is not None
 
     def holds(self, token: str) -> bool:
-        """Whether the update with this token has been stored."""
-        return self._versions.holds(token)
+        """Whether the upsert with this token has been stored."""
+        return self._parts.holds(token)
 
     def read(self) -> DataFrame:
-        """The current version; no rows before the first update."""
-        if latest := self._versions.latest():
-            return self.spark.read.schema(schemas.ddl(self.layout)).parquet(f"{self.path}/{latest}")
-        blank = [F.lit(None).cast(kind).alias(name) for name, kind in self.layout.items()]
-        return self.spark.range(0).select(*blank).limit(0)
+        """One row per key; none before the first upsert."""
+        return self._merged(self._current_parts())
 
-    def update(self, change: Callable[[DataFrame], DataFrame], token: str) -> None:
-        """Store ``change(current rows)``, unless the update with this token was stored already."""
+    def upsert(self, changes: DataFrame, token: str) -> None:
+        """Merge the changes in, unless the upsert with this token was stored already."""
         if self.holds(token):
             return
-        changed = change(self.read()).select(*self.layout)
-        self._written.append(self._versions.add(changed, token, keep_empty=True))
-        if len(self._written) > self._kept_versions:
-            self._versions.folder.discard(self._written.popleft())
+        # Compacting first leaves the latest token in place for a writer that is retried.
+        if len(current := self._current_parts()) >= self._most_parts:
+            self._compact(current)
+        merged = self._merge(changes).select(*self.layout)
+        self._written.add(self._parts.add(merged, token, keep_empty=True))
+
+    def _current_parts(self) -> list[str]:
+        """Newest first. A compacted part is named after the first part that it stands for."""
+        current, covered_from = [], float("inf")
+        for name in reversed(self._parts.names()):
+            if Deliveries.number_of(name) < covered_from:
+                current.append(name)
+                covered_from = _first_number(name)
+        return current
+
+    def _compact(self, current: list[str]) -> None:
+        sizes = [Folder(self.spark, f"{self.path}/{name}").size() for name in current]
+        outgrown = (at + 1 for at, size in enumerate(sizes) if size <= sum(sizes[:at]))
+        taken = current[: max(outgrown, default=2)]
+        # What the previous compaction replaced has stayed until now, for readers that were using it.
+        for name in self._written.difference(current):
+            self._parts.folder.discard(name)
+        self._written.intersection_update(current)
+        token = f"{uuid.uuid4().hex}_since_{_first_number(taken[-1])}"
+        self._written.add(self._parts.add(self._merged(taken), token, keep_empty=True))
+
+    def _merged(self, parts: list[str]) -> DataFrame:
+        stored = _read_folders(self.spark, self.layout, [f"{self.path}/{name}" for name in parts])
+        return self._merge(stored).select(*self.layout) if len(parts) > 1 else stored
+
+
+def _first_number(part: str) -> int:
+    compacted = re.search(r"_since_(\d+)$", part)
+    return int(compacted[1]) if compacted else Deliveries.number_of(part)
+
+
+def _read_folders(spark: SparkSession, layout: schemas.Layout, paths: list[str]) -> DataFrame:
+    if paths:
+        return spark.read.schema(schemas.ddl(layout)).parquet(*paths)
+    blank = [F.lit(None).cast(kind).alias(name) for name, kind in layout.items()]
+    return spark.range(0).select(*blank).limit(0)
 
 
 def _literal(day: date) -> Column:

@@ -1,16 +1,22 @@
 """The warehouse: a raw namespace for inputs and a mart namespace for results."""
 
 from dataclasses import dataclass
+from functools import cached_property
+from posixpath import basename
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickrank import schemas
-from clickrank.storage import Folder
+from clickrank.storage import Folder, Versions
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table in the session's catalog, stored under ``root`` or else by the catalog."""
+    """A Parquet table in the session's catalog, stored under ``root`` or else by the catalog.
+
+    Each replacement is a new version in the folder ``<name>.versions`` of its namespace.
+    """
 
     spark: SparkSession
     namespace: str
@@ -35,10 +41,7 @@ class Table:
             return
         if self.path and not path:
             Folder(self.spark, self.path).create()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schemas.ddl(layout)}) "
-            f"USING parquet {_location(path or self.path)}"
-        )
+        self._declare(schemas.ddl(layout), path or self.path)
 
     def ensure_namespace(self) -> None:
         location = _location(self.root and f"{self.root}/{self.namespace}")
@@ -51,27 +54,61 @@ class Table:
         return self.spark.table(self.identifier)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the table's rows and columns, even with no rows; create it if missing."""
+        """Replace the table's rows and columns, even with no rows; create it if missing.
+
+        The catalog is pointed at the new rows only once all are written. Until then, and after a
+        failure, the old ones stay readable, so the new ones may also be derived from them.
+        """
         self.ensure_namespace()
-        location = {"path": self.path} if self.path else {}
-        rows.write.saveAsTable(self.identifier, format="parquet", mode="overwrite", **location)
+        self._versions.supersede(rows)
+        self._point_at(self._versions.current_path(), rows.dtypes)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name, and those the table lacks are left out."""
         rows.select(*self.read().columns).write.insertInto(self.identifier)
 
+    def location(self) -> str:
+        """The folder that the catalog has for the table."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier}").collect()
+        return {row.col_name: row.data_type for row in described}["Location"]
+
+    @cached_property
+    def _versions(self) -> Versions:
+        if self.path:
+            return Versions(self.spark, f"{self.path}.versions")
+        home = unquote(self.spark.catalog.getDatabase(_quoted(self.namespace)).locationUri)
+        return Versions(self.spark, f"{home}/{self.name}.versions")
+
     def _is_known(self) -> bool:
-        """Whether the catalog has the table, after registering any files found at its path.
+        """Whether the catalog has the table, after bringing it up to date with the files.
 
-        A catalog without a metastore forgets its tables when the application ends.
+        A catalog without a metastore forgets its tables when the application ends, and does not
+        hear of what other applications replace.
         """
-        if self.spark.catalog.tableExists(self.identifier):
-            return True
-        if not (self.path and Folder(self.spark, self.path).last_child("*.parquet")):
+        catalog = self.spark.catalog
+        if not (self.path or catalog.databaseExists(_quoted(self.namespace))):
             return False
-        self.ensure_namespace()
-        self.spark.catalog.createTable(self.identifier, self.path, "parquet")
-        return True
+        is_listed, stored = catalog.tableExists(self.identifier), self._versions.current_path()
+        if is_listed and not (stored and basename(self.location()) != basename(stored)):
+            return True
+        if not stored and self.path and Folder(self.spark, self.path).last_child("*.parquet"):
+            stored = self.path
+        if stored:
+            self.ensure_namespace()
+            self._point_at(stored, self.spark.read.parquet(stored).dtypes)
+        return bool(stored)
+
+    def _point_at(self, path: str, columns: list[tuple[str, str]]) -> None:
+        if self.spark.catalog.tableExists(self.identifier):
+            if self.spark.table(self.identifier).dtypes == columns:
+                self.spark.sql(f"ALTER TABLE {self.identifier} SET {_location(path)}")
+                return
+            self.spark.sql(f"DROP TABLE {self.identifier}")
+        self._declare(", ".join(f"{_quoted(name)} {kind}" for name, kind in columns), path)
+
+    def _declare(self, columns: str, path: str | None) -> None:
+        declaration = f"{self.identifier} ({columns}) USING parquet {_location(path)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {declaration}")
 
 
 @dataclass(frozen=True)

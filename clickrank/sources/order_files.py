@@ -1,4 +1,4 @@
-"""Order exports: CSV files whose headers name the same columns in differing order.
+"""Order exports: CSV files whose headers name differing columns in differing order.
 
 Spark's CSV reader binds all files to one column order, so it would silently mix up prices and
 quantities. The files are read as splittable text and each line is bound to its own file's header.
@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 
 from clickrank import schemas
 from clickrank.errors import BadInputError
-from clickrank.functions.instants import floor_div
+from clickrank.functions.instants import floor_div, iso_utc, parse_iso
+from clickrank.functions.payloads import INTEGER_TEXT
 from clickrank.sources.files import file_stream
 from clickrank.storage import materialize, materialized
 
 # One field and the comma after it; commas between quotes belong to the field.
 _FIELD = r'\G((?:"[^"]*+"|[^,"]++|")*+),'
-_NUMBER_SYNTAX = {
-    "bigint": r"^[+-]?\d+\z",
-    "double": r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z",
-}
+_DECIMAL_TEXT = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,20 +35,29 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
 def load_orders(lines: DataFrame, write: Callable[[DataFrame], None], strict: bool = False) -> int:
     """Hand the accepted orders to ``write`` and return the number of rejected lines.
 
+    The orders have every column that a header names, as text unless it is one of an order's own.
     In strict mode a rejected line raises before anything is written.
     """
     found = Observation()
-    counted = file_headers(lines).observe(found, F.count_if("is_header").alias("headers"))
+    names = F.flatten(F.collect_set(F.when(F.col("is_header"), F.col("names")))).alias("names")
+    counted = file_headers(lines).observe(found, F.count_if("is_header").alias("headers"), names)
     with materialized(counted) as headers:
-        parsed, first_lines = parse_lines(lines, headers), found.get["headers"]
+        parsed = parse_lines(lines, headers, _layout_of(found.get["names"]))
+        first_lines = found.get["headers"]
         if strict and (rejected := parsed.where("problem IS NOT NULL").count() - first_lines):
             raise BadInputError(f"{rejected} order lines were rejected")
         seen = Observation()
         observed = parsed.observe(seen, F.count("problem").alias("problems"))
-        write(observed.where("problem IS NULL").select(*schemas.EXPORTED_ORDER))
+        write(observed.where("problem IS NULL").select("order.*"))
         return seen.get["problems"] - first_lines
 
 
+def export_orders(orders: DataFrame, path: str) -> None:
+    """Write orders to a new folder as CSV files that load back to the same rows."""
+    as_text = orders.select(*schemas.ORDER).withColumn("order_ts", iso_utc("order_ts"))
+    as_text.write.csv(path, header=True)
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """:func:`describe_headers` for lines that come straight from the files, still in order."""
     numbered = lines.where("starts_file").withColumn("row", F.monotonically_increasing_id())
@@ -65,52 +72,57 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def describe_headers(first_lines: DataFrame) -> DataFrame:
-    """For each ``file, first_line``: its ``field_count`` and where it names each order column."""
+    """For each ``file, first_line``: its ``names``, and whether all required ones are there."""
     wanted = list(schemas.EXPORTED_ORDER)
-    return first_lines.withColumn("names", _values(F.col("first_line"))).select(
-        "file",
-        "first_line",
-        (F.size(F.array_intersect("names", F.lit(wanted))) == len(wanted)).alias("is_header"),
-        F.size("names").alias("field_count"),
-        *[(F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in wanted],
-    )
+    is_header = F.size(F.array_intersect("names", F.lit(wanted))) == len(wanted)
+    named = first_lines.withColumn("names", _values(F.col("first_line")))
+    return named.withColumn("is_header", is_header)
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every line that is not blank, with its typed values and, unless accepted, its ``problem``.
+def parse_lines(
+    lines: DataFrame, headers: DataFrame, layout: schemas.Layout = schemas.EXPORTED_ORDER
+) -> DataFrame:
+    """Every line that is not blank, with its typed ``order`` and, unless accepted, its ``problem``.
 
-    Values are trimmed, also inside quotes, and empty ones are null. A problem is ``no_header``,
-    ``header`` (the first line, or a repeat of it), ``wrong_field_count`` or ``unreadable_number``.
+    Values are trimmed, also inside quotes. They are null if they are empty, if the file lacks their
+    column, or if they are unreadable but not required. A problem is ``no_header``,
+    ``repeated_header`` (a line equal to the first), ``wrong_field_count`` or ``unreadable_number``.
     """
-    columns = schemas.EXPORTED_ORDER
+    texts = {name: f"text_{number}" for number, name in enumerate(layout)}
+    places = {name: (F.array_position("names", name) - 1).cast("int") for name in layout}
+    order = F.struct(*(_typed(F.col(texts[name]), layout[name]).alias(name) for name in layout))
     typed = (
         lines.where(F.trim("line") != "")
         .join(headers, "file", "left")
         .withColumn("fields", _fields(F.col("line")))
-        .withColumns({f"{name}_text": _unquote(F.get("fields", f"{name}_at")) for name in columns})
-        .withColumns({name: _number(F.col(f"{name}_text"), kind) for name, kind in columns.items()})
+        .withColumns({texts[name]: _unquote(F.get("fields", places[name])) for name in layout})
+        .withColumn("order", order)
     )
     problem = (
         F.when(F.expr("is_header IS NOT TRUE"), "no_header")
-        .when(F.col("line") == F.col("first_line"), "header")
-        .when(F.size("fields") != F.col("field_count"), "wrong_field_count")
+        .when(F.col("line") == F.col("first_line"), "repeated_header")
+        .when(F.size("fields") != F.size("names"), "wrong_field_count")
     )
-    for name in columns:
-        unreadable = F.col(name).isNull() & (F.col(f"{name}_text") != "")
+    for name in schemas.EXPORTED_ORDER:
+        unreadable = F.col("order")[name].isNull() & (F.col(texts[name]) != "")
         problem = problem.when(unreadable, "unreadable_number")
-    return typed.select("file", "line", *columns, problem.alias("problem"))
+    return typed.select("file", "line", "order", problem.alias("problem"))
 
 
 def line_outcomes(archived: DataFrame) -> DataFrame:
     """Per export, archived as ``file_name, line_no, line_text``: what a load does with its lines.
 
     An ``outcome`` is ``accepted`` or a problem of :func:`parse_lines`, and comes with an example.
+    A valid header in line 1 is neither, and is left out.
     """
-    lines = archived.select(F.col("file_name").alias("file"), F.col("line_text").alias("line"))
-    first_lines = archived.where("line_no = 1").select("file_name", "line_text")
+    lines = archived.withColumnsRenamed({"file_name": "file", "line_text": "line"})
+    first_lines = lines.where("line_no = 1").select("file", F.col("line").alias("first_line"))
+    headers = materialize(describe_headers(first_lines.distinct()))
+    not_headers = headers.where("NOT is_header").select("file", "first_line")
+    judged = lines.where("line_no != 1").select("file", "line").union(not_headers)
     outcome = F.coalesce("problem", F.lit("accepted")).alias("outcome")
     return (
-        parse_lines(lines, materialize(describe_headers(first_lines.toDF("file", "first_line"))))
+        parse_lines(judged, headers)
         .groupBy(F.col("file").alias("file_name"), outcome)
         .agg(F.count("*").alias("line_count"), F.min("line").alias("example_line"))
     )
@@ -171,5 +183,20 @@ def _unquote(field: Column) -> Column:
     return F.when(bare.like('"%"'), inner).otherwise(bare)
 
 
-def _number(text: Column, kind: str) -> Column:
-    return F.when(text.rlike(_NUMBER_SYNTAX[kind]), text.try_cast(kind))
+def _layout_of(names: list[str]) -> schemas.Layout:
+    """The named columns of an order, then the others. Tables cannot tell names apart by case."""
+    present = {*names, *schemas.EXPORTED_ORDER}
+    layout = {name: kind for name, kind in schemas.ORDER.items() if name in present}
+    for name in sorted(present):
+        if name and name.lower() not in map(str.lower, layout):
+            layout[name] = "string"
+    return layout
+
+
+def _typed(text: Column, kind: str) -> Column:
+    if kind == "bigint":
+        return F.when(text.rlike(INTEGER_TEXT), text.try_cast(kind))
+    if kind == "double":
+        number = text.try_cast(kind)
+        return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
+    return parse_iso(text) if kind == "timestamp" else F.nullif(text, F.lit(""))

@@ -4,12 +4,11 @@ Both kinds are read as ``log_partition, log_offset, arrival_ts, payload`` and wr
 ``payload`` column, so every job runs unchanged on either.
 """
 
-import uuid
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank import schemas
@@ -49,17 +48,21 @@ class FileTopic:
     """A topic stored as Parquet. Streams start at the earliest message unless told otherwise.
 
     Each publication appears whole, exactly once, as the next ``log_partition``, so log order is
-    the order of writing.
+    the order of writing. Its messages arrive when it appears, however long it took to write.
     """
 
     spark: SparkSession
     path: str
 
     def read(self) -> DataFrame:
-        return fan_out(self._scan())
+        # Apart, a filter on the arrival time skips row groups of the one and files of the other.
+        stored, is_replayed = self._scan(), F.col("arrival_ts").isNotNull()
+        published = stored.where(~is_replayed).withColumn("arrival_ts", _delivery_time())
+        return fan_out(stored.where(is_replayed).unionByName(published), sized_like=stored)
 
     def read_stream(self, checkpoint: str, start: str | None = None) -> DataFrame:
-        messages = file_stream(self.spark, self.path, "parquet", schemas.MESSAGE)
+        stored = file_stream(self.spark, self.path, "parquet", schemas.MESSAGE)
+        messages = stored.withColumn("arrival_ts", F.coalesce("arrival_ts", _delivery_time()))
         if start not in (None, EARLIEST):
             # A restart must not skip what arrived while the job was down.
             since_ms = pinned(self.spark, f"{checkpoint}/start", lambda: _start_ms(start))
@@ -74,14 +77,14 @@ class FileTopic:
         positioned = messages.select(
             F.lit(deliveries.next_number()).cast("bigint").alias("log_partition"),
             F.monotonically_increasing_id().alias("log_offset"),
-            F.current_timestamp().alias("arrival_ts"),
+            F.lit(None).cast("timestamp").alias("arrival_ts"),
             "payload",
         )
-        deliveries.add(positioned, token or uuid.uuid4().hex)
+        deliveries.add(positioned, token)
 
     def replay(self, messages: DataFrame) -> None:
         """Append another topic's messages, keeping their log positions and arrival times."""
-        Deliveries(self.spark, self.path).add(messages.select(*schemas.MESSAGE), uuid.uuid4().hex)
+        Deliveries(self.spark, self.path).add(messages.select(*schemas.MESSAGE))
 
     def _scan(self) -> DataFrame:
         reader = self.spark.read.schema(schemas.ddl(schemas.MESSAGE))
@@ -149,5 +152,9 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.select(*key, F.col("payload").alias("value"))
 
 
+def _delivery_time() -> Column:
+    return Deliveries.time_of(F.col("_metadata.file_path"))
+
+
 def _start_ms(start: str) -> int:
     return epoch_millis(datetime.now(UTC) if start == LATEST else datetime.fromisoformat(start))

@@ -5,16 +5,20 @@ Paths go through Hadoop's file system API, so they may name any store that Spark
 
 import json
 import tempfile
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _NUMBER_DIGITS = 10
-_NUMBER_PATTERN = "[0-9]" * _NUMBER_DIGITS
+_DELIVERY_PATTERN = "[0-9]" * _NUMBER_DIGITS + "-*"
 
 
 class Folder:
@@ -41,6 +45,11 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def children(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob pattern, in alphabetical order."""
+        found = self._files.globStatus(self._child(pattern))
+        return [status.getPath().getName() for status in found or ()]
+
     def last_child(self, pattern: str) -> str | None:
         """The alphabetically last name in the folder that matches a glob pattern."""
         found = self._files.globStatus(self._child(pattern))
@@ -82,12 +91,17 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickrank-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='clickrank-')}"
 
 
 # By application rather than by session, since every micro-batch comes with a session of its own.
 _scratch_folders: dict[tuple[str, str], Folder] = {}
+_stored_names: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _scratch_folder(spark: SparkSession) -> Folder:
@@ -112,7 +126,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy outlives any executor and ends the lineage. Spark also learns its
     true size, and so broadcasts it in later joins only if it really is small.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+    scratch = _scratch_folder(rows.sparkSession)
+    name = scratch.new_child("rows")
+    try:
+        rows.write.parquet(f"{scratch.path}/{name}")
+    except Exception:
+        scratch.discard(name)
+        raise
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{scratch.path}/{name}")
+    _stored_names[stored] = name
+    return stored
+
+
+def is_materialized(rows: DataFrame) -> bool:
+    return rows in _stored_names
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again."""
+    for stored in tables:
+        _scratch_folder(stored.sparkSession).discard(_stored_names.pop(stored))
 
 
 def materialize_measured(
@@ -127,17 +160,11 @@ def materialize_measured(
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that endless jobs leave nothing behind."""
-    scratch = _scratch_folder(rows.sparkSession)
-    name = scratch.new_child("rows")
+    stored = materialize(rows)
     try:
-        yield _write_and_read(rows, f"{scratch.path}/{name}")
+        yield stored
     finally:
-        scratch.discard(name)
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        release(stored)
 
 
 def save_json(spark: SparkSession, path: str, value: Any) -> None:
@@ -164,38 +191,82 @@ class Deliveries:
     """Numbered Parquet subfolders that appear whole or not at all, added by one writer at a time.
 
     Each is written under a name that Spark's readers ignore and then renamed to
-    ``<number>-<token>``. The token lets a writer that is retried see that its work is done.
+    ``<number>-<epoch milliseconds>-<token>``. The token lets a writer that is retried see that its
+    work is done.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
     def holds(self, token: str) -> bool:
-        return self.folder.last_child(f"{_NUMBER_PATTERN}-{token}") is not None
+        return self.folder.last_child(f"{_DELIVERY_PATTERN}-{token}") is not None
+
+    def names(self) -> list[str]:
+        return self.folder.children(_DELIVERY_PATTERN)
 
     def latest(self) -> str | None:
-        return self.folder.last_child(f"{_NUMBER_PATTERN}-*")
+        return self.folder.last_child(_DELIVERY_PATTERN)
 
     def next_number(self) -> int:
         latest = self.latest()
-        return int(latest[:_NUMBER_DIGITS]) + 1 if latest else 0
+        return self.number_of(latest) + 1 if latest else 0
+
+    @staticmethod
+    def number_of(name: str) -> int:
+        return int(name[:_NUMBER_DIGITS])
 
-    def add(self, rows: DataFrame, token: str, *, keep_empty: bool = False) -> str | None:
+    @staticmethod
+    def time_of(file_path: Column) -> Column:
+        """When the delivery that holds a file appeared; null for any other file."""
+        millis = F.regexp_extract(file_path, rf"/\d{{{_NUMBER_DIGITS}}}-(\d+)-[^/]*/[^/]*$", 1)
+        return F.timestamp_millis(millis.try_cast("bigint"))
+
+    def add(
+        self, rows: DataFrame, token: str | None = None, *, keep_empty: bool = False
+    ) -> str | None:
         """Deliver the rows and return the new subfolder's name.
 
         Nothing is added for a known token, but the rows are computed all the same: a stateful
         stream saves its state only once its output has been consumed.
         """
-        if self.holds(token):
+        if token and self.holds(token):
             rows.write.format("noop").mode("append").save()
             return None
         staging = self.folder.new_child("_staging")
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.folder.path}/{staging}")
+        try:
+            counted.write.parquet(f"{self.folder.path}/{staging}")
+        except Exception:
+            self.folder.discard(staging)
+            raise
         if not (keep_empty or written.get["rows"]):
             self.folder.discard(staging)
             return None
-        name = f"{self.next_number():0{_NUMBER_DIGITS}d}-{token}"
+        number = f"{self.next_number():0{_NUMBER_DIGITS}d}"
+        name = f"{number}-{time.time_ns() // 10**6}-{token or uuid.uuid4().hex}"
         self.folder.rename(staging, name)
         return name
+
+
+class Versions(Deliveries):
+    """Deliveries of which only the latest counts.
+
+    A writer clears away its own superseded ones, except for the last few, which readers may still
+    be using.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, kept: int = 3):
+        super().__init__(spark, path)
+        self._kept = kept
+        self._written: deque[str] = deque()
+
+    def current_path(self) -> str | None:
+        latest = self.latest()
+        return latest and f"{self.folder.path}/{latest}"
+
+    def supersede(self, rows: DataFrame, token: str | None = None) -> None:
+        """Make the rows the current version, even if there are none."""
+        self._written.append(self.add(rows, token, keep_empty=True))
+        if len(self._written) > self._kept:
+            self.folder.discard(self._written.popleft())

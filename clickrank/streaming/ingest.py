@@ -5,70 +5,85 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickrank import schemas
-from clickrank.operators.hot_keys import fits_broadcast, size_in_memory
+from clickrank.operators.hot_keys import look_up
 from clickrank.operators.messages import LOG_POSITION, decode_clicks, is_ok
+from clickrank.operators.rows import present, stack
 from clickrank.sinks.tables import AppendTable
 from clickrank.sinks.warehouse import Table
+from clickrank.sources.files import file_stream
 from clickrank.sources.topics import Topic
-from clickrank.storage import materialized
+from clickrank.storage import Folder, materialized
 from clickrank.streaming.runner import StreamOptions, for_each_delivery, screened
 
 NO_EVENT_ID = "no_event_id"
 
 QUARANTINE: schemas.Layout = {**schemas.MESSAGE, "reason": "string"}
 
+_REQUIRED = ("event_id", "product_id", "event_ts_ms")
+
 
 def ingest_clicks(
-    topic: Topic,
-    clicks: Table,
-    quarantine: AppendTable,
-    options: StreamOptions,
-    retry_ms: int | None = None,
+    topic: Topic, clicks: Table, quarantine: AppendTable, options: StreamOptions
 ) -> StreamingQuery:
     """Start inserting the events that the table lacks, and setting invalid messages aside.
 
     Stored rows never change, so a message or a whole delivery that comes again adds nothing. If
     the table has an ``origin`` column, inserted rows say ``topic`` there.
 
-    Ids are looked up in the whole table. A shop that knows that the times of an event's copies
-    differ by ``retry_ms`` at the most can pass that, and the older history is then not read.
+    The stream's state is an exact index of all event ids. Each of the table's files is read into
+    it once, whoever wrote it, so a delivery costs look-ups for its own events and no more. Ids are
+    never forgotten: after removing rows from the table, start from a new checkpoint.
     """
+    may_be_a_retry = bool(Folder(clicks.spark, options.checkpoint).last_child("offsets/*"))
 
-    def merge(delivered: DataFrame, token: str) -> None:
-        with materialized(delivered) as messages:
-            invalid = messages.where(~is_ok()).withColumnRenamed("status", "reason")
-            quarantine.append(invalid, token)
-            valid, stored = messages.where(is_ok()), clicks.read()
-            if retry_ms is not None:
-                stored = _within_reach(stored, valid, retry_ms)
-            clicks.append(new_events(valid, stored).withColumn("origin", F.lit("topic")))
+    def insert(delivered: DataFrame, token: str) -> None:
+        nonlocal may_be_a_retry
+        with materialized(delivered) as rows:
+            quarantine.append(present(rows, "reason"), token)
+            events = rows.where("reason IS NULL")
+            if may_be_a_retry:
+                events, may_be_a_retry = _not_yet_inserted(events, clicks.read()), False
+            if not events.isEmpty():
+                clicks.append(events.withColumn("origin", F.lit("topic")))
 
-    decoded = decode_clicks(topic.read_stream(options.checkpoint, options.start))
-    unnamed = is_ok() & (F.coalesce("event_id", F.lit("")) == "")
-    checked = decoded.withColumn("status", F.when(unnamed, NO_EVENT_ID).otherwise(F.col("status")))
-    slim = checked.withColumn("payload", F.when(~is_ok(), F.col("payload")))
-    return for_each_delivery(screened(slim, options.strict), merge, options)
+    clicks.ensure(schemas.CLICK)
+    stored = file_stream(clicks.spark, clicks.location(), "parquet", {"event_id": "string"})
+    messages = topic.read_stream(options.checkpoint, options.start)
+    valid = screened(_checked(decode_clicks(messages)), options.strict).where(is_ok())
+    invalid = _checked(decode_clicks(messages, _REQUIRED)).where(~is_ok())
+    set_aside = invalid.withColumnRenamed("status", "reason").select(*QUARANTINE)
+    return for_each_delivery(stack(new_events(valid, stored), set_aside), insert, options, "update")
 
 
 def new_events(messages: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first-arriving message of each event that is not among the stored clicks.
+    """From two streams, in update mode: the first-arriving message of each event that is new.
 
-    A small delivery's ids are broadcast, and the click history is then scanned for one column and
-    never shuffled. For a large one, both sides are reduced to a row per event before they meet.
+    An event is new if it is not stored, and no micro-batch but the current one has seen it.
     """
-    delivered_ids, known = messages.select("event_id"), stored.select("event_id")
-    (size,) = delivered_ids.agg(size_in_memory(delivered_ids)).first()
-    if fits_broadcast(messages.sparkSession, size):
-        known = known.join(F.broadcast(delivered_ids), "event_id", "left_semi")
     others = [name for name in schemas.CLICK if name != "event_id"]
+    sent = messages.select("event_id", F.struct("arrival_ts", *LOG_POSITION, *others).alias("sent"))
     return (
-        messages.groupBy("event_id")
-        .agg(F.min(F.struct("arrival_ts", *LOG_POSITION, *others)).alias("first"))
-        .join(known.distinct(), "event_id", "left_anti")
+        stack(sent, present(stored, "event_id"))
+        .withColumn("batch_ts", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(
+            F.min("sent").alias("first"),
+            F.bool_or(F.isnull("sent")).alias("is_stored"),
+            (F.min("batch_ts") != F.max("batch_ts")).alias("was_seen"),
+        )
+        .where("NOT is_stored AND NOT was_seen")
         .select("event_id", *[F.col("first")[name].alias(name) for name in others])
     )
 
 
-def _within_reach(stored: DataFrame, messages: DataFrame, retry_ms: int) -> DataFrame:
-    (since_ms,) = messages.agg(F.try_subtract(F.min("event_ts_ms"), F.lit(retry_ms))).first()
-    return stored if since_ms is None else stored.where(F.col("event_ts_ms") >= since_ms)
+def _checked(decoded: DataFrame) -> DataFrame:
+    unnamed = is_ok() & (F.coalesce("event_id", F.lit("")) == "")
+    return decoded.withColumn("status", F.when(unnamed, NO_EVENT_ID).otherwise(F.col("status")))
+
+
+def _not_yet_inserted(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave out what an attempt before a crash has inserted. Only those times are read."""
+    first_ms, last_ms = events.agg(F.min("event_ts_ms"), F.max("event_ts_ms")).first()
+    nearby = stored.where(F.col("event_ts_ms").between(first_ms, last_ms)).select("event_id")
+    inserted = look_up(nearby, events.select("event_id"), "event_id", how="left_semi")
+    return events.join(inserted, "event_id", "left_anti")

@@ -1,12 +1,13 @@
 """Following users live: visits as they end, and clicks as they turn into purchases."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickrank import schemas
 from clickrank.functions.instants import floor_div, timestamp_to_millis
-from clickrank.operators.hot_keys import HotKeys
 from clickrank.operators.journeys import SESSION_GAP_MS
 from clickrank.operators.orders import purchases
 from clickrank.operators.rows import present
@@ -35,6 +36,17 @@ MATCH: schemas.Layout = {
 _PAIR = ["user_id", "product_id"]
 
 
+class Salts(NamedTuple):
+    """Into how many shares the clicks and the orders of one user, product and time slot are dealt.
+
+    Every share of clicks meets every share of orders, so each side is kept once per share of the
+    other. All pairs are dealt alike, since nobody knows which will turn hot.
+    """
+
+    clicks: int = 4
+    orders: int = 2
+
+
 def closed_sessions(
     clicks: DataFrame, gap_ms: int = SESSION_GAP_MS, allowance_ms: int = ALLOWANCE_MS
 ) -> DataFrame:
@@ -63,52 +75,59 @@ def record_sessions(
 def click_order_matches(
     clicks: DataFrame,
     orders: DataFrame,
-    hot_pairs: HotKeys,
+    salts: Salts = Salts(),
     within_ms: int = SESSION_GAP_MS,
     allowance_ms: int = ALLOWANCE_MS,
 ) -> DataFrame:
     """Each click with each purchase of that product by that user within the time that follows.
 
     Either side may arrive first, and rows are forgotten once they can no longer match. The join
-    key includes the click's time slot, so a row is compared only with those near it. The clicks of
-    ``hot_pairs`` of user and product are dealt over many tasks, each with a copy of their orders.
+    key includes the click's time slot, so a row is compared only with those near it.
     """
     clicked = present(clicks, *_PAIR, "event_ts_ms").select(*_PAIR, "event_id", "event_ts_ms")
     clicked = (
-        watermarked(hot_pairs.scatter(clicked), "event_ts_ms", allowance_ms)
+        watermarked(clicked, "event_ts_ms", allowance_ms)
         .withColumnRenamed(CLOCK, "click_clock")
         .withColumn("slot", floor_div("event_ts_ms", within_ms))
+        .withColumn("click_share", _one_share(clicked, salts.clicks))
+        .withColumn("order_share", _every_share(salts.orders))
     )
     order_ms = timestamp_to_millis("order_ts")
     order_slot = floor_div(order_ms, within_ms)
-    bought = hot_pairs.replicate(present(purchases(orders), *_PAIR, "order_ts"))
+    bought = present(purchases(orders), *_PAIR, "order_ts")
     bought = (
         watermarked(bought, order_ms, allowance_ms)
         .withColumnRenamed(CLOCK, "order_clock")
         .withColumn("slot", F.explode(F.array(order_slot - 1, order_slot)))
+        .withColumn("click_share", _every_share(salts.clicks))
+        .withColumn("order_share", _one_share(bought, salts.orders))
     )
     # The clocks, in whole milliseconds, tell Spark when to forget; the true times decide a match.
     last_chance = F.expr(f"click_clock + INTERVAL {duration(within_ms)}")
     in_reach = F.col("order_clock").between(F.col("click_clock"), last_chance)
     lag_us = F.try_subtract(F.unix_micros("order_ts"), F.try_multiply("event_ts_ms", F.lit(1000)))
     return (
-        clicked.join(bought, [*hot_pairs.join_keys, "slot"])
+        clicked.join(bought, [*_PAIR, "slot", "click_share", "order_share"])
         .where(in_reach & lag_us.between(0, within_ms * 1000))
         .select(*MATCH)
     )
 
 
 def record_matches(
-    clicks: DataFrame, orders: DataFrame, past_clicks: DataFrame, path: str, options: StreamOptions
+    clicks: DataFrame, orders: DataFrame, path: str, options: StreamOptions, salts: Salts = Salts()
 ) -> StreamingQuery:
     """Start appending :func:`click_order_matches` to a Parquet folder.
 
-    The hot pairs are those of the table ``past_clicks`` at the first start. They are kept with the
-    checkpoint, since the saved state is laid out by them.
+    The salts of the first start stay with the checkpoint, since the state is laid out by them.
     """
-    found = pinned(
-        clicks.sparkSession,
-        f"{options.checkpoint}/hot_pairs",
-        lambda: HotKeys.among(present(past_clicks, *_PAIR), *_PAIR),
-    )
-    return append_to_parquet(click_order_matches(clicks, orders, HotKeys(*found)), path, options)
+    first_salts = pinned(clicks.sparkSession, f"{options.checkpoint}/salts", lambda: salts)
+    return append_to_parquet(click_order_matches(clicks, orders, Salts(*first_salts)), path, options)
+
+
+def _one_share(rows: DataFrame, shares: int) -> Column:
+    # The partition id separates equal rows and, unlike a random number, is the same on a retry.
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(shares))
+
+
+def _every_share(shares: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickrank.operators.messages import is_ok
-from clickrank.session import partition_per_core, preferring
+from clickrank.session import local_partitions, preferring
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +36,13 @@ class StreamOptions:
     in a topic, and ``strict`` turns a skipped message or line into a failure.
 
     A backlog enters the state whole before its windows close, so state is kept in RocksDB unless
-    the session names a store. ``small_input`` keeps it in memory instead, which is twice as fast.
+    the session names a store.
     """
 
     checkpoint: str
     period_seconds: float | None = None
     start: str | None = None
     strict: bool = False
-    small_input: bool = False
 
 
 @dataclass
@@ -68,7 +67,10 @@ def screened(decoded: DataFrame, strict: bool) -> DataFrame:
 
 
 def for_each_delivery(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], options: StreamOptions
+    stream: DataFrame,
+    handle: Callable[[DataFrame, str], None],
+    options: StreamOptions,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling ``handle(rows, token)`` for each micro-batch.
 
@@ -79,7 +81,8 @@ def for_each_delivery(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, f"{query_id}-{batch_id}")
 
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(deliver), options)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(deliver)
+    return _start(stream.sparkSession, writer, options)
 
 
 def append_to_parquet(stream: DataFrame, path: str, options: StreamOptions) -> StreamingQuery:
@@ -125,9 +128,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{int(options.period_seconds * 1000)} milliseconds")
-    state = partition_per_core(spark) if options.small_input else _STATE_ON_DISK
-    with preferring(spark, state | _MERGE_LOCALLY):
-        return writer.start(outputMode="append", checkpointLocation=options.checkpoint)
+    with preferring(spark, _STATE_ON_DISK | _MERGE_LOCALLY | local_partitions(spark)):
+        return writer.start(checkpointLocation=options.checkpoint)
 
 
 def _complaint() -> Column:

@@ -1,11 +1,11 @@
-"""Per-product totals that are kept current by merging each delivery into a stored table.
+"""Per-product totals that are kept current by upserting each delivery's products.
 
 Sums, minima and maxima merge in any order, so nothing is ever too late.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from clickrank.functions.instants import millis_to_timestamp
 from clickrank.functions.scoring import line_revenue, sum_or_zero
 from clickrank.operators.clicks import countable_clicks
 from clickrank.operators.rows import present
-from clickrank.sinks.tables import VersionedTable
+from clickrank.sinks.tables import TotalsTable
 from clickrank.sources.order_files import load_orders, stream_lines
 from clickrank.streaming.runner import StreamOptions, for_each_delivery
 
@@ -35,53 +35,53 @@ ORDER_TOTALS: schemas.Layout = {
 }
 
 
-def track_popularity(
-    clicks: DataFrame, table: VersionedTable, options: StreamOptions
-) -> StreamingQuery:
-    """Start keeping each product's click total and its first and last click time up to date."""
+def popularity_table(spark: SparkSession, path: str) -> TotalsTable:
+    """Each product's click total and its first and last click time."""
 
-    def upsert(delivered: DataFrame, token: str) -> None:
-        table.update(lambda stored: add_clicks(stored, delivered), token)
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("product_id").agg(
+            F.sum("click_count").alias("click_count"),
+            F.min("first_click_ts").alias("first_click_ts"),
+            F.max("last_click_ts").alias("last_click_ts"),
+        )
 
-    needed = countable_clicks(clicks).select("product_id", "event_ts_ms")
-    return for_each_delivery(needed, upsert, options)
+    return TotalsTable(spark, path, POPULARITY, merge)
 
 
-def track_order_totals(
-    order_files: str, history: DataFrame, table: VersionedTable, options: StreamOptions
-) -> StreamingQuery:
-    """Start adding each new order file to totals that begin with the orders of ``history``."""
+def order_totals_table(spark: SparkSession, path: str) -> TotalsTable:
+    """Each product's order lines, units and revenue."""
+    sums = [sum_or_zero(name).alias(name) for name in ORDER_TOTALS if name != "product_id"]
+    return TotalsTable(spark, path, ORDER_TOTALS, lambda rows: rows.groupBy("product_id").agg(*sums))
 
-    def upsert(lines: DataFrame, token: str) -> None:
-        def write(orders: DataFrame) -> None:
-            table.update(lambda stored: add_orders(stored, orders), token)
 
-        if not table.holds(token) and (rejected := load_orders(lines, write, options.strict)):
-            log.warning("rejected %d order lines", rejected)
+def track_popularity(
+    clicks: DataFrame, table: TotalsTable, options: StreamOptions
+) -> StreamingQuery:
+    """Start keeping a :func:`popularity_table` up to date."""
+    instant = millis_to_timestamp("event_ts_ms")
+    single = countable_clicks(clicks).select("product_id", F.lit(1), instant, instant)
+    return for_each_delivery(single.toDF(*POPULARITY), table.upsert, options)
 
-    if not table.exists():
-        table.update(lambda stored: add_orders(stored, history), "history")
-    return for_each_delivery(stream_lines(table.spark, order_files), upsert, options)
 
+def track_order_totals(
+    order_files: str, history: DataFrame, table: TotalsTable, options: StreamOptions
+) -> StreamingQuery:
+    """Start adding each order file to an :func:`order_totals_table` that begins with ``history``.
 
-def add_clicks(popularity: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The popularity table with the clicks merged in."""
-    instant = millis_to_timestamp("event_ts_ms")
-    single = clicks.select("product_id", F.lit(1), instant, instant).toDF(*POPULARITY)
-    return (
-        single.unionByName(popularity)
-        .groupBy("product_id")
-        .agg(
-            F.sum("click_count").alias("click_count"),
-            F.min("first_click_ts").alias("first_click_ts"),
-            F.max("last_click_ts").alias("last_click_ts"),
-        )
-    )
+    The files must hold other orders than the history does.
+    """
 
+    def add(orders: DataFrame, token: str) -> None:
+        lines = present(orders, "product_id")
+        single = lines.select("product_id", F.lit(1), "quantity", line_revenue())
+        table.upsert(single.toDF(*ORDER_TOTALS), token)
 
-def add_orders(totals: DataFrame, orders: DataFrame) -> DataFrame:
-    """The totals table with the order lines merged in."""
-    lines = present(orders, "product_id")
-    single = lines.select("product_id", F.lit(1), "quantity", line_revenue()).toDF(*ORDER_TOTALS)
-    sums = [sum_or_zero(name).alias(name) for name in ORDER_TOTALS if name != "product_id"]
-    return single.unionByName(totals).groupBy("product_id").agg(*sums)
+    def add_lines(lines: DataFrame, token: str) -> None:
+        if table.holds(token):
+            return
+        if rejected := load_orders(lines, lambda orders: add(orders, token), options.strict):
+            log.warning("rejected %d order lines", rejected)
+
+    if not table.exists():
+        add(history, "history")
+    return for_each_delivery(stream_lines(table.spark, order_files), add_lines, options)

@@ -32,7 +32,7 @@ def tumbling_counts(
 ) -> DataFrame:
     """Clicks per product and window of event time. Clicks for a closed window are dropped."""
     counts = (
-        watermarked(countable_clicks(clicks), "event_ts_ms", allowance_ms)
+        _by_event_time(clicks, size_ms, allowance_ms)
         .groupBy(*_window_keys("event_ts_ms", size_ms))
         .agg(F.count("*").alias("click_count"))
     )
@@ -47,7 +47,7 @@ def deduplicated_counts(
     Clicks without an id cannot be matched, so each of them counts.
     """
     events = (
-        watermarked(countable_clicks(clicks), "event_ts_ms", allowance_ms)
+        _by_event_time(clicks, size_ms, allowance_ms)
         .groupBy(*_window_keys("event_ts_ms", size_ms), "event_id")
         .count()
     )
@@ -65,15 +65,14 @@ def sliding_counts(
     allowance_ms: int = ALLOWANCE_MS,
 ) -> DataFrame:
     """Clicks and the last click time per product, in a window that starts every ``slide_ms``."""
-    lead_ms = FARTHEST_MS - FARTHEST_MS % slide_ms
     counts = (
-        watermarked(countable_clicks(clicks), "event_ts_ms", allowance_ms, lead_ms)
+        _by_event_time(clicks, slide_ms, allowance_ms)
         .groupBy(F.window(CLOCK, duration(size_ms), duration(slide_ms)), "product_id")
         .agg(
             F.count("*").alias("click_count"),
             millis_to_timestamp(F.max("event_ts_ms")).alias("last_click_ts"),
         )
-        .withColumn("window_start_ms", timestamp_to_millis("window.start") - lead_ms)
+        .withColumn("window_start_ms", timestamp_to_millis("window.start") - _lead_ms(slide_ms))
     )
     return _with_bounds(counts, size_ms, "last_click_ts")
 
@@ -103,6 +102,15 @@ def arrival_counts(
     return _with_bounds(counts, size_ms)
 
 
+def _by_event_time(clicks: DataFrame, step_ms: int, allowance_ms: int) -> DataFrame:
+    return watermarked(countable_clicks(clicks), "event_ts_ms", allowance_ms, _lead_ms(step_ms))
+
+
+def _lead_ms(step_ms: int) -> int:
+    """A head start for the clock that leaves windows aligned, so that times before 1970 work."""
+    return FARTHEST_MS - FARTHEST_MS % step_ms
+
+
 def _window_keys(millis: Column | str, size_ms: int) -> list[Column]:
     return [
         F.window(CLOCK, duration(size_ms)),

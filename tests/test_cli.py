@@ -8,10 +8,12 @@ import pytest
 
 from clickrank import cli, schemas
 from clickrank.commands import COMMANDS
+from clickrank.commands.deployment import Deployment
 from clickrank.commands.reports import known_plans
 from clickrank.functions.scoring import Weights
 from clickrank.settings import SettingError, Settings
 from clickrank.sinks.serving import FileStore, parse_entries
+from clickrank.streaming.totals import order_totals_table
 from tests.support import W0, W1, W2, at, click, deliver, order, rows, write_csv, write_shop
 
 DAY_BEFORE = W0 - 86_400_000
@@ -32,6 +34,7 @@ def run(spark, tmp_path, warehouse, monkeypatch):
     environment = {
         "CLICKRANK_DATA": write_shop(tmp_path / "shop", raw_clicks=CLICKS, raw_orders=ORDERS),
         "ORDERS_CSV_PATH": write_csv(tmp_path / "orders", "a.csv", header, "2,9,1", "3,n/a,1"),
+        "CLICKRANK_NEW_ORDERS_CSV": write_csv(tmp_path / "new-orders", "b.csv", header, "2,9,2"),
         "KAFKA_BOOTSTRAP_SERVERS": "",
         "KAFKA_TOPIC_CLICKS": tmp_path / "clicks",
         "KAFKA_TOPIC_AGG": tmp_path / "counts",
@@ -77,6 +80,33 @@ def test_clicks_become_recommendations(spark, run, tmp_path, capsys):
     assert run("show-mart") == 0 and at(W1).isoformat() in capsys.readouterr().out
 
 
+def test_reloading_tracking_and_training_work_on_one_warehouse(spark, run, tmp_path, capsys):
+    header, ordered = "user_id,product_id,quantity,price,order_ts", at(W1).isoformat()
+    write_csv(tmp_path / "orders", "a.csv", header, f"0,1,2,3,{ordered}", f"1,2,4,1,{ordered}")
+    lines = ["set-up", "count-clicks --once", "refresh", "track-orders --once", "fit-weights"]
+    assert not any(map(run, [*lines, f"build-daily-facts --output {tmp_path / 'facts'}"]))
+    totals = order_totals_table(spark, str(tmp_path / "output")).read()
+    assert rows(totals) == [(1, 1, 2, 6.0), (2, 2, 4 + 9, 4.0 + 18.0)]
+    sold = spark.read.parquet(str(tmp_path / "facts")).where("units != 0")
+    assert rows(sold, "product_id", "units") == [(1, 2), (2, 4)]
+    assert "example_count" in capsys.readouterr().out
+
+
+def test_orders_that_would_count_twice_or_have_no_time_are_refused(run, tmp_path, caplog):
+    assert run(f"track-orders --once --new-orders-csv {tmp_path / 'orders'}") == 2
+    assert run("load-orders") == 0
+    assert run("fit-weights") == run("build-daily-facts") == 1
+    assert run("train-propensity --day 2024-03-09") == 1
+    assert "train-propensity needs orders with user_id and order_ts" in caplog.text
+
+
+def test_kafka_options_reach_the_connector(spark):
+    # The broker's name is made up.
+    given = {"kafka_servers": "broker:9092", "kafka_options": '{"kafka.group.id": "counter"}'}
+    topic = Deployment(Settings.read(given, {}), "count-clicks").clicks
+    assert topic.reader_options("latest")["kafka.group.id"] == "counter"
+
+
 def test_the_exit_status_tells_bad_data_from_bad_settings(run):
     assert run(f"build-top-products --run-time {at(W1).isoformat()}") == run("check-models") == 1
     assert run("build-popular") == run("build-latest-window") == run("check-models") == 0
@@ -95,7 +125,7 @@ def test_the_exit_status_tells_bad_data_from_bad_settings(run):
         ("ingest-clicks --once", "output/*", 1),
         ("rank-windows --once", "output/*", 4),
         ("track-popularity --once", "output/*", 3),
-        ("track-orders --once", "output/*1-*-0", 1),
+        ("track-orders --once", "output/*01-*-0", 1),
         ("track-sessions --once", "output", 2),
         ("match-orders --once", "output", 1),
         ("archive-clicks --day 2024-03-08", "output", 2),

@@ -6,14 +6,16 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from clickrank.functions.instants import DAY_MS
+from clickrank.functions.instants import DAY_MS, epoch_millis
 from clickrank.operators.messages import decode_counts
-from clickrank.plans.streams import stream_idle_window_flush
+from clickrank.plans import streams
+from clickrank.plans.sandbox import new_stream
 from clickrank.plans.streams_sql import ARRIVAL_WINDOW_COUNTS
 from clickrank.streaming import counters
 from clickrank.streaming.runner import StreamReport, follow
-from tests.support import W0, W1, W2, W3, at, click, rows, run_sql, send
+from tests.support import W0, W1, W2, W3, at, click, messages, rows, run_sql, send, write_shop
 
 
 def logged(count_log) -> list[tuple]:
@@ -111,9 +113,47 @@ def test_a_running_count_writes_its_last_window_without_further_traffic(
 @pytest.mark.parametrize("shop", ["odd", "empty"])
 def test_the_wall_clock_count_flushes_every_click(spark, shops, shop):
     started_ms = time.time_ns() // 10**6
-    counts = stream_idle_window_flush(spark, shops[shop])
+    counts = streams.stream_idle_window_flush(spark, shops[shop])
     totals = f"SELECT product_id, sum(click_count) FROM ({ARRIVAL_WINDOW_COUNTS}) GROUP BY ALL"
     expected = rows(run_sql(totals, shops[shop]))
     assert rows(counts.groupBy("product_id").sum("click_count")) == expected
     for (end_ms,) in rows(counts, "window_end_ms"):
         assert started_ms < end_ms <= time.time_ns() // 10**6
+
+
+def test_plans_keep_their_state_in_rocksdb_however_little_they_read(spark, click_topic, count_log):
+    options = new_stream(spark)
+    send(click_topic, click(1, W0))
+    follow(counters.count_by_event_time(click_topic, count_log, options))
+    assert "RocksDB" in spark.read.text(f"{options.checkpoint}/offsets/0", wholetext=True).first()[0]
+
+
+def test_windows_before_1970_close_like_any_others(click_topic, count_log, options):
+    send(click_topic, click(1, -900_000), click(2, -1), click(3, 6_000))
+    follow(counters.count_by_event_time(click_topic, count_log, options))
+    assert logged(count_log) == [(-900_000, 1, 1), (-300_000, 2, 1)]
+
+
+def test_the_guarded_plan_keeps_clicks_that_the_plain_count_drops(spark, tmp_path):
+    stop = epoch_millis(streams.RESTART_TIME)
+    sent = messages([click(1, stop + DAY_MS)], arrival_ms=stop - 1)
+    sent += messages([click(2, stop), click(3, stop + 900_000)], 1, arrival_ms=stop + 900_000)
+    folder = write_shop(tmp_path, click_messages=sent)
+    assert rows(streams.stream_late_click_drop(spark, folder)) == []
+    assert rows(streams.stream_guarded_window_counts(spark, folder), "product_id") == [(1,), (2,)]
+
+
+def test_a_publication_slower_than_the_allowance_loses_nothing(
+    spark, click_topic, count_log, options
+):
+    def count_until(now_ms: int) -> None:
+        follow(counters.count_by_arrival_time(click_topic, count_log, options, 100, 0, now_ms))
+
+    # The count has seen the clock reach a time at which the publication is still being written.
+    meanwhile_ms = time.time_ns() // 10**6 + 8_000
+    count_until(meanwhile_ms)
+    pause = F.greatest(meanwhile_ms + 1 - F.unix_millis(F.now()), F.lit(0))
+    slowly = F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), pause).isNotNull()
+    click_topic.publish(spark.range(1).where(slowly).select(F.lit('{"product_id":1}').alias("payload")))
+    count_until(meanwhile_ms + DAY_MS)
+    assert [row[1:] for row in logged(count_log)] == [(1, 1)]

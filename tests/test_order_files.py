@@ -4,10 +4,14 @@ import gzip
 
 import pytest
 
+from clickrank import schemas
 from clickrank.errors import BadInputError
 from clickrank.jobs.refresh import reload_orders
+from clickrank.plans.recommendations import order_file_report
 from clickrank.session import preferring
-from tests.support import assert_same_rows, rows, write_csv
+from clickrank.sources.order_files import export_orders
+from clickrank.sources.shop import ShopData
+from tests.support import W0, assert_same_rows, at, frame, order, rows, write_csv
 
 HEADER = "product_id,quantity,price"
 
@@ -19,11 +23,12 @@ def test_each_file_is_bound_by_its_own_header(tmp_path, warehouse):
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"price,quantity,product_id\n10,20,30\n"))
     assert reload_orders(str(tmp_path), warehouse.orders, strict=True) == 0
     expected = [(1, 2, 3.5), (1, 2, 3.5), (4, -1, None), (7, 8, 9.5), (3, 1, 2.0), (30, 20, 10.0)]
-    assert_same_rows(rows(warehouse.orders.read()), expected)
+    assert_same_rows(rows(warehouse.orders.read(), *schemas.EXPORTED_ORDER), expected)
 
 
 def test_faulty_lines_are_counted_and_left_out(tmp_path, warehouse):
     faulty = [HEADER, "1,2", "1,2,3,4", "1,n/a,3", "1.5,2,3", "1,2,NaN", f"{2**63},1,1"]
+    faulty += ["1,2,1e999", "1,2,-1e999"]
     write_csv(tmp_path, "a.csv", HEADER, "1,2,3", *faulty)
     write_csv(tmp_path, "headless.csv", "1,2,3", HEADER, "4,5,6")
     assert reload_orders(str(tmp_path), warehouse.orders) == len(faulty) + 3
@@ -47,3 +52,29 @@ def test_a_long_file_is_read_by_many_tasks_under_one_header(spark, tmp_path, war
         assert reload_orders(files, warehouse.orders) == 0
     assert len(warehouse.orders.read().inputFiles()) > 4
     assert rows(warehouse.orders.read()) == [(number, 1, 0.5) for number in range(2_000)]
+
+
+def test_a_reload_keeps_every_column_that_a_header_names(tmp_path, warehouse):
+    header = f"order_ts,{HEADER},user_id,gift note.,PRICE,"
+    write_csv(tmp_path, "a.csv", header, "20240309T1600Z,1,1,1,8,Hi,x,x", "soon,2,1,1,n/a,,x,x")
+    write_csv(tmp_path, "b.csv", HEADER, "3,1,1")
+    assert reload_orders(str(tmp_path), warehouse.orders) == 0
+    stored = warehouse.orders.read()
+    assert stored.columns == ["user_id", *schemas.EXPORTED_ORDER, "order_ts", "gift note."]
+    expected = [(1, 8, at(W0), "Hi"), (2, None, None, None), (3, None, None, None)]
+    assert rows(stored, "product_id", "user_id", "order_ts", "gift note.") == expected
+
+
+def test_exported_orders_load_back_unchanged(spark, tmp_path, warehouse):
+    exact = order(2**63 - 1, -1, 0.1 + 0.2, user_id=1, order_id=2) | {"order_ts": at(-W0, 1)}
+    orders = frame(spark, schemas.ORDER, [exact, order(1, 0, 1e-300), order(None, None, None)] * 2)
+    export_orders(orders, str(tmp_path / "export"))
+    assert reload_orders(str(tmp_path), warehouse.orders) == 0
+    assert rows(warehouse.orders.read()) == rows(orders)
+
+
+@pytest.mark.parametrize("shop", ["sample", "odd"])
+def test_the_report_counts_the_lines_that_a_reload_rejects(spark, shops, warehouse, shop):
+    report = order_file_report(spark, shops[shop]).where("outcome != 'accepted'")
+    rejected = reload_orders(ShopData(spark, shops[shop]).order_files(), warehouse.orders)
+    assert sum(lines for (lines,) in rows(report, "line_count")) == rejected > 0

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickrank import storage
-from clickrank.sinks.tables import AppendTable, VersionedTable
+from clickrank.sinks.tables import AppendTable, TotalsTable, VersionedTable
 from tests.support import rows
 
 LAYOUT = {"id": "bigint"}
@@ -62,9 +62,22 @@ def test_a_versioned_table_applies_an_update_once_and_prunes_only_its_own(spark,
     for token in "abbc":
         table.update(lambda stored: stored.withColumn("id", F.col("id") + 1), token)
     assert rows(table.read()) == [(3,)]
-    assert sorted(folder.name.split("-")[1] for folder in tmp_path.iterdir()) == ["c", "earlier"]
+    assert sorted(folder.name.split("-")[2] for folder in tmp_path.iterdir()) == ["c", "earlier"]
 
 
 def test_the_sessions_of_one_application_share_a_scratch_folder(spark):
     paths = [Path(storage.scratch_path(session, "rows")) for session in (spark, spark.newSession())]
     assert paths[0] != paths[1] and paths[0].parent == paths[1].parent
+
+
+def test_small_upserts_are_compacted_without_rewriting_the_large_part(spark, tmp_path):
+    def opened() -> TotalsTable:
+        return TotalsTable(spark, str(tmp_path), LAYOUT, lambda rows: rows.distinct(), most_parts=3)
+
+    table = opened()
+    table.upsert(spark.range(50_000), "large")
+    large = set(files_of(table.read()))
+    for number in [*range(1, 9), 8]:
+        table.upsert(spark.range(-number, 1), f"small-{number}")
+    assert rows(opened().read()) == [(number,) for number in range(-8, 50_000)]
+    assert large < set(files_of(opened().read())) and len(list(tmp_path.iterdir())) <= 5

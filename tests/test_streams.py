@@ -9,9 +9,7 @@ from pathlib import Path
 import pytest
 
 from clickrank import schemas
-from clickrank.operators.hot_keys import HOT_KEY_ROWS
-from clickrank.session import preferring
-from clickrank.sinks.tables import AppendTable, VersionedTable
+from clickrank.sinks.tables import AppendTable
 from clickrank.sources.files import file_stream
 from clickrank.streaming import ingest, journeys, rankings, totals, windows
 from clickrank.streaming.runner import append_to_parquet, follow
@@ -71,13 +69,23 @@ def test_ingest_inserts_each_event_once_and_quarantines_the_rest(
     assert rows(quarantine.read(), "log_offset", "reason") == set_aside
 
 
-def test_ingest_looks_back_as_far_as_retries_reach(spark, click_topic, warehouse, options, output):
-    stored = [click(1, W0, event_id="near"), click(1, W0 - 1, event_id="far")]
-    warehouse.clicks.replace(frame(spark, schemas.CLICK, stored))
-    send(click_topic, click(2, W1, event_id="near"), click(2, W1, event_id="far"))
-    quarantine = AppendTable(spark, output, ingest.QUARANTINE)
-    follow(ingest.ingest_clicks(click_topic, warehouse.clicks, quarantine, options, W1 - W0))
-    assert rows(warehouse.clicks.read().where("product_id = 2"), "event_id") == [("far",)]
+def test_ingest_reads_each_stored_id_once_and_knows_it_for_ever(
+    spark, click_topic, warehouse, options, output
+):
+    def rows_read(*event_ids: str) -> int:
+        send(click_topic, *(click(2, W3, event_id=event_id) for event_id in event_ids))
+        quarantine = AppendTable(spark, output, ingest.QUARANTINE)
+        query = ingest.ingest_clicks(click_topic, warehouse.clicks, quarantine, options)
+        follow(query)
+        return sum(batch.numInputRows for batch in query.recentProgress)
+
+    history = [click(1, None if n % 2 else n, event_id=f"old {n}") for n in range(1_000)]
+    warehouse.clicks.replace(frame(spark, schemas.CLICK, history))
+    assert rows_read("first") > 1_000
+    warehouse.clicks.append(frame(spark, schemas.CLICK, [click(1, W0, event_id="by another job")]))
+    assert rows_read("old 0", "old 1", "by another job", "first", "second") < 20
+    inserted = warehouse.clicks.read().where("product_id = 2")
+    assert rows(inserted, "event_id") == [("first",), ("second",)]
 
 
 def test_an_older_or_empty_delivery_never_rolls_the_ranking_back(
@@ -116,7 +124,7 @@ def test_each_window_is_ranked_once(spark, clicks, options, output):
 
 
 def test_popularity_takes_old_clicks_and_counts_no_delivery_twice(spark, clicks, options, output):
-    table = VersionedTable(spark, output, totals.POPULARITY)
+    table = totals.popularity_table(spark, output)
     clicks.deliver(click(1, W2), click(2, W1), click(None, W1))
     follow(totals.track_popularity(clicks.stream, table, options))
     forget_last_commit(options)
@@ -125,8 +133,19 @@ def test_popularity_takes_old_clicks_and_counts_no_delivery_twice(spark, clicks,
     assert rows(table.read()) == [(1, 2, at(W0), at(W2)), (2, 1, at(W1), at(W1))]
 
 
+def test_a_delivery_of_one_click_writes_one_product(spark, clicks, options, output):
+    table = totals.popularity_table(spark, output)
+    files = []
+    for delivery in ([click(product, W0) for product in range(1_000)], [click(7, W1)]):
+        clicks.deliver(*delivery)
+        follow(totals.track_popularity(clicks.stream, table, options))
+        files.append(set(table.read().inputFiles()))
+    assert files[0] < files[1] and spark.read.parquet(*files[1] - files[0]).count() == 1
+    assert rows(table.read().where("click_count > 1")) == [(7, 2, at(W0), at(W1))]
+
+
 def test_each_order_file_is_added_once(spark, tmp_path, options, output):
-    table = VersionedTable(spark, output, totals.ORDER_TOTALS)
+    table = totals.order_totals_table(spark, output)
     history = frame(spark, schemas.ORDER, [order(1, 2, 10.0), order(None)])
     files = write_csv(tmp_path / "orders", "a.csv", "product_id,quantity,price", "1,1,5", "oops")
     follow(totals.track_order_totals(files, history, table, options))
@@ -170,24 +189,36 @@ def test_an_open_visit_goes_on_after_a_restart(spark, clicks, options, output):
 def test_clicks_and_orders_match_whichever_comes_first(spark, clicks, tmp_path, options, output):
     orders = Feed(spark, tmp_path / "order-feed", schemas.ORDER)
 
-    def run(past_clicks: list[dict]) -> list[int]:
-        past = frame(spark, schemas.CLICK, past_clicks)
-        with preferring(spark, {HOT_KEY_ROWS: "2"}):
-            query = journeys.record_matches(clicks.stream, orders.stream, past, output, options)
+    def run() -> list[int]:
+        query = journeys.record_matches(clicks.stream, orders.stream, output, options)
         follow(query)
         return forgotten_rows(query)
 
     hammering = [click(1, W0 + millis, user_id=1) for millis in range(20)]
     clicks.deliver(*hammering)
     orders.deliver(order(2, user_id=2, order_ms=W1))
-    run(past_clicks=hammering)
+    run()
     clicks.deliver(click(2, W1, user_id=2), click(2, W1 + 1, user_id=2))
     orders.deliver(order(1, user_id=1, order_ms=W0 + HALF_HOUR + 1))
-    run(past_clicks=[])
+    run()
     matched = [(1, W0 + millis) for millis in range(1, 20)] + [(2, W1)]
     assert rows(spark.read.parquet(output), "user_id", "event_ts_ms") == matched
 
     clicks.deliver(click(9, W3 + HALF_HOUR, user_id=9))
     orders.deliver(order(8, user_id=8, order_ms=W3 + HALF_HOUR))
-    (forgotten,) = run(past_clicks=[])
+    (forgotten,) = run()
     assert forgotten > len(hammering) + 4
+
+
+def test_a_pair_that_turns_hot_on_either_side_is_shared_by_several_tasks(
+    spark, clicks, tmp_path, options, output
+):
+    orders = Feed(spark, tmp_path / "order-feed", schemas.ORDER)
+    for copies in (1, 400):
+        clicks.deliver(*(click(1, W0 + n, user_id=1) for n in range(copies)))
+        orders.deliver(*(order(2, user_id=2, order_ms=W0, order_id=n) for n in range(copies)))
+        follow(journeys.record_matches(clicks.stream, orders.stream, output, options))
+    for side in ("left", "right"):
+        state = spark.read.format("statestore").load(options.checkpoint, joinSide=side)
+        assert max(size for (size,) in rows(state.groupBy("key").count(), "count")) < 250
+        assert state.select("partition_id").distinct().count() > 3

@@ -1,6 +1,10 @@
 """The warehouse's tables and the rankings that are built from them."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from clickrank import schemas
 from clickrank.jobs import warehouse as jobs
@@ -47,3 +51,24 @@ def test_tables_are_found_again_by_a_catalog_that_forgot_them(spark, loaded):
     spark.sql(f"DROP TABLE {loaded.orders.identifier}")
     assert loaded.orders.read().dtypes == list(schemas.ORDER.items())
     assert loaded.orders.read().count() == len(ORDERS)
+
+
+@pytest.mark.parametrize("has_root", [True, False])
+def test_a_failed_replacement_leaves_the_old_rows_readable_by_name(spark, warehouse, has_root):
+    table = (warehouse if has_root else replace(warehouse, root=None)).orders
+    table.ensure({"id": "bigint"})
+    table.append(spark.range(2))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())
+    for old, change in (([(0,), (1,)], "id + 5 AS id"), ([(5,), (6,)], "string(id) AS name")):
+        with pytest.raises(PySparkException):
+            table.replace(failing)
+        assert rows(spark.table(table.identifier)) == old
+        table.replace(table.read().selectExpr(change))
+    assert rows(spark.table(table.identifier), "name") == [("5",), ("6",)]
+
+
+def test_a_reader_follows_a_replacement_that_its_catalog_missed(spark, loaded):
+    before = loaded.orders.location()
+    loaded.orders.replace(frame(spark, schemas.ORDER, [order(5)]))
+    spark.sql(f"ALTER TABLE {loaded.orders.identifier} SET LOCATION '{before}'")
+    assert rows(loaded.orders.read(), "product_id") == [(5,)]
