@@ -19,16 +19,18 @@ from clickrank.functions.scoring import DEFAULT_WEIGHTS, Weights, weighted_score
 from clickrank.operators.clicks import countable_clicks
 from clickrank.operators.count_log import reported_end
 from clickrank.operators.messages import LOG_POSITION, is_object, is_ok
-from clickrank.operators.ordering import top_k_over_spans, top_k_per_group, with_previous
+from clickrank.operators.ordering import running, top_k_over_spans, top_k_per_group, with_previous
 from clickrank.operators.orders import purchases
 from clickrank.operators.ranking import TOP_TEN, Rule, best_first, score_products, with_sales
 from clickrank.operators.rows import present, stack
-from clickrank.storage import materialize
+from clickrank.storage import materialize, materialize_measured
 
 REFRESH_MS = 10 * MINUTE_MS
 
 STRATEGIES = {"blend": DEFAULT_WEIGHTS, "clicks": Weights(1.0, 0.0), "orders": Weights(0.0, 1.0)}
 
+_RUNS_PER_SLICE = 10_000
+
 
 def window_activity(clicks: DataFrame, orders: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Per product and window with clicks or sales: ``click_count``, ``units`` and ``total_orders``.
@@ -209,22 +211,32 @@ def replay_refreshes(
 def refresh_staleness(
     log: DataFrame, period_ms: int = REFRESH_MS, size_ms: int = WINDOW_MS
 ) -> DataFrame:
-    """Per scheduled refresh: the age of the window that it served, and the windows it passed over.
+    """Per scheduled refresh: whether it ``served`` a ranking, and how old that was.
 
-    ``skipped_windows`` lie between this run's window and the last run's, so were never ranked.
+    A run serves nothing before the first message, and while its latest window has no complete one.
+    ``age_ms`` is then null, as it is for a window without a known end. ``skipped_windows`` lie
+    between the served window and the one served before it, so were never ranked.
     """
-    advance = floor_div("window_end_ms", size_ms) - floor_div(F.nullifzero("previous_end"), size_ms)
-    skipped = F.greatest(advance - 1, F.lit(0))
-    run_ms = F.col("serving_run") * period_ms
-    return (
-        _editions(log.select(*_delivery(period_ms)))
-        .withColumn("serving_run", F.explode(F.sequence("run", "last_run")))
-        .select(
-            millis_to_timestamp(run_ms).alias("run_ts"),
-            "window_end_ms",
-            F.try_subtract(run_ms, "window_end_ms").alias("age_ms"),
-            F.when(F.expr("serving_run = run"), skipped).otherwise(0).alias("skipped_windows"),
-        )
+    news = F.struct("window_end_ms", is_ok().alias("served"))
+    by_run, span = materialize_measured(
+        log.select(*_delivery(period_ms), "status").groupBy("run").agg(F.max(news).alias("news")),
+        first=F.min("run"),
+        end=F.max("run") + 1,
+    )
+    runs = log.sparkSession.range(span["first"] or 0, span["end"] or 0).toDF("run")
+    in_order = {"keys": [], "order": ["run"], "span": _RUNS_PER_SLICE}
+    known = running(
+        runs.join(by_run, "run", "left"), "latest", F.max, "news", inclusive=True, **in_order
+    )
+    served, end = F.col("latest.served").eqNullSafe(True), F.nullifzero("latest.window_end_ms")
+    served_end, run_ms = F.when(served, end), F.col("run") * period_ms
+    advance = floor_div(served_end, size_ms) - floor_div("served_before", size_ms)
+    return running(known, "served_before", F.max, served_end, **in_order).select(
+        millis_to_timestamp(run_ms).alias("run_ts"),
+        served.alias("served"),
+        end.alias("window_end_ms"),
+        F.try_subtract(run_ms, served_end).alias("age_ms"),
+        F.greatest(advance - 1, F.lit(0)).alias("skipped_windows"),
     )
 
 
@@ -253,7 +265,6 @@ def _editions(deliveries: DataFrame) -> DataFrame:
         .select(
             "run",
             "window_end_ms",
-            F.lag("window_end_ms").over(by_run).alias("previous_end"),
             F.row_number().over(by_run).alias("edition"),
             F.coalesce(F.lead("run").over(by_run) - 1, "final_run").alias("last_run"),
         )

@@ -29,8 +29,8 @@ def replay_scheduled_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_ranking_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the window was that each ten-minute refresh served.
 
-    A row per run, with the windows that it passed over, to tell whether the schedule is tight
-    enough.
+    A row per run. The windows that it passed over tell whether the schedule is tight enough, and
+    ``served`` is false where it left the shop without a ranking.
     """
     log = decode_counts(ShopData(spark, data_dir).count_topic().read())
     return ranking_history.refresh_staleness(log)

@@ -33,11 +33,22 @@ latest AS (
 )"""
 
 REFRESH_STALENESS = f"""
-WITH {_LATEST_PER_RUN}
-SELECT {instant("run_ms")} AS run_ts, latest_end AS window_end_ms, run_ms - latest_end AS age_ms,
-    greatest(window_no - lag(if(latest_end = 0, NULL, window_no)) OVER (ORDER BY run_ms) - 1, 0)
+WITH {_LATEST_PER_RUN},
+outcomes AS (
+    SELECT run_ms, nullif(latest_end, 0) AS known_end, EXISTS (
+        FROM arrivals
+        WHERE status = 'ok' AND first_run_ms <= run_ms AND coalesce(window_end_ms, 0) = latest_end
+    ) AS served
+    FROM runs LEFT JOIN latest USING (run_ms)
+),
+numbered AS (
+    SELECT *, if(served, {window_start("known_end")} // 300000, NULL) AS window_no FROM outcomes
+)
+SELECT {instant("run_ms")} AS run_ts, served, known_end AS window_end_ms,
+    if(served, run_ms - known_end, NULL) AS age_ms,
+    greatest(window_no - lag(window_no IGNORE NULLS) OVER (ORDER BY run_ms) - 1, 0)
         AS skipped_windows
-FROM (SELECT *, {window_start("latest_end")} // 300000 AS window_no FROM latest)"""
+FROM numbered"""
 
 REPLAYED_REFRESHES = f"""
 WITH {_LATEST_PER_RUN},
