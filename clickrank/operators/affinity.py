@@ -5,25 +5,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.operators.graph import connected_components
 from clickrank.operators.orders import basket_lines
-from clickrank.operators.overlap import (
-    DEFAULT_LIMITS,
-    Limits,
-    closest_partners,
-    memberships,
-    overlapping_pairs,
-)
+from clickrank.operators.overlap import DEFAULT_LIMITS, Baskets, Limits
 
 
 def nearest_products(
     clicks: DataFrame, k: int, min_shared: int = 2, limits: Limits = DEFAULT_LIMITS
 ) -> DataFrame:
     """For each ``left`` product, exactly its ``k`` nearest by the cosine of their audiences."""
-    audiences = memberships(clicks, "user_id", min_shared)
-    # The same order as the cosine's, but without a square root to blur exact ties.
-    closeness = F.col("shared").cast("double") * F.col("shared") / F.col("right_size")
-    return closest_partners(audiences, lambda n, *_: n >= min_shared, closeness, k, limits)
+    return Baskets(clicks, "user_id", min_shared, limits).closest_partners(min_shared, k)
 
 
 def co_clicked_products(
@@ -48,13 +38,13 @@ def similar_audiences(
 ) -> DataFrame:
     """All pairs of products whose audiences have a Jaccard similarity of ``min_jaccard`` or more.
 
-    Only products that share a user and are close enough in audience size are ever compared.
+    Crawlers bring two products together only if crawlers alone could make them that similar.
     """
 
     def similar(shared: Column, one: Column, other: Column) -> Column:
         return (shared >= min_shared) & _at_least(shared, min_jaccard, one + other - shared)
 
-    pairs = overlapping_pairs(memberships(clicks, "user_id", min_shared), similar, limits=limits)
+    pairs = Baskets(clicks, "user_id", min_shared, limits).overlapping_pairs(similar)
     return pairs.select(
         F.col("left").alias("product_a"),
         F.col("right").alias("product_b"),
@@ -76,9 +66,7 @@ def product_groups(
         return (shared >= min_shared) & _at_least(shared, min_share, F.greatest(one, other))
 
     lines = basket_lines(orders)
-    # Whatever links to any product of a class links to its smallest, which keeps groups connected.
-    links = overlapping_pairs(memberships(lines, "order_id", min_shared), linked, 1, limits)
-    groups = connected_components(links.select("left", "right"))
+    groups = Baskets(lines, "order_id", min_shared, limits).components(linked)
     return (
         lines.select("product_id")
         .distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickrank.functions.scoring import sum_or_zero
 from clickrank.operators.hot_keys import HotKeys, look_up
 from clickrank.operators.rows import spread, stack
-from clickrank.storage import materialize, materialize_measured
+from clickrank.storage import materialize, materialize_measured, release
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -27,12 +27,15 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return _received(placed.join(offers, hot.join_keys))
 
     try:
-        ranks, next_share = _settle(_received(placed.withColumn("sent", F.lit(0.0))), damping)
+        nothing_sent = _received(placed.withColumn("sent", F.lit(0.0)))
+        stored, ranks, next_share = _settle(nothing_sent, damping)
         for remaining in reversed(range(iterations)):
             if remaining % 2:
                 ranks = _with_share(pass_on(ranks), next_share)
             else:
-                ranks, next_share = _settle(pass_on(ranks), damping)
+                superseded = stored
+                stored, ranks, next_share = _settle(pass_on(ranks), damping)
+                release(superseded)
     finally:
         placed.unpersist()
     return ranks.drop("leaving")
@@ -41,31 +44,29 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component, component_size`` for two-column undirected edges without loops.
 
-    A component is named after its least node. In each pass every node merges into the neighbour,
-    or itself, with the least hash. That shrinks any graph by a constant factor, so even a long
-    chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    A component is named after its least node. In each pass every node merges into the first of
+    itself and its neighbours, by turns in the order of ids and of a fresh hash. The one collapses a
+    star around its least node at once. The other shrinks any graph by a constant factor, so even a
+    long chain takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020).
     """
-    edges, remaining = _store_edges(edges.toDF("a", "b"))
-    merges = []
-    for seed in count():
-        if merges and not remaining:
+    edges, passes = edges.toDF("a", "b"), []
+    for turn in count():
+        stored, totals = materialize_measured(_with_merges(edges, turn), rows=F.count("*"))
+        passes.append(stored)
+        if not totals["rows"]:
             break
-        touching = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        near = touching.select("node", F.explode(F.array("a", "b")).alias("near"))
-        least = F.min_by("near", F.xxhash64(F.lit(seed), "near"))
-        merged = materialize(near.groupBy("node").agg(least.alias("root")))
-        merges.append(merged)
+        edges = stored.where("NOT is_merge").select("a", "b")
         for end in ("a", "b"):
-            edges = edges.join(merged.toDF(end, "root"), end).drop(end)
+            edges = edges.join(_merges(stored).toDF(end, "root"), end).drop(end)
             edges = edges.withColumnRenamed("root", end)
-        edges, remaining = _store_edges(edges)
 
-    roots = merges.pop()
-    for merged in reversed(merges):
+    *earlier, roots = map(_merges, passes[:-1] or passes)
+    for merged in reversed(earlier):
         followed = merged.join(roots.toDF("root", "later"), "root", "left")
         roots = followed.select("node", F.coalesce("later", "root").alias("root"))
     roots = materialize(roots)
+    release(*passes)
     named = roots.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -91,8 +92,8 @@ def _received(links: DataFrame) -> DataFrame:
     )
 
 
-def _settle(received: DataFrame, damping: float) -> tuple[DataFrame, float]:
-    """Store an iteration; return its ranks and the even share of the iteration after it.
+def _settle(received: DataFrame, damping: float) -> tuple[DataFrame, DataFrame, float]:
+    """Store an iteration; return it, its ranks and the even share of the iteration after it.
 
     What does not travel along links, by damping or for lack of a link, goes to all nodes alike.
     One pass tells that share for two iterations, so only every second one needs storing.
@@ -107,15 +108,23 @@ def _settle(received: DataFrame, damping: float) -> tuple[DataFrame, float]:
     nodes = max(totals["nodes"], 1)
     share = (1 - totals["passed"]) / nodes
     passed_next = damping * (totals["passed_to_senders"] + share * totals["senders"])
-    return _with_share(stored, share), (1 - passed_next) / nodes
+    return stored, _with_share(stored, share), (1 - passed_next) / nodes
 
 
 def _with_share(received: DataFrame, share: float) -> DataFrame:
     return received.select("node", "leaving", (F.col("received") + share).alias("pagerank"))
 
 
-def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct edges between different nodes, and their number."""
+def _with_merges(edges: DataFrame, turn: int) -> DataFrame:
+    """The distinct edges without loops and, as ``is_merge``, what each node merges into."""
     ordered = edges.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-    stored, totals = materialize_measured(ordered.distinct(), edges=F.count("*"))
-    return stored, totals["edges"]
+    distinct = ordered.distinct()
+    touching = distinct.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    near = touching.select("node", F.explode(F.array("a", "b")).alias("near"))
+    first = F.min_by("near", F.xxhash64(F.lit(turn), "near")) if turn % 2 else F.min("near")
+    merges = near.groupBy("node").agg(first, F.lit(True))
+    return distinct.withColumn("is_merge", F.lit(False)).union(merges)
+
+
+def _merges(stored: DataFrame) -> DataFrame:
+    return stored.where("is_merge").select("a", "b").toDF("node", "root")

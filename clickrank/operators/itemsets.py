@@ -11,15 +11,9 @@ from pyspark.sql import functions as F
 
 from clickrank.operators.hot_keys import salted_join
 from clickrank.operators.orders import basket_lines
-from clickrank.operators.overlap import (
-    DEFAULT_LIMITS,
-    Limits,
-    both_ways,
-    memberships,
-    overlapping_pairs,
-)
+from clickrank.operators.overlap import DEFAULT_LIMITS, Baskets, Limits
 from clickrank.operators.rows import stack
-from clickrank.storage import materialize, materialize_measured
+from clickrank.storage import materialize, materialize_measured, release
 
 _SET = ["prefix", "last"]
 
@@ -33,8 +27,14 @@ def frequent_product_sets(
     the members' own supports would give by chance.
     """
     lines = basket_lines(orders)
-    members = memberships(lines, "order_id", min_baskets)
-    candidates = materialize(_frequent_pair_occurrences(members, min_baskets, limits))
+    pairs = Baskets(lines, "order_id", min_baskets, limits).occurrences(
+        lambda shared, *_: shared >= min_baskets
+    )
+    first, last = (
+        F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("item"))
+        for side in ("left", "right")
+    )
+    candidates = materialize(pairs.select(F.array(first), last, "basket").toDF(*_SET, "basket"))
     levels = []
     while True:
         counted = candidates.groupBy(*_SET).count().where(F.col("count") >= min_baskets)
@@ -42,8 +42,11 @@ def frequent_product_sets(
         levels.append(frequent)
         # A longer set needs two frequent ones to grow from.
         if totals["sets"] < 2:
+            release(candidates)
             break
-        candidates = materialize(_extend(salted_join(candidates, frequent, *_SET, how="left_semi")))
+        shorter = candidates
+        candidates = materialize(_extend(salted_join(shorter, frequent, *_SET, how="left_semi")))
+        release(shorter)
 
     baskets = F.lit(lines.select("order_id").distinct().count())
     products = F.array_append("prefix", F.col("last"))
@@ -58,37 +61,6 @@ def frequent_product_sets(
     )
 
 
-def _frequent_pair_occurrences(members: DataFrame, min_baskets: int, limits: Limits) -> DataFrame:
-    """``prefix, last, basket`` for each frequent pair and each basket that contains it.
-
-    A narrow basket tries its own few pairs. A wide one tries only the pairs known to be frequent.
-    """
-    pairs = overlapping_pairs(members, lambda shared, *_: shared >= min_baskets, limits=limits)
-    ends = [
-        F.struct(F.col(f"{side}_size").alias("size"), F.col(side).alias("item")).alias(name)
-        for side, name in (("left", "first"), ("right", "last"))
-    ]
-    frequent = materialize(both_ways(pairs).select(*ends).where("first < last"))
-
-    def as_end(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("basket", F.struct("size", "item").alias(name))
-
-    is_narrow = F.col("width") <= limits.pairs_per_row
-    narrow, wide = members.where(is_narrow), members.where(~is_narrow)
-    in_narrow = (
-        as_end(narrow, "first")
-        .join(as_end(narrow, "last"), "basket")
-        .where("first < last")
-        .join(frequent, ["first", "last"], "left_semi")
-    )
-    in_wide = (
-        as_end(wide, "first")
-        .join(frequent, "first")
-        .join(as_end(wide, "last"), ["basket", "last"], "left_semi")
-    )
-    return stack(in_narrow, in_wide).select(F.array("first").alias("prefix"), "last", "basket")
-
-
 def _extend(occurrences: DataFrame) -> DataFrame:
     """Join, within each basket, the frequent sets that differ in their last member only."""
     return (

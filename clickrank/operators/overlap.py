@@ -1,34 +1,31 @@
-"""Exact overlaps between products that share baskets, without expanding the huge baskets.
+"""Exact overlaps between products that share baskets, without listing the pairs of huge baskets.
 
 A *basket* is any set of products: an order, or everything one user clicked. A crawler's basket can
-hold the whole catalogue, so its pairs cannot be listed; nor may it be left out. Baskets are
-therefore taken in tiers, narrowest first:
-
-1. A tier takes only as many baskets as a budget allows that is linear in the input. They are cut
-   into tiles of bounded size, and the tiles' pairs are counted.
-2. Products that lie in exactly the same remaining baskets are interchangeable there, and merge into
-   a *class*. Two crawlers leave three classes, however large the catalogue is. The next tier works
-   on those classes.
-
-Two products' overlap is the sum of their classes' counts over the tiers. A pair of classes is
-turned back into products only where the caller's condition holds, so that work follows the size of
-the answer.
+hold the whole catalogue, so its pairs cannot be listed; nor may it be left out.
+
+The *narrow* baskets, as many as a budget allows that is linear in the input, list their pairs. In
+the *wide* ones, two products meet only if an upper bound on their overlap could still make them a
+wanted pair. Those bounds are applied to single products before any pair is formed, and lose none.
 """
 
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.operators.hot_keys import look_up
+from clickrank.operators.graph import connected_components
+from clickrank.operators.hot_keys import look_up, salted_join
 from clickrank.operators.ordering import top_k_per_group
 from clickrank.operators.rows import present, spread, stack
-from clickrank.storage import materialize
+from clickrank.storage import materialize, materialized
 
+# Takes the shared baskets and the two sizes. It must be symmetric, and stay true as the overlap
+# grows or a size shrinks.
 Condition = Callable[[Column, Column, Column], Column]
 
 _PAIR = ["left", "left_size", "right", "right_size"]
+_TILE = ["basket", "left_chunk", "right_chunk"]
 _FINGERPRINT = ["first_half", "second_half"]
 
 
@@ -37,232 +34,258 @@ class Limits(NamedTuple):
 
     pairs_per_row: int = 64
     tile_size: int = 128
+    huddle_size: int = 16
 
 
 DEFAULT_LIMITS = Limits()
 
 
-class _Tier(NamedTuple):
-    classes: DataFrame
-    counts: DataFrame
-
-
-def memberships(rows: DataFrame, basket: str, min_size: int = 1) -> DataFrame:
-    """Distinct ``item, basket`` rows, with the item's ``size`` and the basket's ``width``.
-
-    An item's size is its number of baskets; items under ``min_size`` are left out.
-    """
-    members = materialize(
-        present(rows, "product_id", basket)
-        .select(F.col("product_id").alias("item"), F.col(basket).alias("basket"))
-        .distinct()
-    )
-    sizes = members.groupBy("item").agg(F.count("*").alias("size"))
-    return _with_widths(look_up(members, sizes.where(F.col("size") >= min_size), "item"), members)
-
-
-def overlapping_pairs(
-    members: DataFrame,
-    keep: Condition,
-    stand_ins: int | None = None,
-    limits: Limits = DEFAULT_LIMITS,
-) -> DataFrame:
-    """``left, left_size, right, right_size, shared`` of the wanted pairs, with ``left < right``.
-
-    ``members`` comes from :func:`memberships`. ``keep(shared, one size, other size)`` says which
-    pairs are wanted; it must be symmetric and stay true as ``shared`` grows.
-
-    A caller that needs only each item's best partners, and prefers smaller ones at equal overlap,
-    passes ``stand_ins``. Partners met only in huge baskets are then limited to that many smallest
-    items of each class; every partner left out is beaten by all of those.
-    """
-    return _complete(_found_by_tier(members, keep, stand_ins, limits))
-
-
-def closest_partners(
-    members: DataFrame, keep: Condition, closeness: Column, k: int, limits: Limits = DEFAULT_LIMITS
-) -> DataFrame:
-    """For each ``left`` item, exactly its ``k`` closest wanted partners, with ``rank_no``.
+class Baskets:
+    """The distinct products of each basket, apart from those in fewer than ``min_size`` baskets.
 
-    ``closeness`` must rise with ``shared`` and fall with ``right_size``.
+    Pairs are ``left, left_size, right, right_size``, where a size is a product's number of baskets.
+    Unless a method says otherwise, the left product is the smaller by size and then by id.
     """
 
-    def best(pairs: DataFrame) -> DataFrame:
-        return top_k_per_group(pairs, ["left"], [closeness.desc(), "right"], k)
-
-    # One more stand-in than partners, since an item may be among those of its own class.
-    shortlists = [best(both_ways(pairs)) for pairs in _found_by_tier(members, keep, k + 1, limits)]
-    return shortlists[0] if len(shortlists) == 1 else best(_complete(shortlists))
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair as it is and mirrored."""
-    mirrored = [F.col(other).alias(name) for name, other in zip(_PAIR, _PAIR[2:] + _PAIR[:2])]
-    return pairs.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
-
-
-def _found_by_tier(
-    members: DataFrame, keep: Condition, stand_ins: int | None, limits: Limits
-) -> list[DataFrame]:
-    """Per tier, the wanted pairs that meet in it, with what they share there and in later tiers."""
-    direct, tiers = _count_in_tiers(members, keep, limits)
-    wanted = keep(F.col("shared"), F.col("left_size"), F.col("right_size"))
-    through_classes = [
-        _to_items(_add_tiers(tier.counts, tiers[index + 1 :]), tier.classes, wanted, stand_ins)
-        for index, tier in enumerate(tiers)
-    ]
-    return [_add_tiers(direct, tiers).where(wanted), *through_classes]
-
-
-def _complete(found: list[DataFrame]) -> DataFrame:
-    """A pair may meet in several tiers; its sum from the earliest of them is the complete one."""
-    if len(found) == 1:
-        return found[0]
-    return stack(*found).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
+    def __init__(
+        self, rows: DataFrame, basket: str, min_size: int = 1, limits: Limits = DEFAULT_LIMITS
+    ):
+        members = _memberships(rows, basket, min_size)
+        is_wide = _wide_baskets(members, limits)
+        self._limits = limits
+        self._narrow = members if is_wide is None else members.where(~is_wide)
+        self._wide = None if is_wide is None else materialize(_rarest_first(members.where(is_wide)))
+
+    def overlapping_pairs(self, keep: Condition) -> DataFrame:
+        """The wanted pairs, with the number of baskets ``shared``."""
+        found = self._wanted(_counted(self._narrow_meetings()), keep)
+        if self._wide is None:
+            return found
+        return _greatest(found, self._wanted(self.wide_candidates(keep), keep))
+
+    def occurrences(self, keep: Condition) -> DataFrame:
+        """A pair and a ``basket`` for all baskets of each wanted pair, and of some other pairs."""
+        if self._wide is None:
+            return self._narrow_meetings()
+        in_narrow = materialize(self._narrow_meetings())
+        candidates = _greatest(_counted(in_narrow), self.wide_candidates(keep))
+        in_wide = self._in_wide_baskets(candidates, keep).where("is_shared")
+        return in_narrow.unionByName(in_wide.select(*in_narrow.columns))
+
+    def components(self, keep: Condition) -> DataFrame:
+        """The :func:`connected_components` of the wanted pairs, which need not all be found.
+
+        A wide basket's products are first compared in small huddles. Where links are dense, that
+        joins nearly all of them, and only the rest have to meet the whole basket.
+        """
+        links = self._wanted(_counted(self._narrow_meetings()), keep).select("left", "right")
+        if self._wide is None:
+            return connected_components(links)
+        first = materialize(connected_components(links.union(self._links_in_huddles(keep))))
+        known = first.select("node", "component")
+        return connected_components(known.union(self._links_of_strays(keep, known)))
+
+    def closest_partners(self, min_shared: int, k: int) -> DataFrame:
+        """For each ``left`` product, exactly its ``k`` closest by cosine, with ``rank_no``."""
+
+        def enough(shared: Column, *_: Column) -> Column:
+            return shared >= min_shared
+
+        def best(pairs: DataFrame) -> DataFrame:
+            return top_k_per_group(pairs, ["left"], [_closeness("shared").desc(), "right"], k)
+
+        found = best(_both_ways(self._wanted(_counted(self._narrow_meetings()), enough)))
+        if self._wide is None:
+            return found
+        found = materialize(found)
+        rivals = _counted(self._rivals(found, min_shared, k)).where(enough(F.col("shared")))
+        return best(_greatest(found.drop("rank_no"), best(rivals).drop("rank_no")))
+
+    def wide_candidates(self, keep: Condition) -> DataFrame:
+        """The pairs that may be wanted for their wide baskets alone, by prefix filtering."""
+        return self._candidates(self._wide, self._wide, keep)
+
+    def _narrow_meetings(self) -> DataFrame:
+        """Each pair of each narrow basket. A basket is dealt into chunks, and a tile is two."""
+        chunks = F.ceil(F.col("width") / self._limits.tile_size)
+        dealt = self._narrow.select(
+            "basket",
+            F.struct("size", "item").alias("member"),
+            F.pmod(F.xxhash64("item"), chunks).alias("chunk"),
+            F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"),
+        ).withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+
+        def side(chunk: str) -> Column:
+            return F.collect_list(F.when(F.col("chunk") == F.col(chunk), F.col("member")))
+
+        ascending = F.expr("a.size < b.size OR a.size = b.size AND a.item < b.item")
+
+        def pick(field: str, first: str, second: str) -> Column:
+            return F.when(ascending, F.col(first)[field]).otherwise(F.col(second)[field])
+
+        return (
+            spread(dealt, "basket", "low", "high")
+            .groupBy("basket", "low", "high")
+            .agg(side("low").alias("lows"), side("high").alias("highs"))
+            .withColumn("a", F.explode("lows"))
+            .withColumn("b", F.explode("highs"))
+            .where(ascending | (F.col("low") < F.col("high")))
+            .select(
+                "basket",
+                pick("item", "a", "b").alias("left"),
+                pick("size", "a", "b").alias("left_size"),
+                pick("item", "b", "a").alias("right"),
+                pick("size", "b", "a").alias("right_size"),
+            )
+        )
 
+    def _candidates(self, lefts: DataFrame, rights: DataFrame, keep: Condition) -> DataFrame:
+        """Pairs of a left and a larger right member that could be wanted if they first meet here.
+
+        They then share no more than remains of either. The smaller product must so be wanted with
+        an equal, and the larger with a subset of itself, which excludes most from a crawler's pairs.
+        """
+        remaining, size = F.col("remaining"), F.col("size")
+        met = _meetings(
+            lefts.where(keep(remaining, size, size)),
+            rights.where(keep(remaining, remaining, size)),
+            self._limits.tile_size,
+        )
+        most = F.least("left_remaining", "right_remaining")
+        ordered = F.expr("left_size < right_size OR left_size = right_size AND left < right")
+        possible = met.where(ordered & keep(most, F.col("left_size"), F.col("right_size")))
+        return possible.select(*_PAIR).distinct().withColumn("shared", F.lit(0).cast("bigint"))
+
+    def _wanted(self, pairs: DataFrame, keep: Condition) -> DataFrame:
+        """Add the wide baskets to what distinct pairs have ``shared``, and keep the wanted ones."""
+        if self._wide is not None:
+            tried = self._in_wide_baskets(pairs, keep).groupBy(*_PAIR)
+            pairs = tried.agg((F.max("shared") + F.count_if("is_shared")).alias("shared"))
+        return pairs.where(keep(F.col("shared"), F.col("left_size"), F.col("right_size")))
+
+    def _in_wide_baskets(self, pairs: DataFrame, keep: Condition) -> DataFrame:
+        """For pairs that may yet be wanted: whether each wide basket of the left ``is_shared``."""
+        of_left = self._wide.select(F.col("item").alias("left"), "basket", "n_wide")
+        of_right = self._wide.select("item", "basket", F.lit(True))
+        most = F.least(F.col("shared") + F.zeroifnull("n_wide"), "left_size")
+        return (
+            salted_join(materialize(pairs), of_left, "left", how="left")
+            .where(keep(most, F.col("left_size"), F.col("right_size")))
+            .join(of_right.toDF("right", "basket", "is_shared"), ["right", "basket"], "left")
+        )
 
-def _with_widths(members: DataFrame, chosen_from: DataFrame) -> DataFrame:
-    widths = members.groupBy("basket").agg(F.count("*").alias("width"))
-    return materialize(look_up(members, widths, "basket", skewed_like=chosen_from))
-
-
-def _count_in_tiers(
-    members: DataFrame, keep: Condition, limits: Limits
-) -> tuple[DataFrame, list[_Tier]]:
-    """The first tier's counts for pairs of items, and the later tiers."""
-    bands = _width_bands(members)
-    budget = limits.pairs_per_row * sum(band.rows for band in bands)
-    taken, rest = _split(members, bands, budget)
-    sizes = F.col("left_size"), F.col("right_size")
-    could_qualify = keep(F.least(*sizes), *sizes)
-    direct = _count_pairs(taken, limits, (F.col("left") != F.col("right")) & could_qualify)
-    tiers = []
-    while rest is not None:
-        classes = _classes(rest)
-        leaders = classes.where("item = leader").select("item")
-        merged = _with_widths(rest.drop("width").join(leaders, "item", "left_semi"), rest)
-        bands = _width_bands(merged)
-        # Classes merge no further until some baskets are done, so the narrowest are always taken.
-        taken, rest = _split(merged, bands, max(budget, bands[0].pairs))
-        if tiers:
-            classes = _through(tiers[-1].classes, classes)
-        tiers.append(_Tier(classes, materialize(_count_pairs(taken, limits, F.lit(True)))))
-    return direct, tiers
-
-
-def _width_bands(members: DataFrame) -> list:
-    """Rows, pairs and greatest width for each power of two of basket width: 64 rows at most."""
+    def _links_in_huddles(self, keep: Condition) -> DataFrame:
+        huddles = F.ceil(F.col("width") / self._limits.huddle_size)
+        huddle = F.xxhash64("basket", F.pmod(F.xxhash64("basket", "item"), huddles))
+        huddled = self._wide.withColumn("basket", huddle)
+        return self._wanted(self._candidates(huddled, huddled, keep), keep).select("left", "right")
+
+    def _links_of_strays(self, keep: Condition, components: DataFrame) -> DataFrame:
+        """The links that reach a product outside the largest component of its basket."""
+        placed = salted_join(self._wide, components.toDF("item", "component"), "item", how="left")
+        placed = placed.withColumn("component", F.coalesce("component", "item"))
+        sizes = placed.groupBy("basket", "component").count()
+        largest = sizes.groupBy("basket").agg(F.max_by("component", "count").alias("largest"))
+        members = materialize(look_up(placed, largest, "basket", skewed_like=self._wide))
+        strays, joined = members.where("component != largest"), members.where("component = largest")
+        candidates = stack(
+            self._candidates(strays, members, keep), self._candidates(joined, strays, keep)
+        )
+        return self._wanted(candidates, keep).select("left", "right")
+
+    def _rivals(self, found: DataFrame, min_shared: int, k: int) -> DataFrame:
+        """Meetings in wide baskets with partners that could displace one of the ``k`` found.
+
+        Products in exactly the same wide baskets are interchangeable there, so the smallest few
+        stand in for them: one more than ``k``, since a product may be among its own stand-ins.
+        """
+        members = self._wide.where(F.col("n_wide") >= min_shared)
+        halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in _FINGERPRINT]
+        classes = members.groupBy("item", "size").agg(*halves)
+        stand_ins = top_k_per_group(classes, _FINGERPRINT, ["size", "item"], k + 1).select("item")
+        partners = look_up(members, stand_ins, "item")
+
+        reach = partners.groupBy("basket").agg(F.max(_closeness("n_wide", "size")).alias("reach"))
+        bars = found.where(F.col("rank_no") == k).select("left", _closeness("shared"))
+        barred = look_up(members, bars.toDF("item", "bar"), "item", how="left").fillna({"bar": 0})
+        seekers = look_up(barred, reach, "basket", skewed_like=members).where("bar <= reach")
+        most = F.least("left_n_wide", "right_n_wide")
+        met = _meetings(seekers.where("bar <= n_wide"), partners, self._limits.tile_size)
+        return met.where((F.col("left") != F.col("right")) & (_closeness(most) >= F.col("left_bar")))
+
+
+def _memberships(rows: DataFrame, basket: str, min_size: int) -> DataFrame:
+    """Distinct ``item, basket`` rows, with the item's ``size`` and the basket's ``width``."""
+    listed = present(rows, "product_id", basket).select("product_id", basket).toDF("item", "basket")
+    with materialized(listed.distinct()) as members:
+        sizes = members.groupBy("item").agg(F.count("*").alias("size"))
+        sized = look_up(members, sizes.where(F.col("size") >= min_size), "item")
+        widths = sized.groupBy("basket").agg(F.count("*").alias("width"))
+        return materialize(look_up(sized, widths, "basket", skewed_like=members))
+
+
+def _wide_baskets(members: DataFrame, limits: Limits) -> Column | None:
+    """Which baskets lie beyond the budget, if any. Widths are judged in 64 bands at the most."""
     bands = members.groupBy(F.ceil(F.log2("width"))).agg(
-        F.max("width").alias("width"),
+        F.min("width").alias("width"),
         F.count("*").alias("rows"),
         F.sum((F.col("width") - 1) / 2).alias("pairs"),
     )
-    return sorted(bands.collect(), key=lambda band: band.width)
+    narrowest_first = sorted(bands.collect(), key=lambda band: band.width)
+    budget = limits.pairs_per_row * sum(band.rows for band in narrowest_first)
+    for band in narrowest_first:
+        budget -= band.pairs
+        if budget < 0:
+            return F.col("width") >= band.width
+    return None
+
+
+def _rarest_first(members: DataFrame) -> DataFrame:
+    """Add the item's ``n_wide`` baskets, and how many are ``remaining`` from this to the widest."""
+    of_item = Window.partitionBy("item")
+    remaining = F.row_number().over(of_item.orderBy(F.desc("width"), "basket")).cast("bigint")
+    return members.withColumns({"remaining": remaining, "n_wide": F.count("*").over(of_item)})
+
+
+def _meetings(lefts: DataFrame, rights: DataFrame, tile_size: int) -> DataFrame:
+    """Every left with every right member of the same basket, in tiles of bounded size."""
+    sides = stack(lefts.select("basket", F.lit(True).alias("is_left")), rights.select("basket"))
+    n_lefts = F.count("is_left")
+    grids = sides.groupBy("basket").agg(
+        F.ceil(n_lefts / tile_size).alias("left_chunks"),
+        F.ceil((F.count("*") - n_lefts) / tile_size).alias("right_chunks"),
+    )
+    grids = materialize(grids.where("left_chunks > 0 AND right_chunks > 0"))
+
+    def dealt(members: DataFrame, side: str, other: str) -> DataFrame:
+        described = (name for name in members.columns if name not in ("basket", "item"))
+        tiled = look_up(members, grids, "basket").select(
+            "basket",
+            F.col("item").alias(side),
+            *(F.col(name).alias(f"{side}_{name}") for name in described),
+            F.pmod(F.xxhash64("item"), f"{side}_chunks").alias(f"{side}_chunk"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_chunks") - 1)).alias(f"{other}_chunk"),
+        )
+        return spread(tiled, *_TILE)
 
+    return dealt(lefts, "left", "right").join(dealt(rights, "right", "left"), _TILE)
 
-def _split(members: DataFrame, bands: list, budget: float) -> tuple[DataFrame, DataFrame | None]:
-    """The narrowest bands whose pairs fit the budget, and the rest, if any."""
-    spent = widest = 0
-    for band in bands:
-        spent += band.pairs
-        if spent > budget:
-            narrow = F.col("width") <= widest
-            return members.where(narrow), members.where(~narrow)
-        widest = band.width
-    return members, None
 
+def _counted(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
 
-def _count_pairs(members: DataFrame, limits: Limits, counted: Column) -> DataFrame:
-    """The number of baskets that each pair with ``left <= right`` shares.
 
-    A basket's items are dealt into chunks, and a tile is one pair of chunks.
-    """
-    chunks = F.ceil(F.col("width") / limits.tile_size)
-    dealt = members.select(
-        "basket",
-        F.struct("item", "size").alias("member"),
-        F.pmod(F.xxhash64("item"), chunks).alias("chunk"),
-        F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"),
-    ).withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-
-    def side(chunk: str) -> Column:
-        return F.collect_list(F.when(F.col("chunk") == F.col(chunk), F.col("member")))
-
-    ascending = F.col("a.item") <= F.col("b.item")
-
-    def pick(field: str, first: str, second: str) -> Column:
-        return F.when(ascending, F.col(first)[field]).otherwise(F.col(second)[field])
-
-    return (
-        spread(dealt, "basket", "low", "high")
-        .groupBy("basket", "low", "high")
-        .agg(side("low").alias("lows"), side("high").alias("highs"))
-        .withColumn("a", F.explode("lows"))
-        .withColumn("b", F.explode("highs"))
-        .where(ascending | (F.col("low") < F.col("high")))
-        .select(
-            pick("item", "a", "b").alias("left"),
-            pick("size", "a", "b").alias("left_size"),
-            pick("item", "b", "a").alias("right"),
-            pick("size", "b", "a").alias("right_size"),
-        )
-        .where(counted)
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared"))
-    )
+def _greatest(*found: DataFrame) -> DataFrame:
+    """A pair that is found through wide baskets too lacks its narrow ones there."""
+    return stack(*found).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
 
-def _classes(members: DataFrame) -> DataFrame:
-    """``item, size, leader``, where the leader is the least item with the same set of baskets.
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    mirrored = [F.col(other).alias(name) for name, other in zip(_PAIR, _PAIR[2:] + _PAIR[:2])]
+    return pairs.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
 
-    Sets are compared by a 128-bit fingerprint, so that none has to be gathered in one place.
-    """
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in _FINGERPRINT]
-    items = members.groupBy("item", "size").agg(*halves)
-    leaders = items.groupBy(*_FINGERPRINT).agg(F.min("item").alias("leader"))
-    return materialize(look_up(items, leaders, *_FINGERPRINT).drop(*_FINGERPRINT))
-
-
-def _through(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The items' classes in a tier whose own items are the leaders of the earlier classes."""
-    merges = later.select("item", "leader").toDF("via", "leader")
-    return look_up(earlier.withColumnRenamed("leader", "via"), merges, "via").drop("via")
-
-
-def _add_tiers(pairs: DataFrame, tiers: list[_Tier]) -> DataFrame:
-    """Add to ``shared`` what the two sides' classes share in each of the tiers."""
-    for tier in tiers:
-        for side in ("left", "right"):
-            leaders = tier.classes.select("item", "leader").toDF(side, f"{side}_leader")
-            pairs = pairs.join(leaders, side, "left")
-        # An item outside the tier stands for itself: it matches nothing and forms no hot null key.
-        ends = [F.coalesce(f"{side}_leader", side) for side in ("left", "right")]
-        counts = tier.counts.select("left", "right", "shared").toDF("low", "high", "more")
-        pairs = (
-            pairs.withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
-            .join(counts, ["low", "high"], "left")
-            .select(*_PAIR, (F.col("shared") + F.zeroifnull("more")).alias("shared"))
-        )
-    return pairs
-
-
-def _to_items(
-    class_pairs: DataFrame, classes: DataFrame, wanted: Column, stand_ins: int | None
-) -> DataFrame:
-    """The wanted pairs of items from pairs of classes. Sizes are tested before items are listed."""
-    partners = classes
-    if stand_ins is not None:
-        partners = top_k_per_group(classes, ["leader"], ["size", "item"], stand_ins)
-    lefts = classes.select("leader", "size", "item").toDF("left", "left_size", "a")
-    rights = partners.select("leader", "size", "item").toDF("right", "right_size", "b")
-    items = (
-        both_ways(class_pairs)
-        .drop("left_size", "right_size")
-        .join(lefts.drop("a").distinct(), "left")
-        .join(rights.drop("b").distinct(), "right")
-        .where(wanted)
-        .join(lefts, ["left", "left_size"])
-        .join(rights, ["right", "right_size"])
-        .withColumns({"left": F.col("a"), "right": F.col("b")})
-    )
-    return both_ways(items).where(F.col("left") < F.col("right")).distinct()
+
+def _closeness(shared: Column | str, size: str = "right_size") -> Column:
+    """The same order as the cosine's, but without a square root to blur exact ties."""
+    count = (F.col(shared) if isinstance(shared, str) else shared).cast("double")
+    return count * count / F.col(size)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickrank import schemas
-from clickrank.operators import affinity, graph, hot_keys, ordering, personal
+from clickrank.operators import affinity, graph, hot_keys, ordering, overlap, personal
 from clickrank.operators.itemsets import frequent_product_sets
 from clickrank.operators.overlap import Limits
 from clickrank.plans import affinity_sql
@@ -25,8 +25,8 @@ from tests.support import (
     write_shop,
 )
 
-# So tight that a few dozen products need several tiers, and a basket several tiles.
-TIGHT = Limits(pairs_per_row=1, tile_size=4)
+# So tight that a dozen products make a basket wide, and that it takes several tiles and huddles.
+TIGHT = Limits(pairs_per_row=1, tile_size=4, huddle_size=2)
 
 
 def numbers(spark, columns: str, records):
@@ -173,3 +173,23 @@ def test_two_crawlers_of_a_large_catalogue_do_not_pair_all_its_products(spark):
     nearest = affinity.co_clicked_products(clicks, k=1)
     expected = [(0, 1)] + [(product, 0) for product in range(1, products)]
     assert rows(nearest, "product_id", "neighbour_id") == expected
+
+
+@pytest.mark.parametrize("relate", [affinity.similar_audiences, affinity.product_groups])
+def test_thirty_differing_crawlers_cost_about_linear_work(spark, monkeypatch, relate):
+    """Each crawler takes a random quarter of the catalogue; each product has 20 baskets besides."""
+    met, meetings = Counter(), overlap._meetings
+
+    def counted(*sides):
+        pairs = meetings(*sides)
+        met[products] += pairs.count()
+        return pairs
+
+    monkeypatch.setattr(overlap, "_meetings", counted)
+    for products in (2_000, 8_000):
+        is_crawler = F.col("id") % 50 < 30
+        basket = F.when(is_crawler, -1 - F.col("id") % 50).otherwise(F.col("id"))
+        chosen = spark.range(50 * products).where(~is_crawler | (F.xxhash64("id") % 4 == 0))
+        table = chosen.select(F.expr("id DIV 50"), basket, basket, F.lit(1))
+        relate(table.toDF("product_id", "user_id", "order_id", "quantity")).collect()
+    assert met[8_000] <= 5 * max(met[2_000], 2_000) and met[8_000] < 100 * 8_000
