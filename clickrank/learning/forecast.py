@@ -5,8 +5,6 @@ an expected count. A regression blends that with the product's last hours, on th
 on which errors are measured.
 """
 
-from collections.abc import Mapping
-from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml.regression import LinearRegression
@@ -17,11 +15,13 @@ from clickrank.functions.instants import HOUR_MS, floor_div, millis_to_timestamp
 from clickrank.functions.scoring import sum_or_zero
 from clickrank.learning.linear import LinearModel, training_set
 from clickrank.operators.clicks import countable_clicks
+from clickrank.operators.hot_keys import look_up
 from clickrank.operators.rows import stack
 from clickrank.storage import materialize, materialize_measured
 
 _DAY = 24
-_LOOKBACKS = {"last_hour": 1, "last_day": _DAY, "last_week": 7 * _DAY}
+_WEEK = 7 * _DAY
+_LOOKBACKS = {"last_hour": 1, "last_day": _DAY, "last_week": _WEEK}
 
 
 class Errors(NamedTuple):
@@ -32,40 +32,43 @@ class Errors(NamedTuple):
     previous_hour: float | None
 
 
-def forecast_clicks(
-    clicks: DataFrame, from_ms: int, hours: int = _DAY, training_hours: int = _DAY
-) -> DataFrame:
+def forecast_clicks(clicks: DataFrame, from_ms: int, hours: int = _DAY) -> DataFrame:
     """Forecast the ``hours`` from ``from_ms`` on, for every product clicked before then.
 
-    The regression is fitted on the ``training_hours`` before ``from_ms``, and each hour's forecast
-    sees only clicks before that hour. ``last_hour`` is the previous hour's count.
+    The regression is fitted on all those products in every earlier hour in which the shop had a
+    click. Each hour's forecast sees only clicks before that hour. ``last_hour`` is the previous
+    hour's count.
     """
-    first = from_ms // HOUR_MS
-    targets = range(first - training_hours, first + hours)
-    hour = F.col("hour")
+    targets = range(from_ms // HOUR_MS, from_ms // HOUR_MS + hours)
+    is_training = F.col("hour") < targets.start
     hourly = materialize(
         countable_clicks(clicks)
         .where(F.col("event_ts_ms") < targets.stop * HOUR_MS)
         .groupBy("product_id", floor_div("event_ts_ms", HOUR_MS).alias("hour"))
         .agg(F.count("*").alias("actual_clicks"))
     )
-    products = hourly.where(hour < first).select("product_id").distinct()
-    recent = hourly.where(hour >= targets.start - _LOOKBACKS["last_week"])
-    examples, totals = materialize_measured(
-        _with_lookbacks(products, recent, targets),
-        training_clicks=sum_or_zero(F.when(hour < first, F.col("actual_clicks"))),
+    scales, shop = materialize_measured(_scales(hourly, targets), hours=F.count_if(is_training))
+    examples, listed = materialize_measured(
+        look_up(_with_lookbacks(hourly, targets), scales, "hour", skewed_like=hourly),
+        training=F.count_if(is_training),
+        products=F.count_if(F.col("hour") == targets.start),
     )
 
-    features = _features(dict(recent.groupBy("hour").sum("actual_clicks").collect()), targets)
+    features = _features()
     model = LinearModel([1.0] + [0.0] * (len(features) - 1), 0.0)
-    if totals["training_clicks"]:
-        label = F.log1p("actual_clicks")
-        training = training_set(examples.where(hour < first), features, label, steps_per_unit=100)
+    if listed["training"]:
+        # Examples without a click in their hour or the week before are all alike: one row of zeros.
+        n_idle = listed["products"] * shop["hours"] - listed["training"]
+        idle = clicks.sparkSession.range(1, numPartitions=1).select(
+            *(F.lit(0).alias(name) for name in examples.columns), F.lit(n_idle).alias("weight")
+        )
+        weighted = stack(examples.where(is_training).withColumn("weight", F.lit(1)), idle)
+        training = training_set(weighted, features, F.log1p("actual_clicks"), F.col("weight"))
         estimator = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
         model = LinearModel.of(estimator.fit(training))
-    return examples.where(hour >= first).select(
+    return examples.where(~is_training).select(
         "product_id",
-        millis_to_timestamp(hour * HOUR_MS).alias("hour_start"),
+        millis_to_timestamp(F.col("hour") * HOUR_MS).alias("hour_start"),
         "actual_clicks",
         F.expm1(F.greatest(model.apply(features), F.lit(0.0))).alias("predicted_clicks"),
         "last_hour",
@@ -79,42 +82,69 @@ def measure(forecast: DataFrame) -> Errors:
     return Errors(*forecast.agg(*errors).first())
 
 
-def _with_lookbacks(products: DataFrame, hourly: DataFrame, targets: range) -> DataFrame:
-    """Every product in every target hour, with its clicks then and in each lookback before."""
-    all_hours = F.sequence(F.lit(targets.start), F.lit(targets.stop - 1))
-    by_hour = Window.partitionBy("product_id").orderBy("hour")
+def _with_lookbacks(hourly: DataFrame, targets: range) -> DataFrame:
+    """A known product's clicks in an hour and in each lookback before it.
+
+    There is a row for every target hour, and for every earlier hour up to a week after a click.
+    """
+    hour, by_hour = F.col("hour"), Window.partitionBy("product_id").orderBy("hour")
+    next_click = F.least(F.lead(hour).over(by_hour), F.lit(targets.start))
+    afterwards = F.sequence(hour, F.least(next_click - 1, hour + _WEEK))
+    ahead = F.when(next_click == targets.start, F.lit(list(targets))).otherwise(F.array())
     lookbacks = {
         name: F.zeroifnull(F.sum("actual_clicks").over(by_hour.rangeBetween(-length, -1)))
         for name, length in _LOOKBACKS.items()
     }
     return (
-        stack(hourly, products.withColumn("hour", F.explode(all_hours)))
-        .repartition("product_id")
-        .groupBy("product_id", "hour")
+        hourly.withColumns(
+            {
+                "hours": F.when(hour < targets.start, F.concat(afterwards, ahead)),
+                "is_known": F.min(hour).over(by_hour) < targets.start,
+            }
+        )
+        .where("is_known")
+        .withColumn("listed", F.explode(F.coalesce("hours", F.array(hour))))
+        .withColumn("actual_clicks", F.when(F.col("listed") == hour, F.col("actual_clicks")))
+        .groupBy("product_id", F.col("listed").alias("hour"))
         .agg(sum_or_zero("actual_clicks").alias("actual_clicks"))
         .withColumns(lookbacks)
-        .where(F.col("hour") >= targets.start)
-        .join(products, "product_id", "left_semi")
     )
 
 
-def _features(shop_clicks: Mapping[int, int], targets: range) -> list[Column]:
-    def expected(lookback: str) -> Column:
-        scales = [_scale(shop_clicks, hour, _LOOKBACKS[lookback]) for hour in targets]
-        return F.col(lookback) * F.lit(scales)[(F.col("hour") - targets.start).cast("int")]
+def _scales(hourly: DataFrame, targets: range) -> DataFrame:
+    """For target hours and those with traffic: the shop's usual clicks per click in a lookback.
+
+    Usual is the week's mean for that time of day or, failing that, for any hour with traffic.
+    """
+    ago, clicks = F.col("ago"), F.col("clicks")
+    same_time = F.avg(F.when((ago > 0) & (ago % _DAY == 0), clicks))
+    usual = F.coalesce(same_time, F.avg(F.when(ago > 0, clicks)))
+
+    def scale(length: int) -> Column:
+        return F.zeroifnull(usual / F.sum(F.when(ago.between(1, length), clicks)))
 
-    by_week = expected("last_week")
+    return (
+        hourly.groupBy("hour")
+        .agg(F.sum("actual_clicks").alias("clicks"))
+        .withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(_WEEK))))
+        .withColumn("hour", F.col("hour") + ago)
+        .transform(stack, hourly.sparkSession.range(targets.start, targets.stop).toDF("hour"))
+        .groupBy("hour")
+        .agg(
+            F.bool_or(ago == 0).alias("has_traffic"),
+            scale(_DAY).alias("day_scale"),
+            scale(_WEEK).alias("week_scale"),
+        )
+        .where(F.col("has_traffic") | F.col("hour").between(targets.start, targets.stop - 1))
+        .drop("has_traffic")
+    )
+
+
+def _features() -> list[Column]:
+    by_week = F.col("last_week") * F.col("week_scale")
     return [
         F.log1p(by_week),
         by_week / (1 + by_week),
-        F.log1p(expected("last_day")),
+        F.log1p(F.col("last_day") * F.col("day_scale")),
         F.log1p("last_hour"),
     ]
-
-
-def _scale(shop_clicks: Mapping[int, int], hour: int, lookback: int) -> float:
-    """The shop's usual clicks at this time of day, per click in the lookback before the hour."""
-    same_time = range(hour - _LOOKBACKS["last_week"], hour, _DAY)
-    usual = [shop_clicks[earlier] for earlier in same_time if earlier in shop_clicks]
-    seen = sum(shop_clicks.get(earlier, 0) for earlier in range(hour - lookback, hour))
-    return fmean(usual) / seen if usual and seen else 1 / lookback

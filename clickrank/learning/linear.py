@@ -27,20 +27,13 @@ class LinearModel(NamedTuple):
 
 
 def training_set(
-    rows: DataFrame, features: Sequence[Column], label: Column, steps_per_unit: int
+    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None
 ) -> DataFrame:
-    """``features, label, weight`` as MLlib estimators take them, with features rounded to a grid.
-
-    Examples that are then equal become one weighted row, so a fit passes over few rows, however
-    many examples there are.
-    """
-    axes = {
-        f"feature_{number}": F.rint(feature * steps_per_unit) / steps_per_unit
-        for number, feature in enumerate(features)
-    }
-    cells = materialize(
+    """``features, label, weight`` as MLlib estimators take them; equal examples share one row."""
+    axes = {f"feature_{number}": feature.cast("double") for number, feature in enumerate(features)}
+    distinct = materialize(
         rows.withColumns(axes)
         .groupBy(*axes, label.cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .agg((F.count("*") if weight is None else F.sum(weight)).alias("weight"))
     )
-    return cells.select(array_to_vector(F.array(*axes)).alias("features"), "label", "weight")
+    return distinct.select(array_to_vector(F.array(*axes)).alias("features"), "label", "weight")

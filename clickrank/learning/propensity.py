@@ -81,7 +81,7 @@ class PropensityModel:
 
         features = _features(base_rate)
         if 0 < bought < total:
-            labelled = training_set(known, features, F.col("bought"), steps_per_unit=10)
+            labelled = training_set(known, features, F.col("bought"))
             estimator = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4)
             regression = LinearModel.of(estimator.fit(labelled))
         else:

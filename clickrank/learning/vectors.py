@@ -9,17 +9,14 @@ sum; unlike word2vec, no machine ever holds the vectors of the whole catalogue.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.operators.hot_keys import look_up, salted_join
+from clickrank.operators.hot_keys import look_up
 from clickrank.operators.journeys import steps, user_clicks
 from clickrank.operators.rows import stack
-from clickrank.storage import materialize, materialize_measured
-
-# No user has more say than this many clicks, or a crawler's aimless steps would drown the rest.
-_FULL_SAY_CLICKS = 100
+from clickrank.storage import materialize, materialize_measured, release
 
 
 def product_vectors(
-    clicks: DataFrame, dimensions: int = 32, hops: int = 3, seed: int = 1
+    clicks: DataFrame, dimensions: int = 32, hops: int = 5, seed: int = 1
 ) -> DataFrame:
     """``product_id, training_clicks, embedding`` per clicked product; embeddings have length 1."""
     products = materialize(
@@ -30,43 +27,59 @@ def product_vectors(
         F.sequence(F.lit(1), F.lit(dimensions)),
         lambda axis: F.signum(F.xxhash64(F.lit(seed), "product_id", axis) + 0.5) / dimensions**0.5,
     )
-    vectors = products.select("product_id", start.alias("embedding"))
+    vectors = materialize(products.select("product_id", start.alias("embedding")))
+    common = [0.0] * dimensions
     for _ in range(hops):
+        # Averaging pulls everything one way. Removing all of that would set a best seller against
+        # every product that it follows, so half stays.
+        pull = F.lit(common).cast("array<double>")
+        moved = F.zip_with(_weighted_mean(dimensions), pull, lambda own, mean: own - mean / 2)
         blended = (
-            look_up(links, vectors.withColumnRenamed("product_id", "neighbour_id"), "neighbour_id")
-            .groupBy("product_id")
-            .agg(_weighted_mean(dimensions).alias("embedding"), F.sum("steps").alias("weight"))
+            look_up(links, vectors, "product_id")
+            .groupBy(F.col("neighbour_id").alias("product_id"))
+            .agg(moved.alias("embedding"), F.sum("weight").alias("weight"))
         )
-        blended, overall = materialize_measured(
+        superseded = vectors
+        vectors, overall = materialize_measured(
             _to_unit_length(blended, start), mean=_weighted_mean(dimensions)
         )
-        # Best sellers pull everything one way; without that common part, differences remain.
-        common = F.lit(overall["mean"]).cast("array<double>")
-        centred = F.zip_with("embedding", common, lambda own, mean: own - mean)
-        vectors = _to_unit_length(blended.select("product_id", centred.alias("embedding")), start)
-    return products.withColumnRenamed("clicks", "training_clicks").join(vectors, "product_id")
+        common = overall["mean"]
+        release(superseded)
+    release(links)
+    described = products.withColumnRenamed("clicks", "training_clicks")
+    return described.join(vectors.drop("weight"), "product_id")
 
 
 def _weighted_steps(clicks: DataFrame) -> DataFrame:
+    """A user's say grows as the root of their clicks, so that no crawler drowns the rest."""
     known = user_clicks(clicks)
-    say = F.least(_FULL_SAY_CLICKS / F.count("*"), F.lit(1.0)).alias("say")
+    say = (1 / F.sqrt(F.count("*"))).alias("say")
     return look_up(steps(clicks), known.groupBy("user_id").agg(say), "user_id", skewed_like=known)
 
 
 def _links(moves: DataFrame, products: DataFrame) -> DataFrame:
-    """Steps in both directions and one from each product to itself; busy neighbours weigh less."""
+    """Steps in both directions, weighted by their positive pointwise mutual information.
+
+    A best seller follows any product about as often as chance has it, and so pulls at none. A faint
+    link from each product to itself keeps those that have no other.
+    """
     ends = ["from_product_id", "to_product_id"]
     either_way = [F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in (ends, ends[::-1])]
-    loops = products.select("product_id", "product_id", F.lit(1.0)).toDF("a", "b", "say")
-    counted = materialize(
-        stack(moves.select(F.inline(F.array(*either_way)), "say"), loops)
+    counted, totals = materialize_measured(
+        moves.select(F.inline(F.array(*either_way)), "say")
         .groupBy(F.col("a").alias("product_id"), F.col("b").alias("neighbour_id"))
-        .agg(F.sum("say").alias("steps"))
+        .agg(F.sum("say").alias("steps")),
+        steps=F.sum("steps"),
     )
-    neighbours = products.withColumnRenamed("product_id", "neighbour_id")
-    weight = (F.col("steps") / F.sqrt("clicks")).alias("weight")
-    weighted = salted_join(counted, neighbours, "neighbour_id").select(*counted.columns, weight)
-    return materialize(weighted)
+    traffic, rated = counted.groupBy("product_id").agg(F.sum("steps")), counted
+    for end in ("product", "neighbour"):
+        of_end = traffic.toDF(f"{end}_id", f"{end}_steps")
+        rated = look_up(rated, of_end, f"{end}_id", skewed_like=counted)
+    by_chance = F.col("product_steps") * F.col("neighbour_steps") / F.lit(totals["steps"])
+    weight = (F.sqrt("steps") * F.log(F.col("steps") / by_chance)).alias("weight")
+    loops = products.select("product_id", "product_id", F.lit(1e-3))
+    weighted = rated.select("product_id", "neighbour_id", weight).where("weight > 0")
+    return materialize(weighted.union(loops))
 
 
 def _weighted_mean(dimensions: int) -> Column:

@@ -1,13 +1,14 @@
 """Each model answers for every case, and on enough data beats its baseline on a held-out day."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickrank.functions.instants import DAY_MS, HOUR_MS, epoch_millis
 from clickrank.plans import learning
 from clickrank.plans.shared_sql import floor_to, millis
-from tests.support import findings
+from tests.support import findings, run_sql, write_shop
 
-pytestmark = pytest.mark.parametrize("shop", ["large", "odd", "empty"])
+on_every_shop = pytest.mark.parametrize("shop", ["large", "odd", "empty"])
 
 CUTOFF = epoch_millis(learning.HELD_OUT_FROM)
 THE_DAY = f"BETWEEN {CUTOFF} AND {CUTOFF + DAY_MS - 1}"
@@ -149,6 +150,7 @@ SELECT count(*) FILTER ((
 FROM trained FULL JOIN result USING (product_id)"""
 
 
+@on_every_shop
 def test_recommendations_are_new_and_beat_one_popular_list(spark, shops, shop):
     lists = learning.learn_user_recommendations(spark, shops[shop])
     found = findings(RECOMMENDATION_QUALITY, shops[shop], lists)
@@ -157,6 +159,7 @@ def test_recommendations_are_new_and_beat_one_popular_list(spark, shops, shop):
         assert found.hits > found.baseline_hits
 
 
+@on_every_shop
 def test_purchase_probabilities_are_telling_and_calibrated(spark, shops, shop):
     scored = learning.learn_purchase_propensity(spark, shops[shop])
     found = findings(PROPENSITY_QUALITY, shops[shop], scored)
@@ -166,6 +169,7 @@ def test_purchase_probabilities_are_telling_and_calibrated(spark, shops, shop):
         assert abs(found.bias) <= 0.05
 
 
+@on_every_shop
 def test_forecast_beats_zero_and_the_previous_hour(spark, shops, shop):
     forecast = learning.learn_click_forecast(spark, shops[shop])
     found = findings(FORECAST_QUALITY, shops[shop], forecast)
@@ -174,6 +178,7 @@ def test_forecast_beats_zero_and_the_previous_hour(spark, shops, shop):
         assert found.error <= 0.9 * found.baseline
 
 
+@on_every_shop
 def test_segments_are_tighter_than_favourite_categories(spark, shops, shop):
     found = findings(SEGMENT_QUALITY, shops[shop], learning.learn_user_segments(spark, shops[shop]))
     assert (found.unfit, found.split_twins) == (0, 0)
@@ -182,9 +187,19 @@ def test_segments_are_tighter_than_favourite_categories(spark, shops, shop):
         assert found.cost <= 0.9 * found.baseline
 
 
+@on_every_shop
 def test_vectors_of_consecutive_clicks_lie_closer_than_chance(spark, shops, shop):
     vectors = learning.learn_product_vectors(spark, shops[shop])
     found = findings(VECTOR_QUALITY, shops[shop], vectors)
     assert found.unfit == 0
     if shop == "large" or found.pairs >= 1_000:
         assert found.beyond_chance >= 0.1
+
+
+def test_vectors_stay_telling_when_one_product_has_a_third_of_the_clicks(spark, shops, tmp_path):
+    moved = "if(hash(event_id, event_ts_ms) % 3 = 0, 7, product_id) AS product_id"
+    folder = write_shop(tmp_path)
+    clicks = run_sql(f"SELECT * REPLACE ({moved}) FROM raw_clicks", shops["large"])
+    pq.write_table(clicks, tmp_path / "raw_clicks.parquet")
+    found = findings(VECTOR_QUALITY, folder, learning.learn_product_vectors(spark, folder))
+    assert found.unfit == 0 and found.beyond_chance >= 0.1

@@ -5,7 +5,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from clickrank.functions.instants import HOUR_MS, epoch_millis
+from clickrank import schemas
+from clickrank.functions.instants import DAY_MS, HOUR_MS, epoch_millis
 from clickrank.jobs import learning
 from clickrank.learning.store import ModelStore
 from clickrank.learning.weights import FittedWeights, fit_weights
@@ -13,7 +14,7 @@ from clickrank.operators.personal import top_products_by_segment
 from clickrank.plans.learning import HELD_OUT_FROM, segment_top_products
 from clickrank.plans.shared_sql import score
 from clickrank.sources.shop import ShopData
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, click, frame, rows, run_sql
 
 CUTOFF = epoch_millis(HELD_OUT_FROM)
 
@@ -85,6 +86,20 @@ def test_an_hours_forecast_owes_nothing_to_that_hour_or_later_ones(shop, models)
     assert_same_rows(at_six(before(shop.clicks(), CUTOFF + 18 * HOUR_MS)), at_six(shop.clicks()))
 
 
+def test_the_forecast_learns_from_the_first_training_day_however_old(spark, models):
+    def steady(product: int, first_ms: int, hours: int) -> list[dict]:
+        return [click(product, first_ms + hour * HOUR_MS) for hour in range(hours)] * 5
+
+    def after_a_first_hour(long_ago: list[dict]) -> float:
+        clicks = frame(spark, schemas.CLICK, long_ago + steady(1, CUTOFF - HOUR_MS, 1))
+        forecast = learning.forecast_clicks(clicks, models, HELD_OUT_FROM).where("product_id = 1")
+        return rows(forecast, "hour_start", "predicted_clicks")[0][1]
+
+    lasting = steady(2, DAY_MS, 24)
+    fleeting = [one for hour in range(24) for one in steady(2 + hour, DAY_MS + hour * HOUR_MS, 1)]
+    assert after_a_first_hour(lasting) > 4 and after_a_first_hour(fleeting) < 1
+
+
 def test_vectors_owe_nothing_to_held_out_clicks(shop, models):
     def learned(clicks) -> list[tuple]:
         vectors = learning.train_vectors(clicks, models, HELD_OUT_FROM)
