@@ -23,7 +23,7 @@ from clickrank.llm.hashing import STEP, mix
 from clickrank.operators.graph import connected_components
 from clickrank.operators.hot_keys import look_up
 from clickrank.operators.rows import spread
-from clickrank.storage import materialize, materialize_measured, materialized
+from clickrank.storage import materialize, materialize_measured, release
 
 # What a text adds to a tile besides its shingles, which bounds the number of texts in a tile.
 _TEXT_LOAD = 400
@@ -58,24 +58,27 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     texts = identified.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     texts = texts.withColumn("digest", digest_of(F.col("text")))
 
-    with materialized(texts.select("doc_id", "digest", sign("text").alias("signed"))) as signed:
-        copies = signed.groupBy("doc_id").agg(F.min("digest").alias("digest"))
-        groups = copies.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*"))
-        repeated = groups.where(F.col("count(1)") > 1).select("digest", "original")
-        originals = materialize(
-            look_up(copies, repeated, "digest", how="left", skewed_like=signed).withColumn(
-                "original", F.coalesce("original", "doc_id")
-            )
+    signed = materialize(texts.select("doc_id", "digest", sign("text").alias("signed")))
+    by_id = signed.groupBy("doc_id").agg(
+        F.min("digest").alias("digest"), F.min_by("signed", "digest").alias("signed")
+    )
+    originals = materialize(
+        by_id.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.any_value("signed").alias("signed"),
         )
-        distinct = signed.join(originals.where("doc_id = original"), ["doc_id", "digest"], "semi")
-        members = _neighbourhoods(distinct, similarity.tile_load)
-
-    classes = _classes(members, texts, similarity).toDF("original", "class_id")
-    named = look_up(originals, classes, "original", how="left")
-    unidentified = docs.where(F.col("doc_id").isNull()).select("doc_id", "doc_id")
-    return named.select("doc_id", F.coalesce("class_id", "original").alias("class_id")).union(
-        unidentified
     )
+    classes = _classes(_neighbourhoods(originals), texts, similarity)
+    not_alone = (
+        originals.join(classes, "doc_id", "left")
+        .where("class_id IS NOT NULL OR copies > 1")
+        .select("digest", F.coalesce("class_id", "doc_id").alias("class_id"))
+    )
+    named = look_up(by_id.drop("signed"), not_alone, "digest", how="left", skewed_like=signed)
+    result = materialize(named.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+    release(signed, originals)
+    return result.union(docs.where(F.col("doc_id").isNull()).select("doc_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -102,38 +105,33 @@ def _sign(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([bags.sizes() + _TEXT_LOAD, by_text], ["load", "buckets"])
 
 
-class _Members(NamedTuple):
-    """``pivot, doc_id, load, parts`` rows, and whether any neighbourhood has several parts."""
-
-    rows: DataFrame
-    any_cut: bool
-
-
-def _neighbourhoods(signed: DataFrame, tile_load: int) -> _Members:
-    entries = signed.select("doc_id", F.explode("signed.buckets").alias("bucket"))
+def _neighbourhoods(originals: DataFrame) -> DataFrame:
+    """``pivot, doc_id, digest, load`` for the members of all buckets that hold more than one."""
+    bucket = F.explode("signed.buckets").alias("bucket")
+    entries = originals.select("doc_id", "digest", "signed.load", bucket)
     pivots = (
         entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-        .where("pivot != last")
-        .drop("last")
+        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
+        .where("members > 1")
+        .drop("members")
     )
-    pairs = look_up(entries, pivots, "bucket").select("pivot", "doc_id").distinct()
-    described = signed.select("doc_id", "digest", "signed.load").distinct()
-    members = materialize(pairs.join(described, "doc_id"))
-    parts = members.groupBy("pivot").agg(_parts(F.col("load"), tile_load).alias("parts"))
-    rows, measured = materialize_measured(look_up(members, parts, "pivot"), most=F.max("parts"))
-    return _Members(rows, (measured["most"] or 0) > 1)
+    return materialize(look_up(entries, pivots, "bucket").drop("bucket").distinct())
 
 
-def _classes(members: _Members, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, class_id`` for the texts that have links."""
+    parts = F.least(F.ceil(F.sum("load") / similarity.tile_load), F.count("*") - 1).alias("parts")
+    cut, measured = materialize_measured(
+        members.groupBy("pivot").agg(parts).where("parts > 1"), pivots=F.count("*")
+    )
+    members = look_up(members, cut, "pivot", how="left").fillna({"parts": 1})
     is_pivot = F.col("doc_id") == F.col("pivot")
     own_parts = F.when(is_pivot, _all_of("parts")).otherwise(F.array(_one_of("parts")))
-    tiled = members.rows.withColumn("part", F.explode(own_parts))
+    tiled = members.withColumn("part", F.explode(own_parts))
     classes = _components(_links(tiled, ["pivot", "part"], texts, similarity))
-    if not members.any_cut:
+    if not measured["pivots"]:
         return classes
-    crossed = _cross_tiles(members.rows.where("parts > 1"), classes, similarity.tile_load)
+    crossed = _cross_tiles(members.where("parts > 1"), classes, similarity.tile_load)
     links = _links(crossed, ["pivot", "stray_part", "part"], texts, similarity)
     return _components(links.union(classes))
 
@@ -163,10 +161,6 @@ def _cross_tiles(members: DataFrame, classes: DataFrame, tile_load: int) -> Data
     return by_row.union(by_column).distinct()
 
 
-def _parts(load: Column, tile_load: int) -> Column:
-    return F.least(F.ceil(F.sum(load) / tile_load), F.count("*") - 1)
-
-
 def _one_of(parts: str) -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.col(parts))
 
@@ -183,12 +177,13 @@ def _links(tiled: DataFrame, keys: list[str], texts: DataFrame, similarity: Simi
     """Bring each tile's texts together and link them."""
     wanted = tiled.select("doc_id", "digest", F.xxhash64(*keys).alias("tile"))
     filled = look_up(texts, wanted, "doc_id", "digest").select("tile", "doc_id", "text")
-    ordered = spread(filled, "tile").dropDuplicates(["tile", "doc_id"]).sortWithinPartitions("tile")
+    member = ["tile", "doc_id"]
+    ordered = spread(filled, "tile").dropDuplicates(member).sortWithinPartitions(member)
     return ordered.mapInArrow(partial(_link_tiles, similarity), "doc_id bigint, class_id bigint")
 
 
 def _link_tiles(similarity: Similarity, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each text to one text of its class within its tile."""
+    """Link each text to the first text of its class within its tile."""
     for tiles in whole_groups(rows, "tile", "text", _TABLE_BYTES):
         bags = shingle_bags(tiles["text"], similarity.shingle_words)
         elements, sizes = _numbered_occurrences(bags), bags.sizes()
