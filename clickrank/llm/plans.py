@@ -62,6 +62,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one text with turn markers, and the spans that the loss covers."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and read from the result the digests that show that nothing changed.
 

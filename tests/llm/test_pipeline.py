@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickrank.llm import plans
+from clickrank.llm.__main__ import main
 from clickrank.llm.decontamination import flag_contaminated
 from clickrank.llm.licences import scan_licences
 from clickrank.llm.personal_data import find_personal_data
@@ -109,3 +110,10 @@ def test_results_replace_columns_of_their_name_and_leave_the_others(spark, plant
 )
 def test_empty_tables_give_an_empty_result(spark, empty, plan):
     assert rows(plan(spark, empty)) == []
+
+
+def test_the_command_line_writes_a_plans_result(spark, data_root, tmp_path):
+    data, output = str(data_root / "sf0.001"), str(tmp_path / "output")
+    main(["formatted_conversations", "--data", data, "--output", output])
+    given = plans.read_table(spark, data, "conversations").select("conv_id").distinct()
+    assert rows(spark.read.parquet(output), "conv_id") == rows(given)
