@@ -46,8 +46,8 @@ def similar_audiences(
 
     pairs = Baskets(clicks, "user_id", min_shared, limits).overlapping_pairs(similar)
     return pairs.select(
-        F.col("left").alias("product_a"),
-        F.col("right").alias("product_b"),
+        F.least("left", "right").alias("product_a"),
+        F.greatest("left", "right").alias("product_b"),
         F.col("shared").alias("shared_users"),
         F.expr("shared / (left_size + right_size - shared)").alias("jaccard"),
     )

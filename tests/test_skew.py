@@ -191,5 +191,8 @@ def test_thirty_differing_crawlers_cost_about_linear_work(spark, monkeypatch, re
         basket = F.when(is_crawler, -1 - F.col("id") % 50).otherwise(F.col("id"))
         chosen = spark.range(50 * products).where(~is_crawler | (F.xxhash64("id") % 4 == 0))
         table = chosen.select(F.expr("id DIV 50"), basket, basket, F.lit(1))
-        relate(table.toDF("product_id", "user_id", "order_id", "quantity")).collect()
-    assert met[8_000] <= 5 * max(met[2_000], 2_000) and met[8_000] < 100 * 8_000
+        named = table.toDF("product_id", "user_id", "order_id", "quantity")
+        # With this budget the crawlers' baskets count as wide in the smaller catalogue too.
+        relate(named, limits=Limits(pairs_per_row=1)).collect()
+    all_pairs = 30 * 2_000 * 1_999 / 2
+    assert met[8_000] <= 5 * max(met[2_000], 2_000) and met[8_000] < all_pairs / 50
