@@ -5,10 +5,9 @@ within a Hamming radius of an item's is a candidate, and is verified on its weig
 documents are never shuffled for this: the benchmark comes to them, in blocks of bounded size.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -17,15 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.batches import text_slices
+from clickrank.llm.batches import cuts, ranges, text_slices
 from clickrank.llm.frames import digest_of, free_name, text_of
-from clickrank.llm.hashing import Words, bare_words, shingle_hashes
-from clickrank.llm.simhash import HammingIndex, WindowPrints
+from clickrank.llm.hashing import STEP, Words, bare_words, shingle_hashes
+from clickrank.llm.simhash import HammingIndex, window_fingerprints
 from clickrank.operators.hot_keys import look_up
 from clickrank.operators.rows import stack
 from clickrank.storage import materialize
 
-_STRIP_WORDS = 2**14
+_STRIP_WORDS = 2**17
+_VERIFIED_WORDS = 2**19
 _SIZE_BITS = 3
 
 
@@ -89,8 +89,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
     def one_pass(number: int) -> DataFrame:
         sought = [tuple(item) for item in items.where(block == number).collect()]
-        scan = partial(_scan, sought, matching)
-        return materialize(texts.mapInArrow(scan, "digest binary, item_id bigint, similarity double"))
+        layout = "digest binary, item_id bigint, similarity double"
+        return materialize(texts.mapInArrow(partial(_scan, sought, matching), layout))
 
     return stack(*map(one_pass, range(n_blocks)))
 
@@ -101,90 +101,94 @@ def _scan(
     index = _ItemIndex(items, matching)
     for batch in batches:
         for start, end in text_slices(batch["text"]):
-            if found := list(index.passages(bare_words(batch["text"][start:end]))):
-                rows, item_ids, similarities = zip(*found)
-                yield pa.record_batch(
-                    {
-                        "digest": batch["digest"][start:end].take(list(rows)),
-                        "item_id": pa.array(item_ids, pa.int64()),
-                        "similarity": pa.array(similarities, pa.float64()),
-                    }
-                )
-
-
-class _Probe:
-    """An item, or one of its lines, as words and as weighted shingles."""
-
-    def __init__(self, item_id: int | None, hashes: np.ndarray, lengths: np.ndarray, size: int):
-        self.item_id, self.hashes, self._size = item_id, hashes, size
-        shingles = shingle_hashes(hashes, size).tolist()
-        weights = np.convolve(lengths, np.ones(size, int), "valid").tolist()
-        self._counts, self._weights = Counter(shingles), dict(zip(shingles, weights))
-        self._total = sum(weights)
-
-    def similarity(self, passage: np.ndarray) -> float:
-        shared = self._counts & Counter(shingle_hashes(passage, self._size).tolist())
-        return sum(self._weights[shingle] * count for shingle, count in shared.items()) / self._total
-
-    def window_size(self) -> int:
-        """The length, rounded down by less than a fifth so that items share a few window sizes."""
-        spare_bits = max(len(self.hashes).bit_length() - _SIZE_BITS, 0)
-        return len(self.hashes) >> spare_bits << spare_bits
+            for rows, probes, similarities in index.passages(bare_words(batch["text"][start:end])):
+                names = batch["digest"].take(start + rows), index.item_ids.take(probes)
+                yield pa.record_batch([*names, similarities], ["digest", "item_id", "similarity"])
 
 
 class _ItemIndex:
-    """By window size, the fingerprints of the first and the last window of every probe."""
+    """The fingerprints and the weighted shingles of *probes*: items, and their long lines."""
 
     def __init__(self, items: list[tuple[int | None, str]], matching: Matching):
-        self._threshold = matching.threshold
-        self._entries: dict[int, list[tuple[_Probe, int]]] = defaultdict(list)
-        fingerprints = defaultdict(list)
-        for probe in _probes(items, matching):
-            size = probe.window_size()
-            prints = WindowPrints(probe.hashes, size).of_size(size)
-            for offset in {0, len(prints) - 1}:
-                self._entries[size].append((probe, offset))
+        lines = [(one, line) for one, text in items if "\n" in text for line in text.split("\n")]
+        probes = bare_words(pa.array([text for _, text in items + lines], pa.string()))
+        fewest = np.repeat([0, matching.line_words], [len(items), len(lines)])
+        self.item_ids = pa.array([item_id for item_id, _ in items + lines], pa.int64())
+        self._matching = matching
+        self._lengths = np.diff(probes.bounds)
+        sought = np.flatnonzero(self._lengths >= np.maximum(fewest, matching.shingle_words))
+        self._index_windows(probes, sought)
+        self._index_shingles(probes, sought)
+
+    def passages(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The texts, probes and similarities of the passages that reach the threshold."""
+        for strip in range(0, len(words.hashes) if self._windows else 0, _STRIP_WORDS):
+            for texts, starts, probes in self._candidates(words, strip):
+                similarities = self._similarities(words, texts, starts, probes)
+                found = similarities >= self._matching.threshold
+                if found.any():
+                    yield texts[found], probes[found], similarities[found]
+
+    def _index_windows(self, probes: Words, sought: np.ndarray) -> None:
+        """By window size, the first and the last window of every probe.
+
+        Lengths are rounded down by less than a fifth, so that probes share a few window sizes.
+        """
+        fingerprints, places = defaultdict(list), defaultdict(list)
+        for probe, length in zip(sought.tolist(), self._lengths[sought].tolist()):
+            spare_bits = max(length.bit_length() - _SIZE_BITS, 0)
+            size = length >> spare_bits << spare_bits
+            hashes = probes.hashes[probes.bounds[probe] : probes.bounds[probe + 1]]
+            prints = window_fingerprints(hashes, [size])[size]
+            for offset in {0, length - size}:
                 fingerprints[size].append(prints[offset])
-        self._indexes = {
-            size: HammingIndex(np.array(prints), matching.radius)
+                places[size].append((probe, offset))
+        self._windows = {
+            size: (HammingIndex(np.array(prints), self._matching.radius), np.array(places[size]))
             for size, prints in fingerprints.items()
         }
 
-    def passages(self, words: Words) -> Iterator[tuple[int, int | None, float]]:
-        """The text number, item and similarity of each passage that reaches the threshold."""
-        longest = max(self._indexes, default=1)
-        for strip in range(0, len(words.hashes), _STRIP_WORDS):
-            prints = WindowPrints(words.hashes[strip : strip + _STRIP_WORDS + longest - 1], longest)
-            for text, start, probe in set(self._candidates(words, prints, strip)):
-                end = min(start + len(probe.hashes), words.bounds[text + 1])
-                similarity = probe.similarity(words.hashes[max(start, words.bounds[text]) : end])
-                if similarity >= self._threshold:
-                    yield text, probe.item_id, similarity
-
-    def _candidates(
-        self, words: Words, prints: WindowPrints, strip: int
-    ) -> Iterator[tuple[int, int, _Probe]]:
-        """For each near window inside one text: the text, where the probe would start, the probe."""
-        for size, index in self._indexes.items():
-            windows, entries = index.search(prints.of_size(size))
-            starts = strip + windows
+    def _index_shingles(self, probes: Words, sought: np.ndarray) -> None:
+        """The count and the weight of each probe's shingles, sorted by a hash of both."""
+        size = self._matching.shingle_words
+        n_shingles = self._lengths[sought] - size + 1
+        owners, starts = np.repeat(sought, n_shingles), ranges(probes.bounds[sought], n_shingles)
+        weights = sum(probes.lengths[starts + offset] for offset in range(size))
+        keys = shingle_hashes(probes.hashes, size)[starts] + owners.view(np.uint64) * STEP
+        self._keys, firsts, self._counts = np.unique(keys, return_index=True, return_counts=True)
+        self._weights, self._totals = weights[firsts], np.bincount(owners, weights)
+
+    def _candidates(self, words: Words, strip: int) -> Iterator[np.ndarray]:
+        """For near windows inside one text: the texts, where the probes would start, the probes."""
+        hashes = words.hashes[strip : strip + _STRIP_WORDS + max(self._windows) - 1]
+        prints = window_fingerprints(hashes, self._windows)
+        found = []
+        for size, (index, places) in self._windows.items():
+            windows, entries = index.search(prints[size])
+            starts, (probes, offsets) = strip + windows, places[entries].T
             texts = np.searchsorted(words.bounds, starts, side="right") - 1
             inside = starts + size <= words.bounds[texts + 1]
-            for text, start, entry in np.column_stack([texts, starts, entries])[inside].tolist():
-                probe, offset = self._entries[size][entry]
-                yield text, start - offset, probe
-
-
-def _probes(items: list[tuple[int | None, str]], matching: Matching) -> Iterator[_Probe]:
-    sought = [(item_id, text, matching.shingle_words) for item_id, text in items]
-    sought += [
-        (item_id, line, max(matching.line_words, matching.shingle_words))
-        for item_id, text in items
-        if "\n" in text
-        for line in text.split("\n")
-    ]
-    words = bare_words(pa.array([text for _, text, _ in sought], pa.string()))
-    for (item_id, _, fewest), (start, end) in zip(sought, pairwise(words.bounds)):
-        if end - start >= fewest:
-            own = slice(start, end)
-            yield _Probe(item_id, words.hashes[own], words.lengths[own], matching.shingle_words)
+            found.append(np.stack([texts, starts - offsets, probes])[:, inside])
+        candidates = np.concatenate(found, axis=1)
+        for first, end in cuts(self._lengths[candidates[-1]], _VERIFIED_WORDS):
+            yield candidates[:, first:end]
+
+    def _similarities(
+        self, words: Words, texts: np.ndarray, starts: np.ndarray, probes: np.ndarray
+    ) -> np.ndarray:
+        """The share of each probe's weight in the passage of its length, within its text."""
+        size = self._matching.shingle_words
+        ends = np.minimum(starts + self._lengths[probes], words.bounds[texts + 1])
+        starts = np.maximum(starts, words.bounds[texts])
+        n_shingles = ends - starts - size + 1
+        nearby = shingle_hashes(words.hashes[starts.min() : ends.max()], size)
+        passages = np.repeat(np.arange(len(probes)), n_shingles)
+        keys = nearby[ranges(starts - starts.min(), n_shingles)]
+        keys += probes[passages].view(np.uint64) * STEP
+
+        entries = np.searchsorted(self._keys[:-1], keys)
+        hits = (passages * len(self._keys) + entries)[self._keys[entries] == keys]
+        distinct, counts = np.unique(hits, return_counts=True)
+        passages, entries = np.divmod(distinct, len(self._keys))
+        shared = np.minimum(counts, self._counts[entries]) * self._weights[entries]
+        return np.bincount(passages, shared, len(probes)) / self._totals[probes]

@@ -1,30 +1,35 @@
 """SimHash fingerprints of sliding word windows, and a search for those within a Hamming radius."""
 
+from collections.abc import Collection
+
 import numpy as np
 
 from clickrank.llm.batches import bounds_of, ranges
 
+_CACHED_WORDS = 2**12
 _BLOCKS, _BLOCK_VALUES = 4, 2**16
 _BIT_COUNTS = np.bitwise_count(np.arange(_BLOCK_VALUES))
 
 
-class WindowPrints:
-    """Running totals of the bits of word hashes, which give any window's fingerprint at once.
+def window_fingerprints(hashes: np.ndarray, sizes: Collection[int]) -> dict[int, np.ndarray]:
+    """By size, for every run of so many word hashes, the bits that most of them have set.
 
-    The 64 counters lie side by side in a few machine words. They overflow into each other along the
-    way, but the difference across a window is exact, because there each count fits its lane.
+    Running totals of the 64 bits lie side by side in a few machine words. They overflow into each
+    other along the way, but the difference across a window is exact: there each fits its lane.
     """
-
-    def __init__(self, hashes: np.ndarray, longest: int):
-        self._lane = np.min_scalar_type(longest)
-        bits = np.unpackbits(hashes.view(np.uint8)).astype(self._lane, copy=False)
-        self._totals = np.zeros((len(hashes) + 1, 8 * self._lane.itemsize), np.uint64)
-        np.cumsum(bits.view(np.uint64).reshape(self._totals[1:].shape), 0, out=self._totals[1:])
-
-    def of_size(self, size: int) -> np.ndarray:
-        """For every run of ``size`` words, the bits that most of its words have set."""
-        counts = (self._totals[size:] - self._totals[:-size]).ravel().view(self._lane)
-        return np.packbits(counts > size // 2).view(np.uint64)
+    lane, overlap = np.min_scalar_type(max(sizes)), max(sizes) - 1
+    prints = {size: np.empty(max(len(hashes) - size + 1, 0), np.uint64) for size in sizes}
+    step = max(_CACHED_WORDS, overlap)
+    for start in range(0, len(hashes), step):
+        chunk = hashes[start : start + step + overlap]
+        bits = np.unpackbits(chunk.view(np.uint8)).astype(lane, copy=False)
+        totals = np.zeros((len(chunk) + 1, 8 * lane.itemsize), np.uint64)
+        np.cumsum(bits.view(np.uint64).reshape(len(chunk), -1), axis=0, out=totals[1:])
+        for size in sizes:
+            ends = totals[size : size + step]
+            counts = (ends - totals[: len(ends)]).ravel().view(lane)
+            prints[size][start : start + step] = np.packbits(counts > size // 2).view(np.uint64)
+    return prints
 
 
 class HammingIndex:
@@ -36,29 +41,31 @@ class HammingIndex:
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
+        self._radius = radius
         self._tables = []
         for block, values in enumerate(_blocks(fingerprints)):
-            flips = np.flatnonzero(_BIT_COUNTS <= (radius - block) // _BLOCKS).astype(np.uint16)
+            flips = np.flatnonzero(_BIT_COUNTS <= (radius - block) // _BLOCKS)
             near = (values[:, None] ^ flips).ravel()
             counts = np.bincount(near, minlength=_BLOCK_VALUES)
-            entries = np.argsort(near, kind="stable") // max(len(flips), 1)
-            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
+            entries = (np.argsort(near) // max(len(flips), 1)).astype(np.int32)
+            bounds = bounds_of(counts).astype(np.int32)
+            self._tables.append((counts > 0, bounds, entries, fingerprints[entries]))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The query and entry numbers of all pairs within the radius, some more than once."""
         found = []
-        for values, (occupied, bounds, entries) in zip(_blocks(queries), self._tables):
+        for values, (occupied, bounds, entries, listed) in zip(_blocks(queries), self._tables):
             asking = np.flatnonzero(occupied.take(values))
             values = values.take(asking)
             starts = bounds.take(values)
-            counts = bounds[1:].take(values) - starts
-            query, entry = np.repeat(asking, counts), entries.take(ranges(starts, counts))
-            distance = np.bitwise_count(queries.take(query) ^ self._fingerprints.take(entry))
-            within = np.flatnonzero(distance <= self._radius)
-            found.append((query[within], entry[within]))
+            counts = (bounds[1:].take(values) - starts).astype(np.int64)
+            places = ranges(starts, counts)
+            differing = np.repeat(queries.take(asking), counts) ^ listed.take(places)
+            within = np.flatnonzero(np.bitwise_count(differing) <= self._radius)
+            query = asking[np.searchsorted(np.cumsum(counts), within, side="right")]
+            found.append((query, entries[places[within]]))
         return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T)
+    return np.ascontiguousarray(fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T, np.int64)

@@ -8,7 +8,7 @@ import regex
 
 from clickrank.llm.decontamination import Matching, drop_contaminated, flag_contaminated
 from clickrank.llm.plans import benchmark_leaks
-from clickrank.llm.simhash import HammingIndex, WindowPrints
+from clickrank.llm.simhash import HammingIndex, window_fingerprints
 from tests.llm.corpus import documents, edited, prose, table
 from tests.support import rows
 
@@ -24,12 +24,12 @@ def leaks(spark, texts, items, matching=Matching()) -> list[list[int]]:
 
 @pytest.mark.parametrize("size", [1, 14, 255, 300])
 def test_sliding_fingerprints_are_the_majority_of_their_words_bits(size):
-    hashes = np.random.default_rng(1).integers(0, 2**64, 2_000, np.uint64)
+    hashes = np.random.default_rng(1).integers(0, 2**64, 9_000, np.uint64)
     hashes[500:900] = 2**64 - 1
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    majorities = [2 * bits[at : at + size].sum(axis=0) > size for at in range(2_001 - size)]
+    majorities = [2 * bits[at : at + size].sum(axis=0) > size for at in range(9_001 - size)]
     expected = np.packbits(majorities).view(np.uint64)
-    assert np.array_equal(WindowPrints(hashes, size).of_size(size), expected)
+    assert np.array_equal(window_fingerprints(hashes, [1, size])[size], expected)
 
 
 @pytest.mark.parametrize("radius", [0, 2, 3, 7, 9, 12])
