@@ -9,6 +9,7 @@ which is the usual shape here. Two session settings steer what is done instead:
     the number of rows below which a key is never worth splitting
 """
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from clickrank.functions.scoring import sum_or_zero
-from clickrank.operators.rows import shuffle_partitions
+from clickrank.operators.rows import named, shuffle_partitions
 from clickrank.storage import is_materialized, materialize_measured
 
 BROADCAST_BYTES = "spark.clickrank.broadcastBytes"
@@ -132,7 +133,8 @@ class HotKeys(NamedTuple):
         if not self.hashes:
             return rows
         # The partition id separates equal rows and, unlike a random number, is the same on a retry.
-        parts = together or (F.spark_partition_id(), *rows.columns)
+        plain = (name for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+        parts = together or (F.spark_partition_id(), *map(named, plain))
         dealt = F.pmod(F.xxhash64(*parts), F.lit(self.salts)).cast("int")
         return rows.withColumn(_SALT, F.when(self.is_hot(), dealt).otherwise(0))
 
