@@ -48,6 +48,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
+# A class such as "has-sidebar" or "tag-social" says what an element has, not what it is.
+_TRAIT = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -63,15 +65,16 @@ class _Element:
 
     def __init__(self, tag: str, attributes: dict[str, str | None], outer: "_Element | None"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_TRAIT.sub("", names))}
         self.tag = tag
         self.parent = outer and outer.block
         self.block = self if tag in _BLOCKS or not outer else outer.block
-        self.in_article = tag in _TAG_BONUS or bool(outer and outer.in_article)
-        is_page_header = (tag == "header" or "header" in words) and not self.in_article
-        is_furniture = tag not in _TAG_BONUS and bool(
-            tag == "form" or is_page_header or words & _FURNITURE_WORDS
-        )
+        in_code = self.block is not self and self.block.tag == "pre"
+        is_named = bool(words & _FURNITURE_WORDS) and not in_code
+        self.in_article = (tag in _TAG_BONUS and not is_named) or bool(outer and outer.in_article)
+        heads_article = self.in_article or words & _ARTICLE_WORDS - {"main"}
+        is_page_header = (tag == "header" or "header" in words) and not heads_article
+        is_furniture = is_named or is_page_header or tag == "form"
         self.furniture_depth = is_furniture + (outer.furniture_depth if outer else 0)
         self.is_hidden = bool(
             (outer and outer.is_hidden)
@@ -131,8 +134,10 @@ class _Page(HTMLParser):
             while (last := self._open[-1].block.tag) == "p" or last in _ENDED_BY.get(tag, ()):
                 self.handle_endtag(last)
         element = _Element(tag, dict(attrs), self._open[-1])
-        self._open.append(element)
-        self._open_tags[tag] += 1
+        # Mere formatting is not tracked, so a misplaced end tag of it closes no block.
+        if tag in _BLOCKS or tag == "a" or element.is_hidden:
+            self._open.append(element)
+            self._open_tags[tag] += 1
         if tag in _BLOCKS:
             self.blocks.append(element)
 
@@ -187,7 +192,7 @@ def article_text(html: str) -> str:
 def _outside_furniture(paragraphs: list[_Paragraph]) -> list[_Paragraph]:
     """Drop what is named as furniture, unless the name is that of a wrapper around the article.
 
-    Whole pages get wrapped in a form, or in a class such as ``has-sidebar``.
+    Whole pages get wrapped in a form, or in a class such as ``sidebar-layout``.
     """
     depths = (
         paragraph.block.furniture_depth

@@ -34,12 +34,14 @@ COMMENTS = f"<div><p>{CHATTER}</p><p>{CHATTER}</p></div>" * 6
         f'<div>{BODY}<p hidden>a</p><p style="display: none">b</p><!-- <p>c</p> --></div>',
         f"<div><script>a = '</p><p>b';</script><style>p > b {{}}</style>{BODY}</div>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br>{TWO}</table>",
-        f'<form><div class="has-sidebar"><article>{BODY}</article></div></form>',
+        f'<form><div class="sidebar-layout"><article>{BODY}</article></div></form>',
         f'<div class="part"><p>{ONE}</p></div><div>Buy now</div><div class="part">{TWO}</div>',
         f"<title>{CHATTER}</title><P><b>{ONE}<br><p><i>{TWO}</span></div>",
         "<div>" * 20_000 + BODY,
+        f'<article class="tag-social">{BODY}<article class="comment">{COMMENTS}</article>',
+        f"<font><article><p>{ONE}</font></p>{TWO}</article>",
     ],
-    ids=range(13),
+    ids=range(15),
 )
 def test_the_article_is_told_from_what_surrounds_it(page):
     assert article_text(page) == f"{ONE} {TWO}"
@@ -48,8 +50,9 @@ def test_the_article_is_told_from_what_surrounds_it(page):
 def test_every_kind_of_block_in_the_article_stays_in_page_order():
     page = f"""<div class="ad">{CHATTER}</div><article><header><h1>Title</h1></header>Lead
         <section><p>{ONE}</p><ul><li>x<li>y</ul><blockquote>{TWO}</blockquote></section>
-        <p>Ok.<table><tr><td>1<td>2</table><p><a href="/">A source</a></p></article>"""
-    assert article_text(page) == f"Title Lead {ONE} x y {TWO} Ok. 1 2 A source"
+        <p>Ok.<table><tr><td>1<td>2</table><p><a href="/">A source</a></p>
+        <pre>z <span class="comment"># why</span></pre></article>"""
+    assert article_text(page) == f"Title Lead {ONE} x y {TWO} Ok. 1 2 A source z # why"
 
 
 def test_a_title_and_prose_beside_the_best_container_are_kept():
