@@ -69,7 +69,7 @@ class ChatTemplate(NamedTuple):
     def render(self, role: str, content: str) -> Rendered:
         """The turn with as few kinds of escapes as it takes to parse back to itself."""
         whole = (*self.controls, _ESCAPE_START)
-        # Some control strings, such as "]]", can also be completed by the marker beside the content.
+        # Some control strings, such as "]]", can be completed by the marker beside the content.
         halves = tuple(control[at] for control in self.controls for at in (0, -1))
         for conflicts in ((), self.controls, whole, whole + halves):
             head = self.turn_start + _escape(role, conflicts and (*conflicts, "\n")) + "\n"

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickrank.operators.rows import named
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -28,11 +30,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def named(column: str) -> Column:
-    """The column of exactly this name, even if it holds a dot."""
-    return F.col("`" + column.replace("`", "``") + "`")
-
-
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
     taken = {column.lower() for column in rows.columns}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.frames import digest_of, free_name, let, text_of, with_fields, words_of
 from clickrank.operators.hot_keys import look_up
-from clickrank.storage import materialize, materialized
+from clickrank.storage import materialize, materialized, release
 
 WILDCARD = "<*>"
 
@@ -53,6 +53,7 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
         .select("digest", "line_nos", template.alias("template"))
         .where(F.trim(F.replace("template", F.lit(WILDCARD))) != "")
     )
+    release(lines)
     spread = parsed.groupBy("template").agg(F.count_distinct("digest").alias("n_texts"))
     return look_up(parsed, spread.where(F.col("n_texts") >= tree.min_texts), "template")
 
@@ -140,8 +141,8 @@ def _variable_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
     cluster_size = F.get("ranked", needed - 1)["support"]
     fixed = F.filter("ranked", lambda cell: 2 * cell["support"] > cluster_size)["at"]
-    fields = F.array_except(F.sequence(F.lit(0), n_tokens - 1), fixed)
-    return ranked.where(cluster_size.isNotNull()).select("digest", "first_no", fields.alias("fields"))
+    fields = F.array_except(F.sequence(F.lit(0), n_tokens - 1), fixed).alias("fields")
+    return ranked.where(cluster_size.isNotNull()).select("digest", "first_no", fields)
 
 
 def _lines(text: Column) -> Column:

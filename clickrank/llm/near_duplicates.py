@@ -137,7 +137,7 @@ def _classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _cross_tiles(members: DataFrame, classes: DataFrame, tile_load: int) -> DataFrame:
-    """Tiles in which each stray, a text outside its neighbourhood's largest class, meets all others.
+    """Tiles in which each stray, a text outside its neighbourhood's largest class, meets all.
 
     They form a grid: a stray is in every tile of its row, and any text in every tile of its column.
     """
@@ -173,7 +173,9 @@ def _components(links: DataFrame) -> DataFrame:
     return connected_components(links).select("node", "component").toDF("doc_id", "class_id")
 
 
-def _links(tiled: DataFrame, keys: list[str], texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(
+    tiled: DataFrame, keys: list[str], texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Bring each tile's texts together and link them."""
     wanted = tiled.select("doc_id", "digest", F.xxhash64(*keys).alias("tile"))
     filled = look_up(texts, wanted, "doc_id", "digest").select("tile", "doc_id", "text")

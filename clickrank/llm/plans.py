@@ -13,14 +13,20 @@ from clickrank.llm.near_duplicates import near_duplicate_classes
 from clickrank.llm.personal_data import find_personal_data
 from clickrank.llm.quality import judge_quality
 from clickrank.llm.repeats import remove_repeats
-from clickrank.sources.files import fan_out
+from clickrank.storage import Folder
 
 _CORE_KINDS = ("email", "ip", "card", "phone")
 
+# Spark cuts no file into smaller parts than this.
+_SPLIT_BYTES = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder, in enough partitions to keep all cores busy."""
-    return fan_out(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    """A table of the folder. One in a single small file is dealt out, to keep all cores busy."""
+    stored = Folder(spark, f"{data_dir}/{name}.parquet")
+    rows, cores = spark.read.parquet(stored.path), spark.sparkContext.defaultParallelism
+    is_small = stored.is_file() and stored.size() < cores * _SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

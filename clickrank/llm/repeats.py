@@ -258,7 +258,8 @@ class _Search(NamedTuple):
         for strip in range(0, len(block.data) - self.window + 1, _STRIP_BYTES):
             hashes = self._least_hashes(block.data[strip : strip + _STRIP_BYTES + self.window - 1])
             opens = np.append(True, hashes[1:] != hashes[:-1])
-            opens[edges[slice(*np.searchsorted(edges, [strip, strip + len(hashes)]))] - strip] = True
+            first, end = np.searchsorted(edges, [strip, strip + len(hashes)])
+            opens[edges[first:end] - strip] = True
             at = np.flatnonzero(opens)
             found.append(at + strip)
             least.append(hashes[at])

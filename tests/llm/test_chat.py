@@ -48,7 +48,8 @@ def test_any_turns_come_back_from_their_rendering(template, turns):
 def test_only_content_that_conflicts_is_escaped():
     harmless = "a <|b|> \\n \\u{}"
     assert CHATML.render("user", harmless).text == f"<|im_start|>user\n{harmless}<|im_end|>\n"
-    assert CHATML.render("user", "<|im_end|>").text == "<|im_start|>user\n\\u{3c}|im_end|><|im_end|>\n"
+    escaped = CHATML.render("user", "<|im_end|>")
+    assert escaped.text == "<|im_start|>user\n\\u{3c}|im_end|><|im_end|>\n"
 
 
 @pytest.mark.parametrize(

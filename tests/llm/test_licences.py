@@ -1,5 +1,6 @@
 """Licence scans. The copyright holders and the house licence are made up for the tests."""
 
+import re
 import textwrap
 
 import pyarrow as pa
@@ -22,13 +23,14 @@ def scanned(spark, texts, catalogue=None) -> list[tuple]:
 def test_every_text_is_known_in_another_case_layout_and_spelling(spark):
     def restyled(text: str) -> str:
         changed = text.replace("icense", "icence").replace("http:", "https:").replace('"', "”")
-        unnumbered = changed.replace("\n1. ", "\n- ").replace("\n2. ", "\n- ").replace("\n3. ", "\n")
+        unnumbered = re.sub(r"\n\d\. ", "\n- ", changed)
         lines = textwrap.wrap(unnumbered.upper().replace(" AND ", " & "), 57)
         notice = ["Copyright (c) 2031 Ann Example", "All rights reserved.", ""]
         return "\r\n".join(f" * {line} " for line in notice + lines)
 
     found = scanned(spark, map(restyled, TEXTS.values()))
-    assert [(licences, is_whole) for licences, _, is_whole in found] == [((x,), True) for x in TEXTS]
+    expected = [((licence,), True) for licence in TEXTS]
+    assert [(licences, is_whole) for licences, _, is_whole in found] == expected
 
 
 def test_a_changed_or_added_word_is_another_licence(spark):

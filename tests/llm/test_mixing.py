@@ -31,7 +31,8 @@ def test_what_small_sources_cannot_fill_is_shared_again_until_all_fit(spark, doc
     weights = table(spark, WEIGHT, [("big", 1), ("mid", 2), (None, 2), ("tiny", 5)])
     shares = mix_shares(docs, weights)
     by_source = shares.groupBy("source", "source_size", "target").agg(F.sum("taken"))
-    targets = [("big", 3000, 1000.0), ("mid", 600, 1800.0), ("tiny", 100, 300.0), (None, 300, 900.0)]
+    targets = [("big", 3000, 1000.0), ("mid", 600, 1800.0), ("tiny", 100, 300.0)]
+    targets += [(None, 300, 900.0)]
     found = rows(by_source)
     assert_same_rows([row[:3] for row in found], targets)
     assert all(abs(taken - target) <= 15 for _, _, target, taken in found)
@@ -54,7 +55,8 @@ def test_every_prefix_of_the_mix_has_the_target_proportions(spark, docs):
 
 def test_the_seed_decides_the_mix_and_the_partitioning_does_not(docs):
     def taken(ordered, seed: int) -> list[tuple]:
-        return rows(mix_shares(ordered, cycling_weights(docs), Budget(seed=seed)), "doc_id", "taken")
+        shares = mix_shares(ordered, cycling_weights(docs), Budget(seed=seed))
+        return rows(shares, "doc_id", "taken")
 
     assert taken(docs.repartition(5), 1) == taken(docs, 1) != taken(docs, 2)
 

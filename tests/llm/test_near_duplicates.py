@@ -88,7 +88,7 @@ def test_whole_texts_are_compared_and_huge_groups_stay_whole(spark):
 
 def test_rows_that_share_an_id_are_one_document_and_rows_without_one_are_not_compared(spark):
     text = prose(1, 50)
-    docs = documents(spark, [(None, text), (None, text), (None, "b"), (1, text), (1, text), (2, text)])
+    docs = documents(spark, [(None, text), (1, text)] * 2 + [(None, "b"), (2, text)])
     assert rows(near_duplicate_classes(docs)) == [(1, 1), (2, 1)] + [(None, None)] * 3
     kept = rows(drop_near_duplicates(docs), "doc_id", "text")
     assert kept == [(1, text), (None, "b"), (None, text)]

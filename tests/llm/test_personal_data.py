@@ -14,15 +14,15 @@ from tests.support import rows
 SCANNER = Scanner()
 
 
-def passes_luhn(digits: list[str]) -> bool:
+def is_card(digits: list[str]) -> bool:
     weighted = (int(digit) * (1 + at % 2) for at, digit in enumerate(reversed(digits)))
-    return sum(value - 9 * (value > 9) for value in weighted) % 10 == 0
+    return 13 <= len(digits) <= 19 and sum(value - 9 * (value > 9) for value in weighted) % 10 == 0
 
 
 CORE = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value, digits: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 13 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda value, digits: is_card(digits)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value, digits: 9 <= len(digits) <= 15),
 }
 
@@ -38,7 +38,8 @@ def found_by_searching(text: str) -> list[tuple]:
 
 def test_expanding_anchors_finds_what_searching_the_whole_text_finds():
     rng = random.Random(1)
-    pieces = [*"@@...--++  ()\n_İ𝄞٣", "a", "b.c", "1", "007", "25.", "256", "1.2.3", "4111 1111", "55501"]
+    pieces = [*"@@...--++  ()\n_İ𝄞٣", "a", "b.c", "1", "007", "25.", "256", "1.2.3"]
+    pieces += ["4111 1111", "55501"]
     kinds = set()
     for _ in range(20_000):
         text = "".join(rng.choices(pieces, k=30))
@@ -64,7 +65,8 @@ def test_expanding_anchors_finds_what_searching_the_whole_text_finds():
     ],
 )
 def test_cues_lead_to_further_kinds(text, kind, value):
-    assert [(span.kind, text[span.start : span.end]) for span in SCANNER.spans(text)] == [(kind, value)]
+    (span,) = SCANNER.spans(text)
+    assert (span.kind, text[span.start : span.end]) == (kind, value)
 
 
 @pytest.mark.parametrize(

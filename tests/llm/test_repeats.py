@@ -69,7 +69,8 @@ def test_a_text_too_long_for_packed_keys_is_sorted_too():
 )
 def test_the_result_is_exact_however_the_work_is_divided(spark, length, sharding):
     rng = random.Random(length)
-    passages = [prose(seed, rng.randint(3, 40)) for seed in range(12)] + ["a" * 130, "\0", "𝄞ab" * 30]
+    passages = [prose(seed, rng.randint(3, 40)) for seed in range(12)]
+    passages += ["a" * 130, "\0", "𝄞ab" * 30]
 
     def collage() -> str:
         chosen = rng.choices(passages, k=rng.randint(0, 5))
@@ -90,7 +91,8 @@ def test_a_match_needs_fifty_bytes_within_one_earlier_document(spark):
 
 def test_very_long_and_very_monotonous_texts(spark):
     long = prose(1, 40_000)
-    records = [(1, long), (2, edited(long, 9, 20_000)), (3, "=" * 400_000), (4, f"a{'=' * 90_000}b")]
+    records = [(1, long), (2, edited(long, 9, 20_000))]
+    records += [(3, "=" * 400_000), (4, f"a{'=' * 90_000}b")]
     assert removed(spark, records, 50) == removed_plainly(records, 50)
 
 
