@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clickrank.operators.hot_keys import look_up
 from clickrank.operators.journeys import steps, user_clicks
-from clickrank.operators.rows import stack
 from clickrank.storage import materialize, materialize_measured, release
 
 

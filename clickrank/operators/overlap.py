@@ -143,7 +143,7 @@ class Baskets:
         """Pairs of a left and a larger right member that could be wanted if they first meet here.
 
         They then share no more than remains of either. The smaller product must so be wanted with
-        an equal, and the larger with a subset of itself, which excludes most from a crawler's pairs.
+        an equal, and the larger with a subset of itself, which rules out most of a huge basket.
         """
         remaining, size = F.col("remaining"), F.col("size")
         met = _meetings(
@@ -211,7 +211,7 @@ class Baskets:
         seekers = look_up(barred, reach, "basket", skewed_like=members).where("bar <= reach")
         most = F.least("left_n_wide", "right_n_wide")
         met = _meetings(seekers.where("bar <= n_wide"), partners, self._limits.tile_size)
-        return met.where((F.col("left") != F.col("right")) & (_closeness(most) >= F.col("left_bar")))
+        return met.where("left != right").where(_closeness(most) >= F.col("left_bar"))
 
 
 def _memberships(rows: DataFrame, basket: str, min_size: int) -> DataFrame:

@@ -171,7 +171,7 @@ class TotalsTable:
         sizes = [Folder(self.spark, f"{self.path}/{name}").size() for name in current]
         outgrown = (at + 1 for at, size in enumerate(sizes) if size <= sum(sizes[:at]))
         taken = current[: max(outgrown, default=2)]
-        # What the previous compaction replaced has stayed until now, for readers that were using it.
+        # What the previous compaction replaced has stayed until now, for readers still using it.
         for name in self._written.difference(current):
             self._parts.folder.discard(name)
         self._written.intersection_update(current)

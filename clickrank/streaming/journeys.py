@@ -121,7 +121,8 @@ def record_matches(
     The salts of the first start stay with the checkpoint, since the state is laid out by them.
     """
     first_salts = pinned(clicks.sparkSession, f"{options.checkpoint}/salts", lambda: salts)
-    return append_to_parquet(click_order_matches(clicks, orders, Salts(*first_salts)), path, options)
+    matches = click_order_matches(clicks, orders, Salts(*first_salts))
+    return append_to_parquet(matches, path, options)
 
 
 def _one_share(rows: DataFrame, shares: int) -> Column:

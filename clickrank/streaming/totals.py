@@ -50,8 +50,12 @@ def popularity_table(spark: SparkSession, path: str) -> TotalsTable:
 
 def order_totals_table(spark: SparkSession, path: str) -> TotalsTable:
     """Each product's order lines, units and revenue."""
-    sums = [sum_or_zero(name).alias(name) for name in ORDER_TOTALS if name != "product_id"]
-    return TotalsTable(spark, path, ORDER_TOTALS, lambda rows: rows.groupBy("product_id").agg(*sums))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = [sum_or_zero(name).alias(name) for name in ORDER_TOTALS if name != "product_id"]
+        return rows.groupBy("product_id").agg(*sums)
+
+    return TotalsTable(spark, path, ORDER_TOTALS, merge)
 
 
 def track_popularity(

@@ -159,7 +159,8 @@ def test_an_order_at_a_windows_end_is_unknown_to_that_window(report):
 
 def test_categories_ignore_case_and_padding_and_list_ten_a_day(report):
     clicks = [click(product, MIDNIGHT - 1, category="toys") for product in range(11)]
-    clicks += [click(10, W0, category=" TOYS "), click(1, MIDNIGHT), click(1, MIDNIGHT, category="")]
+    clicks += [click(10, W0, category=" TOYS ")]
+    clicks += [click(1, MIDNIGHT), click(1, MIDNIGHT, category="")]
     columns = "click_date", "category", "rank_no", "product_id", "click_count"
     assert report(rankings.category_top_products, *columns, raw_clicks=clicks) == [
         (SATURDAY, "toys", 1, 10, 2),
@@ -300,7 +301,8 @@ def test_quality_checks_compare_only_values_that_are_there(report):
     sound = click(-1, W0, 1, "", category="cat_4", event_ts=at(W0, 999))
     faulty = click(5, W0, None, None, category="CAT_0", event_ts=at(W0, -1))
     orders = [order(1, quantity, 1.0, 1, W0, 1) for quantity in (1, 0, None)]
-    found = report(warehouse.source_quality_report, raw_clicks=[sound, sound, faulty], raw_orders=orders)
+    clicks = [sound, sound, faulty]
+    found = report(warehouse.source_quality_report, raw_clicks=clicks, raw_orders=orders)
     assert len(found) == 18 and {checked for _, _, checked, _ in found} == {3}
     assert [(check, failures) for _, check, _, failures in found if failures] == [
         ("category_mismatch", 1),

@@ -125,7 +125,8 @@ def test_plans_keep_their_state_in_rocksdb_however_little_they_read(spark, click
     options = new_stream(spark)
     send(click_topic, click(1, W0))
     follow(counters.count_by_event_time(click_topic, count_log, options))
-    assert "RocksDB" in spark.read.text(f"{options.checkpoint}/offsets/0", wholetext=True).first()[0]
+    first_batch = spark.read.text(f"{options.checkpoint}/offsets/0", wholetext=True)
+    assert "RocksDB" in first_batch.first().value
 
 
 def test_windows_before_1970_close_like_any_others(click_topic, count_log, options):
@@ -154,6 +155,7 @@ def test_a_publication_slower_than_the_allowance_loses_nothing(
     count_until(meanwhile_ms)
     pause = F.greatest(meanwhile_ms + 1 - F.unix_millis(F.now()), F.lit(0))
     slowly = F.reflect(F.lit("java.lang.Thread"), F.lit("sleep"), pause).isNotNull()
-    click_topic.publish(spark.range(1).where(slowly).select(F.lit('{"product_id":1}').alias("payload")))
+    payload = F.lit('{"product_id": 1}').alias("payload")
+    click_topic.publish(spark.range(1).where(slowly).select(payload))
     count_until(meanwhile_ms + DAY_MS)
     assert [row[1:] for row in logged(count_log)] == [(1, 1)]
