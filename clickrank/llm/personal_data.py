@@ -30,12 +30,23 @@ class Span(NamedTuple):
 
 
 class Detector(NamedTuple):
-    """Lower-case anchors, the parser that expands them, and the test that a value must pass."""
+    """Lower-case anchors, the parser that expands them, and the test that a value must pass.
+
+    Numbers side by side are parsed as one and fail together. Those of the ``parts`` of such a run
+    that pass are reported as ``<kind>_in_run``.
+    """
 
     kind: str
     anchors: Iterable[str]
     parse: Parser
     is_valid: Callable[[str], bool] = bool
+    parts: re.Pattern | None = None
+
+    def confirm(self, text: str, start: int, end: int) -> list[Span]:
+        if self.is_valid(text[start:end]):
+            return [Span(self.kind, start, end)]
+        parts = self.parts.finditer(text, start, end) if self.parts else ()
+        return [Span(f"{self.kind}_in_run", *one.span()) for one in parts if self.is_valid(one[0])]
 
 
 def starting_at(shape: str) -> Parser:
@@ -131,12 +142,14 @@ def _is_secret(value: str) -> bool:
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _NUMBER_LABEL = r"(?: (?:number|no\.?|id))?[ :=#.]{1,4}"
+_CARD_PART = re.compile(r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)")
+_PHONE_PART = re.compile(r"\+(?:[ ().-]*+\d){9,15}?(?= )")
 
 DETECTORS = (
     Detector("email", "@", around(_ALPHANUMERIC + "._%+-", r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")),
     Detector("ip", string.digits, starting_at(r"(?<!\d)\d++(?:\.\d++){3}"), _is_ipv4),
-    Detector("card", string.digits, starting_at(r"\d(?:[ -]?\d)++"), _is_card),
-    Detector("phone", "+", starting_at(r"\+\d[ ().\d-]+\d"), _is_phone),
+    Detector("card", string.digits, starting_at(r"\d(?:[ -]?\d)++"), _is_card, _CARD_PART),
+    Detector("phone", "+", starting_at(r"\+\d[ ().\d-]+\d"), _is_phone, _PHONE_PART),
     Detector(
         "ipv6",
         ":",
@@ -203,7 +216,7 @@ class Scanner:
         self._anchors.make_automaton()
 
     def spans(self, text: str) -> list[Span]:
-        """The values in a text, by detector and then by start."""
+        """The values in a text, by kind and then by start."""
         # Unlike str.lower, this keeps every code point in its place.
         folded = text.encode("ascii", "replace").lower().decode()
         consumed = [0] * len(self._detectors)
@@ -216,9 +229,8 @@ class Scanner:
                 detector = self._detectors[number]
                 if bounds := detector.parse(text, start, last + 1, consumed[number]):
                     consumed[number] = bounds[1]
-                    if detector.is_valid(text[slice(*bounds)]):
-                        found.append((number, Span(detector.kind, *bounds)))
-        return [span for _, span in sorted(found)]
+                    found += [(number, span) for span in detector.confirm(text, *bounds)]
+        return [span for _, span in sorted(found, key=self._order)]
 
     def redact(self, text: str) -> str:
         """The text with ``[KIND]`` for each value; values that overlap share the first one's."""
@@ -229,13 +241,17 @@ class Scanner:
             done = max(done, span.end)
         return "".join(parts) + text[done:]
 
+    def _order(self, found: tuple[int, Span]) -> tuple:
+        number, span = found
+        return span.kind != self._detectors[number].kind, number, span.start
+
 
 def find_personal_data(docs: DataFrame, detectors: Iterable[Detector] = DETECTORS) -> DataFrame:
-    """Add ``spans``, the ``kind, start, end`` of each value, by detector and then by start.
+    """Add ``spans``, the ``kind, start, end`` of each value, by kind and then by start.
 
-    A detector takes values from the left without overlap, and does not look again inside one that
-    failed its test. Values of different kinds may overlap. Every row is scanned alone, so null or
-    repeated ids do not matter; a null text has no spans.
+    Kinds come in the detectors' order, with the parts of runs last. A detector takes values from
+    the left without overlap; those of different kinds may overlap. Every row is scanned alone, so
+    null or repeated ids do not matter, and a null text has no spans.
     """
     spans = per_row(Scanner(detectors).spans, "array<struct<kind:string,start:bigint,end:bigint>>")
     return docs.withColumn("spans", spans(text_of()))

@@ -69,6 +69,16 @@ def test_cues_lead_to_further_kinds(text, kind, value):
     assert (span.kind, text[span.start : span.end]) == (kind, value)
 
 
+def test_numbers_side_by_side_are_told_apart():
+    text = "+1 (202) 555-0100 4111111111111111 4111 1111 1111 1111 a@b.cd"
+    assert [(span.kind, text[span.start : span.end]) for span in SCANNER.spans(text)] == [
+        ("email", "a@b.cd"),
+        ("card_in_run", "4111111111111111"),
+        ("card_in_run", "4111 1111 1111 1111"),
+        ("phone_in_run", "+1 (202) 555-0100"),
+    ]
+
+
 @pytest.mark.parametrize(
     "text",
     [
