@@ -32,21 +32,22 @@ def product_vectors(
         # Averaging pulls everything one way. Removing all of that would set a best seller against
         # every product that it follows, so half stays.
         pull = F.lit(common).cast("array<double>")
-        moved = F.zip_with(_weighted_mean(dimensions), pull, lambda own, mean: own - mean / 2)
+        around = _weighted_mean("weight", dimensions)
+        moved = F.zip_with(around, pull, lambda own, mean: own - mean / 2)
         blended = (
             look_up(links, vectors, "product_id")
             .groupBy(F.col("neighbour_id").alias("product_id"))
-            .agg(moved.alias("embedding"), F.sum("weight").alias("weight"))
+            .agg(moved.alias("embedding"), F.sum("weight").alias("mass"))
         )
         superseded = vectors
         vectors, overall = materialize_measured(
-            _to_unit_length(blended, start), mean=_weighted_mean(dimensions)
+            _to_unit_length(blended, start), mean=_weighted_mean("mass", dimensions)
         )
         common = overall["mean"]
         release(superseded)
     release(links)
     described = products.withColumnRenamed("clicks", "training_clicks")
-    return described.join(vectors.drop("weight"), "product_id")
+    return described.join(vectors.drop("mass"), "product_id")
 
 
 def _weighted_steps(clicks: DataFrame) -> DataFrame:
@@ -81,8 +82,8 @@ def _links(moves: DataFrame, products: DataFrame) -> DataFrame:
     return materialize(weighted.union(loops))
 
 
-def _weighted_mean(dimensions: int) -> Column:
-    axes = (f"sum(weight * embedding[{axis}]) / sum(weight)" for axis in range(dimensions))
+def _weighted_mean(weight: str, dimensions: int) -> Column:
+    axes = (f"sum({weight} * embedding[{axis}]) / sum({weight})" for axis in range(dimensions))
     return F.expr(f"array({', '.join(axes)})")
 
 
