@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from clickrank.llm.frames import digest_of, free_name, text_of, words_of
 from clickrank.operators.hot_keys import look_up
 from clickrank.operators.ordering import number_rows, running
+from clickrank.operators.rows import shuffle_partitions
 from clickrank.storage import materialize, materialize_measured
 
-# Running totals are taken over slices: 1,024 of each queue, and so many rows of the whole order.
+# A queue's running total is taken in 1,024 slices, so that many tasks share a large source.
 _QUEUE_SLICE = 2**54
-_ORDER_SLICE = 2**13
 
 
 class Budget(NamedTuple):
@@ -80,6 +80,7 @@ def _plan(docs: DataFrame, weights: DataFrame, budget: Budget) -> tuple[DataFram
             F.size(words_of(text_of())).cast("bigint").alias("size"),
         ),
         words=F.sum("size"),
+        rows=F.count("*"),
     )
     words = (measured["words"] or 0) if budget.words is None else budget.words
     weighted = weights.groupBy(queue).agg(F.sum("weight").cast("double").alias("weight"))
@@ -89,7 +90,11 @@ def _plan(docs: DataFrame, weights: DataFrame, budget: Budget) -> tuple[DataFram
         .join(weighted.where("weight > 0"), "queue", "left")
     )
     sized = look_up(rows, _with_targets(sources, words, budget.max_epochs), "queue")
-    return sized, _schedule(sized, words, budget)
+    ordered = _by_finish_time(sized, budget)
+    span = measured["rows"] // shuffle_partitions(docs.sparkSession) + 1
+    in_order = {"keys": [], "order": ["position"], "span": span}
+    spent = running(ordered, "spent", F.sum, "size", inclusive=True, **in_order)
+    return sized, spent.where(F.col("spent") <= words)
 
 
 def _with_targets(sources: DataFrame, words: int, max_epochs: int) -> DataFrame:
@@ -106,7 +111,8 @@ def _with_targets(sources: DataFrame, words: int, max_epochs: int) -> DataFrame:
         per_weight = (words - filled) / open_weight
 
 
-def _schedule(sized: DataFrame, words: int, budget: Budget) -> DataFrame:
+def _by_finish_time(sized: DataFrame, budget: Budget) -> DataFrame:
+    """Every possible use of a row, with its ``position`` in a global range sort."""
     uses = (
         sized.where("size > 0 AND weight > 0")
         .select("row", "identity", "queue", "size", "source_size", "weight")
@@ -117,11 +123,7 @@ def _schedule(sized: DataFrame, words: int, budget: Budget) -> DataFrame:
     queued = running(uses, "served", F.sum, "size", inclusive=True, **in_queue)
     finish = (F.col("epoch") * F.col("source_size") + F.col("served")) / F.col("weight")
     timed = queued.select("row", "identity", "size", "epoch", "lot", finish.alias("finish"))
-
-    ordered = number_rows(timed, ["finish", "lot", "row"]).withColumnRenamed("rank_no", "position")
-    overall = {"keys": [], "order": ["position"], "span": _ORDER_SLICE}
-    spent = running(ordered, "spent", F.sum, "size", inclusive=True, **overall)
-    return spent.where(F.col("spent") <= words)
+    return number_rows(timed, ["finish", "lot", "row"]).withColumnRenamed("rank_no", "position")
 
 
 def _identity() -> Column:
