@@ -15,7 +15,8 @@ from clickrank.storage import Folder, Versions
 class Table:
     """A Parquet table in the session's catalog, stored under ``root`` or else by the catalog.
 
-    Each replacement is a new version in the folder ``<name>.versions`` of its namespace.
+    Each replacement is a new version in the folder ``<name>.versions`` of its namespace. Tables are
+    external, so no change to the catalog removes files.
     """
 
     spark: SparkSession
@@ -27,9 +28,13 @@ class Table:
     def identifier(self) -> str:
         return f"{_quoted(self.namespace)}.{_quoted(self.name)}"
 
-    @property
-    def path(self) -> str | None:
-        return self.root and f"{self.root}/{self.namespace}/{self.name}"
+    @cached_property
+    def path(self) -> str:
+        """Where the table lies until it is replaced. Without a root, its namespace must exist."""
+        if self.root:
+            return f"{self.root}/{self.namespace}/{self.name}"
+        namespace = self.spark.catalog.getDatabase(_quoted(self.namespace))
+        return f"{unquote(namespace.locationUri)}/{self.name}"
 
     def ensure(self, layout: schemas.Layout, path: str | None = None) -> None:
         """Declare the table and its namespace unless they exist.
@@ -39,7 +44,7 @@ class Table:
         self.ensure_namespace()
         if self._is_known():
             return
-        if self.path and not path:
+        if not path:
             Folder(self.spark, self.path).create()
         self._declare(schemas.ddl(layout), path or self.path)
 
@@ -74,10 +79,7 @@ class Table:
 
     @cached_property
     def _versions(self) -> Versions:
-        if self.path:
-            return Versions(self.spark, f"{self.path}.versions")
-        home = unquote(self.spark.catalog.getDatabase(_quoted(self.namespace)).locationUri)
-        return Versions(self.spark, f"{home}/{self.name}.versions")
+        return Versions(self.spark, f"{self.path}.versions")
 
     def _is_known(self) -> bool:
         """Whether the catalog has the table, after bringing it up to date with the files.
@@ -86,12 +88,12 @@ class Table:
         hear of what other applications replace.
         """
         catalog = self.spark.catalog
-        if not (self.path or catalog.databaseExists(_quoted(self.namespace))):
+        if not (self.root or catalog.databaseExists(_quoted(self.namespace))):
             return False
         is_listed, stored = catalog.tableExists(self.identifier), self._versions.current_path()
-        if is_listed and not (stored and basename(self.location()) != basename(stored)):
+        if is_listed and (not stored or basename(self.location()) == basename(stored)):
             return True
-        if not stored and self.path and Folder(self.spark, self.path).last_child("*.parquet"):
+        if not stored and Folder(self.spark, self.path).last_child("*.parquet"):
             stored = self.path
         if stored:
             self.ensure_namespace()
@@ -106,7 +108,7 @@ class Table:
             self.spark.sql(f"DROP TABLE {self.identifier}")
         self._declare(", ".join(f"{_quoted(name)} {kind}" for name, kind in columns), path)
 
-    def _declare(self, columns: str, path: str | None) -> None:
+    def _declare(self, columns: str, path: str) -> None:
         declaration = f"{self.identifier} ({columns}) USING parquet {_location(path)}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {declaration}")
 
