@@ -58,6 +58,7 @@ _TAG_BONUS = {"article": 30, "main": 15}
 _NAME_BONUS = 10
 _SIBLING_SHARE = 0.2
 _MOST_LINKS = 0.5
+_PROSE_CHARS = 80
 
 
 class _Element:
@@ -69,13 +70,15 @@ class _Element:
         self.tag = tag
         self.parent = outer and outer.block
         self.block = self if tag in _BLOCKS or not outer else outer.block
+        # A heading's id repeats its words, and a class within code marks syntax.
+        is_anchor = tag in _HEADINGS and "class" not in attributes
         in_code = self.block is not self and self.block.tag == "pre"
-        is_named = bool(words & _FURNITURE_WORDS) and not in_code
+        is_named = bool(words & _FURNITURE_WORDS) and not (is_anchor or in_code)
         self.in_article = (tag in _TAG_BONUS and not is_named) or bool(outer and outer.in_article)
         heads_article = self.in_article or words & _ARTICLE_WORDS - {"main"}
         is_page_header = (tag == "header" or "header" in words) and not heads_article
         is_furniture = is_named or is_page_header or tag == "form"
-        self.furniture_depth = is_furniture + (outer.furniture_depth if outer else 0)
+        self.furniture = self if is_furniture else outer and outer.furniture
         self.is_hidden = bool(
             (outer and outer.is_hidden)
             or tag in _NEVER_TEXT
@@ -192,19 +195,21 @@ def article_text(html: str) -> str:
 def _outside_furniture(paragraphs: list[_Paragraph]) -> list[_Paragraph]:
     """Drop what is named as furniture, unless the name is that of a wrapper around the article.
 
-    Whole pages get wrapped in a form, or in a class such as ``sidebar-layout``.
+    Whole pages get wrapped in a form, or in a class such as ``sidebar-layout``. The article is
+    known by its element or by its title; where prose lies outside all furniture, it takes both.
     """
-    depths = (
-        paragraph.block.furniture_depth
-        for paragraph in paragraphs
-        if paragraph.block.in_article or paragraph.block.tag == "h1"
-    )
     has_plain_prose = any(
-        not paragraph.block.furniture_depth and len(paragraph.text) - paragraph.link_chars >= 80
-        for paragraph in paragraphs
+        not block.furniture and len(text) - link_chars >= _PROSE_CHARS
+        for block, text, link_chars in paragraphs
     )
-    allowed = 0 if has_plain_prose else min(depths, default=0)
-    return [paragraph for paragraph in paragraphs if paragraph.block.furniture_depth <= allowed]
+    signs = 2 if has_plain_prose else 1
+    blocks = (paragraph.block for paragraph in paragraphs)
+    marked = (block for block in blocks if block.in_article + (block.tag == "h1") >= signs)
+    outer, wrappers = min(marked, key=lambda block: bool(block.furniture), default=None), {None}
+    while outer:
+        wrappers.add(outer)
+        outer = outer.parent
+    return [paragraph for paragraph in paragraphs if paragraph.block.furniture in wrappers]
 
 
 def _award_points(blocks: list[_Element], paragraphs: list[_Paragraph]) -> None:
@@ -252,7 +257,7 @@ def _continues(best: _Element, sibling: _Element) -> bool:
         return True
     if sibling.tag in _CONTAINERS:
         return sibling.points >= max(_SIBLING_SHARE * best.points, 5)
-    return sibling.chars >= 80
+    return sibling.chars >= _PROSE_CHARS
 
 
 def _is_link_list(block: _Element) -> bool:

@@ -40,8 +40,9 @@ COMMENTS = f"<div><p>{CHATTER}</p><p>{CHATTER}</p></div>" * 6
         "<div>" * 20_000 + BODY,
         f'<article class="tag-social">{BODY}<article class="comment">{COMMENTS}</article>',
         f"<font><article><p>{ONE}</font></p>{TWO}</article>",
+        f'<p>{CHATTER}</p><form><article><h1>{ONE}</h1><h2 id="social-life">{TWO}</h2></form>',
     ],
-    ids=range(15),
+    ids=range(16),
 )
 def test_the_article_is_told_from_what_surrounds_it(page):
     assert article_text(page) == f"{ONE} {TWO}"
