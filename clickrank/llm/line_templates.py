@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickrank.llm.frames import digest_of, free_name, let, text_of, with_fields, words_of
 from clickrank.operators.hot_keys import look_up
-from clickrank.storage import materialize, materialized, release
+from clickrank.storage import materialize, materialized
 
 WILDCARD = "<*>"
 
@@ -24,8 +24,8 @@ _VALUE = r"[0-9@]|://"
 class TemplateTree(NamedTuple):
     """What a template is, and in how many different texts it must occur to be dropped.
 
-    Besides numbers and addresses, a template has up to ``max_fields`` variable tokens. At least
-    ``min_fixed`` of its tokens, and a share of ``similarity``, are not variable.
+    Besides numbers and addresses, a line differs from most of its template's lines in up to
+    ``max_fields`` tokens. It agrees in at least ``min_fixed``, and in a share of ``similarity``.
     """
 
     min_texts: int = 10
@@ -38,37 +38,51 @@ class TemplateTree(NamedTuple):
 def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """``digest, line_nos, template, n_texts``: where recurring templates occur, by text digest.
 
-    Exact copies of a text count once, so that they do not turn each other into boilerplate.
-    Blank lines, and lines of nothing but numbers and addresses, have no template.
+    ``is_first`` marks the text with the least id, nulls last. Exact copies of a text count once, so
+    that they do not turn each other into boilerplate. Blank lines, and lines of nothing but numbers
+    and addresses, have no template.
     """
-    lines = materialize(_candidate_lines(docs, tree))
-    fields = _variable_fields(lines, tree)
+    with materialized(_candidate_lines(docs, tree)) as lines:
+        clustered = materialize(lines.join(_clusters(lines, tree), ["digest", "first_no"]))
 
     def generalised(token: Column, at: Column) -> Column:
         return F.when(F.array_contains("fields", at), WILDCARD).otherwise(_masked(token))
 
-    template = F.array_join(F.transform(words_of(F.col("line")), generalised), " ")
-    parsed = materialize(
-        lines.join(fields, ["digest", "first_no"])
-        .select("digest", "line_nos", template.alias("template"))
+    template = F.array_join(F.transform(words_of(F.col("first.line")), generalised), " ")
+    templates = (
+        clustered.withColumn("field", F.explode_outer("fields"))
+        .groupBy("cluster")
+        .agg(
+            F.count_distinct("digest").alias("n_texts"),
+            F.collect_set("field").alias("fields"),
+            F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest", "line")).alias("first"),
+        )
+        .where(F.col("n_texts") >= tree.min_texts)
+        .select("cluster", template, "n_texts", "first.digest")
+        .toDF("cluster", "template", "n_texts", "first")
         .where(F.trim(F.replace("template", F.lit(WILDCARD))) != "")
     )
-    release(lines)
-    spread = parsed.groupBy("template").agg(F.count_distinct("digest").alias("n_texts"))
-    return look_up(parsed, spread.where(F.col("n_texts") >= tree.min_texts), "template")
+    return look_up(clustered.drop("line"), templates, "cluster").select(
+        "digest", "line_nos", "template", "n_texts", F.expr("digest = first").alias("is_first")
+    )
 
 
 def drop_template_lines(
-    docs: DataFrame, tree: TemplateTree = TemplateTree(), count_as: str = "n_dropped_lines"
+    docs: DataFrame,
+    tree: TemplateTree = TemplateTree(),
+    count_as: str = "n_dropped_lines",
+    keep_first: bool = False,
 ) -> DataFrame:
     """Take the :func:`template_lines` out of every ``text``, and add their number as ``count_as``.
 
     All rows stay, and so do all other lines, in order. A text may become empty; a null one stays
-    null. Equal texts get equal results, whatever their ids.
+    null. Equal texts get equal results. With ``keep_first``, a template stays in the first text
+    that has it, so that a much-copied article is not lost from the corpus altogether.
     """
     key, dropped = free_name(docs, "digest"), free_name(docs, "dropped")
     line_nos = F.flatten(F.collect_list("line_nos")).alias(dropped)
-    found = template_lines(docs, tree).groupBy(F.col("digest").alias(key)).agg(line_nos)
+    going = template_lines(docs, tree).where(~(F.col("is_first") & F.lit(keep_first)))
+    found = going.groupBy(F.col("digest").alias(key)).agg(line_nos)
 
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
@@ -83,10 +97,10 @@ def drop_template_lines(
 def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The distinct lines of each distinct text that may belong to a recurring template.
 
-    Cut into one part more than a template has fields, such a line has a part without any field,
+    Cut into one part more than it may have fields, such a line has a part without any field,
     which recurs unchanged in its leaf. Counting parts spares counting the tokens of all prose.
     """
-    texts = docs.select(digest_of(text_of()).alias("digest"), text_of().alias("text"))
+    texts = docs.select("doc_id", digest_of(text_of()).alias("digest"), text_of().alias("text"))
     lines = texts.select("digest", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
     n_parts, tokens = tree.max_fields + 1, F.col("tokens")
     cuts = [F.floor(F.size(tokens) * part / n_parts).cast("int") for part in range(n_parts + 1)]
@@ -106,19 +120,25 @@ def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     def picked(all_lines: Column) -> Column:
         return F.transform("wanted", lambda at: F.struct(at, all_lines[at]))
 
+    numbered = F.inline(let(_lines(F.col("text")), picked)).alias("no", "line")
     return (
-        found.select("digest", F.inline(let(_lines(F.col("text")), picked)).alias("no", "line"))
+        found.select("digest", "doc_id", numbered)
         .groupBy("digest", "line")
-        .agg(F.min("no").alias("first_no"), F.collect_set("no").alias("line_nos"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min("no").alias("first_no"),
+            F.collect_set("no").alias("line_nos"),
+        )
     )
 
 
-def _variable_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The variable positions, ``fields``, of each line that has enough fixed ones.
+def _clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``cluster`` and the variable positions, ``fields``, of each line with enough fixed ones.
 
     A token's support is the number of the leaf's lines that have it in the same place. The least
     support among the tokens that a template needs tells the size of the line's cluster, and a token
-    is fixed if more than half that many lines agree on it.
+    is fixed if more than half that many lines agree on it. Lines form a cluster if they are equal
+    once each of their fields is given the commonest token of its place.
     """
     tokens, n_tokens = F.col("tokens"), F.col("n_tokens")
     described = {"leaf": _leaf(tokens, tree), "n_tokens": F.size(tokens)}
@@ -126,13 +146,17 @@ def _variable_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         _with_tokens(lines)
         .withColumns(described)
         .select("digest", "first_no", *described, F.posexplode(tokens).alias("at", "token"))
-        .withColumn("cell", F.xxhash64("leaf", "at", "token"))
+        .withColumns({"place": F.xxhash64("leaf", "at"), "cell": F.xxhash64("leaf", "at", "token")})
     )
-    supports = cells.groupBy("cell").agg(F.count("*").alias("support"))
+    supports = cells.groupBy("place", "cell").agg(F.count("*").alias("support"))
+    frequent = materialize(supports.where(F.col("support") >= tree.min_texts))
+    commonest = F.max(F.struct("support", "cell"))["cell"].alias("commonest")
+    filled = look_up(cells, frequent.groupBy("place").agg(commonest), "place")
+    entry = F.struct("support", "at", "cell", "commonest")
     ranked = (
-        look_up(cells, supports.where(F.col("support") >= tree.min_texts), "cell")
-        .groupBy("digest", "first_no", "n_tokens")
-        .agg(F.sort_array(F.collect_list(F.struct("support", "at")), asc=False).alias("ranked"))
+        look_up(filled, frequent, "place", "cell", how="left", skewed_like=cells)
+        .groupBy("digest", "first_no", *described)
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("ranked"))
     )
     needed = F.greatest(
         n_tokens - tree.max_fields,
@@ -140,9 +164,18 @@ def _variable_fields(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         F.least(n_tokens, F.lit(tree.min_fixed)),
     )
     cluster_size = F.get("ranked", needed - 1)["support"]
-    fixed = F.filter("ranked", lambda cell: 2 * cell["support"] > cluster_size)["at"]
-    fields = F.array_except(F.sequence(F.lit(0), n_tokens - 1), fixed).alias("fields")
-    return ranked.where(cluster_size.isNotNull()).select("digest", "first_no", fields)
+
+    def is_fixed(one: Column) -> Column:
+        return 2 * one["support"] > cluster_size
+
+    def folded(total: Column, one: Column) -> Column:
+        return total.bitwiseXOR(F.when(is_fixed(one), one["cell"]).otherwise(one["commonest"]))
+
+    fields = F.array_except(F.sequence(F.lit(0), n_tokens - 1), F.filter("ranked", is_fixed)["at"])
+    cluster = F.aggregate("ranked", F.col("leaf"), folded)
+    return ranked.where(cluster_size.isNotNull()).select(
+        "digest", "first_no", cluster.alias("cluster"), fields.alias("fields")
+    )
 
 
 def _lines(text: Column) -> Column:

@@ -65,9 +65,23 @@ def test_frequent_values_of_a_field_do_not_split_its_template(spark):
     assert rows(found, "template") == [("Filed by <*> on the <*> desk today",)] * 25
 
 
+def test_rare_values_of_a_field_join_the_template_of_its_usual_value(spark):
+    authors = ["admin"] * 9 + ["Ann", "Bo"]
+    texts = [f"{prose(n, 5)}\nPosted by {author} in the news" for n, author in enumerate(authors)]
+    found = template_lines(documents(spark, enumerate(texts)), TREE)
+    assert rows(found, "template", "n_texts") == [("Posted by <*> in the news", 11)] * 11
+
+
 def test_null_texts_stay_null_and_equal_texts_get_equal_results(spark):
     others = [(n, f"{prose(n, 5)}\nshare this page") for n in range(2, 6)]
     odd = [(None, None), (0, ""), (1, "share this page"), (1, "share this page")]
     cleaned = drop_template_lines(documents(spark, odd + others), TREE)
     found = rows(cleaned.where("doc_id IS NULL OR doc_id < 2"), "doc_id", "text", "n_dropped_lines")
     assert found == [(0, "", 0), (1, "", 1), (1, "", 1), (None, None, 0)]
+
+
+def test_the_first_of_many_near_copies_can_be_kept_whole(spark):
+    article = prose("article", 40)
+    copies = [(doc_id, edited(article, 10 + n)) for n, doc_id in enumerate([None, 8, 3, 5, 9])]
+    cleaned = drop_template_lines(documents(spark, copies), TREE, keep_first=True)
+    assert rows(cleaned.where("text != ''"), "doc_id", "text") == [copies[2]]

@@ -30,7 +30,9 @@ PLANTED = [
     (23, "$$$ " * 50),
     (24, ""),
     (None, None),
+    *((30 + n, edited(CLEAN[3], 10 + n)) for n in range(15)),
 ]
+KEPT = CLEAN | {0: f"{CLEAN[0]}\n{FOOTER}"}
 CLASHING = (
     "digest DIGEST_ dropped n_dropped_lines found finding number identity row size count block "
     "class_id original tile tokens line queue weight at unit a.b"
@@ -63,7 +65,7 @@ def crowded(spark, planted):
 
 def test_the_pipeline_leaves_exactly_the_clean_texts(spark, planted):
     mix = corpus_pipeline.run(spark, planted)
-    expected = [(doc_id, text, len(text), 0) for doc_id, text in CLEAN.items()]
+    expected = [(doc_id, text, len(text), 0) for doc_id, text in KEPT.items()]
     assert rows(mix, "doc_id", "text", "n_chars", "epoch") == expected
 
 
@@ -75,8 +77,8 @@ def test_each_stage_does_its_part_and_keeps_all_columns_without_broadcasts(spark
             assert docs.dtypes == crowded.dtypes
             docs = materialize(stage(spark, docs, planted))
             planted_left.append([doc_id for (doc_id,) in rows(docs, "doc_id") if doc_id >= 20])
-    assert planted_left == [[20, 21, 22], [20, 21, 22], [22], [], []]
-    assert rows(docs, "doc_id", "text", *CLASHING) == [(*doc, *CLASHING) for doc in CLEAN.items()]
+    assert planted_left == [[20, 21, 22, *range(30, 45)], [20, 21, 22], [22], [], []]
+    assert rows(docs, "doc_id", "text", *CLASHING) == [(*doc, *CLASHING) for doc in KEPT.items()]
 
 
 def test_results_replace_columns_of_their_name_and_leave_the_others(spark, planted, crowded):
