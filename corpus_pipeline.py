@@ -24,9 +24,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines of recurring templates, update ``n_chars``, and drop what has no words left."""
+    """Drop lines of recurring templates, update ``n_chars``, and drop what has no words left.
+
+    The first text with a template keeps it, or a group of near copies would vanish here entirely.
+    """
     n_dropped = free_name(docs, "n_dropped_lines")
-    cleaned = drop_template_lines(docs, count_as=n_dropped).drop(n_dropped)
+    cleaned = drop_template_lines(docs, count_as=n_dropped, keep_first=True).drop(n_dropped)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
     return cleaned.where(F.col("text").rlike(WORD))
