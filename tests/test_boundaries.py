@@ -290,6 +290,16 @@ def test_a_step_may_take_exactly_thirty_minutes(report):
     assert found == [(1, 2, 1, 1, 0.5), (1, 3, 1, 1, 0.5)]
 
 
+def test_two_baskets_and_exactly_five_percent_put_products_in_one_place_of_the_list(report):
+    baskets = [(1, 2), (3, 4)] * 2 + [(1,)] * 38 + [(3,)] * 39 + [(5, 6)]
+    orders = [order(item, order_id=n) for n, basket in enumerate(baskets) for item in basket]
+    since = epoch_millis(RUN_TIME) - 300_000
+    clicks = [click(product, since) for product in range(1, 8)] + [click(8, since - 1)]
+    columns = "rank_no", "product_id"
+    found = report(affinity.varied_top_products, *columns, raw_clicks=clicks, raw_orders=orders)
+    assert found == list(enumerate([3, 1, 4, 5, 6, 7], start=1))
+
+
 def test_the_earliest_copy_of_an_event_stays_and_nulls_sort_last(report):
     clicks = [click(1, None, 1, "a"), click(2, W1, 1, "a"), click(3, W0, None, "a")]
     clicks += [click(4, W0, 9, "a"), click(5, W0, 1, "A"), click(6, W0), click(6, W0)]
