@@ -28,6 +28,10 @@ class Bags(NamedTuple):
     def sizes(self) -> np.ndarray:
         return np.bincount(self.text, self.weight, self.n_texts).astype(np.int64)
 
+    def elements(self) -> np.ndarray:
+        """The bags as sets, with an element for the first, second, ... occurrence of a shingle."""
+        return np.repeat(self.shingle, self.weight) + ranges(0, self.weight).view(np.uint64) * STEP
+
 
 def shingle_bags(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> Bags:
     """The bags of up to 65,536 texts. A text with too few words, or none, is its own shingle."""

@@ -3,11 +3,13 @@
 Exact copies are merged first. All buckets with the same least document, their pivot, then form one
 neighbourhood, so a text travels once per pivot rather than once per band. Neighbourhoods are cut
 into tiles of bounded size. A task compares the texts of a tile exactly and passes on one link per
-text, never the pairs. Only texts that are still apart from their neighbourhood's largest class
-afterwards have to meet its other tiles, so a huge group of near copies costs linear time.
+text, never the pairs.
+
+A text that is then still apart from its neighbourhood's largest class is a *stray*, and has to meet
+the other tiles too. A huge group of near copies leaves few strays. A crowd that merely shares a
+passage is all strays, but those with too much text of their own are ruled out by counting shingles.
 """
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -16,19 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickrank.llm.bag_minhash import Bags, shingle_bags, signatures
-from clickrank.llm.batches import bounds_of, cuts, per_slice, ranges, run_starts, whole_groups
+from clickrank.llm.bag_minhash import shingle_bags, signatures
+from clickrank.llm.batches import bounds_of, per_slice
 from clickrank.llm.frames import digest_of, free_name, text_of
 from clickrank.llm.hashing import STEP, mix
+from clickrank.llm.tiles import link_tiles
 from clickrank.operators.graph import connected_components
 from clickrank.operators.hot_keys import look_up
 from clickrank.operators.rows import spread
-from clickrank.storage import materialize, materialize_measured, release
+from clickrank.storage import materialize, materialize_measured, materialized, release
 
 # What a text adds to a tile besides its shingles, which bounds the number of texts in a tile.
 _TEXT_LOAD = 400
-_MATRIX_CELLS = 2**22
-_TABLE_BYTES = 2**19
 
 
 class Similarity(NamedTuple):
@@ -53,7 +54,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     null, empty and blank texts form one class. Rows that share an id are one document, for which
     the text with the least digest stands. A row without an id is not compared; its class is null.
     """
-    sign = per_slice(partial(_sign, similarity), "struct<load:bigint,buckets:array<bigint>>")
+    sign = per_slice(partial(_sign, similarity), "struct<size:bigint,buckets:array<bigint>>")
     identified = docs.where(F.col("doc_id").isNotNull())
     texts = identified.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
     texts = texts.withColumn("digest", digest_of(F.col("text")))
@@ -69,7 +70,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
             F.any_value("signed").alias("signed"),
         )
     )
-    classes = _classes(_neighbourhoods(originals), texts, similarity)
+    members = _neighbourhoods(originals)
+    wanted = members.select("doc_id", "digest").distinct()
+    fetched = look_up(texts, wanted, "doc_id", "digest", how="semi").drop("digest")
+    with materialized(fetched.dropDuplicates(["doc_id"])) as member_texts:
+        classes = _classes(members.drop("digest"), member_texts, similarity)
     not_alone = (
         originals.join(classes, "doc_id", "left")
         .where("class_id IS NOT NULL OR copies > 1")
@@ -77,7 +82,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     )
     named = look_up(by_id.drop("signed"), not_alone, "digest", how="left", skewed_like=signed)
     result = materialize(named.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
-    release(signed, originals)
+    release(signed, originals, members)
     return result.union(docs.where(F.col("doc_id").isNull()).select("doc_id", "doc_id"))
 
 
@@ -96,19 +101,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sign(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
-    """Each text's load, and its bucket in each band."""
+    """Each text's number of shingles, and its bucket in each band."""
     bags = shingle_bags(texts, similarity.shingle_words)
     slots = similarity.bands * similarity.band_slots
     placed = mix(signatures(bags, slots) + STEP * np.arange(slots, dtype=np.uint64))
     buckets = placed.reshape(-1, similarity.band_slots).sum(axis=1).view(np.int64)
     by_text = pa.FixedSizeListArray.from_arrays(buckets, similarity.bands)
-    return pa.StructArray.from_arrays([bags.sizes() + _TEXT_LOAD, by_text], ["load", "buckets"])
+    return pa.StructArray.from_arrays([bags.sizes(), by_text], ["size", "buckets"])
 
 
 def _neighbourhoods(originals: DataFrame) -> DataFrame:
-    """``pivot, doc_id, digest, load`` for the members of all buckets that hold more than one."""
+    """``pivot, doc_id, digest, size`` for the members of all buckets that hold more than one."""
     bucket = F.explode("signed.buckets").alias("bucket")
-    entries = originals.select("doc_id", "digest", "signed.load", bucket)
+    entries = originals.select("doc_id", "digest", "signed.size", bucket)
     pivots = (
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members"))
@@ -120,114 +125,116 @@ def _neighbourhoods(originals: DataFrame) -> DataFrame:
 
 def _classes(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, class_id`` for the texts that have links."""
-    parts = F.least(F.ceil(F.sum("load") / similarity.tile_load), F.count("*") - 1).alias("parts")
+    parts = F.least(_parts(F.lit(True), similarity), F.count("*") - 1).alias("parts")
     cut, measured = materialize_measured(
         members.groupBy("pivot").agg(parts).where("parts > 1"), pivots=F.count("*")
     )
     members = look_up(members, cut, "pivot", how="left").fillna({"parts": 1})
     is_pivot = F.col("doc_id") == F.col("pivot")
     own_parts = F.when(is_pivot, _all_of("parts")).otherwise(F.array(_one_of("parts")))
-    tiled = members.withColumn("part", F.explode(own_parts))
-    classes = _components(_links(tiled, ["pivot", "part"], texts, similarity))
+    tiled = members.select("doc_id", "pivot", F.explode(own_parts).alias("part"))
+    classes = _components(_links(tiled, texts, similarity))
     if not measured["pivots"]:
         return classes
-    crossed = _cross_tiles(members.where("parts > 1"), classes, similarity.tile_load)
-    links = _links(crossed, ["pivot", "stray_part", "part"], texts, similarity)
-    return _components(links.union(classes))
+    unsettled = _with_strays(members.where("parts > 1").drop("parts"), classes, texts, similarity)
+    return _components(_links(_grid(unsettled, similarity), texts, similarity).union(classes))
+
 
+def _with_strays(
+    members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members that may have links across tiles, and whether each ``is_stray``."""
+    joined = members.join(classes, "doc_id", "left")
+    classed = materialize(joined.withColumn("class_id", F.coalesce("class_id", "doc_id")))
+    loads = classed.groupBy("pivot", "class_id").agg(F.sum(_load()).alias("load"))
+    summaries, measured = materialize_measured(
+        loads.groupBy("pivot").agg(
+            F.max_by("class_id", "load").alias("largest"),
+            (F.sum("load") - F.max("load") > similarity.tile_load).alias("is_crowd"),
+        ),
+        any_crowd=F.bool_or("is_crowd"),
+    )
+    marked = look_up(classed, summaries, "pivot")
+    marked = marked.withColumn("is_stray", F.col("class_id") != F.col("largest"))
+    if not measured["any_crowd"]:
+        return marked
+    linkable = _linkable(marked.where("is_crowd"), texts, similarity)
+    return marked.where("NOT is_crowd").unionByName(linkable)
 
-def _cross_tiles(members: DataFrame, classes: DataFrame, tile_load: int) -> DataFrame:
-    """Tiles in which each stray, a text outside its neighbourhood's largest class, meets all.
 
-    They form a grid: a stray is in every tile of its row, and any text in every tile of its column.
+def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the members that cannot have a link between a stray and another class.
+
+    A text shares no more with another class than its shingles that occur in other classes at all.
+    That bounds the size of its partners, its ``reach``, and each must be within the other's.
     """
-    classed = materialize(
-        members.join(classes, "doc_id", "left").withColumn(
-            "class_id", F.coalesce("class_id", "doc_id")
-        )
-    )
-    loads = classed.groupBy("pivot", "class_id").agg(F.sum("load").alias("load"))
-    plans = loads.groupBy("pivot").agg(
-        F.max(F.struct("load", "class_id"))["class_id"].alias("largest"),
-        F.ceil((F.sum("load") - F.max("load")) / tile_load).alias("stray_parts"),
+    elements_of = per_slice(partial(_elements, similarity), "array<bigint>")
+    listed = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id").select(
+        "doc_id", "class_id", F.explode(elements_of("text")).alias("element")
     )
-    planned = look_up(classed, plans.where("stray_parts > 0"), "pivot")
-    by_row = planned.where("class_id != largest").select(
-        "*", _one_of("stray_parts").alias("stray_part"), F.explode(_all_of("parts")).alias("part")
+    crosses = (F.min("class_id") != F.max("class_id")).alias("crosses")
+    common = listed.groupBy("element").agg(crosses).where("crosses").select("element")
+    counts = look_up(listed, common, "element", how="semi").groupBy("doc_id").count()
+    reach = F.ceil(F.col("count") * (1 + 1 / similarity.threshold)) - F.col("size")
+    bounded = materialize(members.join(counts, "doc_id").withColumn("reach", reach))
+
+    def extremes(among: Column) -> Column:
+        smallest, farthest = F.min(F.when(among, F.col("size"))), F.max(F.when(among, reach))
+        return F.struct(smallest.alias("size"), farthest.alias("reach"))
+
+    is_stray = F.col("is_stray")
+    offers = bounded.groupBy("pivot").agg(
+        extremes(F.lit(True)).alias("of_all"), extremes(is_stray).alias("of_strays")
     )
-    by_column = planned.select(
-        "*", F.explode(_all_of("stray_parts")).alias("stray_part"), _one_of("parts").alias("part")
-    )
-    return by_row.union(by_column).distinct()
+    partner = F.when(is_stray, F.col("of_all")).otherwise(F.col("of_strays"))
+    fits = (partner["size"] <= F.col("reach")) & (F.col("size") <= partner["reach"])
+    return look_up(bounded, offers, "pivot").where(fits).select(*members.columns)
 
 
-def _one_of(parts: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(parts))
+def _elements(similarity: Similarity, texts: pa.Array) -> pa.ListArray:
+    bags = shingle_bags(texts, similarity.shingle_words)
+    return pa.ListArray.from_arrays(bounds_of(bags.sizes()), bags.elements().view(np.int64))
 
 
-def _all_of(parts: str) -> Column:
-    return F.sequence(F.lit(0), F.col(parts) - 1)
+def _grid(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which strays meet all: a stray fills a row of the grid, and every text a column."""
+    shapes = members.groupBy("pivot").agg(
+        _parts(F.col("is_stray"), similarity).alias("rows"),
+        _parts(F.lit(True), similarity).alias("columns"),
+    )
+    placed = look_up(members, shapes.where("rows > 0"), "pivot")
+    strays = placed.where("is_stray")
+    by_row = strays.select("doc_id", "pivot", _one_of("rows"), F.explode(_all_of("columns")))
+    by_column = placed.select("doc_id", "pivot", F.explode(_all_of("rows")), _one_of("columns"))
+    return by_row.union(by_column).toDF("doc_id", "pivot", "row", "column").distinct()
+
+
+def _links(tiled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Bring each tile's texts together and link them. All columns but the id name the tile."""
+    tile = F.xxhash64(*tiled.drop("doc_id").columns).alias("tile")
+    filled = tiled.select(tile, "doc_id").join(texts, "doc_id")
+    ordered = spread(filled, "tile").sortWithinPartitions("tile", "doc_id")
+    link = partial(link_tiles, similarity.shingle_words, similarity.threshold)
+    return materialize(ordered.mapInArrow(link, "doc_id bigint, class_id bigint"))
 
 
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links).select("node", "component").toDF("doc_id", "class_id")
 
 
-def _links(
-    tiled: DataFrame, keys: list[str], texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Bring each tile's texts together and link them."""
-    wanted = tiled.select("doc_id", "digest", F.xxhash64(*keys).alias("tile"))
-    filled = look_up(texts, wanted, "doc_id", "digest").select("tile", "doc_id", "text")
-    member = ["tile", "doc_id"]
-    ordered = spread(filled, "tile").dropDuplicates(member).sortWithinPartitions(member)
-    return ordered.mapInArrow(partial(_link_tiles, similarity), "doc_id bigint, class_id bigint")
-
-
-def _link_tiles(similarity: Similarity, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each text to the first text of its class within its tile."""
-    for tiles in whole_groups(rows, "tile", "text", _TABLE_BYTES):
-        bags = shingle_bags(tiles["text"], similarity.shingle_words)
-        elements, sizes = _numbered_occurrences(bags), bags.sizes()
-        text_bounds = bounds_of(sizes)
-        starts = run_starts(tiles["tile"].to_numpy()).tolist()
-        roots = np.arange(len(tiles))
-        for first, end in zip(starts, [*starts[1:], len(tiles)]):
-            own_sizes = sizes[first:end]
-            shared = _overlaps(elements[text_bounds[first] : text_bounds[end]], own_sizes)
-            linked = shared / (own_sizes[:, None] + own_sizes - shared) >= similarity.threshold
-            roots[first:end] = first + _roots(linked)
-        ids, joined = tiles["doc_id"].to_numpy(), roots != np.arange(len(tiles))
-        yield pa.record_batch({"doc_id": ids[joined], "class_id": ids[roots[joined]]})
-
-
-def _numbered_occurrences(bags: Bags) -> np.ndarray:
-    """The bags as sets, with an element for the first, second, ... occurrence of each shingle."""
-    return np.repeat(bags.shingle, bags.weight) + ranges(0, bags.weight).view(np.uint64) * STEP
-
-
-def _overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many elements each two of the sets, laid end to end, have in common."""
-    order = np.argsort(elements)
-    starts = run_starts(elements[order])
-    holders = np.diff(starts, append=len(order))
-    starts, holders = starts[holders > 1], holders[holders > 1]
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    shared = np.zeros((len(sizes), len(sizes)))
-    for first, end in cuts(np.full(len(starts), len(sizes)), _MATRIX_CELLS):
-        held = np.zeros((end - first, len(sizes)), np.float32)
-        element = np.repeat(np.arange(end - first), holders[first:end])
-        held[element, owner[order[ranges(starts[first:end], holders[first:end])]]] = 1
-        shared += held.T @ held
-    return shared
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first node of each node's component, for a symmetric adjacency matrix."""
-    roots = np.full(len(linked), -1)
-    for node in range(len(linked)):
-        reached = [node] if roots[node] < 0 else []
-        while len(reached):
-            roots[reached] = node
-            reached = np.flatnonzero(linked[reached].any(axis=0) & (roots < 0))
-    return roots
+def _load() -> Column:
+    return F.col("size") + _TEXT_LOAD
+
+
+def _parts(among: Column, similarity: Similarity) -> Column:
+    """An aggregate for the parts that some of a neighbourhood's texts fill, one text at least."""
+    filled = F.ceil(F.sum(F.when(among, _load())) / similarity.tile_load)
+    return F.least(filled, F.count_if(among))
+
+
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(parts))
+
+
+def _all_of(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)

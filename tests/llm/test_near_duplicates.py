@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clickrank.llm import near_duplicates
 from clickrank.llm.bag_minhash import shingle_bags, signatures
 from clickrank.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import documents, edited, letters, prose, words
@@ -86,6 +87,24 @@ def test_whole_texts_are_compared_and_huge_groups_stay_whole(spark):
     assert rows(kept, "doc_id") == [(0,), (2,), (3,)]
 
 
+def test_a_crowd_that_shares_a_passage_is_not_compared_all_with_all(spark, monkeypatch):
+    tiled_rows, links = [], near_duplicates._links
+
+    def counted(tiled, *others):
+        tiled_rows.append(tiled.count())
+        return links(tiled, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    passage = prose("passage", 104)
+    texts = [f"{passage} {prose(n, 26 + n % 20)}" for n in range(2_000)]
+    # Each of these reaches the threshold with the bare passage, and with nothing else.
+    texts += [f"{passage} {prose(seed, 25)}" for seed in "abc"] + [passage]
+    docs = documents(spark, enumerate(texts))
+    classes = near_duplicate_classes(docs, Similarity(tile_load=9_000))
+    assert rows(classes.where("doc_id != class_id")) == [(n, 2_000) for n in (2_001, 2_002, 2_003)]
+    assert sum(tiled_rows) < 12 * len(texts)
+
+
 def test_rows_that_share_an_id_are_one_document_and_rows_without_one_are_not_compared(spark):
     text = prose(1, 50)
     docs = documents(spark, [(None, text), (1, text)] * 2 + [(None, "b"), (2, text)])
