@@ -191,7 +191,7 @@ class Baskets:
         candidates = stack(
             self._candidates(strays, members, keep), self._candidates(joined, strays, keep)
         )
-        return self._wanted(candidates, keep).select("left", "right")
+        return self._wanted(candidates.distinct(), keep).select("left", "right")
 
     def _rivals(self, found: DataFrame, min_shared: int, k: int) -> DataFrame:
         """Meetings in wide baskets with partners that could displace one of the ``k`` found.

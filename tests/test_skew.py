@@ -157,6 +157,20 @@ def test_groups_are_exact_despite_huge_orders(crawled):
     assert rows(groups) == rows(run_sql(affinity_sql.PRODUCT_GROUPS, crawled.folder))
 
 
+def test_sparse_links_that_only_huge_orders_make_are_exact_too(spark):
+    chance = random.Random(4)
+    baskets_of = {item: set(chance.sample(range(12), chance.randint(3, 6))) for item in range(70)}
+    group = {item: item for item in baskets_of}
+    for (a, of_a), (b, of_b) in combinations(baskets_of.items(), 2):
+        if 5 * len(of_a & of_b) >= 4 * max(len(of_a), len(of_b)):
+            low, high = sorted((group[a], group[b]))
+            group = {item: low if number == high else number for item, number in group.items()}
+    lines = [order(item, order_id=n) for item, baskets in baskets_of.items() for n in baskets]
+    groups = affinity.product_groups(frame(spark, schemas.ORDER, lines), 0.8, limits=TIGHT)
+    assert rows(groups, "product_id", "group_id") == sorted(group.items())
+    assert 20 < len(set(group.values())) < 60
+
+
 def test_frequent_sets_count_the_huge_orders_too(spark):
     baskets = [range(60), range(2, 70), [1, 2, 3, 4], [1, 2, 3], [4, 65], [4, 65], [80, 81]]
     lines = [order(item, order_id=n) for n, basket in enumerate(baskets) for item in basket]
