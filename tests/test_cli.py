@@ -81,8 +81,8 @@ def test_clicks_become_recommendations(spark, run, tmp_path, capsys):
 
 
 def test_reloading_tracking_and_training_work_on_one_warehouse(spark, run, tmp_path, capsys):
-    header, ordered = "user_id,product_id,quantity,price,order_ts", at(W1).isoformat()
-    write_csv(tmp_path / "orders", "a.csv", header, f"0,1,2,3,{ordered}", f"1,2,4,1,{ordered}")
+    header, ordered = ",".join(schemas.ORDER), at(W1).isoformat()
+    write_csv(tmp_path / "orders", "a.csv", header, f"7,0,1,2,3,{ordered}", f"8,1,2,4,1,{ordered}")
     lines = ["set-up", "count-clicks --once", "refresh", "track-orders --once", "fit-weights"]
     assert not any(map(run, [*lines, f"build-daily-facts --output {tmp_path / 'facts'}"]))
     totals = order_totals_table(spark, str(tmp_path / "output")).read()
