@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,8 @@ from clickrank.learning.store import ModelStore
 from clickrank.operators.rows import present
 from clickrank.session import build_session
 from clickrank.settings import Settings
-from clickrank.sinks.serving import FileStore, RedisStore, ServingStore
+from clickrank.sinks.profiles import FileProfiles, ProfileStore, RedisProfiles
+from clickrank.sinks.serving import FileStore, RedisStore, ServingStore, redis_client
 from clickrank.sinks.warehouse import Warehouse
 from clickrank.sources.topics import FileTopic, KafkaTopic, Topic
 from clickrank.storage import Folder
@@ -28,6 +29,8 @@ WAREHOUSE = ("warehouse", "raw_namespace", "mart_namespace")
 SALES = (*WAREHOUSE, "order_totals")
 RULE = ("weight_clicks", "weight_orders", "top")
 
+_REDIS_SCHEMES = ("redis://", "rediss://")
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -65,10 +68,17 @@ class Deployment:
     @property
     def store(self) -> ServingStore:
         place = self.settings.required("serving")
-        if place.startswith(("redis://", "rediss://")):
+        if place.startswith(_REDIS_SCHEMES):
             return RedisStore.from_url(place)
         return FileStore(self.spark, place)
 
+    @property
+    def profile_store(self) -> ProfileStore:
+        place = self.settings.required("serving")
+        if place.startswith(_REDIS_SCHEMES):
+            return RedisProfiles(partial(redis_client, place))
+        return FileProfiles(self.spark, place)
+
     @property
     def model(self) -> ModelStore:
         return ModelStore(self.spark, self.settings.required("model"))

@@ -13,6 +13,7 @@ from clickrank.commands.deployment import (
     command,
 )
 from clickrank.jobs import main_path
+from clickrank.jobs.profiles import refresh_profiles
 from clickrank.jobs.refresh import refresh_recommendations, reload_orders, republish_keys
 from clickrank.operators.ranking import newest_rows
 from clickrank.streaming import rankings
@@ -74,6 +75,14 @@ def publish_keys(at: Deployment) -> None:
     republish_keys(at.count_log, at.sales(), at.store, at.settings.rule)
 
 
+@command(*WAREHOUSE, "serving", "run_time")
+def publish_profiles(at: Deployment) -> None:
+    """Replace the user feature table, then publish one profile per user to the serving store."""
+    store, warehouse = at.profile_store, at.warehouse
+    clicks, orders = warehouse.clicks.read(), at.orders_with("order_id", "user_id", "order_ts")
+    refresh_profiles(clicks, orders, warehouse.user_features, store, at.settings.run_time)
+
+
 @command(*WAREHOUSE, "top")
 def show_mart(at: Deployment) -> None:
     """Print the newest rows of the mart."""

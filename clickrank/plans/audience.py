@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickrank.operators import journeys, personal, traffic
+from clickrank.jobs.profiles import refresh_profiles
+from clickrank.operators import journeys, personal, shoppers, traffic
 from clickrank.operators.clicks import countable_clicks, popular_products
 from clickrank.operators.ranking import rank_all
-from clickrank.plans.sandbox import RUN_TIME
+from clickrank.plans.sandbox import RUN_TIME, new_profile_store, new_warehouse
+from clickrank.sinks.profiles import parse_profiles
 from clickrank.sources.shop import ShopData
 
 
@@ -69,3 +71,24 @@ def unbought_top_products_per_user(
     ranking = rank_all(popular_products(countable_clicks(shop.clicks()), as_of), shop.orders())
     offered = personal.unbought_products(shop.clicks(), shop.orders(), ranking)
     return offered.select("user_id", "rank_no", "product_id", "score")
+
+
+def publish_user_features(
+    spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME
+) -> DataFrame:
+    """Each shopper's profile of browsing, buying and spending, as the serving store holds it.
+
+    The feature table is replaced first, and then published as one JSON object per user. Only what
+    happened before the run time counts, so the profiles of a past run can be built again.
+    """
+    shop, store = ShopData(spark, data_dir), new_profile_store(spark)
+    refresh_profiles(shop.clicks(), shop.orders(), new_warehouse(spark).user_features, store, as_of)
+    return parse_profiles(store.profiles())
+
+
+def buyer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new buyers buy again in the later weeks, and what they spend.
+
+    It shows whether the shop keeps its customers, and what a new one is worth after so many weeks.
+    """
+    return shoppers.retention_cohorts(ShopData(spark, data_dir).orders())

@@ -93,3 +93,48 @@ unbought AS (
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY place)::INT AS rank_no,
     product_id, score
 FROM unbought QUALIFY rank_no <= 10"""
+
+USER_PROFILES = """
+WITH clicks AS (
+    SELECT * FROM raw_clicks
+    WHERE user_id IS NOT NULL AND event_ts_ms < epoch_ms(TIMESTAMP '2025-03-06 23:58:00')
+),
+browsing AS (
+    SELECT user_id, sum(clicks) AS click_count, max(click_ms) AS last_click_ms,
+        list(product_id ORDER BY click_ms DESC, product_id) FILTER (product_id IS NOT NULL) AS seen
+    FROM (
+        SELECT user_id, product_id, count(*) AS clicks, max(event_ts_ms) AS click_ms
+        FROM clicks GROUP BY ALL
+    )
+    GROUP BY user_id
+),
+buying AS (
+    SELECT user_id, count(DISTINCT order_id) FILTER (quantity > 0) AS order_count,
+        max(epoch_us(order_ts)) FILTER (quantity > 0) AS order_us,
+        sum(quantity) AS units, sum(quantity * price) AS revenue
+    FROM raw_orders
+    WHERE user_id IS NOT NULL AND epoch_us(order_ts) < epoch_us(TIMESTAMP '2025-03-06 23:58:00')
+    GROUP BY user_id
+)
+SELECT user_id, coalesce(click_count, 0)::BIGINT AS click_count, last_click_ms,
+    coalesce(seen[:10], []) AS recent_products, coalesce(order_count, 0) AS order_count,
+    order_us // 1000 - (order_us % 1000 < 0)::INT AS last_order_ms,
+    coalesce(units, 0)::BIGINT AS units, coalesce(revenue, 0) AS revenue
+FROM browsing FULL JOIN buying USING (user_id)"""
+
+RETENTION_COHORTS = """
+WITH purchases AS (
+    SELECT user_id, date_trunc('week', make_timestamp(epoch_us(order_ts)))::DATE AS monday,
+        min(monday) OVER (PARTITION BY user_id) AS cohort_week, quantity * price AS earned
+    FROM raw_orders WHERE user_id IS NOT NULL AND order_ts IS NOT NULL AND quantity > 0
+),
+cohorts AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM purchases GROUP BY ALL),
+weeks AS (
+    SELECT cohort_week, ((monday - cohort_week) // 7)::INT AS week_no,
+        count(DISTINCT user_id) AS active_buyers, coalesce(sum(earned), 0) AS revenue
+    FROM purchases GROUP BY ALL
+)
+SELECT cohort_week, week_no, cohort_size, active_buyers, active_buyers / cohort_size AS retention,
+    revenue,
+    sum(revenue) OVER (PARTITION BY cohort_week ORDER BY week_no) / cohort_size AS revenue_per_buyer
+FROM weeks JOIN cohorts USING (cohort_week)"""

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from clickrank import schemas
 from clickrank.learning.store import ModelStore
+from clickrank.sinks.profiles import FileProfiles
 from clickrank.sinks.serving import FileStore
 from clickrank.sinks.warehouse import Warehouse
 from clickrank.sources.shop import ShopData
@@ -56,6 +57,11 @@ def new_store(spark: SparkSession) -> FileStore:
     return FileStore(spark, scratch_path(spark, "serving"))
 
 
+def new_profile_store(spark: SparkSession) -> FileProfiles:
+    """A serving store without profiles."""
+    return FileProfiles(spark, scratch_path(spark, "serving"))
+
+
 def new_model_store(spark: SparkSession) -> ModelStore:
     """A model store without versions."""
     return ModelStore(spark, scratch_path(spark, "model"))

@@ -65,6 +65,17 @@ TYPED_MART: Layout = {
 }
 TRAILING_MART: Layout = {**SCORED_PRODUCT, "updated_at": "timestamp"}
 
+USER_FEATURES: Layout = {
+    "user_id": "bigint",
+    "click_count": "bigint",
+    "last_click_ms": "bigint",
+    "recent_products": "array<bigint>",
+    "order_count": "bigint",
+    "last_order_ms": "bigint",
+    "units": "bigint",
+    "revenue": "double",
+}
+
 
 def ddl(layout: Layout) -> str:
     """The layout as the column list that readers and ``CREATE TABLE`` accept."""

@@ -74,6 +74,15 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def redis_client(url: str) -> Any:
+    """A client for the server at a ``redis://`` or ``rediss://`` address."""
+    try:
+        import redis
+    except ImportError as error:
+        raise RuntimeError("publishing to Redis needs the redis package") from error
+    return redis.Redis.from_url(url)
+
+
 @dataclass(frozen=True)
 class RedisStore:
     """The serving keys in Redis, replaced in one transaction so that the shop never sees a gap."""
@@ -82,11 +91,7 @@ class RedisStore:
 
     @classmethod
     def from_url(cls, url: str) -> "RedisStore":
-        try:
-            import redis
-        except ImportError as error:
-            raise RuntimeError("publishing to Redis needs the redis package") from error
-        return cls(redis.Redis.from_url(url))
+        return cls(redis_client(url))
 
     def replace(self, entries: DataFrame) -> None:
         transaction = self.client.pipeline(transaction=True)

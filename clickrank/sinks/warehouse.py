@@ -138,6 +138,10 @@ class Warehouse:
     def top_products(self) -> Table:
         return Table(self.spark, self.mart, "top_products", self.root)
 
+    @property
+    def user_features(self) -> Table:
+        return Table(self.spark, self.mart, "user_features", self.root)
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -258,6 +258,7 @@ class Versions(Deliveries):
 
     def __init__(self, spark: SparkSession, path: str, kept: int = 3):
         super().__init__(spark, path)
+        self._spark = spark
         self._kept = kept
         self._written: deque[str] = deque()
 
@@ -265,6 +266,12 @@ class Versions(Deliveries):
         latest = self.latest()
         return latest and f"{self.folder.path}/{latest}"
 
+    def read(self, schema: str) -> DataFrame:
+        """The rows of the current version; none before the first."""
+        if path := self.current_path():
+            return self._spark.read.schema(schema).parquet(path)
+        return self._spark.createDataFrame([], schema).limit(0)
+
     def supersede(self, rows: DataFrame, token: str | None = None) -> None:
         """Make the rows the current version, even if there are none."""
         self._written.append(self.add(rows, token, keep_empty=True))

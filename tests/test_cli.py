@@ -130,6 +130,7 @@ def test_the_exit_status_tells_bad_data_from_bad_settings(run):
         ("match-orders --once", "output", 1),
         ("archive-clicks --day 2024-03-08", "output", 2),
         ("build-daily-facts", "output", 5),
+        ("publish-profiles --run-time 2024-03-09", "serving/user_features/*", 2),
         ("sketch-reach --day 2024-03-09", "output", 3),
         ("train-recommender --day 2024-03-10; recommend-to-users", "output", 1),
         ("train-propensity --day 2024-03-09; score-propensity --day 2024-03-09", "output", 4),

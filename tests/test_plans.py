@@ -88,6 +88,8 @@ STATED = {
     audience.category_traffic_totals: audience_sql.CATEGORY_TOTALS,
     audience.flood_filtered_counts: audience_sql.FLOOD_FILTERED_COUNTS,
     audience.unbought_top_products_per_user: audience_sql.UNBOUGHT_TOP_PRODUCTS,
+    audience.publish_user_features: audience_sql.USER_PROFILES,
+    audience.buyer_retention_cohorts: audience_sql.RETENTION_COHORTS,
     affinity.co_clicked_products: affinity_sql.CO_CLICKED_PRODUCTS,
     affinity.approx_similar_audiences: affinity_sql.SIMILAR_AUDIENCES,
     affinity.next_product_transitions: affinity_sql.TRANSITIONS,
