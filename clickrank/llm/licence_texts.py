@@ -92,6 +92,26 @@ TEXTS = {
     "MPL-2.0": _MPL_HEADER,
 }
 
+# What licence_digest gives for the published text of long licences: first for all of it, and then
+# for the usual copies that end before the appendix on how to apply the licence.
+DIGESTS = {
+    "Apache-2.0": (
+        "46c5873a18595cb4528bc1040715fdcb",
+        "a113de1ddc235b81140ac33ceccc4edb",
+        "ed7cd2d94d2445641bbe005972e8bd2c",
+    ),
+    "CC0-1.0": ("129a99e9c94021299646293a8de916a3",),
+    "GFDL-1.2": ("eea2a1da26985138a19b7e8d5ee5367a",),
+    "GFDL-1.3": ("ebf187a9833b6464c06bccceec25fa4c",),
+    "GPL-2.0": ("26b2bfb32c731688a49c7316842df11c", "fd91d034b9fea937f46ffc879550d057"),
+    "GPL-3.0": ("7312f3b25a2a7da9019786a88c0179ab", "712d9e349c0ef20d8fffb9ba6f19cdad"),
+    "LGPL-2.0": ("a6c71e468cb3a74b32d790234a6b452d", "1fc26f8c34fe8d0366dbad7bd2b98085"),
+    "LGPL-2.1": ("86d8dfebdf105230da0149a95ab44835", "cec1622275ab5e49efbec66d4548c0d6"),
+    "LGPL-3.0": ("45ec14853d944805ef573d0b3a40cda3",),
+    "MPL-1.1": ("b36c414fb2d754d12bfdf019d530f6f4",),
+    "MPL-2.0": ("229c8893de543577d6e0e57223457445",),
+}
+
 # Each licence's terms in a word, and the names that it goes by besides its identifier.
 _LICENCES = {
     "MIT": ("permissive",),
@@ -103,9 +123,14 @@ _LICENCES = {
     "CC0-1.0": ("permissive", "CC0", "CC0 1.0 Universal"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, Version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, Version 1.3"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License 1.1", "Mozilla Public License, Version 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
     "GPL-2.0": ("copyleft", "GPLv2", "GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "GPLv3", "GNU General Public License, version 3"),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License, version 2"),
+    "LGPL-2.1": ("copyleft", "LGPLv2.1", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "LGPLv3", "GNU Lesser General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "AGPLv3", "GNU Affero General Public License, version 3"),
     "CC-BY-NC-4.0": ("restricted", "Creative Commons Attribution-NonCommercial 4.0 International"),
@@ -129,3 +154,10 @@ def known_wordings() -> Iterator[tuple[str, str, str]]:
             wordings += (title + TEXTS[licence] for title in titles)
         for wording in wordings:
             yield licence, terms, wording
+
+
+def known_digests() -> Iterator[tuple[str, str, str]]:
+    """``licence, terms, digest`` for each text that is too long to be listed here."""
+    for licence, digests in DIGESTS.items():
+        for digest in digests:
+            yield licence, _LICENCES[licence][0], digest

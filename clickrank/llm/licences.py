@@ -1,12 +1,13 @@
 """Licence scans: texts in a canonical form, joined by their digest to those of known licences."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm.frames import digest_of, free_name, let, text_of, with_fields
-from clickrank.llm.licence_texts import known_wordings
+from clickrank.llm.licence_texts import known_digests, known_wordings
 from clickrank.operators.hot_keys import look_up
 
 # From the fewest obligations to the most.
@@ -27,18 +28,39 @@ _SPELLINGS = {
     "whilst": "while",
 }
 
+# The phrases in which a licence's user puts their own name, and what stands for any name.
+_NAMING_PHRASES = {
+    r"provided by .{1,100}? as is": "provided by the holder as is",
+    r"in no event shall .{1,100}? be liable": "in no event shall the holder be liable",
+    r"(?:neither the names? of .{1,150}? may|the names? of .{1,100}? may not) be used to endorse": (
+        "no name may be used to endorse"
+    ),
+}
+
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n(©]*+"
 # A year or a sign tells a copyright line from a sentence that was wrapped before "copyright".
-_COPYRIGHT_LINE = _LINE_START + r"(?:copyright[ :]*(?:\(c\)|[©\[<]|\d{4})|©|\(c\) *\d{4}).*"
+_DATED_CLAIM = _LINE_START + r"(?:copyright[ :]*(?:\(c\)|[©\[<{]|\d{4})|©|\(c\) *\d{4})"
+_OPENING_CLAIM = r"\A[^\p{L}\p{N}]*+copyright "
+_WRAPPED_RESERVATION = r"\n[^\p{L}\n]*+(?:rights )?reserved\b"
+_COPYRIGHT_LINE = f"(?d)(?:{_OPENING_CLAIM}|{_DATED_CLAIM}).*(?:{_WRAPPED_RESERVATION})?"
 _LIST_NUMBER = _LINE_START + r"\(?(?:\d{1,2}|[a-z])[.)] +(?=\S)"
 _RESERVATION = "all rights reserved"
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue as ``licence, terms, text``, one row for each wording."""
-    rows = F.from_json(F.lit(json.dumps(list(known_wordings()))), "array<array<string>>")
-    listed = spark.range(1, numPartitions=1).select(F.explode(rows).alias("row"))
-    return listed.select(*(F.col("row")[at] for at in range(3))).toDF("licence", "terms", "text")
+    """The built-in catalogue as ``licence, terms, digest``, one row for each wording."""
+
+    def listed(entries: Iterable[tuple[str, str, str]], last: str) -> DataFrame:
+        rows = F.from_json(F.lit(json.dumps(list(entries))), "array<array<string>>")
+        table = spark.range(1, numPartitions=1).select(F.explode(rows).alias("row"))
+        return table.select(*(F.col("row")[at] for at in range(3))).toDF("licence", "terms", last)
+
+    return _digested(listed(known_wordings(), "text")).union(listed(known_digests(), "digest"))
+
+
+def licence_digest(text: Column) -> Column:
+    """The digest of an entire text's canonical form, in hexadecimal as a catalogue lists it."""
+    return F.md5(_entire(canonical_lines(text)))
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -46,16 +68,14 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     A match of the entire text sets ``is_licence_text``. Failing that, matches of entire paragraphs
     and lines count, which finds notices inside other text. A mention in a sentence is no match.
-    ``catalogue`` replaces :func:`known_licences`. Without a match, as for a null text, the list is
-    empty and the terms are null. Equal texts get equal results, whatever their ids.
+    ``catalogue`` replaces :func:`known_licences`, and may have a ``text`` in place of the digest.
+    Without a match, as for a null text, the list is empty and the terms are null. Equal texts get
+    equal results, whatever their ids.
     """
     catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    known = (
-        catalogue.select("licence", "terms", _entire(canonical_lines(text_of())).alias("unit"))
-        .where(F.col("unit") != "")
-        .withColumn("unit", digest_of(F.col("unit")))
-        .distinct()
-    )
+    if "text" in catalogue.columns:
+        catalogue = _digested(catalogue)
+    known = catalogue.select("licence", "terms", F.unhex("digest").alias("unit")).distinct()
     key, finding = free_name(docs, "digest"), free_name(docs, "finding")
     units = docs.select(digest_of(text_of()).alias(key), text_of().alias("text")).select(
         key, F.posexplode(let(canonical_lines(F.col("text")), _unit_digests)).alias("at", "unit")
@@ -78,9 +98,17 @@ def canonical_lines(text: Column) -> Column:
     text = F.replace(text, F.lit(" & "), F.lit(" and "))
     # A single space is left where it is, which spares most of the replacements.
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]{2,}|[^\p{L}\p{N}\n ]", " ")
+    text = F.array_join(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), "\n")
     for variant, spelling in _SPELLINGS.items():
-        text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return F.array_join(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), "\n")
+        for written in dict.fromkeys([variant, variant.replace(" ", "\n")]):
+            text = F.replace(text, F.lit(written), F.lit(spelling))
+    return text
+
+
+def _digested(catalogue: DataFrame) -> DataFrame:
+    """A catalogue of texts as one of digests, without the texts that have no words."""
+    digested = with_fields(catalogue, F.struct(licence_digest(text_of()).alias("digest")))
+    return digested.where(F.col("digest") != F.md5(F.lit(""))).select("licence", "terms", "digest")
 
 
 def _summary(counts: Column) -> Column:
@@ -94,7 +122,15 @@ def _summary(counts: Column) -> Column:
 
 
 def _unwrapped(lines: Column) -> Column:
-    return F.array_join(F.array_remove(F.split(lines, "\n"), ""), " ")
+    return let(F.array_join(F.array_remove(F.split(lines, "\n"), ""), " "), _without_names)
+
+
+def _without_names(text: Column) -> Column:
+    """The text with any holder's name made the same. Only those with a disclaimer are searched."""
+    unnamed = text
+    for phrase, wording in _NAMING_PHRASES.items():
+        unnamed = F.regexp_replace(unnamed, phrase, wording)
+    return F.when(text.contains(" be liable "), unnamed).otherwise(text)
 
 
 def _entire(lines: Column) -> Column:

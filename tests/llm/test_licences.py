@@ -2,16 +2,20 @@
 
 import re
 import textwrap
+from pathlib import Path
 
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
-from clickrank.llm.licence_texts import TEXTS
-from clickrank.llm.licences import scan_licences
+from clickrank.llm.licence_texts import DIGESTS, TEXTS
+from clickrank.llm.licences import licence_digest, scan_licences
 from tests.llm.corpus import documents, prose, table
 from tests.support import physical_plan, rows
 
 CATALOGUE = pa.schema({"licence": pa.string(), "terms": pa.string(), "text": pa.string()})
 NOTHING = ((), None, False)
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 
 def scanned(spark, texts, catalogue=None) -> list[tuple]:
@@ -33,6 +37,37 @@ def test_every_text_is_known_in_another_case_layout_and_spelling(spark):
     assert [(licences, is_whole) for licences, _, is_whole in found] == expected
 
 
+def test_a_licence_stays_the_same_with_its_holders_name_and_any_line_breaks(spark):
+    bsd = " ".join(TEXTS["BSD-3-Clause"].split())
+    named = re.sub("(?i)the copyright holders?", "Example, Inc.", TEXTS["BSD-3-Clause"])
+    unnumbered = re.sub(r" \d\. ", " ", bsd).replace("HOLDER", "OWNER")
+    texts = [
+        f"Copyright (c) 2031 Example, Inc.\nAll rights reserved.\n{named}",
+        f"Copyright Example, Inc. and others. All\nrights reserved.\n{named}",
+        unnumbered.replace(" ", "\n"),
+        TEXTS["MIT"].replace("sublicense", "sub-\nlicence"),
+    ]
+    expected = [(("BSD-3-Clause",), "permissive", True)] * 3 + [(("MIT",), "permissive", True)]
+    assert scanned(spark, texts) == expected
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="the system has no licence texts")
+def test_long_licences_are_known_with_and_without_their_appendix(spark):
+    texts, expected = [], []
+    for licence in DIGESTS:
+        name = licence.removesuffix(".0") if "GPL" in licence else licence
+        text = (SYSTEM_LICENCES / name).read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        texts += [text.replace("[yyyy] [name of copyright owner]", "2031 Ann Example"), terms + end]
+        expected += [((licence,), True)] * 2
+    assert [(licences, is_whole) for licences, _, is_whole in scanned(spark, texts)] == expected
+
+
+def test_the_canonical_form_that_listed_digests_rest_on_has_not_changed(spark):
+    digest = spark.range(1).select(licence_digest(F.lit(TEXTS["BSD-3-Clause"])).alias("digest"))
+    assert rows(digest) == [("05e15e384a3111dcbd0c6e8f83d01ce5",)]
+
+
 def test_a_changed_or_added_word_is_another_licence(spark):
     mit = TEXTS["MIT"]
     texts = [mit.replace("free of charge", "for a fee"), f"{mit} Not for evil.", mit[:-40]]
