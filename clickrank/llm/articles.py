@@ -41,10 +41,11 @@ _ENDED_BY = {
 
 # Words in a class, id or role that mark page furniture, and those that mark an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
+    "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
+    "copyright dialog disqus foot footer gdpr masthead menu menubar modal nav navbar navigation "
+    "newsletter notice pager pagination paywall popup promo related replies reply respond share "
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -53,6 +54,14 @@ _TRAIT = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Headings above readers' comments. With no more than the word, it may also be a chapter's title.
+_COMMENTS = "(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:(?P<bare>{_COMMENTS})|(?:\d+|readers?'?|user) {_COMMENTS}|{_COMMENTS} ?\(\d+\)"
+    r"|(?:add|leave|post) a (?:comment|reply)):?",
+    re.IGNORECASE,
+)
+
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _TAG_BONUS = {"article": 30, "main": 15}
 _NAME_BONUS = 10
@@ -89,7 +98,7 @@ class _Element:
         )
         self.bonus = _TAG_BONUS.get(tag, _NAME_BONUS if words & _ARTICLE_WORDS else 0)
         self.look = (tag, attributes.get("class"))
-        self.points = self.chars = self.link_chars = 0
+        self.points = self.chars = self.link_chars = self.paragraphs_before = 0
         self.has_heading = False
 
     @property
@@ -142,6 +151,7 @@ class _Page(HTMLParser):
             self._open.append(element)
             self._open_tags[tag] += 1
         if tag in _BLOCKS:
+            element.paragraphs_before = len(self.paragraphs)
             self.blocks.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -159,9 +169,20 @@ class _Page(HTMLParser):
 
     def _end_paragraph(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.paragraphs.append(_Paragraph(self._open[-1].block, text, self._link_chars))
+            block = self._open[-1].block
+            if self._opens_comments(block, text):
+                block.furniture = block.parent.furniture = block.parent
+            self.paragraphs.append(_Paragraph(block, text, self._link_chars))
         self._texts, self._link_chars = [], 0
 
+    def _opens_comments(self, block: _Element, text: str) -> bool:
+        """Whether a text is a heading that comes first in its container and announces comments."""
+        if block.tag not in _HEADINGS - {"h1"} or not block.parent.parent:
+            return False
+        is_first = block.parent.paragraphs_before == len(self.paragraphs)
+        heading = is_first and _COMMENTS_HEADING.fullmatch(text)
+        return bool(heading) and not (heading["bare"] and block.in_article)
+
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Add ``text``, the :func:`article_text` of each row's ``html``.

@@ -41,8 +41,13 @@ COMMENTS = f"<div><p>{CHATTER}</p><p>{CHATTER}</p></div>" * 6
         f'<article class="tag-social">{BODY}<article class="comment">{COMMENTS}</article>',
         f"<font><article><p>{ONE}</font></p>{TWO}</article>",
         f'<p>{CHATTER}</p><form><article><h1>{ONE}</h1><h2 id="social-life">{TWO}</h2></form>',
+        f"<div>{BODY}</div><div><h3>12 Comments</h3>{COMMENTS}</div>",
+        f"<main><div>{BODY}</div><section><h2>Kommentare (6)</h2>{COMMENTS}</section></main>",
+        f"<article>{BODY}<div><h3>Leave a reply</h3>{CHATTER}{COMMENTS}</div></article>",
+        f"<div>{BODY}</div><div><h3>Comments</h3>{COMMENTS}</div>",
+        f'<div>{BODY}<ol class="commentlist">{COMMENTS}</ol><p id="disqus_thread">{CHATTER}</div>',
     ],
-    ids=range(16),
+    ids=range(21),
 )
 def test_the_article_is_told_from_what_surrounds_it(page):
     assert article_text(page) == f"{ONE} {TWO}"
@@ -56,6 +61,11 @@ def test_every_kind_of_block_in_the_article_stays_in_page_order():
     assert article_text(page) == f"Title Lead {ONE} x y {TWO} Ok. 1 2 A source z # why"
 
 
+def test_a_chapter_about_comments_is_part_of_the_article():
+    page = f"<article><p>{ONE}<section><h2>Comments</h2>{TWO}</section><h2>2 comments</h2>{THREE}"
+    assert article_text(page) == f"{ONE} Comments {TWO} 2 comments {THREE}"
+
+
 def test_a_title_and_prose_beside_the_best_container_are_kept():
     page = f"<h1>Title</h1><div>{BODY}</div><p>{THREE}</p><p>Top</p><div>{LINKS}</div>"
     assert article_text(page) == f"Title {ONE} {TWO} {THREE}"
