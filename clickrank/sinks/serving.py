@@ -7,6 +7,7 @@ when refreshes have stopped.
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickrank import schemas
 from clickrank.functions.payloads import encode_json
+from clickrank.storage import Versions
 
 HASH_KEY = "top_products"
 LIST_KEY = "top_products_list"
@@ -109,7 +111,8 @@ class RedisStore:
 class FileStore:
     """The serving keys as Parquet, for shops that load them into a cache of their own.
 
-    They lie in the subfolder ``keys``; nothing else under ``path`` is touched.
+    They lie in the last of the numbered folders in ``<path>/keys``. Each appears whole, so a
+    publication that fails leaves the earlier keys in place.
     """
 
     spark: SparkSession
@@ -117,12 +120,14 @@ class FileStore:
 
     def replace(self, entries: DataFrame) -> None:
         expiry = F.current_timestamp() + F.make_dt_interval(secs=F.col("ttl_seconds"))
-        stamped = entries.select(*_ENTRY, expiry.alias("expires_at"))
-        stamped.coalesce(1).write.parquet(f"{self.path}/keys", mode="overwrite")
+        self._versions.supersede(entries.select(*_ENTRY, expiry.alias("expires_at")).coalesce(1))
 
     def entries(self, now: datetime | None = None) -> DataFrame:
         """The entries that have not expired by ``now``."""
-        layout = {**_ENTRY, "expires_at": "timestamp"}
-        stored = self.spark.read.schema(schemas.ddl(layout)).parquet(f"{self.path}/keys")
+        stored = self._versions.read(schemas.ddl({**_ENTRY, "expires_at": "timestamp"}))
         expiry = F.col("expires_at")
         return stored.where(expiry.isNull() | (expiry > (now or datetime.now(UTC)))).select(*_ENTRY)
+
+    @cached_property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, f"{self.path}/keys")

@@ -115,6 +115,14 @@ def test_a_rerun_repairs_a_refresh_that_stopped_before_the_keys(
     assert (in_mart(warehouse), listed(store)) == (sorted(RANKING), RANKING)
 
 
+def test_a_publication_that_fails_leaves_the_earlier_keys(refresh, count_log, store):
+    send(count_log, *LOG)
+    refresh()
+    with pytest.raises(Exception, match="lost"):
+        store.replace(store.entries().where("assert_true(value = '', 'lost') IS NULL"))
+    assert listed(store) == RANKING
+
+
 def test_redis_gets_both_keys_in_one_transaction(refresh, count_log):
     client = Mock()
     sent = client.pipeline.return_value
