@@ -19,7 +19,13 @@ from clickrank.functions.scoring import DEFAULT_WEIGHTS, Weights, weighted_score
 from clickrank.operators.clicks import countable_clicks
 from clickrank.operators.count_log import reported_end
 from clickrank.operators.messages import LOG_POSITION, is_object, is_ok
-from clickrank.operators.ordering import running, top_k_over_spans, top_k_per_group, with_previous
+from clickrank.operators.ordering import (
+    number_rows,
+    running,
+    top_k_over_spans,
+    top_k_per_group,
+    with_previous,
+)
 from clickrank.operators.orders import purchases
 from clickrank.operators.ranking import TOP_TEN, Rule, best_first, score_products, with_sales
 from clickrank.operators.rows import present, stack
@@ -249,26 +255,19 @@ def _delivery(period_ms: int) -> list[Column]:
 
 
 def _editions(deliveries: DataFrame) -> DataFrame:
-    """The runs that got news of their latest window, numbered, with the last run they serve.
-
-    The schedule alone decides how many runs there are to put in order: 144 a day by default.
-    """
-    by_run = Window.orderBy("run")
-    same_window = Window.partitionBy("window_end_ms")
-    all_runs = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        deliveries.groupBy("run")
-        .agg(F.max("window_end_ms").alias("window_end_ms"))
-        .withColumn("latest_end", F.max("window_end_ms").over(by_run))
-        .withColumn("final_run", F.max("run").over(all_runs))
-        .where("window_end_ms = latest_end")
-        .select(
-            "run",
-            "window_end_ms",
-            F.row_number().over(by_run).alias("edition"),
-            F.coalesce(F.lead("run").over(by_run) - 1, "final_run").alias("last_run"),
-        )
-        .withColumn("window_last_edition", F.max("edition").over(same_window))
+    """The runs that got news of their latest window, numbered, with the last run they serve."""
+    newest = F.max("window_end_ms").alias("window_end_ms")
+    by_run, span = materialize_measured(deliveries.groupBy("run").agg(newest), last=F.max("run"))
+    in_order = {"keys": [], "order": ["run"], "span": _RUNS_PER_SLICE}
+    known = running(by_run, "latest_end", F.max, "window_end_ms", inclusive=True, **in_order)
+    news = known.where("window_end_ms = latest_end").select("run", "window_end_ms")
+    editions = number_rows(news, ["run"]).withColumnRenamed("rank_no", "edition")
+    ends = editions.select(F.col("edition") - 1, F.col("run") - 1).toDF("edition", "last_run")
+    return editions.join(ends, "edition", "left").withColumns(
+        {
+            "last_run": F.coalesce("last_run", F.lit(span["last"])),
+            "window_last_edition": F.max("edition").over(Window.partitionBy("window_end_ms")),
+        }
     )
 
 
