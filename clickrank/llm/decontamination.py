@@ -2,22 +2,23 @@
 
 Windows of the items' sizes slide over every document, a word at a time. A window whose SimHash lies
 within a Hamming radius of an item's is a candidate, and is verified on its weighted shingles. The
-documents are never shuffled for this: the benchmark comes to them, in blocks of bounded size.
+benchmark comes to the documents in blocks of bounded size. The last block is sought as the result
+is read, so a benchmark of one block costs one scan and no shuffle.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Iterator
+from functools import cached_property
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.batches import cuts, ranges, text_slices
-from clickrank.llm.frames import digest_of, free_name, text_of
+from clickrank.llm.batches import cuts, per_slice, ranges
+from clickrank.llm.frames import digest_of, free_name, let, text_of
 from clickrank.llm.hashing import STEP, Words, bare_words, shingle_hashes
 from clickrank.llm.simhash import HammingIndex, window_fingerprints
 from clickrank.operators.hot_keys import look_up
@@ -27,6 +28,7 @@ from clickrank.storage import materialize
 _STRIP_WORDS = 2**17
 _VERIFIED_WORDS = 2**19
 _SIZE_BITS = 3
+_LEAKS = "array<struct<item_id:bigint,similarity:double>>"
 
 
 class Matching(NamedTuple):
@@ -56,54 +58,68 @@ def flag_contaminated(
     documents. Items that share an id, even a null one, are reported as one. Equal texts get equal
     results, whatever their ids.
     """
-    key, found = free_name(docs, "digest"), free_name(docs, "found")
-    listed = F.sort_array(F.collect_list(F.struct("item_id", "similarity")))
-    leaks = (
-        _leaks(docs, benchmark, matching)
-        .groupBy("digest", "item_id")
-        .agg(F.max("similarity").alias("similarity"))
-        .groupBy(F.col("digest").alias(key))
-        .agg(listed.alias(found))
-    )
-    marked = look_up(docs.withColumn(key, digest_of(text_of())), leaks, key, how="left")
-    results = {"contaminated": F.isnotnull(found), "leaks": F.coalesce(found, F.array())}
-    return marked.withColumns(results).drop(key, found)
+    found = free_name(docs, "found")
+    leaks = let(F.sort_array(found), _last_of_each_item)
+    results = {"contaminated": F.size(found) > 0, "leaks": leaks}
+    return _with_leaks(docs, found, benchmark, matching).withColumns(results).drop(found)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, with their own columns only."""
-    key = free_name(docs, "digest")
-    leaking = _leaks(docs, benchmark, matching).select(F.col("digest").alias(key)).distinct()
-    return look_up(docs.withColumn(key, digest_of(text_of())), leaking, key, how="anti").drop(key)
+    found = free_name(docs, "found")
+    return _with_leaks(docs, found, benchmark, matching).where(F.size(found) == 0).drop(found)
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """``digest, item_id, similarity`` for every verified passage."""
+def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Add the ``item_id, similarity`` that each block of the benchmark finds, as one list."""
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of().alias("text")).distinct()
     total_bytes = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
     n_blocks = ceil(total_bytes / matching.block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
-    texts = docs.select(digest_of(text_of()).alias("digest"), text_of().alias("text"))
 
-    def one_pass(number: int) -> DataFrame:
+    def leaks_of(number: int) -> Column:
         sought = [tuple(item) for item in items.where(block == number).collect()]
-        layout = "digest binary, item_id bigint, similarity double"
-        return materialize(texts.mapInArrow(partial(_scan, sought, matching), layout))
+        return per_slice(_BlockSearch(sought, matching).leaks, _LEAKS)(text_of())
+
+    *earlier, last = range(n_blocks)
+    if not earlier:
+        return docs.withColumn(name, leaks_of(last))
+    key = free_name(docs, "digest")
+    keyed = docs.withColumn(key, digest_of(text_of()))
+    passes = [materialize(keyed.select(key, F.explode(leaks_of(number)))) for number in earlier]
+    listed = stack(*passes).groupBy(key).agg(F.collect_set("col").alias(name))
+    together = F.concat(F.coalesce(name, F.array()), leaks_of(last))
+    return look_up(keyed, listed, key, how="left").withColumn(name, together).drop(key)
+
 
-    return stack(*map(one_pass, range(n_blocks)))
+def _last_of_each_item(leaks: Column) -> Column:
+    def is_last(leak: Column, at: Column) -> Column:
+        following = F.get(leaks, at + 1)
+        return following.isNull() | ~following["item_id"].eqNullSafe(leak["item_id"])
 
+    return F.filter(leaks, is_last)
 
-def _scan(
-    items: list[tuple[int | None, str]], matching: Matching, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index = _ItemIndex(items, matching)
-    for batch in batches:
-        for start, end in text_slices(batch["text"]):
-            for rows, probes, similarities in index.passages(bare_words(batch["text"][start:end])):
-                names = batch["digest"].take(start + rows), index.item_ids.take(probes)
-                yield pa.record_batch([*names, similarities], ["digest", "item_id", "similarity"])
+
+class _BlockSearch:
+    """A block of the benchmark. Each task builds its index, which is far larger than the items."""
+
+    def __init__(self, items: list[tuple[int | None, str]], matching: Matching):
+        self._items, self._matching = items, matching
+
+    @cached_property
+    def _index(self) -> "_ItemIndex":
+        return _ItemIndex(self._items, self._matching)
+
+    def leaks(self, texts: pa.Array) -> list[list[tuple[int | None, float]]]:
+        """For each text, the ids of the items in it, each with its greatest similarity."""
+        best: list[dict[int | None, float]] = [{} for _ in range(len(texts))]
+        for rows, probes, similarities in self._index.passages(bare_words(texts)):
+            item_ids = self._index.item_ids.take(probes).to_pylist()
+            for row, item_id, similarity in zip(rows.tolist(), item_ids, similarities.tolist()):
+                best[row][item_id] = max(similarity, best[row].get(item_id, similarity))
+        return [list(found.items()) for found in best]
 
 
 class _ItemIndex:

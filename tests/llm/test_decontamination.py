@@ -10,7 +10,7 @@ from clickrank.llm.decontamination import Matching, drop_contaminated, flag_cont
 from clickrank.llm.plans import benchmark_leaks
 from clickrank.llm.simhash import HammingIndex, window_fingerprints
 from tests.llm.corpus import documents, edited, prose, table
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 ITEM = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
@@ -104,3 +104,17 @@ def test_sample_leaks_are_those_of_a_substring_search(spark, data_root):
     ]
     assert rows(benchmark_leaks(spark, str(data_root / "sf0.01")), "doc_id", "items") == expected
     assert any(found for _, found in expected)
+
+
+@pytest.mark.parametrize("operator", [flag_contaminated, drop_contaminated])
+def test_one_block_of_items_takes_one_search_and_no_shuffle(spark, operator):
+    item = prose(1, 30)
+    plan = physical_plan(operator(documents(spark, [(1, item)]), table(spark, ITEM, [(1, item)])))
+    assert "Exchange" not in plan and plan.count("leaks(") == 1
+
+
+@pytest.mark.parametrize("block_bytes", [2**20, 200])
+def test_items_that_share_an_id_are_one_leak_in_whichever_blocks_they_lie(spark, block_bytes):
+    items = [(item_id, prose(seed, 20)) for seed, item_id in enumerate([7, 7, 7, None, None, 3])]
+    texts = [" ".join(text for _, text in items), None, prose(9, 50)]
+    assert leaks(spark, texts, items, Matching(block_bytes=block_bytes)) == [[None, 3, 7], [], []]
