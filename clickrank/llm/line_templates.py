@@ -42,29 +42,8 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     that they do not turn each other into boilerplate. Blank lines, and lines of nothing but numbers
     and addresses, have no template.
     """
-    with materialized(_candidate_lines(docs, tree)) as lines:
-        clustered = materialize(lines.join(_clusters(lines, tree), ["digest", "first_no"]))
-
-    def generalised(token: Column, at: Column) -> Column:
-        return F.when(F.array_contains("fields", at), WILDCARD).otherwise(_masked(token))
-
-    template = F.array_join(F.transform(words_of(F.col("first.line")), generalised), " ")
-    templates = (
-        clustered.withColumn("field", F.explode_outer("fields"))
-        .groupBy("cluster")
-        .agg(
-            F.count_distinct("digest").alias("n_texts"),
-            F.collect_set("field").alias("fields"),
-            F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest", "line")).alias("first"),
-        )
-        .where(F.col("n_texts") >= tree.min_texts)
-        .select("cluster", template, "n_texts", "first.digest")
-        .toDF("cluster", "template", "n_texts", "first")
-        .where(F.trim(F.replace("template", F.lit(WILDCARD))) != "")
-    )
-    return look_up(clustered.drop("line"), templates, "cluster").select(
-        "digest", "line_nos", "template", "n_texts", F.expr("digest = first").alias("is_first")
-    )
+    with materialized(_line_parts(docs, tree)) as parts:
+        return _template_lines(docs, parts, tree)
 
 
 def drop_template_lines(
@@ -81,8 +60,11 @@ def drop_template_lines(
     """
     key, dropped = free_name(docs, "digest"), free_name(docs, "dropped")
     line_nos = F.flatten(F.collect_list("line_nos")).alias(dropped)
-    going = template_lines(docs, tree).where(~(F.col("is_first") & F.lit(keep_first)))
-    found = going.groupBy(F.col("digest").alias(key)).agg(line_nos)
+    with materialized(_line_parts(docs, tree)) as parts:
+        going = _template_lines(docs, parts, tree).where(~(F.col("is_first") & F.lit(keep_first)))
+        found = going.groupBy(F.col("digest").alias(key)).agg(line_nos)
+        keyed = docs.withColumn(key, digest_of(text_of()))
+        marked = look_up(keyed, found, key, how="left", skewed_like=_digests(parts).toDF(key))
 
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
@@ -90,32 +72,69 @@ def drop_template_lines(
 
     text = F.when(F.isnull(dropped), F.col("text")).otherwise(let(_lines(text_of()), others))
     count = F.zeroifnull(F.array_size(dropped)).cast("bigint")
-    marked = look_up(docs.withColumn(key, digest_of(text_of())), found, key, how="left")
     return marked.withColumns({"text": text, count_as: count}).drop(key, dropped)
 
 
-def _candidate_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The distinct lines of each distinct text that may belong to a recurring template.
+def _template_lines(docs: DataFrame, parts: DataFrame, tree: TemplateTree) -> DataFrame:
+    with materialized(_candidate_lines(docs, parts, tree)) as lines:
+        clustered = materialize(lines.join(_clusters(lines, tree), ["digest", "first_no"]))
 
-    Cut into one part more than it may have fields, such a line has a part without any field,
-    which recurs unchanged in its leaf. Counting parts spares counting the tokens of all prose.
+    def generalised(token: Column, at: Column) -> Column:
+        return F.when(F.array_contains("fields", at), WILDCARD).otherwise(_masked(token))
+
+    template = F.array_join(F.transform(words_of(F.col("first.line")), generalised), " ")
+    templates = (
+        clustered.withColumn("field", F.explode_outer("fields"))
+        .groupBy("cluster")
+        .agg(
+            F.count_distinct("digest").alias("n_texts"),
+            F.collect_set("field").alias("fields"),
+            F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest", "line")).alias("first"),
+        )
+        .where(F.col("n_texts") >= tree.min_texts)
+        .select("cluster", template, "n_texts", "first.digest")
+        .toDF("cluster", "template", "n_texts", "first")
+        .where(F.trim(F.replace("template", F.lit(WILDCARD))) != "")
+    )
+    return look_up(clustered.drop("line"), templates, "cluster").select(
+        "digest", "line_nos", "template", "n_texts", F.expr("digest = first").alias("is_first")
+    )
+
+
+def _line_parts(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``digest, line_no, parts``: the hashes of one part more than a line may have fields.
+
+    A blank line has no parts, and is listed only if it is its text's first.
     """
-    texts = docs.select("doc_id", digest_of(text_of()).alias("digest"), text_of().alias("text"))
-    lines = texts.select("digest", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
+    numbered = F.posexplode(_lines(F.col("text"))).alias("line_no", "line")
+    lines = _texts(docs).select("digest", numbered)
     n_parts, tokens = tree.max_fields + 1, F.col("tokens")
     cuts = [F.floor(F.size(tokens) * part / n_parts).cast("int") for part in range(n_parts + 1)]
     parts = [
         F.xxhash64(_leaf(tokens, tree), F.lit(part), F.slice(tokens, start + 1, end - start))
         for part, (start, end) in enumerate(zip(cuts, cuts[1:]))
     ]
-    hashed = _with_tokens(lines).where(F.size(tokens) > 0).withColumn("parts", F.array(*parts))
+    has_tokens = F.size(tokens) > 0
+    listed = _with_tokens(lines).where(has_tokens | (F.col("line_no") == 0))
+    return listed.select("digest", "line_no", F.when(has_tokens, F.array(*parts)).alias("parts"))
+
+
+def _digests(parts: DataFrame) -> DataFrame:
+    """Every row's digest, which shows large groups of copies without reading the texts again."""
+    return parts.where("line_no = 0").select("digest")
 
-    with materialized(hashed.select("digest", "line_no", "parts")) as stored:
-        entries = stored.select("digest", "line_no", F.explode("parts").alias("part"))
-        common = entries.groupBy("part").count().where(F.col("count") >= tree.min_texts)
-        wanted = look_up(entries, common.select("part"), "part", how="semi")
-        by_text = wanted.groupBy("digest").agg(F.collect_set("line_no").alias("wanted"))
-        found = look_up(texts, by_text, "digest")
+
+def _candidate_lines(docs: DataFrame, parts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The distinct lines of each distinct text that may belong to a recurring template.
+
+    Such a line has a part without any field, which recurs unchanged in its leaf. Counting parts
+    spares counting the tokens of all prose.
+    """
+    entries = parts.select("digest", "line_no", F.explode("parts").alias("part"))
+    common = entries.groupBy("part").count().where(F.col("count") >= tree.min_texts)
+    wanted = look_up(entries, common.select("part"), "part", how="semi")
+    by_text = wanted.groupBy("digest").agg(F.collect_set("line_no").alias("wanted"))
+    found = look_up(_texts(docs), by_text, "digest", skewed_like=_digests(parts))
 
     def picked(all_lines: Column) -> Column:
         return F.transform("wanted", lambda at: F.struct(at, all_lines[at]))
@@ -178,6 +197,10 @@ def _clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", digest_of(text_of()).alias("digest"), text_of().alias("text"))
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
