@@ -72,8 +72,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     )
     members = _neighbourhoods(originals)
     wanted = members.select("doc_id", "digest").distinct()
-    fetched = look_up(texts, wanted, "doc_id", "digest", how="semi").drop("digest")
-    with materialized(fetched.dropDuplicates(["doc_id"])) as member_texts:
+    fetched = look_up(texts, wanted, "doc_id", "digest", how="semi", skewed_like=signed)
+    with materialized(fetched.drop("digest").dropDuplicates(["doc_id"])) as member_texts:
         classes = _classes(members.drop("digest"), member_texts, similarity)
     not_alone = (
         originals.join(classes, "doc_id", "left")
