@@ -110,7 +110,7 @@ def test_sample_leaks_are_those_of_a_substring_search(spark, data_root):
 def test_one_block_of_items_takes_one_search_and_no_shuffle(spark, operator):
     item = prose(1, 30)
     plan = physical_plan(operator(documents(spark, [(1, item)]), table(spark, ITEM, [(1, item)])))
-    assert "Exchange" not in plan and plan.count("leaks(") == 1
+    assert "Exchange" not in plan and plan.count("on_batch(") == 1
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 200])
