@@ -1,6 +1,6 @@
 """What commands have in common: the places that the settings name, and groups of settings."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -89,12 +89,15 @@ class Deployment:
             return order_totals_table(self.spark, self.settings.order_totals).read()
         return self.warehouse.orders.read()
 
-    def orders_with(self, *columns: str) -> DataFrame:
-        """The raw orders, for a job that is pointless without columns that order files may lack."""
+    def orders_with(self, *columns: str, may_be_null: Sequence[str] = ()) -> DataFrame:
+        """The raw orders, for a job that is pointless without columns that order files may lack.
+
+        Some line must have all of ``columns``; those that ``may_be_null`` only have to exist.
+        """
         orders = self.warehouse.orders.read()
-        is_named = set(columns) <= set(orders.columns)
+        is_named = {*columns, *may_be_null} <= set(orders.columns)
         if not is_named or (present(orders, *columns).isEmpty() and not orders.isEmpty()):
-            needed = " and ".join(columns)
+            needed = " and ".join([*may_be_null, *columns])
             raise BadInputError(f"{self.job} needs orders with {needed}; load files that have them")
         return orders
 

@@ -79,7 +79,8 @@ def publish_keys(at: Deployment) -> None:
 def publish_profiles(at: Deployment) -> None:
     """Replace the user feature table, then publish one profile per user to the serving store."""
     store, warehouse = at.profile_store, at.warehouse
-    clicks, orders = warehouse.clicks.read(), at.orders_with("order_id", "user_id", "order_ts")
+    clicks = warehouse.clicks.read()
+    orders = at.orders_with("user_id", "order_ts", may_be_null=["order_id"])
     refresh_profiles(clicks, orders, warehouse.user_features, store, at.settings.run_time)
 
 

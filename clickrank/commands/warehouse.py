@@ -82,7 +82,7 @@ def backfill_rankings(at: Deployment) -> None:
 @command(*WAREHOUSE, "output", "day")
 def build_daily_facts(at: Deployment) -> None:
     """Rebuild the table of traffic and sales per product and date, or one day of it."""
-    sources = at.warehouse.clicks.read(), at.orders_with("order_id", "order_ts")
+    sources = at.warehouse.clicks.read(), at.orders_with("order_ts", may_be_null=["order_id"])
     history.build_daily_facts(*sources, history.daily_facts(at.spark, at.output), at.settings.day)
 
 
