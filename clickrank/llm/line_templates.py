@@ -24,13 +24,12 @@ _VALUE = r"[0-9@]|://"
 class TemplateTree(NamedTuple):
     """What a template is, and in how many different texts it must occur to be dropped.
 
-    Besides numbers and addresses, a line differs from most of its template's lines in up to
-    ``max_fields`` tokens. It agrees in at least ``min_fixed``, and in a share of ``similarity``.
+    With numbers and addresses masked, a line agrees with most of its template's lines in a share of
+    ``similarity`` of its tokens, and in at least ``min_fixed``. All its other tokens may be fields.
     """
 
     min_texts: int = 10
     leading_tokens: int = 2
-    max_fields: int = 3
     min_fixed: int = 3
     similarity: float = 0.5
 
@@ -42,8 +41,8 @@ def template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Data
     that they do not turn each other into boilerplate. Blank lines, and lines of nothing but numbers
     and addresses, have no template.
     """
-    with materialized(_line_parts(docs, tree)) as parts:
-        return _template_lines(docs, parts, tree)
+    with materialized(_line_leaves(docs, tree)) as leaves:
+        return _template_lines(docs, leaves, tree)
 
 
 def drop_template_lines(
@@ -60,11 +59,11 @@ def drop_template_lines(
     """
     key, dropped = free_name(docs, "digest"), free_name(docs, "dropped")
     line_nos = F.flatten(F.collect_list("line_nos")).alias(dropped)
-    with materialized(_line_parts(docs, tree)) as parts:
-        going = _template_lines(docs, parts, tree).where(~(F.col("is_first") & F.lit(keep_first)))
+    with materialized(_line_leaves(docs, tree)) as leaves:
+        going = _template_lines(docs, leaves, tree).where(~(F.col("is_first") & F.lit(keep_first)))
         found = going.groupBy(F.col("digest").alias(key)).agg(line_nos)
         keyed = docs.withColumn(key, digest_of(text_of()))
-        marked = look_up(keyed, found, key, how="left", skewed_like=_digests(parts).toDF(key))
+        marked = look_up(keyed, found, key, how="left", skewed_like=_digests(leaves).toDF(key))
 
     def others(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
@@ -75,8 +74,8 @@ def drop_template_lines(
     return marked.withColumns({"text": text, count_as: count}).drop(key, dropped)
 
 
-def _template_lines(docs: DataFrame, parts: DataFrame, tree: TemplateTree) -> DataFrame:
-    with materialized(_candidate_lines(docs, parts, tree)) as lines:
+def _template_lines(docs: DataFrame, leaves: DataFrame, tree: TemplateTree) -> DataFrame:
+    with materialized(_candidate_lines(docs, leaves, tree)) as lines:
         clustered = materialize(lines.join(_clusters(lines, tree), ["digest", "first_no"]))
 
     def generalised(token: Column, at: Column) -> Column:
@@ -94,47 +93,40 @@ def _template_lines(docs: DataFrame, parts: DataFrame, tree: TemplateTree) -> Da
         .where(F.col("n_texts") >= tree.min_texts)
         .select("cluster", template, "n_texts", "first.digest")
         .toDF("cluster", "template", "n_texts", "first")
-        .where(F.trim(F.replace("template", F.lit(WILDCARD))) != "")
     )
     return look_up(clustered.drop("line"), templates, "cluster").select(
         "digest", "line_nos", "template", "n_texts", F.expr("digest = first").alias("is_first")
     )
 
 
-def _line_parts(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """``digest, line_no, parts``: the hashes of one part more than a line may have fields.
+def _line_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """``digest, line_no, leaf``: where in the tree each line ends up.
 
-    A blank line has no parts, and is listed only if it is its text's first.
+    A blank line has no leaf, and is listed only if it is its text's first.
     """
     numbered = F.posexplode(_lines(F.col("text"))).alias("line_no", "line")
     lines = _texts(docs).select("digest", numbered)
-    n_parts, tokens = tree.max_fields + 1, F.col("tokens")
-    cuts = [F.floor(F.size(tokens) * part / n_parts).cast("int") for part in range(n_parts + 1)]
-    parts = [
-        F.xxhash64(_leaf(tokens, tree), F.lit(part), F.slice(tokens, start + 1, end - start))
-        for part, (start, end) in enumerate(zip(cuts, cuts[1:]))
-    ]
+    tokens = F.col("tokens")
     has_tokens = F.size(tokens) > 0
     listed = _with_tokens(lines).where(has_tokens | (F.col("line_no") == 0))
-    return listed.select("digest", "line_no", F.when(has_tokens, F.array(*parts)).alias("parts"))
+    return listed.select("digest", "line_no", F.when(has_tokens, _leaf(tokens, tree)).alias("leaf"))
 
 
-def _digests(parts: DataFrame) -> DataFrame:
+def _digests(leaves: DataFrame) -> DataFrame:
     """Every row's digest, which shows large groups of copies without reading the texts again."""
-    return parts.where("line_no = 0").select("digest")
+    return leaves.where("line_no = 0").select("digest")
 
 
-def _candidate_lines(docs: DataFrame, parts: DataFrame, tree: TemplateTree) -> DataFrame:
+def _candidate_lines(docs: DataFrame, leaves: DataFrame, tree: TemplateTree) -> DataFrame:
     """The distinct lines of each distinct text that may belong to a recurring template.
 
-    Such a line has a part without any field, which recurs unchanged in its leaf. Counting parts
-    spares counting the tokens of all prose.
+    A template lies within one leaf, so a leaf with fewer than ``min_texts`` lines has none.
     """
-    entries = parts.select("digest", "line_no", F.explode("parts").alias("part"))
-    common = entries.groupBy("part").count().where(F.col("count") >= tree.min_texts)
-    wanted = look_up(entries, common.select("part"), "part", how="semi")
+    entries = leaves.where(F.isnotnull("leaf"))
+    common = entries.groupBy("leaf").count().where(F.col("count") >= tree.min_texts)
+    wanted = look_up(entries, common.select("leaf"), "leaf", how="semi")
     by_text = wanted.groupBy("digest").agg(F.collect_set("line_no").alias("wanted"))
-    found = look_up(_texts(docs), by_text, "digest", skewed_like=_digests(parts))
+    found = look_up(_texts(docs), by_text, "digest", skewed_like=_digests(leaves))
 
     def picked(all_lines: Column) -> Column:
         return F.transform("wanted", lambda at: F.struct(at, all_lines[at]))
@@ -156,8 +148,9 @@ def _clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A token's support is the number of the leaf's lines that have it in the same place. The least
     support among the tokens that a template needs tells the size of the line's cluster, and a token
-    is fixed if more than half that many lines agree on it. Lines form a cluster if they are equal
-    once each of their fields is given the commonest token of its place.
+    is fixed if more than half that many lines agree on it. A template needs a word, or numbers
+    alone would merge unrelated lines. Lines form a cluster if they are equal once each of their
+    fields is given the commonest token of its place.
     """
     tokens, n_tokens = F.col("tokens"), F.col("n_tokens")
     described = {"leaf": _leaf(tokens, tree), "n_tokens": F.size(tokens)}
@@ -172,17 +165,18 @@ def _clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     commonest = F.max(F.struct("support", "cell"))["cell"].alias("commonest")
     filled = look_up(cells, frequent.groupBy("place").agg(commonest), "place")
     entry = F.struct("support", "at", "cell", "commonest")
+    best_word = F.max(F.when(F.col("token") != WILDCARD, F.col("support"))).alias("word_support")
     ranked = (
         look_up(filled, frequent, "place", "cell", how="left", skewed_like=cells)
         .groupBy("digest", "first_no", *described)
-        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("ranked"))
+        .agg(F.sort_array(F.collect_list(entry), asc=False).alias("ranked"), best_word)
     )
     needed = F.greatest(
-        n_tokens - tree.max_fields,
         F.ceil(n_tokens * tree.similarity).cast("int"),
         F.least(n_tokens, F.lit(tree.min_fixed)),
     )
-    cluster_size = F.get("ranked", needed - 1)["support"]
+    needed_support, word_support = F.get("ranked", needed - 1)["support"], F.col("word_support")
+    cluster_size = F.least(needed_support, word_support)
 
     def is_fixed(one: Column) -> Column:
         return 2 * one["support"] > cluster_size
@@ -192,7 +186,7 @@ def _clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     fields = F.array_except(F.sequence(F.lit(0), n_tokens - 1), F.filter("ranked", is_fixed)["at"])
     cluster = F.aggregate("ranked", F.col("leaf"), folded)
-    return ranked.where(cluster_size.isNotNull()).select(
+    return ranked.where(needed_support.isNotNull() & word_support.isNotNull()).select(
         "digest", "first_no", cluster.alias("cluster"), fields.alias("fields")
     )
 

@@ -49,12 +49,37 @@ def test_lines_of_one_leaf_form_a_template_only_if_they_are_similar(spark):
                 varied("four fields", n, 2, 4, 5, 6),
                 varied("another leaf each", n, 1),
                 f"It is {prose(n, 3)}",
+                varied("half are fields", n, 2, 3, 5, 7, 9, 11, 13, 15),
+                varied("over half are fields", n, 2, 3, 4, 5, 7, 9, 11, 13, 15),
             ]
         )
         for n in range(8)
     ]
     found = template_lines(documents(spark, enumerate(texts)), TREE)
-    assert rows(found, "line_nos") == [((0,),)] * 8
+    assert rows(found, "line_nos") == [((0,),)] * 8 + [((1,),)] * 8 + [((4,),)] * 8
+
+
+def test_a_template_may_have_many_fields_all_along_its_line(spark):
+    def furniture(n: int) -> str:
+        a, b, c, d = (letters(100 * field + n) for field in range(1, 5))
+        byline = f"This article was written by {a} {b} and reviewed by {c} {d} for the news desk"
+        return f"{byline}\n{edited(prose('form', 40), *range(2, 40, 2), mark=letters(n))}"
+
+    docs = documents(spark, [(n, f"{prose(n, 16)}\n{furniture(n)}") for n in range(10)])
+    cleaned = rows(drop_template_lines(docs), "doc_id", "text", "n_dropped_lines")
+    assert cleaned == [(n, prose(n, 16), 2) for n in range(10)]
+
+
+def test_lines_that_agree_in_nothing_but_numbers_stay_apart(spark):
+    messages = ["disk is nearly full", "user has logged out", "job ended without errors"]
+    texts = [
+        "\n".join(f"{n} {n}:00 10.0.0.{n} #{n} {said}" for said in [*messages, prose(n, 3) + " 1"])
+        for n in range(4)
+    ]
+    found = template_lines(documents(spark, enumerate(texts)), TREE)
+    assert set(rows(found, "template", "line_nos")) == {
+        (f"<*> <*> <*> <*> {said}", (line_no,)) for line_no, said in enumerate(messages)
+    }
 
 
 def test_frequent_values_of_a_field_do_not_split_its_template(spark):
