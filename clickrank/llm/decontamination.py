@@ -1,9 +1,10 @@
 """Benchmark decontamination: finding test items inside training documents.
 
-Windows of the items' sizes slide over every document, a word at a time. A window whose SimHash lies
-within a Hamming radius of an item's is a candidate, and is verified on its weighted shingles. The
-benchmark comes to the documents in blocks of bounded size. The last block is sought as the result
-is read, so a benchmark of one block costs one scan and no shuffle.
+Windows of the items' sizes, and of half those, slide over every document, a word at a time. A
+window whose SimHash lies within a Hamming radius of an item's makes its document a candidate, which
+is verified on the item's weighted shingles, wherever in the document they lie. The benchmark comes
+to the documents in blocks of bounded size. The last block is sought as the result is read, so a
+benchmark of one block costs one scan and no shuffle.
 """
 
 from collections import defaultdict
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickrank.llm.batches import cuts, per_slice, ranges
+from clickrank.llm.batches import bounds_of, cuts, per_slice, ranges
 from clickrank.llm.frames import digest_of, free_name, let, text_of
 from clickrank.llm.hashing import STEP, Words, bare_words, shingle_hashes
 from clickrank.llm.simhash import HammingIndex, window_fingerprints
@@ -32,7 +33,7 @@ _LEAKS = "array<struct<item_id:bigint,similarity:double>>"
 
 
 class Matching(NamedTuple):
-    """When a passage counts as a copy of an item.
+    """When a text counts as having a copy of an item.
 
     It must hold a ``threshold`` share of the item's shingles, each weighted by its length and its
     count, so that common short words prove less than rare long ones. Lines of an item that have
@@ -53,7 +54,8 @@ def flag_contaminated(
     """Add ``contaminated`` and ``leaks``, the ``item_id, similarity`` of each item found, by id.
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. Case and punctuation are ignored.
-    Verbatim copies are always found; an edited one, if its fingerprint stays within the radius.
+    A copy that reaches the threshold is always found if the item's first or last half is intact in
+    it, and otherwise if the fingerprint of one of its windows stays within the radius.
     Items with fewer words than a shingle, null ones included, match nothing, and so do null
     documents. Items that share an id, even a null one, are reported as one. Equal texts get equal
     results, whatever their ids.
@@ -115,7 +117,7 @@ class _BlockSearch:
     def leaks(self, texts: pa.Array) -> list[list[tuple[int | None, float]]]:
         """For each text, the ids of the items in it, each with its greatest similarity."""
         best: list[dict[int | None, float]] = [{} for _ in range(len(texts))]
-        for rows, probes, similarities in self._index.passages(bare_words(texts)):
+        for rows, probes, similarities in self._index.copies(bare_words(texts)):
             item_ids = self._index.item_ids.take(probes).to_pylist()
             for row, item_id, similarity in zip(rows.tolist(), item_ids, similarities.tolist()):
                 best[row][item_id] = max(similarity, best[row].get(item_id, similarity))
@@ -136,75 +138,88 @@ class _ItemIndex:
         self._index_windows(probes, sought)
         self._index_shingles(probes, sought)
 
-    def passages(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The texts, probes and similarities of the passages that reach the threshold."""
+    def copies(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The texts, probes and similarities of the candidates that reach the threshold."""
+        held = self._held_shingles(words)
         for strip in range(0, len(words.hashes) if self._windows else 0, _STRIP_WORDS):
-            for texts, starts, probes in self._candidates(words, strip):
-                similarities = self._similarities(words, texts, starts, probes)
+            for texts, probes in self._candidates(words, strip):
+                similarities = self._similarities(held, texts, probes)
                 found = similarities >= self._matching.threshold
                 if found.any():
                     yield texts[found], probes[found], similarities[found]
 
     def _index_windows(self, probes: Words, sought: np.ndarray) -> None:
-        """By window size, the first and the last window of every probe.
+        """By window size, the first and the last window of every probe's length and of half of it.
 
+        A copy that is cut short, or parted by any number of inserted words, keeps one half intact.
         Lengths are rounded down by less than a fifth, so that probes share a few window sizes.
         """
-        fingerprints, places = defaultdict(list), defaultdict(list)
+        fingerprints, owners = defaultdict(list), defaultdict(list)
         for probe, length in zip(sought.tolist(), self._lengths[sought].tolist()):
-            spare_bits = max(length.bit_length() - _SIZE_BITS, 0)
-            size = length >> spare_bits << spare_bits
+            half = max(length // 2, self._matching.shingle_words)
             hashes = probes.hashes[probes.bounds[probe] : probes.bounds[probe + 1]]
-            prints = window_fingerprints(hashes, [size])[size]
-            for offset in {0, length - size}:
-                fingerprints[size].append(prints[offset])
-                places[size].append((probe, offset))
+            sizes = {_window_size(length), _window_size(half)}
+            for size, prints in window_fingerprints(hashes, sizes).items():
+                for offset in {0, length - size}:
+                    fingerprints[size].append(prints[offset])
+                    owners[size].append(probe)
         self._windows = {
-            size: (HammingIndex(np.array(prints), self._matching.radius), np.array(places[size]))
+            size: (HammingIndex(np.array(prints), self._matching.radius), np.array(owners[size]))
             for size, prints in fingerprints.items()
         }
 
     def _index_shingles(self, probes: Words, sought: np.ndarray) -> None:
-        """The count and the weight of each probe's shingles, sorted by a hash of both."""
+        """The distinct shingles of one probe after the other, with their counts and weights."""
         size = self._matching.shingle_words
         n_shingles = self._lengths[sought] - size + 1
         owners, starts = np.repeat(sought, n_shingles), ranges(probes.bounds[sought], n_shingles)
         weights = sum(probes.lengths[starts + offset] for offset in range(size))
-        keys = shingle_hashes(probes.hashes, size)[starts] + owners.view(np.uint64) * STEP
-        self._keys, firsts, self._counts = np.unique(keys, return_index=True, return_counts=True)
-        self._weights, self._totals = weights[firsts], np.bincount(owners, weights)
+        shingles = shingle_hashes(probes.hashes, size)[starts]
+        keys = _keyed(shingles, owners)
+        _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+        firsts, self._counts = np.sort(firsts), counts[np.argsort(firsts)]
+        self._shingles, self._weights = shingles[firsts], weights[firsts]
+        self._bounds = bounds_of(np.bincount(owners[firsts]))
+        self._totals = np.bincount(owners, weights)
+
+    def _held_shingles(self, words: Words) -> np.ndarray:
+        """A key for every shingle of every text, sorted."""
+        size = self._matching.shingle_words
+        n_shingles = np.maximum(np.diff(words.bounds) - size + 1, 0)
+        shingles = shingle_hashes(words.hashes, size)[ranges(words.bounds[:-1], n_shingles)]
+        return np.sort(_keyed(shingles, np.repeat(np.arange(len(n_shingles)), n_shingles)))
 
-    def _candidates(self, words: Words, strip: int) -> Iterator[np.ndarray]:
-        """For near windows inside one text: the texts, where the probes would start, the probes."""
+    def _candidates(self, words: Words, strip: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The distinct pairs of a text and a probe that a window inside the text is near to."""
         hashes = words.hashes[strip : strip + _STRIP_WORDS + max(self._windows) - 1]
         prints = window_fingerprints(hashes, self._windows)
-        found = []
-        for size, (index, places) in self._windows.items():
+        pairs, n_probes = [], len(self._lengths)
+        for size, (index, owners) in self._windows.items():
             windows, entries = index.search(prints[size])
-            starts, (probes, offsets) = strip + windows, places[entries].T
+            starts = strip + windows
             texts = np.searchsorted(words.bounds, starts, side="right") - 1
             inside = starts + size <= words.bounds[texts + 1]
-            found.append(np.stack([texts, starts - offsets, probes])[:, inside])
-        candidates = np.concatenate(found, axis=1)
-        for first, end in cuts(self._lengths[candidates[-1]], _VERIFIED_WORDS):
-            yield candidates[:, first:end]
-
-    def _similarities(
-        self, words: Words, texts: np.ndarray, starts: np.ndarray, probes: np.ndarray
-    ) -> np.ndarray:
-        """The share of each probe's weight in the passage of its length, within its text."""
-        size = self._matching.shingle_words
-        ends = np.minimum(starts + self._lengths[probes], words.bounds[texts + 1])
-        starts = np.maximum(starts, words.bounds[texts])
-        n_shingles = ends - starts - size + 1
-        nearby = shingle_hashes(words.hashes[starts.min() : ends.max()], size)
-        passages = np.repeat(np.arange(len(probes)), n_shingles)
-        keys = nearby[ranges(starts - starts.min(), n_shingles)]
-        keys += probes[passages].view(np.uint64) * STEP
-
-        entries = np.searchsorted(self._keys[:-1], keys)
-        hits = (passages * len(self._keys) + entries)[self._keys[entries] == keys]
-        distinct, counts = np.unique(hits, return_counts=True)
-        passages, entries = np.divmod(distinct, len(self._keys))
+            pairs.append((texts * n_probes + owners[entries])[inside])
+        texts, probes = np.divmod(np.unique(np.concatenate(pairs)), n_probes)
+        for first, end in cuts(self._lengths[probes], _VERIFIED_WORDS):
+            yield texts[first:end], probes[first:end]
+
+    def _similarities(self, held: np.ndarray, texts: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """The share of each probe's weight that the whole of its text holds."""
+        n_shingles = self._bounds[probes + 1] - self._bounds[probes]
+        pairs = np.repeat(np.arange(len(probes)), n_shingles)
+        entries = ranges(self._bounds[probes], n_shingles)
+        keys = _keyed(self._shingles[entries], texts[pairs])
+        counts = np.searchsorted(held, keys, side="right") - np.searchsorted(held, keys)
         shared = np.minimum(counts, self._counts[entries]) * self._weights[entries]
-        return np.bincount(passages, shared, len(probes)) / self._totals[probes]
+        return np.bincount(pairs, shared, len(probes)) / self._totals[probes]
+
+
+def _window_size(length: int) -> int:
+    spare_bits = max(length.bit_length() - _SIZE_BITS, 0)
+    return length >> spare_bits << spare_bits
+
+
+def _keyed(shingles: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """A hash of each shingle together with the number of its text or probe."""
+    return shingles + owners.view(np.uint64) * STEP

@@ -71,6 +71,40 @@ def test_nearly_all_copies_with_a_changed_word_are_found(spark):
     assert sum(ids == [n] for n, ids in enumerate(found)) >= 196
 
 
+@pytest.mark.parametrize("n_inserted", [4, 8, 30, 1_000])
+def test_words_inserted_into_a_copy_do_not_hide_it(spark, n_inserted):
+    def lengthened(n: int, item: str) -> str:
+        words, at = item.split(), n + 1
+        return " ".join([prose(n, 9), *words[:at], prose(-n - 1, n_inserted), *words[at:]])
+
+    def shingles(text: str) -> set[str]:
+        words = text.casefold().split()
+        return {"".join(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    def weight(some: set[str]) -> int:
+        return len("".join(some).encode())
+
+    items = [(n, prose(f"item {n}", 39)) for n in range(38)]
+    texts = [lengthened(n, item) for n, item in items]
+    flagged = flag_contaminated(documents(spark, enumerate(texts)), table(spark, ITEM, items))
+    assert [row.leaks for row in flagged.orderBy("doc_id").collect()] == [
+        [(n, weight(shingles(item) & shingles(texts[n])) / weight(shingles(item)))]
+        for n, item in items
+    ]
+
+
+def test_copies_that_lack_their_first_or_last_sixth_are_found(spark):
+    items = [(n, prose(f"item {n}", 40)) for n in range(100)]
+    kept = [" ".join(item.split()[6:] if n % 2 else item.split()[:-6]) for n, item in items]
+    assert leaks(spark, kept, items) == [[n] for n, _ in items]
+
+
+def test_shingles_of_other_texts_do_not_count_for_a_candidate(spark):
+    item = prose("item", 40)
+    reordered = " ".join(reversed(item.split()))
+    assert leaks(spark, [item, reordered, item], [(1, item)]) == [[1], [], [1]]
+
+
 def test_a_long_line_of_an_item_is_sought_alone(spark):
     question, answer = prose("question", 13), prose("answer", 12)
     assert leaks(spark, [question, answer], [(1, f"{question}\n{answer}")]) == [[1], []]
