@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickrank import schemas
-from clickrank.functions.instants import floor_div, timestamp_to_millis
+from clickrank.functions.instants import timestamp_to_millis
 from clickrank.operators.journeys import SESSION_GAP_MS
 from clickrank.operators.orders import purchases
 from clickrank.operators.rows import present
 from clickrank.storage import pinned
 from clickrank.streaming.clock import ALLOWANCE_MS, CLOCK, FARTHEST_MS, duration, watermarked
+from clickrank.streaming.packs import TAG, packed, paired
 from clickrank.streaming.runner import StreamOptions, append_to_parquet
 
 SESSION: schemas.Layout = {
@@ -34,17 +35,23 @@ MATCH: schemas.Layout = {
 }
 
 _PAIR = ["user_id", "product_id"]
+_CELL = ["expiry", "bucket"]
+
+# Time slots in a click's reach. With more, rows are forgotten sooner but orders take more copies.
+_SLOTS = 3
 
 
 class Salts(NamedTuple):
     """Into how many shares the clicks and the orders of one user, product and time slot are dealt.
 
     Every share of clicks meets every share of orders, so each side is kept once per share of the
-    other. All pairs are dealt alike, since nobody knows which will turn hot.
+    other. All pairs are dealt alike, since nobody knows which will turn hot. They are spread over
+    ``buckets``, and those of one bucket are stored together.
     """
 
     clicks: int = 4
     orders: int = 2
+    buckets: int = 32
 
 
 def closed_sessions(
@@ -81,34 +88,37 @@ def click_order_matches(
 ) -> DataFrame:
     """Each click with each purchase of that product by that user within the time that follows.
 
-    Either side may arrive first, and rows are forgotten once they can no longer match. The join
-    key includes the click's time slot, so a row is compared only with those near it.
+    Either side may arrive first. The streams are joined in packs: a bucket's clicks of one time
+    slot meet its orders of that slot and of the time that follows. Both are forgotten once the
+    slot's last click can no longer match, and only rows that come after that are late.
     """
+    slot_ms = -(-within_ms // _SLOTS)
+    reach = F.window(CLOCK, duration(slot_ms + within_ms), duration(slot_ms))
     clicked = present(clicks, *_PAIR, "event_ts_ms").select(*_PAIR, "event_id", "event_ts_ms")
     clicked = (
         watermarked(clicked, "event_ts_ms", allowance_ms)
-        .withColumnRenamed(CLOCK, "click_clock")
-        .withColumn("slot", floor_div("event_ts_ms", within_ms))
         .withColumn("click_share", _one_share(clicked, salts.clicks))
+        .withColumn("reach", reach)
+        .where(F.col(CLOCK) < F.expr(f"reach.start + INTERVAL {duration(slot_ms)}"))
+        .transform(_in_packs, "click", salts.buckets)
         .withColumn("order_share", _every_share(salts.orders))
     )
-    order_ms = timestamp_to_millis("order_ts")
-    order_slot = floor_div(order_ms, within_ms)
     bought = present(purchases(orders), *_PAIR, "order_ts")
     bought = (
-        watermarked(bought, order_ms, allowance_ms)
-        .withColumnRenamed(CLOCK, "order_clock")
-        .withColumn("slot", F.explode(F.array(order_slot - 1, order_slot)))
-        .withColumn("click_share", _every_share(salts.clicks))
+        watermarked(bought, timestamp_to_millis("order_ts"), allowance_ms)
         .withColumn("order_share", _one_share(bought, salts.orders))
+        .select(*_PAIR, "order_id", "order_ts", "quantity", "order_share", reach.alias("reach"))
+        .transform(_in_packs, "order", salts.buckets)
+        .withColumn("click_share", _every_share(salts.clicks))
     )
-    # The clocks, in whole milliseconds, tell Spark when to forget; the true times decide a match.
-    last_chance = F.expr(f"click_clock + INTERVAL {duration(within_ms)}")
-    in_reach = F.col("order_clock").between(F.col("click_clock"), last_chance)
+    # Tags and clocks bring rows together; the true ids and times decide a match.
     lag_us = F.try_subtract(F.unix_micros("order_ts"), F.try_multiply("event_ts_ms", F.lit(1000)))
     return (
-        clicked.join(bought, [*_PAIR, "slot", "click_share", "order_share"])
-        .where(in_reach & lag_us.between(0, within_ms * 1000))
+        paired(clicked.join(bought, [*_CELL, "click_share", "order_share"]), "click", "order")
+        .where(F.col("click.user_id") == F.col("order.user_id"))
+        .where(F.col("click.product_id") == F.col("order.product_id"))
+        .select("click.*", "order.order_id", "order.order_ts", "order.quantity")
+        .where(lag_us.between(0, within_ms * 1000))
         .select(*MATCH)
     )
 
@@ -125,6 +135,14 @@ def record_matches(
     return append_to_parquet(matches, path, options)
 
 
+def _in_packs(rows: DataFrame, side: str, buckets: int) -> DataFrame:
+    # Ids are hashed at one width, since the two streams may give them different integer types.
+    tag = F.hash(*(F.col(name).try_cast("bigint") for name in _PAIR))
+    cell = {"expiry": F.window_time("reach"), "bucket": F.pmod(tag, F.lit(buckets))}
+    tagged = rows.withColumns({TAG: tag, **cell}).drop("reach", CLOCK)
+    return packed(tagged, [*_CELL, f"{side}_share"], side)
+
+
 def _one_share(rows: DataFrame, shares: int) -> Column:
     # The partition id separates equal rows and, unlike a random number, is the same on a retry.
     return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(shares))

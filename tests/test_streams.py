@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickrank import schemas
 from clickrank.sinks.tables import AppendTable
@@ -222,3 +223,44 @@ def test_a_pair_that_turns_hot_on_either_side_is_shared_by_several_tasks(
         state = spark.read.format("statestore").load(options.checkpoint, joinSide=side)
         assert max(size for (size,) in rows(state.groupBy("key").count(), "count")) < 250
         assert state.select("partition_id").distinct().count() > 3
+
+
+def test_a_backlog_takes_far_fewer_state_entries_than_it_has_rows(
+    spark, clicks, tmp_path, options, output
+):
+    orders = Feed(spark, tmp_path / "order-feed", schemas.ORDER)
+    users, buyers = range(10_000), range(0, 10_000, 5)
+    clicks.deliver(*(click(1, W0 + user, user_id=user) for user in users))
+    orders.deliver(*(order(1, user_id=user, order_ms=W1) for user in buyers))
+    query = journeys.record_matches(clicks.stream, orders.stream, output, options)
+    follow(query)
+    assert rows(spark.read.parquet(output), "user_id") == [(user,) for user in buyers]
+    entries = sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress)
+    assert entries < len(users) / 5
+
+
+def test_matches_across_time_slots_and_crashes_come_once(spark, clicks, tmp_path, options, output):
+    orders = Feed(spark, tmp_path / "order-feed", schemas.ORDER)
+    times = [W0 + step * 300_000 + nudge for step in range(24) for nudge in (-1, 0, 0, 1)]
+    for clicked, bought in [
+        (times[:50], times[:10]),
+        (times[50:60], times[10:80]),
+        (times[60:], times[80:]),
+    ]:
+        clicks.deliver(*(click(1, millis, user_id=1) for millis in clicked))
+        orders.deliver(*(order(1, user_id=1, order_ms=ms, order_id=ms) for ms in bought))
+        follow(journeys.record_matches(clicks.stream, orders.stream, output, options))
+        forget_last_commit(options)
+    expected = [(seen, sold) for seen in times for sold in times if 0 <= sold - seen <= HALF_HOUR]
+    assert rows(spark.read.parquet(output), "event_ts_ms", "order_id") == sorted(expected)
+
+
+def test_different_pairs_with_one_hash_do_not_match(spark):
+    pairs = spark.range(300_000).selectExpr("id AS user_id", "id % 1000 AS product_id")
+    alike = F.collect_list(F.struct(*pairs.columns)).alias("alike")
+    by_hash = pairs.groupBy(F.hash(*pairs.columns)).agg(alike)
+    one, other = by_hash.where("size(alike) = 2").first().alike
+    clicked = [click(pair.product_id, W0, user_id=pair.user_id) for pair in (one, other)]
+    bought = [order(one.product_id, user_id=one.user_id, order_ms=W0)]
+    sides = frame(spark, schemas.CLICK, clicked), frame(spark, schemas.ORDER, bought)
+    assert rows(journeys.click_order_matches(*sides), "user_id", "product_id") == [tuple(one)]
